@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 SHORT_HOUR = r" (\d):"
 PADDED_HOUR = " 0$1:"
 
+PERIODS = ("day", "week", "month", "quarter", "year")
+
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d"
 
@@ -57,6 +59,13 @@ def minutes_between(start: Column, end: Column) -> Column:
     return (end - start).cast("interval minute").cast("bigint")
 
 
+def period_start(moment: Column, period: str) -> Column:
+    """The first date of the day, week, month, quarter or year in which a moment lies."""
+    if period not in PERIODS:
+        raise ValueError(f"A period is one of {PERIODS}, not {period!r}.")
+    return F.to_date(moment) if period == "day" else F.trunc(F.to_date(moment), period)
+
+
 def weekday_number(day: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1

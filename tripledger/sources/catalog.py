@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripledger.session import settings
 from tripledger.sources.scratch import ScratchFolder
@@ -86,6 +86,10 @@ class Table:
             f"USING {self.storage_format}{partitioning}{location}"
         )
 
+    def create_batched(self, schema: StructType) -> None:
+        """`create` for a table that is filled by `write_batch`."""
+        self.create(StructType([*schema, StructField(BATCH, LongType())]), BATCH)
+
     def attach(self, path: str) -> None:
         """List existing files under the table's name, without copying them."""
         if not self.exists():
@@ -99,6 +103,7 @@ class Table:
         """Replace all rows. Columns are matched by name; types and comments stay as created."""
         self.create(rows.schema)
         self._insert("OVERWRITE", rows)
+        self._forget_revision()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. The caller leaves out those already stored."""
@@ -107,13 +112,13 @@ class Table:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows as the partition of a batch; writing the batch again replaces them."""
-        self.create(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).schema, BATCH)
+        self.create_batched(rows.schema)
         self._insert("OVERWRITE", rows, f"PARTITION ({BATCH} = {batch_id:d})")
 
     def revise(
         self,
         change: Callable[[DataFrame], DataFrame],
-        periods: Sequence[date] | None = None,
+        periods: Collection[date] | None = None,
         batch_id: int | None = None,
     ) -> None:
         """Replace the stored rows by ``change(stored rows)``.
@@ -126,10 +131,8 @@ class Table:
         that must not be applied twice: it is noted together with the new rows, and a repeat of the
         last batch is skipped.
         """
-        properties = self._properties()
-        if _PENDING_REVISION in properties:
-            self._install(**json.loads(properties[_PENDING_REVISION]))
-        if batch_id is not None and self._is_applied(batch_id, properties):
+        self.finish_revision()
+        if batch_id is not None and self._is_applied(batch_id):
             return
 
         folder = ScratchFolder(self.spark, "revision")
@@ -142,10 +145,16 @@ class Table:
         self._install(folder.path, emptied)
         folder.discard()
 
+    def finish_revision(self) -> None:
+        """Install the rows of a revision that was stopped halfway, if there is one."""
+        pending = self._properties().get(_PENDING_REVISION)
+        if pending:
+            self._install(**json.loads(pending))
+
     def _write_aside(
         self,
         change: Callable[[DataFrame], DataFrame],
-        periods: Sequence[date] | None,
+        periods: Collection[date] | None,
         folder: ScratchFolder,
     ) -> list[str]:
         """Write the revised rows to the folder; return the periods that are left without rows."""
@@ -167,10 +176,14 @@ class Table:
             for period in emptied:
                 nothing = rows.drop(PERIOD).limit(0)
                 self._insert("OVERWRITE", nothing, f"PARTITION ({PERIOD} = '{period}')")
-        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_PENDING_REVISION}')")
+        self._forget_revision()
+
+    def _forget_revision(self) -> None:
+        if _PENDING_REVISION in self._properties():
+            self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_PENDING_REVISION}')")
 
-    def _is_applied(self, batch_id: int, properties: dict[str, str]) -> bool:
-        last = int(properties.get(_LAST_BATCH, batch_id - 1))
+    def _is_applied(self, batch_id: int) -> bool:
+        last = int(self._properties().get(_LAST_BATCH, batch_id - 1))
         if batch_id < last:
             raise ValueError(
                 f"{self.name} already holds batch {last} and cannot take batch {batch_id}. "
