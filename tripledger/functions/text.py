@@ -17,6 +17,11 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def comparable_name(name: Column | str) -> Column:
+    """A place name without its case and its outer spaces."""
+    return F.lower(F.trim(name))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order, joined by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

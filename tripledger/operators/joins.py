@@ -38,12 +38,25 @@ def lookup(
     return KeyedRows(rows, keys).join(measured.rows, fits_broadcast(measured), how, condition)
 
 
+def lookup_each(rows: DataFrame, *tables: tuple[DataFrame | Measured, Sequence[str]]) -> DataFrame:
+    """One left `lookup` for each table and its keys. Hot keys are counted before any of the joins."""
+    joined = rows
+    for table, keys in tables:
+        measured = table if isinstance(table, Measured) else measure(table)
+        joined = KeyedRows(joined, keys, rows).join(measured.rows, fits_broadcast(measured), "left")
+    return joined
+
+
 class KeyedRows:
-    """The large side of a `lookup`, kept by iterative jobs so that hot keys are found only once."""
+    """The large side of a `lookup`, kept by iterative jobs so that hot keys are found only once.
+
+    ``counted`` may name rows with the same keys that are cheaper to compute.
+    """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], counted: DataFrame | None = None) -> None:
         self._rows = rows
         self._keys = list(keys)
+        self._counted = rows if counted is None else counted
 
     def join(
         self, table: DataFrame, small: bool, how: str = "inner", condition: Column | None = None
@@ -69,7 +82,7 @@ class KeyedRows:
     @cached_property
     def _hot_keys(self) -> DataFrame:
         """Keys that hold more than one piece's share of the rows, so fewer than there are pieces."""
-        counts = measure(self._rows.groupBy(*self._keys).count(), total=F.sum("count"))
+        counts = measure(self._counted.groupBy(*self._keys).count(), total=F.sum("count"))
         all_pieces = _PIECES_PER_TASK * shuffle_partitions(self._rows.sparkSession)
         piece_rows = max((counts.figures["total"] or 0) / all_pieces, 1.0)
         return counts.rows.where(F.col("count") > piece_rows).select(

@@ -1,9 +1,9 @@
 """Computing a DataFrame once, onto shared storage, so that losing an executor loses nothing."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -22,6 +22,10 @@ class Measured:
     size_bytes: int
     figures: dict[str, Any]
 
+    def renamed(self, *columns: str) -> "Measured":
+        """The same rows under other column names."""
+        return replace(self, rows=self.rows.toDF(*columns))
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Checkpoint aggregated or otherwise narrow rows that are about to be read again."""
@@ -39,17 +43,13 @@ def spool(rows: DataFrame) -> DataFrame:
 
 
 def measure(rows: DataFrame, **figures: Column) -> Measured:
-    """Checkpoint flat rows, and take their size and the given aggregates in the same pass."""
-    observation = Observation()
-    observed = rows.observe(
-        observation,
-        F.count("*").alias("_count"),
-        F.sum(_row_bytes(rows.schema)).alias("_bytes"),
-        *(figure.alias(name) for name, figure in figures.items()),
-    )
-    stored = checkpoint(observed)
-    values = dict(observation.get)
-    return Measured(stored, values.pop("_count"), values.pop("_bytes") or 0, values)
+    """Checkpoint flat rows, and take their number, their size and the given aggregates."""
+    stored = checkpoint(rows)
+    # An Observation would save this pass, but in Spark 4.1 it leaves the session unserializable,
+    # after which MLlib models fitted in that session cannot be applied.
+    size = F.sum(_row_bytes(rows.schema))
+    count, size_bytes, *values = stored.agg(F.count("*"), size, *figures.values()).first()
+    return Measured(stored, count, size_bytes or 0, dict(zip(figures, values, strict=True)))
 
 
 def _row_bytes(schema: StructType) -> Column:

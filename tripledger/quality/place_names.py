@@ -1,8 +1,9 @@
 """Mapping the place names that riders typed to the list of known places."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.functions.text import comparable_name
 from tripledger.operators.fuzzy import nearest_names
 from tripledger.operators.lineage import spool
 from tripledger.schema import ROUTE
@@ -19,19 +20,15 @@ def match_spellings(raw: DataFrame, places: DataFrame, max_edits: int = 2) -> Da
         .where(F.isnotnull("spelling"))
         .groupBy("spelling")
         .agg(F.count("*").alias("uses"))
-        .withColumn("text", _comparable("spelling"))
+        .withColumn("text", comparable_name("spelling"))
     )
-    names = places.select(_comparable("place_name").alias("name"), F.col("place_id").alias("name_id"))
+    names = places.select(comparable_name("place_name").alias("name"), F.col("place_id").alias("name_id"))
     matches = nearest_names(spellings.where(F.col("text") != ""), names, max_edits)
     return spellings.join(matches, "text", "left").select(
         "spelling", "uses", F.col("name_id").alias("place_id"), F.col("edits").alias("edit_distance")
     )
 
 
-def _comparable(name: str) -> Column:
-    return F.lower(F.trim(name))
-
-
 def match_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every place spelling in bronze, allowing two typing errors."""
     return match_spellings(load(spark, data_dir, "trips_raw"), load(spark, data_dir, "places"))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -161,11 +161,10 @@ class Table:
         if periods is None:
             folder.fill(change(self.read()))
             return []
-        written = Observation()
         revised = change(self.read().where(F.col(PERIOD).isin(list(periods))))
-        revised = revised.hint("rebalance", PERIOD)
-        folder.fill(revised.observe(written, F.collect_set(PERIOD).alias("periods")))
-        return [str(period) for period in set(periods) - set(written.get["periods"])]
+        written = folder.fill(revised.hint("rebalance", PERIOD))
+        filled = written.agg(F.collect_set(PERIOD)).first()[0]
+        return [str(period) for period in set(periods) - set(filled)]
 
     def _install(self, folder: str, emptied: list[str]) -> None:
         rows = self.spark.read.schema(self.spark.table(self.name).schema).parquet(folder)
