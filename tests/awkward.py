@@ -122,10 +122,10 @@ def _trip(rng: random.Random) -> dict:
 
 
 def _island_trips(model: dict) -> list[dict]:
-    """A chain of places apart from all others, visited in ones on far-off days."""
+    """A chain of places apart from all others, each visited once, on far-off days."""
     days = ["01-01-2000 0:00", "12-31-2036 23:59"]
     return [
-        model | {"local_inicio": f"Ilha {n}", "local_fim": f"Ilha {n + 1}", "data_inicio": days[n % 2]}
+        dict(model, local_inicio=f"Ilha {n}", local_fim=f"Ilha {n + 1}", data_inicio=days[n % 2])
         for n in range(12)
     ]
 

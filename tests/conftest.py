@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 from tripledger.operators.joins import BROADCAST_SETTING
+from tripledger.operators.skew import HOT_ROWS_SETTING
 from tripledger.session import settings
 from tripledger.sources.workspace import Workspace
 
@@ -37,9 +38,10 @@ def workspace(spark) -> Workspace:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small inputs take the ways of large ones: nothing is broadcast, no shuffle is merged."""
+    """Make small inputs go the ways of large ones: no broadcasts, and hot keys cut into pieces."""
     large = {
         BROADCAST_SETTING: "-1",
+        HOT_ROWS_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

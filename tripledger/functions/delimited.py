@@ -14,7 +14,8 @@ _FIELD = r'(?>"(?:[^"]++|"")*+"|[^;"]*+)'
 def split_fields(line: Column) -> Column:
     """The line's fields, still quoted; null unless each is wholly quoted or free of quotes."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"), 1)
-    return F.when(line.rlike(rf"^{_FIELD}(?:;{_FIELD})*+\z"), fields)
+    is_well_quoted = line.rlike(rf"^{_FIELD}(?:;{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ";")).when(is_well_quoted, fields)
 
 
 def unquote(field: Column) -> Column:

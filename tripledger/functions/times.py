@@ -1,7 +1,7 @@
 """Reading dates and times from text. Times are wall-clock values and never get a zone.
 
-Text is checked against a pattern, put in ISO order and cast. That is several times faster than
-Spark's pattern parser and stricter: the parser also accepts signed years and three-digit hours.
+Text is checked against a pattern, put in ISO order and cast. Spark's own pattern parser is looser:
+it also accepts signed years and three-digit hours, and what else depends on the session's settings.
 """
 
 from pyspark.sql import Column

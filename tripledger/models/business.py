@@ -6,42 +6,55 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.models.classifier import CIRCUMSTANCES, with_circumstances, with_margins
-from tripledger.models.holdout import DEFAULT_CUTOFF, is_held_out, may_train, publish_with_report
-from tripledger.models.purpose import purpose_classes
+from tripledger.models.classifier import (
+    CIRCUMSTANCES,
+    count_cases,
+    label_probabilities,
+    one_of,
+    usual_purposes,
+    with_circumstances,
+)
+from tripledger.models.holdout import DEFAULT_CUTOFF, Predictions
+from tripledger.operators.joins import lookup
+from tripledger.operators.lineage import measure
+from tripledger.operators.summary import sum_or_zero
 from tripledger.schema import BUSINESS, PERSONAL
 from tripledger.sources.datasets import load
 from tripledger.sources.workspace import Workspace
 
+_FEATURES = (*CIRCUMSTANCES, "usual_purpose")
 
-def score_business(raw: DataFrame, places: DataFrame, cutoff: date) -> DataFrame:
+
+def score_business(raw: DataFrame, places: DataFrame, cutoff: date) -> Predictions:
     """Every trip with its probability of being for business, given purpose, places and time."""
-    trips = with_circumstances(raw, places).withColumn("held_out", is_held_out(cutoff))
-    category, purpose = F.col("categoria"), F.col("proposito")
-    trains = may_train() & category.isin(BUSINESS, PERSONAL)
-    labelled = trips.withColumns(
-        {
-            "label": F.when(trains, (category == BUSINESS).cast("int")),
-            "usual_purpose": F.when(purpose.isin(purpose_classes(trips)), purpose),
-        }
-    )
-    # With nothing to learn from, there are no margins and the odds are even.
-    log_odds = F.coalesce(F.get("margins", 1) - F.get("margins", 0), F.lit(0.0))
-    probability = 1 / (1 + F.exp(-log_odds))
-    return with_margins(labelled, [*CIRCUMSTANCES, "usual_purpose"]).select(
-        "trip_id", "dt_refe", "categoria", "held_out", probability.alias("business_probability")
+    trips = with_circumstances(raw, places, cutoff)
+    cases = count_cases(trips)
+    purpose = one_of("proposito", usual_purposes(cases)).alias("usual_purpose")
+
+    category = F.col("category")
+    truth = F.when(category == BUSINESS, 1.0).when(category == PERSONAL, 0.0).alias("truth")
+    cases = cases.select("*", purpose, truth, F.when(F.col("trains"), truth).alias("label"))
+    # With nothing to learn from, the odds are even.
+    probability = F.coalesce(F.get("probabilities", 1), F.lit(0.5)).alias("business_probability")
+    scores = measure(label_probabilities(cases, _FEATURES).select(*_FEATURES, probability))
+
+    described = trips.select("trip_id", "dt_refe", "categoria", "held_out", *CIRCUMSTANCES, purpose)
+    return Predictions(
+        lookup(described, scores, _FEATURES).drop(*_FEATURES),
+        _ranking_quality(lookup(cases, scores, _FEATURES)),
     )
 
 
-def ranking_quality(predictions: DataFrame) -> DataFrame:
+def _ranking_quality(cases: DataFrame) -> DataFrame:
     """The chance that a held-out business trip scores above a held-out personal one."""
-    tested = predictions.where(F.col("held_out") & F.col("categoria").isin(BUSINESS, PERSONAL)).select(
-        (F.col("categoria") == BUSINESS).cast("double").alias("label"), "business_probability"
+    tested = cases.where(F.col("held_out") & F.isnotnull("truth"))
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="business_probability", labelCol="truth", weightCol="count", numBins=0
     )
-    area = BinaryClassificationEvaluator(rawPredictionCol="business_probability").evaluate(tested)
-    has_both = F.min("label") < F.max("label")
+    has_both = F.min("truth") < F.max("truth")
     return tested.agg(
-        F.count("*").alias("held_out_trips"), F.when(has_both, area).alias("area_under_roc")
+        sum_or_zero("count").alias("held_out_trips"),
+        F.when(has_both, evaluator.evaluate(tested)).alias("area_under_roc"),
     )
 
 
@@ -50,5 +63,5 @@ def predict_business_trips(
 ) -> DataFrame:
     """Learn categories from trips before the cutoff, score all, and report the ranking quality."""
     raw, places = load(spark, data_dir, "trips_raw"), load(spark, data_dir, "places")
-    target = Workspace(spark, "business").table("business_scores")
-    return publish_with_report(score_business(raw, places, cutoff), ranking_quality, target)
+    report = Workspace(spark, "business").table("business_ranking_quality")
+    return score_business(raw, places, cutoff).reported_to(report)

@@ -1,85 +1,94 @@
-"""Logistic regression on the circumstances of a trip, shared by the label models."""
+"""Logistic regression on the circumstances of a trip, shared by the label models.
+
+The features are categories with few values each, so any number of trips collapses into a small
+table of counted *cases*. Training, scoring and testing all run on that table. The trips are read
+twice: to count the cases, and to look up the score of their case.
+"""
 
-import json
 from collections.abc import Sequence
+from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.text import comparable_name
+from tripledger.functions.text import comparable_name, is_filled
 from tripledger.functions.times import is_weekend
+from tripledger.models.holdout import with_roles
 from tripledger.operators.cleaning import clean_with_times, computed_once
 from tripledger.operators.joins import lookup_each
-from tripledger.operators.lineage import measure
+from tripledger.operators.lineage import checkpoint, measure
+from tripledger.schema import BUSINESS, PERSONAL
 
 CIRCUMSTANCES = ("start_kind", "end_kind", "start_hour", "on_weekend")
 
-_MAX_TRAITS = 1024
+# A usual purpose is that of at least one in so many training trips, which bounds their number.
+_PURPOSE_RARITY = 100
 _REGULARIZATION = 0.003
 _TOLERANCE = 1e-3
 
 
-def with_circumstances(raw: DataFrame, places: DataFrame) -> DataFrame:
-    """Cleaned trips with the kinds of their two places, their hour and whether on a weekend."""
-    kinds = measure(
-        places.groupBy(comparable_name("place_name").alias("place")).agg(
-            F.min_by("place_kind", "place_id").alias("kind")
-        )
-    )
+def one_of(label: str, known: Sequence[str]) -> Column:
+    """A label as a feature: itself if it is among the known ones, else empty."""
+    return F.when(F.col(label).isin(*known), F.col(label)).otherwise("")
+
+
+def with_circumstances(raw: DataFrame, places: DataFrame, cutoff: date) -> DataFrame:
+    """Cleaned trips with their role, ``category``, kinds of places and time. No feature is null."""
+    by_name = places.groupBy(comparable_name("place_name").alias("place"))
+    kinds = measure(by_name.agg(F.min_by("place_kind", "place_id").alias("kind")))
     day = F.to_date("started_at")
     trips = computed_once(clean_with_times(raw), "started_at").withColumns(
         {
             "dt_refe": day,
+            "category": one_of("categoria", [BUSINESS, PERSONAL]),
             "start_hour": F.hour("started_at"),
             "on_weekend": is_weekend(day),
             "start_place": comparable_name("local_inicio"),
             "end_place": comparable_name("local_fim"),
         }
     )
-    return lookup_each(
-        trips,
+    located = lookup_each(
+        with_roles(trips, cutoff),
         (kinds.renamed("start_place", "start_kind"), ["start_place"]),
         (kinds.renamed("end_place", "end_kind"), ["end_place"]),
     )
+    return located.fillna({"start_kind": "", "end_kind": "", "start_hour": -1, "on_weekend": False})
 
 
-def with_margins(trips: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Learn from the rows that have a ``label`` (0, 1, ...), and add ``margins`` to all rows.
+def count_cases(trips: DataFrame) -> DataFrame:
+    """The ``count`` of trips for each combination of circumstances, labels and role."""
+    case = (*CIRCUMSTANCES, "category", "proposito", "trains", "held_out")
+    return checkpoint(trips.groupBy(*case).count())
 
-    The margins are the log probabilities of the labels, up to a constant. They are empty if fewer
-    than two labels occur, which leaves nothing to learn.
 
-    The features are categories with few values each, so the training rows collapse into a small
-    table of weighted combinations, and the optimizer iterates over that. The fitted weights are
-    applied as plain expressions, which is much faster than building a vector for every trip.
-    """
-    traits = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features]
-    counts = trips.where(F.isnotnull("label")).groupBy("label", *features).count()
-    combinations = measure(counts, labels=F.count_distinct("label"))
-    if combinations.figures["labels"] < 2:
-        return trips.withColumn("margins", F.array().cast("array<double>"))
-
-    vocabulary, weights = _fit(combinations.rows.withColumn("traits", F.array(*traits)))
-    # A label's row is a zero for unknown traits, a weight per known trait, and the intercept.
-    table = F.from_json(F.lit(json.dumps(weights)), "array<array<double>>")
-    slots = {
-        f"_slot_{number}": F.array_position(F.lit(vocabulary), trait).cast("int")
-        for number, trait in enumerate(traits)
-    }
-    margins = F.transform(
-        table, lambda row: sum((row[F.col(slot)] for slot in slots), F.element_at(row, -1))
-    )
-    return trips.withColumns(slots).withColumn("margins", margins).drop(*slots)
+def usual_purposes(cases: DataFrame) -> list[str]:
+    """The purposes that are common enough in training to learn about, commonest first."""
+    declared = cases.where(F.col("trains") & is_filled(F.col("proposito")))
+    purposes = declared.groupBy("proposito").agg(F.sum("count").alias("trips"))
+    is_usual = F.col("trips") * _PURPOSE_RARITY >= declared.agg(F.sum("count")).scalar()
+    usual = purposes.where(is_usual).collect()
+    return [row.proposito for row in sorted(usual, key=lambda row: (-row.trips, row.proposito))]
 
 
-def _fit(combinations: DataFrame) -> tuple[list[str], list[list[float]]]:
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-    encoding = encoder.fit(combinations)
-    regression = LogisticRegression(
-        family="multinomial", weightCol="count", regParam=_REGULARIZATION, tol=_TOLERANCE
-    )
-    model = regression.fit(encoding.transform(combinations))
-    rows = zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector, strict=True)
-    return encoding.vocabulary, [[0.0, *row, float(intercept)] for row, intercept in rows]
+def label_probabilities(cases: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Learn from the cases that have a ``label`` (0, 1, ...), and score all feature combinations.
+
+    ``probabilities`` has one entry per label. It is empty if fewer than two labels occur, which
+    leaves nothing to learn.
+    """
+    combinations = cases.select(*features).distinct()
+    labelled = cases.where(F.isnotnull("label")).groupBy("label", *features)
+    examples = measure(labelled.agg(F.sum("count").alias("n")), labels=F.count_distinct("label"))
+    if examples.figures["labels"] < 2:
+        return combinations.withColumn("probabilities", F.array().cast("array<double>"))
+
+    traits = F.array(*(F.concat_ws("=", F.lit(name), name) for name in features))
+    one_hot = CountVectorizer(inputCol="traits", outputCol="features")
+    regression = LogisticRegression(weightCol="n", regParam=_REGULARIZATION, tol=_TOLERANCE)
+    model = Pipeline(stages=[one_hot, regression]).fit(examples.rows.withColumn("traits", traits))
+    scored = model.transform(combinations.withColumn("traits", traits))
+    return scored.select(*features, vector_to_array("probability").alias("probabilities"))

@@ -1,14 +1,16 @@
 """Estimating a trip's distance, to fill those that are missing or unreadable."""
 
+import statistics
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.times import minutes_between
-from tripledger.models.holdout import DEFAULT_CUTOFF, is_held_out, may_train, publish_with_report
-from tripledger.operators.cleaning import clean_with_times, computed_once, has_route
+from tripledger.models.holdout import DEFAULT_CUTOFF, Predictions, with_roles
+from tripledger.operators.cleaning import clean_with_times, has_route
 from tripledger.operators.joins import lookup
+from tripledger.operators.lineage import spool
 from tripledger.operators.quantiles import median_distances
 from tripledger.schema import ROUTE
 from tripledger.sources.datasets import load
@@ -16,65 +18,67 @@ from tripledger.sources.workspace import Workspace
 
 # Speeds vary far more than a route's length, so a duration counts as a fraction of one known trip.
 _DURATION_WEIGHT = 0.2
+_MEDIAN_ACCURACY = 1000
 
 
-def estimate_distances(raw: DataFrame, cutoff: date) -> DataFrame:
+def estimate_distances(raw: DataFrame, cutoff: date) -> Predictions:
     """Every trip with an estimate from its route's median distance and from its duration.
 
     The two are averaged on a log scale, the route counting once for each of its training trips. A
     trip with neither gets the overall median. Medians ignore the distances typed ten times too big.
     """
-    start, end = F.col("started_at"), F.col("ended_at")
-    trips = computed_once(clean_with_times(raw), "started_at", "distancia").select(
-        "trip_id",
-        F.to_date(start).alias("dt_refe"),
-        "distancia",
-        *ROUTE,
-        F.hour(start).alias("hour"),
-        F.when(end > start, minutes_between(start, end)).alias("minutes"),
-    )
-    trips = trips.withColumn("held_out", is_held_out(cutoff))
-    training = trips.where(may_train() & (F.col("distancia") > 0))
-    usual_distance, usual_speed = _usual_distance_and_speed(training)
+    trips = spool(with_roles(_features(raw), cutoff))
+    training = trips.where(F.col("trains") & (F.col("distancia") > 0))
+    usual_distance = F.lit(training.agg(_median(F.col("distancia"))).first()[0]).cast("double")
+    routes = median_distances(training.where(has_route()), ROUTE)
 
-    by_route, by_duration = F.log("median"), F.log(usual_speed * F.col("minutes"))
+    by_route, by_duration = F.log("median"), F.log(_usual_speed(training) * F.col("minutes"))
     trust = F.col("trips") / (F.col("trips") + _DURATION_WEIGHT)
     blend = trust * by_route + (1 - trust) * by_duration
     estimate = F.coalesce(F.exp(F.coalesce(blend, by_route, by_duration)), usual_distance)
-    return lookup(trips, median_distances(training.where(has_route()), ROUTE), ROUTE).select(
+    estimates = lookup(trips, routes, ROUTE).select(
         "trip_id",
         "dt_refe",
         F.col("distancia").alias("distance"),
         "held_out",
         estimate.alias("estimated_distance"),
     )
+    return Predictions(estimates, _errors(estimates, usual_distance))
+
+
+def _features(raw: DataFrame) -> DataFrame:
+    start, end = F.col("started_at"), F.col("ended_at")
+    return clean_with_times(raw).select(
+        "trip_id",
+        F.to_date(start).alias("dt_refe"),
+        "distancia",
+        *ROUTE,
+        F.hour(start).alias("hour"),
+        F.when(end > start, minutes_between(start, end)).alias("minutes"),
+    )
 
 
 def _median(value: Column) -> Column:
-    return F.percentile_approx(value.cast("double"), 0.5, 2000)
+    return F.percentile_approx(value.cast("double"), 0.5, _MEDIAN_ACCURACY)
 
 
-def _usual_distance_and_speed(training: DataFrame) -> tuple[Column, Column]:
-    """The median distance, and the median km per minute in a trip's hour or else in all hours."""
-    distance = F.col("distancia")
-    medians = training.rollup("hour").agg(_median(distance), _median(distance / F.col("minutes")))
-    # At most 25 rows: the hours, and the total under the hour None.
-    hours = medians.collect()
-    distances = {hour: km for hour, km, _ in hours}
-    speeds = {hour: speed for hour, _, speed in hours}
-    hourly = F.lit([speeds.get(hour) or speeds.get(None) for hour in range(24)])
-    return F.lit(distances.get(None)).cast("double"), F.get(hourly.cast("array<double>"), "hour")
+def _usual_speed(training: DataFrame) -> Column:
+    """The median km per minute in a trip's hour; for an hour without trips, that of all hours."""
+    km_per_minute = F.col("distancia").cast("double") / F.col("minutes")
+    hours = training.groupBy("hour").agg(_median(km_per_minute))
+    speeds = {hour: speed for hour, speed in hours.collect() if speed}
+    otherwise = statistics.median(speeds.values()) if speeds else None
+    hourly = F.lit([speeds.get(hour, otherwise) for hour in range(24)])
+    return F.get(hourly.cast("array<double>"), "hour")
 
 
-def distance_error(predictions: DataFrame) -> DataFrame:
+def _errors(estimates: DataFrame, usual_distance: Column) -> DataFrame:
     """The median error on held-out trips, and that of always guessing the training median."""
     distance = F.col("distance")
-    measured = predictions.where(distance > 0)
-    guess = measured.where(may_train()).agg(_median(distance)).scalar()
-    return measured.where("held_out").agg(
+    return estimates.where(F.col("held_out") & (distance > 0)).agg(
         F.count("*").alias("held_out_trips"),
         _median(F.abs(distance - F.col("estimated_distance"))).alias("median_error"),
-        _median(F.abs(distance - guess)).alias("baseline_median_error"),
+        _median(F.abs(distance - usual_distance)).alias("baseline_median_error"),
     )
 
 
@@ -82,6 +86,5 @@ def estimate_trip_distance(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn distances from trips before the cutoff, estimate all, and report the error."""
-    estimates = estimate_distances(load(spark, data_dir, "trips_raw"), cutoff)
-    target = Workspace(spark, "distances").table("estimated_distances")
-    return publish_with_report(estimates, distance_error, target)
+    report = Workspace(spark, "distances").table("distance_errors")
+    return estimate_distances(load(spark, data_dir, "trips_raw"), cutoff).reported_to(report)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.text import is_filled
-from tripledger.models.holdout import publish_with_report
+from tripledger.models.holdout import Predictions
 from tripledger.operators.cleaning import clean, where_known
 from tripledger.operators.lineage import checkpoint
 from tripledger.sources.datasets import load
@@ -25,11 +25,8 @@ _PATTERN_PRIOR_TRIPS = 10
 
 def forecast_departures(
     raw: DataFrame, first_day: date, days: int = 28, min_history: int = 100
-) -> DataFrame:
-    """Per regular place and coming day: the forecast, the actual trips and last week's.
-
-    The forecast and ``last_week_trips`` rest only on trips before ``first_day``.
-    """
+) -> Predictions:
+    """Per regular place and coming day: the actual trips, and a forecast from the earlier ones."""
     daily = checkpoint(
         where_known(clean(raw.where(is_filled(F.col("local_inicio")))), "dt_refe")
         .groupBy("local_inicio", "dt_refe")
@@ -46,13 +43,15 @@ def forecast_departures(
         .withColumn("dt_refe", F.date_add(F.lit(first_day), offset))
     )
     actual = daily.where(F.col("dt_refe") >= first_day)
-    return coming.join(actual, ["local_inicio", "dt_refe"], "left").select(
+    compared = coming.join(actual, ["local_inicio", "dt_refe"], "left").select(
         "local_inicio",
         "dt_refe",
         F.coalesce("trips", F.lit(0)).alias("actual_trips"),
         "forecast_trips",
         "last_week_trips",
     )
+    compared = checkpoint(compared)
+    return Predictions(compared.drop("last_week_trips"), _errors(compared))
 
 
 def _fading(half_life_days: int) -> Column:
@@ -95,8 +94,8 @@ def _weekday_forecasts(history: DataFrame, min_history: int) -> DataFrame:
     return weekdays.select("local_inicio", "weekday", forecast, "last_week_trips")
 
 
-def forecast_error(forecasts: DataFrame) -> DataFrame:
-    """Summed squared errors of the forecast, of repeating the last week, and of forecasting zero."""
+def _errors(forecasts: DataFrame) -> DataFrame:
+    """Summed squared errors of the forecast, of repeating the last week and of saying zero."""
     actual = F.col("actual_trips")
     return forecasts.agg(
         F.sum((actual - F.col("forecast_trips")) ** 2).alias("squared_error"),
@@ -108,7 +107,6 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
 def forecast_place_departures(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 6, 1)
 ) -> DataFrame:
-    """Forecast four weeks of departures, and report the error beside that of two naive forecasts."""
+    """Forecast four weeks of departures, and report how they and two naive forecasts fared."""
     forecasts = forecast_departures(load(spark, data_dir, "trips_raw"), first_day)
-    target = Workspace(spark, "forecast").table("departure_forecasts")
-    return publish_with_report(forecasts, forecast_error, target).drop("last_week_trips")
+    return forecasts.reported_to(Workspace(spark, "forecast").table("forecast_errors"))

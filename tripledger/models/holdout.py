@@ -1,10 +1,10 @@
-"""Testing a model on the trips after a cutoff, and keeping the result beside its predictions."""
+"""Testing a model on the trips after a cutoff, and reporting how it did."""
 
 import logging
-from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.sources.catalog import Table
@@ -14,22 +14,22 @@ DEFAULT_CUTOFF = date(2025, 4, 1)
 _log = logging.getLogger(__name__)
 
 
-def is_held_out(cutoff: date) -> Column:
-    """Whether a cleaned trip starts on or after the cutoff."""
-    return F.coalesce(F.col("dt_refe") >= cutoff, F.lit(False))
+class Predictions(NamedTuple):
+    """What a model says, and one row on how it fared with trips that it had not seen."""
 
+    rows: DataFrame
+    report: DataFrame
 
-def may_train() -> Column:
-    """Whether a trip with ``held_out`` starts before the cutoff. Undated trips do not train."""
-    return F.isnotnull("dt_refe") & ~F.col("held_out")
+    def reported_to(self, target: Table) -> DataFrame:
+        """Write the report to a table and to the log, and return the rows."""
+        target.overwrite(self.report)
+        _log.info("%s: %s", target.name, target.read().first().asDict())
+        return self.rows
 
 
-def publish_with_report(
-    predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame], target: Table
-) -> DataFrame:
-    """Write and return the predictions. Their evaluation goes to ``<target>_report`` and the log."""
-    report = target.sibling("report")
-    target.overwrite(predictions)
-    report.overwrite(evaluate(target.read()))
-    _log.info("%s: %s", report.name, report.read().first().asDict())
-    return target.read()
+def with_roles(trips: DataFrame, cutoff: date) -> DataFrame:
+    """Add whether a cleaned trip ``trains`` or is ``held_out``. Undated trips are neither."""
+    day, no = F.col("dt_refe"), F.lit(False)
+    return trips.withColumns(
+        {"trains": F.coalesce(day < cutoff, no), "held_out": F.coalesce(day >= cutoff, no)}
+    )

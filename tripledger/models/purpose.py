@@ -2,57 +2,57 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.functions.text import is_filled
-from tripledger.models.classifier import CIRCUMSTANCES, with_circumstances, with_margins
-from tripledger.models.holdout import DEFAULT_CUTOFF, is_held_out, may_train, publish_with_report
+from tripledger.models.classifier import (
+    CIRCUMSTANCES,
+    count_cases,
+    label_probabilities,
+    usual_purposes,
+    with_circumstances,
+)
+from tripledger.models.holdout import DEFAULT_CUTOFF, Predictions
+from tripledger.operators.joins import lookup
 from tripledger.operators.lineage import measure
-from tripledger.schema import BUSINESS, PERSONAL
+from tripledger.operators.summary import sum_or_zero
 from tripledger.sources.datasets import load
 from tripledger.sources.workspace import Workspace
 
-# A class holds at least one in so many training rows, so there are at most this many classes.
-_CLASS_RARITY = 100
+_FEATURES = (*CIRCUMSTANCES, "category")
 
 
-def purpose_classes(trips: DataFrame) -> list[str]:
-    """The purposes that are common enough in training to be predicted, commonest first."""
-    declared = trips.where(may_train() & is_filled(F.col("proposito")))
-    counts = measure(declared.groupBy("proposito").count(), total=F.sum("count"))
-    common = counts.rows.where(F.col("count") * _CLASS_RARITY >= counts.figures["total"]).collect()
-    return [purpose for purpose, _ in sorted(common, key=lambda row: (-row["count"], row.proposito))]
+def predict_purposes(raw: DataFrame, places: DataFrame, cutoff: date) -> Predictions:
+    """Every trip with the likeliest usual purpose, given its category, places and time."""
+    trips = with_circumstances(raw, places, cutoff)
+    cases = count_cases(trips)
+    purposes = usual_purposes(cases)
 
-
-def predict_purposes(raw: DataFrame, places: DataFrame, cutoff: date) -> DataFrame:
-    """Every trip with the likeliest purpose, given its category, places and time of the week."""
-    category = F.when(F.col("categoria").isin(BUSINESS, PERSONAL), F.col("categoria"))
-    trips = with_circumstances(raw, places).withColumns(
-        {"held_out": is_held_out(cutoff), "category": category}
-    )
-    classes = F.lit(purpose_classes(trips)).cast("array<string>")
+    classes = F.lit(purposes).cast("array<string>")
     position = F.array_position(classes, F.col("proposito"))
-    labelled = trips.withColumn("label", F.when(may_train() & (position > 0), position - 1))
-    best = F.array_position("margins", F.array_max("margins")).cast("int")
-    likeliest = F.coalesce(best - 1, F.lit(0))
-    return with_margins(labelled, [*CIRCUMSTANCES, "category"]).select(
-        "trip_id",
-        "dt_refe",
-        "proposito",
-        "held_out",
-        F.get(classes, likeliest).alias("predicted_purpose"),
+    labelled = cases.withColumn("label", F.when(F.col("trains") & (position > 0), position - 1))
+    best = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
+    likeliest = F.get(classes, F.coalesce(best - 1, F.lit(0))).alias("predicted_purpose")
+    guesses = measure(label_probabilities(labelled, _FEATURES).select(*_FEATURES, likeliest))
+
+    described = trips.select("trip_id", "dt_refe", "proposito", "held_out", *_FEATURES)
+    return Predictions(
+        lookup(described, guesses, _FEATURES).drop(*_FEATURES),
+        _accuracy(lookup(cases, guesses, _FEATURES), purposes),
     )
 
 
-def purpose_accuracy(predictions: DataFrame) -> DataFrame:
-    """Accuracy on held-out trips of a class, and that of always guessing the commonest class."""
-    classes = purpose_classes(predictions)
+def _accuracy(cases: DataFrame, purposes: list[str]) -> DataFrame:
+    """Accuracy on held-out trips of a usual purpose, and that of always guessing the commonest."""
     purpose = F.col("proposito")
-    return predictions.where(F.col("held_out") & purpose.isin(classes)).agg(
-        F.count("*").alias("held_out_trips"),
-        F.avg((purpose == F.col("predicted_purpose")).cast("int")).alias("accuracy"),
-        F.avg(purpose.isin(classes[:1]).cast("int")).alias("baseline_accuracy"),
+
+    def share(is_right: Column) -> Column:
+        return sum_or_zero(F.when(is_right, F.col("count"))) / F.sum("count")
+
+    return cases.where(F.col("held_out") & purpose.isin(purposes)).agg(
+        sum_or_zero("count").alias("held_out_trips"),
+        share(purpose == F.col("predicted_purpose")).alias("accuracy"),
+        share(purpose.isin(purposes[:1])).alias("baseline_accuracy"),
     )
 
 
@@ -61,5 +61,5 @@ def predict_trip_purpose(
 ) -> DataFrame:
     """Learn purposes from trips before the cutoff, suggest one for all, and report the accuracy."""
     raw, places = load(spark, data_dir, "trips_raw"), load(spark, data_dir, "places")
-    target = Workspace(spark, "purposes").table("predicted_purposes")
-    return publish_with_report(predict_purposes(raw, places, cutoff), purpose_accuracy, target)
+    report = Workspace(spark, "purposes").table("purpose_accuracy")
+    return predict_purposes(raw, places, cutoff).reported_to(report)

@@ -18,22 +18,26 @@ from pyspark.sql import functions as F
 from tripledger.functions.numbers import whole_quotient
 from tripledger.functions.times import trip_time
 from tripledger.operators.cleaning import clean, has_route
-from tripledger.operators.joins import lookup_each
+from tripledger.operators.joins import lookup, lookup_each
 from tripledger.operators.lineage import spool
-from tripledger.operators.ordered import OrderedGroups, sum_before
+from tripledger.operators.ordered import scan_all, sum_before
 from tripledger.operators.quantiles import median_distances
 from tripledger.operators.versions import latest_versions
 from tripledger.schema import BUSINESS, ROUTE
 from tripledger.sources.datasets import load
 
 _DAY_PARTS = 6
+_POINTS = 1000
 # Spreads of the log distance: the least assumed for a rider, and the usual one on a route.
 _RIDER_SPREAD = 0.3
 _ROUTE_SPREAD = 0.15
 
 
 def rank_suspicious(raw: DataFrame) -> DataFrame:
-    """Each business trip once: its surprises, their sum, the main one, and its rank from 1."""
+    """Each business trip once: its surprises, their sum, the main one, and its rank from 1.
+
+    Trips with equal scores share a rank.
+    """
     trips = spool(_current_trips(raw))
     rider_routes = spool(
         trips.where(has_route()).groupBy("rider_id", *ROUTE).agg(F.count("*").alias("times_taken"))
@@ -98,33 +102,36 @@ def _scored(informed: DataFrame) -> DataFrame:
         "distance": _excess(log_km - mean, F.sqrt(F.greatest(variance, F.lit(_RIDER_SPREAD**2)))),
         "detour": _excess(log_km - F.log("median"), _ROUTE_SPREAD),
     }
-    # Decimals, so that the order in which doubles were summed cannot change a rank.
-    columns = {
-        f"{name}_surprise": F.greatest(surprise, F.lit(0.0)).cast("decimal(8,4)")
+    # Whole thousandths, so that scores take few values and add up without rounding errors.
+    points = {
+        f"{name}_surprise": F.floor(F.greatest(surprise, F.lit(0.0)) * _POINTS)
         for name, surprise in surprises.items()
     }
-    score = sum(map(F.col, columns)).cast("decimal(8,4)")
+    score = sum(map(F.col, points))
     named = (
         F.struct(F.col(f"{name}_surprise").alias("size"), F.lit(name).alias("reason"))
         for name in surprises
     )
-    return informed.withColumns(columns).select(
+    return informed.withColumns(points).select(
         "trip_id",
         "rider_id",
         "started_at",
         *ROUTE,
         F.col("distancia").alias("distance"),
-        *columns,
-        score.alias("suspicion_score"),
+        *((F.col(name) / _POINTS).alias(name) for name in points),
+        (score / _POINTS).alias("suspicion_score"),
         F.when(score > 0, F.greatest(*named)["reason"]).alias("main_reason"),
     )
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    descending = scored.withColumn("minus_score", -F.col("suspicion_score"))
-    everything = OrderedGroups.of(descending, None, ["minus_score", "trip_id"])
-    counted = everything.scan(ahead=sum_before(F.lit(1))).rows()
-    return counted.select((F.col("ahead") + 1).alias("suspicion_rank"), *scored.columns)
+    """Ranks are worked out on the counts per score, so the trips themselves are never sorted."""
+    score = F.col("suspicion_score")
+    scores = scored.groupBy(score).count().withColumn("descending", -score)
+    ranks = scan_all(scores, ["descending"], ahead=sum_before(F.col("count"))).select(
+        score, (F.col("ahead") + 1).alias("suspicion_rank")
+    )
+    return lookup(scored, ranks, ["suspicion_score"]).select("suspicion_rank", *scored.columns)
 
 
 def score_suspicious_trips(spark: SparkSession, data_dir: str) -> DataFrame:

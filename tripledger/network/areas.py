@@ -26,8 +26,8 @@ def enclosing_areas(places: DataFrame) -> DataFrame:
         beyond = farthest.join(pairs.toDF("via", "area_id", "steps"), "via").select(
             "place_id", "area_id", F.col("steps") + height
         )
-        shortest = pairs.union(beyond).groupBy("place_id", "area_id").agg(F.min("steps").alias("steps"))
-        known = measure(shortest, tallest=F.max("steps"))
+        ways = pairs.union(beyond).groupBy("place_id", "area_id")
+        known = measure(ways.agg(F.min("steps").alias("steps")), tallest=F.max("steps"))
         pairs, height = known.rows, 2 * height
         if known.figures["tallest"] != height:
             return pairs.drop("steps")
@@ -57,7 +57,8 @@ def area_totals(raw: DataFrame, places: DataFrame) -> DataFrame:
         )
         .withColumnRenamed("area_id", "place_id")
     )
-    return places.select("place_id", "place_name").join(ancestors, "place_id").join(inside, "place_id")
+    named = places.select("place_id", "place_name")
+    return named.join(ancestors, "place_id").join(inside, "place_id")
 
 
 def area_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,66 +2,61 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.text import is_filled
 from tripledger.operators.cleaning import has_route
 from tripledger.operators.joins import lookup, lookup_each
-from tripledger.operators.lineage import Measured, measure, spool
+from tripledger.operators.lineage import Measured, checkpoint, measure, spool
 from tripledger.schema import ROUTE
 from tripledger.sources.datasets import load
 
+_ENDS = ("one", "other")
+_LEADERS = ("one_leader", "other_leader")
+
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add a ``component`` to each ``node``, equal for nodes that the two-column links connect.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
-    neighbour, or itself, with the lowest lot, and new lots are drawn for the smaller graph. A
-    constant share of the nodes goes in each pass, so even a chain of n needs only O(log n) passes.
+    This is local contraction (Łącki, Mirrokni and Włodarczyk, 2018). Each node merges into the one
+    with the lowest lot within two links, and new lots are drawn for the smaller graph. A hub with
+    all its neighbours goes in one pass, and even a chain of n nodes needs only O(log n) passes.
     """
-    links = links.toDF("one", "other")
-    passes = []
-    for seed in count():
-        leaders = measure(_leaders(links, seed))
-        if leaders.count == 0:
-            break
-        passes.append(leaders.rows)
-        links = spool(_contract(links, leaders))
-
-    # Resolved from the last pass, which has the fewest nodes, back to the first.
-    resolved = None
-    for merged in reversed([nodes.withColumn("component", F.col("node")), *passes]):
-        resolved = merged if resolved is None else _follow(merged, resolved)
-    return resolved
+    members = nodes.withColumn("component", F.col("node"))
+    remaining = measure(_undirected(links))
+    seeds = count()
+    while remaining.count:
+        seed = next(seeds)
+        nearby = _lowest_lots(remaining.rows, _ENDS, seed)
+        leaders = _lowest_lots(_with_leaders(remaining.rows, nearby), _LEADERS, seed)
+        remaining = measure(_undirected(_with_leaders(remaining.rows, leaders).select(*_LEADERS)))
+
+        merged = lookup(members, leaders.renamed("component", "leader"), ["component"])
+        members = merged.withColumn("component", F.coalesce("leader", "component")).drop("leader")
+        members = checkpoint(members)
+    return members
 
 
 def _undirected(links: DataFrame) -> DataFrame:
     one, other = map(F.col, links.columns)
-    ends = F.least(one, other).alias("one"), F.greatest(one, other).alias("other")
-    return links.where(one != other).select(*ends).distinct()
-
+    ends = links.where(one != other).select(F.least(one, other), F.greatest(one, other))
+    return ends.toDF(*_ENDS).distinct()
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("holder"))
 
-    return (
-        links.withColumn("node", F.explode(F.array("one", "other")))
-        .groupBy("node")
-        .agg(F.min(F.least(ticket("one"), ticket("other")))["holder"].alias("component"))
+def _lowest_lots(links: DataFrame, candidates: tuple[str, str], seed: int) -> Measured:
+    """For each node, the candidate with the lowest lot among all those that its links name."""
+    tickets = (
+        F.struct(F.xxhash64(F.lit(seed), name).alias("lot"), F.col(name).alias("holder"))
+        for name in candidates
     )
+    by_node = links.withColumn("node", F.explode(F.array(*_ENDS))).groupBy("node")
+    return measure(by_node.agg(F.min(F.least(*tickets))["holder"].alias("leader")))
 
 
-def _contract(links: DataFrame, leaders: Measured) -> DataFrame:
-    both_ends = ((leaders.renamed(end, f"{end}_leader"), [end]) for end in ("one", "other"))
-    return _undirected(lookup_each(links, *both_ends).select("one_leader", "other_leader"))
-
-
-def _follow(merged: DataFrame, later: DataFrame) -> DataFrame:
-    """Replace each component by what it merged into later, if it did."""
-    followed = lookup(merged, later.toDF("component", "final"), ["component"])
-    return followed.withColumn("component", F.coalesce("final", "component")).drop("final")
+def _with_leaders(links: DataFrame, leaders: Measured) -> DataFrame:
+    ends = zip(_ENDS, _LEADERS, strict=True)
+    return lookup_each(links, *((leaders.renamed(end, leader), [end]) for end, leader in ends))
 
 
 def networks(raw: DataFrame) -> DataFrame:
@@ -73,7 +68,7 @@ def networks(raw: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum((1 - F.col("is_arrival")) * F.col("count")).alias("departures"))
     )
-    members = spool(label_components(places, pairs.where(has_route()).select(*ROUTE)))
+    members = label_components(places, pairs.where(has_route()).select(*ROUTE))
     sizes = members.groupBy("component").agg(
         F.min("node").alias("network"),
         F.count("*").alias("network_places"),

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.cleaning import has_route
-from tripledger.operators.joins import KeyedRows, fits_broadcast, lookup
-from tripledger.operators.lineage import Measured, measure, spool
+from tripledger.operators.joins import KeyedRows, fits_broadcast, lookup_each
+from tripledger.operators.lineage import Measured, checkpoint, measure, spool
 from tripledger.schema import ROUTE
 from tripledger.sources.datasets import load
 
@@ -28,50 +28,64 @@ _STEP_PAIRS = list(combinations_with_replacement(range(len(_STEPS)), 2))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """The ``score`` of each ``node`` of weighted edges, within a relative tolerance; they sum to 1."""
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    # Measured at its greatest width, to know whether the state of any step can be broadcast.
-    start = measure(nodes.withColumns({"score": F.lit(0.0), **dict.fromkeys(_STEPS, F.lit(1.0))}))
-    if start.count == 0:
-        return start.rows.select("node", "score")
-    transitions = KeyedRows(spool(_transitions(edges, start.rows, damping)), ["node"])
-
-    state = start.rows.select("node", "score", _STEPS[0])
-    residual = F.abs(_STEPS[0])
-    remaining, extrapolate = float(start.count), True
+    """The ``score`` of each ``node`` of weighted edges, to a relative tolerance. They sum to 1."""
+    if not 0 <= damping < 1:
+        raise ValueError(f"The damping must be at least 0 and below 1, not {damping}.")
+    nodes = _numbered_nodes(edges)
+    if nodes.count == 0:
+        return nodes.rows.select("node", F.lit(0.0).alias("score"))
+    transitions = KeyedRows(spool(_transitions(edges, nodes, damping)), "id")
+
+    state = nodes.rows.select("id", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual"))
+    size = F.abs("residual")
+    remaining, extrapolate = float(nodes.count), True
     while True:
-        steps = _take_steps(state, transitions, fits_broadcast(start))
+        steps = _take_steps(state, transitions, fits_broadcast(nodes))
         state = _advance(steps.rows, _best_mix(steps) if extrapolate else np.ones(len(_STEPS) - 1))
-        worst, left, total = state.agg(F.max(residual), F.sum(residual), F.sum("score")).first()
+        worst, left, total = state.agg(F.max(size), F.sum(size), F.sum("score")).first()
         if worst <= tolerance:
-            return state.select("node", (F.col("score") / total).alias("score"))
+            score = (F.col("score") / total).alias("score")
+            return nodes.rows.join(state, "id").select("node", score)
         # Adding the steps unmixed is plain iteration, which is slower but always converges.
         extrapolate = extrapolate and left < damping * remaining
         remaining = left
 
 
-def _transitions(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The share that each edge passes on, and a shareless loop that lets a node keep its state."""
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+def _numbered_nodes(edges: DataFrame) -> Measured:
+    """Each node with the weight of its outgoing edges, and a number that is cheaper to join on."""
+    ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
+    nodes = ends.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
+    return measure(nodes.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _transitions(edges: DataFrame, nodes: Measured, damping: float) -> DataFrame:
+    """The share of its source's score that each edge passes on."""
+    numbered = lookup_each(
+        edges,
+        (nodes.renamed("source", "outflow", "id"), ["source"]),
+        (nodes.renamed("target", "target_outflow", "target_id"), ["target"]),
+    )
     share = damping * F.col("weight") / F.col("outflow")
-    moves = lookup(edges, outflow, ["source"], "inner").select("source", "target", share)
-    loops = nodes.select("node", "node", F.lit(None))
-    return moves.union(loops).toDF("node", "target", "share")
+    return numbered.select("id", "target_id", share.alias("share"))
 
 
 def _take_steps(state: DataFrame, transitions: KeyedRows, small: bool) -> Measured:
-    """Pass the residual on again and again, keeping each step in a column."""
-    for previous, step in zip(_STEPS, _STEPS[1:]):
-        kept = (F.expr(f"sum(if(share IS NULL, {name}, 0)) AS {name}") for name in state.columns[1:])
-        state = (
-            transitions.join(state, small)
-            .groupBy(F.col("target").alias("node"))
-            .agg(*kept, F.sum(F.col("share") * F.col(previous)).alias(step))
-        )
+    """Pass the residual on again and again. Returns the scores with a column for each step."""
+    amounts = state.select("id", F.lit("score").alias("name"), F.col("score").alias("amount"))
+    step = state.select("id", "residual")
+    for name in _STEPS:
+        if name != _STEPS[0]:
+            arriving = transitions.join(step, small).groupBy(F.col("target_id").alias("id"))
+            passed_on = F.sum(F.col("share") * F.col("residual"))
+            step = checkpoint(arriving.agg(passed_on.alias("residual")))
+        amounts = amounts.union(step.select("id", F.lit(name), "residual"))
+
+    columns = ["score", *_STEPS]
+    steps = amounts.groupBy("id").pivot("name", columns).sum("amount").fillna(0.0)
     # Dividing by the expected score keeps a few hubs from deciding the mix for all.
-    scale = F.greatest(F.expr(" + ".join(["score", *_STEPS])), F.lit(1.0))
+    scale = F.greatest(sum(map(F.col, columns)), F.lit(1.0))
     products = (F.expr(f"sum({_STEPS[i]} * {_STEPS[j]} / scale)") for i, j in _STEP_PAIRS)
-    return measure(state.withColumn("scale", scale), products=F.array(*products))
+    return measure(steps.withColumn("scale", scale), products=F.array(*products))
 
 
 def _best_mix(steps: Measured) -> np.ndarray:
@@ -95,7 +109,7 @@ def _advance(steps: DataFrame, mix: np.ndarray) -> DataFrame:
 
     added, passed_on = mixed(_STEPS[:-1]), mixed(_STEPS[1:])
     residual = F.col(_STEPS[0]) - added + passed_on
-    return steps.select("node", (F.col("score") + added).alias("score"), residual.alias(_STEPS[0]))
+    return steps.select("id", (F.col("score") + added).alias("score"), residual.alias("residual"))
 
 
 def importance(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The shortest known way from the busiest place to all others, a yardstick for claimed distances."""
+"""The shortest known ways from the busiest place, a yardstick for claimed distances."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,11 @@ from tripledger.sources.datasets import load
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each ``node`` reachable over edges of positive ``length``: its ``distance`` and fewest ``legs``.
+    """Each ``node`` that edges of positive ``length`` lead to, its ``distance`` and its ``legs``.
 
     Bellman-Ford, in which only the nodes that improved in one pass are followed in the next.
     """
-    outgoing = KeyedRows(edges.select(F.col("source").alias("node"), "target", "length"), ["node"])
+    outgoing = KeyedRows(edges.select(F.col("source").alias("node"), "target", "length"), "node")
     best = F.min(F.struct("distance", "legs", "improved")).alias("best")
     known = origins.select(
         "node",

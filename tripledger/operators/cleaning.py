@@ -47,6 +47,14 @@ def clean_with_times(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_and_flag(raw: DataFrame) -> DataFrame:
+    """`clean`, plus the column ``malformed``: `is_malformed` without parsing the text again."""
+    lost_start = F.isnotnull("data_inicio") & F.isnull("dt_refe")
+    lost_distance = F.col("_had_distance") & F.isnull("distancia")
+    trips = clean(raw.withColumn("_had_distance", F.isnotnull("distancia")))
+    return trips.withColumn("malformed", lost_start | lost_distance).drop("_had_distance")
+
+
 def is_malformed() -> Column:
     """Whether a raw row has a start or a distance that is present but cannot be read."""
     start, distance = F.col("data_inicio"), F.col("distancia")

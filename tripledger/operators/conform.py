@@ -2,18 +2,18 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tripledger.functions.times import loose_date
 from tripledger.schema import SILVER
 
 
-def conform(days: DataFrame) -> DataFrame:
+def conform(days: DataFrame, schema: StructType = SILVER) -> DataFrame:
     """The nine silver columns in their types. A value that does not fit stops the job.
 
     For figures computed here: a count beyond 32 bits must be neither wrapped nor left out.
     """
-    return days.select(*(_typed_or_fail(field).alias(field.name) for field in SILVER))
+    return days.select(*(_typed_or_fail(field).alias(field.name) for field in schema))
 
 
 def conform_leniently(days: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def conform_leniently(days: DataFrame) -> DataFrame:
     For figures that others computed, where one bad cell should not hold up the rest.
     """
     lost = sum(_is_lost(field).cast("int") for field in SILVER)
-    return days.withColumns({**{field.name: _typed(field) for field in SILVER}, "lost_values": lost})
+    typed = {field.name: _typed(field) for field in SILVER}
+    return days.withColumns(typed | {"lost_values": lost})
 
 
 def _typed(field: StructField) -> Column:

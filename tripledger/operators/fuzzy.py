@@ -1,18 +1,21 @@
 """Finding the nearest listed name by edit distance, without comparing all pairs.
 
 Both sides emit signatures such that a text within reach of a name shares at least one with it.
-Only pairs that share one are compared, and no match is missed.
+Only pairs that share one are compared, and no match is missed. There are two kinds:
 
-- Short names: deleting at most k characters from each of two texts that are k edits apart makes
-  them equal. These signatures are selective even when most names begin with the same word, but
-  their number grows with the square of the length.
-- Long names: k edits leave one of k + 1 segments intact, moved by at most k places.
+- Segments: k edits leave one of a name's k + 1 segments intact, moved by at most k places. These
+  are few, and rule out nearly all unlisted texts. They pair texts with long names.
+- Deletions: deleting at most k characters from each of two texts that are k edits apart makes them
+  equal. These stay selective when most names begin with the same word, but their number grows with
+  the square of the length. They pair the texts that are left with short names.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.numbers import whole_quotient
+from tripledger.operators.joins import lookup
+from tripledger.operators.lineage import spool
 from tripledger.session import shuffle_partitions
 
 _LONGEST_SHORT_NAME = 48
@@ -28,35 +31,38 @@ def nearest_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFra
     is_equal = F.col("text") == F.col("name")
     exact = texts.join(names, is_equal).select("text", F.lit(0).alias("edits"), "name_id")
 
-    text_signatures = _text_signatures(texts.join(names, is_equal, "anti"), max_edits)
-    # Size estimates ignore how many signatures a name has, and would choose a broadcast.
-    name_signatures = _name_signatures(names, max_edits).hint("merge")
-    edits = F.levenshtein("text", "name").alias("edits")
+    inexact = texts.join(names, is_equal, "anti")
     nearest = (
-        text_signatures.join(name_signatures, "signature")
+        _candidate_pairs(inexact, names, max_edits)
         .groupBy("text")
-        .agg(F.min(F.struct(edits, "name_id")).alias("nearest"))
-        .select("text", "nearest.*")
+        .agg(F.min(F.struct(F.levenshtein("text", "name").alias("edits"), "name_id")).alias("best"))
+        .select("text", "best.*")
     )
     return exact.unionByName(nearest.where(F.col("edits") <= max_edits))
 
 
-def _name_signatures(names: DataFrame, max_edits: int) -> DataFrame:
-    length = F.length("name")
-    short = _deletions(names.where(length <= _LONGEST_SHORT_NAME), "name", max_edits)
-    long = names.withColumns({"name_length": length, "shift": F.lit(0)})
-    return short.unionByName(_segments(long, "name", max_edits))
-
-
-def _text_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
+def _candidate_pairs(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFrame:
+    as_listed = names.withColumns({"name_length": F.length("name"), "shift": F.lit(0)})
+    name_segments = _segments(as_listed, "name", max_edits)
     length = F.length("text")
-    short = _deletions(texts.where(length <= _LONGEST_SHORT_NAME + max_edits), "text", max_edits)
-    long = (
-        texts.where(length > _LONGEST_SHORT_NAME - max_edits)
-        .withColumn("name_length", F.explode(F.sequence(length - max_edits, length + max_edits)))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))))
+    as_edited = texts.select(
+        "text",
+        F.explode(F.sequence(length - max_edits, length + max_edits)).alias("name_length"),
+        F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))).alias("shift"),
     )
-    return short.unionByName(_segments(long, "text", max_edits))
+    listed = name_segments.select("signature").distinct()
+    text_segments = spool(
+        lookup(_segments(as_edited, "text", max_edits), listed, ["signature"], "semi")
+    )
+
+    is_short = F.length("name") <= _LONGEST_SHORT_NAME
+    hopeful = text_segments.where(F.length("text") <= _LONGEST_SHORT_NAME + max_edits)
+    text_deletions = _deletions(hopeful.select("text").distinct(), "text", max_edits)
+    name_deletions = _deletions(names.where(is_short), "name", max_edits)
+    # Size estimates ignore how many deletions a name has, and would choose a broadcast.
+    short_pairs = text_deletions.join(name_deletions.hint("merge"), "signature")
+    long_pairs = lookup(text_segments, name_segments.where(~is_short), ["signature"], "inner")
+    return short_pairs.unionByName(long_pairs)
 
 
 def _deletions(rows: DataFrame, column: str, max_edits: int) -> DataFrame:
@@ -73,12 +79,11 @@ def _deletions(rows: DataFrame, column: str, max_edits: int) -> DataFrame:
 
 
 def _segments(rows: DataFrame, column: str, max_edits: int) -> DataFrame:
-    """One signature for each segment that a long name of ``name_length`` has, moved by ``shift``."""
+    """One signature for each segment that a name of ``name_length`` has, moved by ``shift``."""
     width = whole_quotient(F.col("name_length"), max_edits + 1).cast("int")
     segment = F.col(column).substr(F.col("segment_no") * width + F.col("shift") + 1, width)
     return (
-        rows.where(F.col("name_length") > _LONGEST_SHORT_NAME)
-        .withColumn("segment_no", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        rows.withColumn("segment_no", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
         .withColumn("signature", F.xxhash64("name_length", "segment_no", segment))
         .drop("name_length", "shift", "segment_no")
     )

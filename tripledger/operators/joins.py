@@ -7,13 +7,13 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.operators.lineage import Measured, measure
-from tripledger.session import shuffle_partitions
+from tripledger.operators.lineage import Measured, checkpoint, measure
+from tripledger.operators.skew import HotKeys
+from tripledger.session import settings
 
 BROADCAST_SETTING = "spark.tripledger.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-# Pieces of a hot key land in tasks by hash; several pieces per task even out the collisions.
-_PIECES_PER_TASK = 4
+_SALT = "_salt"
 
 
 def fits_broadcast(table: Measured) -> bool:
@@ -24,70 +24,60 @@ def fits_broadcast(table: Measured) -> bool:
 
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a table with few rows per key: broadcast if it proves small, else salted.
 
     ``how`` is left, inner, semi or anti. Null keys match nothing. Apart from the keys, the two
-    sides must not share column names.
+    sides must not share column names. To find hot keys, ``counted`` may stand in for the rows if
+    it has the same keys and is cheaper to compute.
     """
-    measured = measure(table)
-    return KeyedRows(rows, keys).join(measured.rows, fits_broadcast(measured), how, condition)
+    measured = table if isinstance(table, Measured) else measure(table)
+    if fits_broadcast(measured):
+        return _join(rows, F.broadcast(measured.rows), keys, how, condition)
+    hot = HotKeys.of(rows if counted is None else counted, keys)
+    return _join(_salted(rows, hot), _copied(measured.rows, hot), [*keys, _SALT], how, condition)
 
 
 def lookup_each(rows: DataFrame, *tables: tuple[DataFrame | Measured, Sequence[str]]) -> DataFrame:
-    """One left `lookup` for each table and its keys. Hot keys are counted before any of the joins."""
+    """One left `lookup` for each table and its keys."""
     joined = rows
     for table, keys in tables:
-        measured = table if isinstance(table, Measured) else measure(table)
-        joined = KeyedRows(joined, keys, rows).join(measured.rows, fits_broadcast(measured), "left")
+        joined = lookup(joined, table, keys, counted=rows)
     return joined
 
 
 class KeyedRows:
-    """The large side of a `lookup`, kept by iterative jobs so that hot keys are found only once.
+    """Stored rows that an iterative job joins to a new table in every pass.
 
-    ``counted`` may name rows with the same keys that are cheaper to compute.
+    While the tables are small the rows are not shuffled at all, and otherwise only once.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], counted: DataFrame | None = None) -> None:
+    def __init__(self, rows: DataFrame, key: str) -> None:
         self._rows = rows
-        self._keys = list(keys)
-        self._counted = rows if counted is None else counted
+        self._key = key
 
-    def join(
-        self, table: DataFrame, small: bool, how: str = "inner", condition: Column | None = None
-    ) -> DataFrame:
-        """Join the table; ``small`` is the verdict of `fits_broadcast` on it."""
+    def join(self, table: DataFrame, small: bool) -> DataFrame:
+        """The inner join with the table; ``small`` is the verdict of `fits_broadcast` on it."""
         if small:
-            return _join(self._rows, F.broadcast(table), self._keys, how, condition)
-
-        # A retried task sees the same rows, though perhaps in another order, so the salt may
-        # depend on a row's values and partition only. The partition spreads identical rows.
-        spread = F.xxhash64(F.spark_partition_id(), *self._rows.columns)
-        pieces = F.coalesce("_pieces", F.lit(1))
-        salted = self._with_pieces(self._rows).withColumn("_salt", F.pmod(spread, pieces))
-        copies = self._with_pieces(table).withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
-        )
-        salted, copies = salted.drop("_pieces"), copies.drop("_pieces").hint("merge")
-        return _join(salted, copies, [*self._keys, "_salt"], how, condition).drop("_salt")
-
-    def _with_pieces(self, side: DataFrame) -> DataFrame:
-        return _join(side, F.broadcast(self._hot_keys), self._keys, "left", nulls_match=True)
+            return _join(self._rows, F.broadcast(table), [self._key], "inner")
+        return _join(self._arranged, _copied(table, self._hot), [self._key, _SALT], "inner")
 
     @cached_property
-    def _hot_keys(self) -> DataFrame:
-        """Keys that hold more than one piece's share of the rows, so fewer than there are pieces."""
-        counts = measure(self._counted.groupBy(*self._keys).count(), total=F.sum("count"))
-        all_pieces = _PIECES_PER_TASK * shuffle_partitions(self._rows.sparkSession)
-        piece_rows = max((counts.figures["total"] or 0) / all_pieces, 1.0)
-        return counts.rows.where(F.col("count") > piece_rows).select(
-            *self._keys, F.ceil(F.col("count") / piece_rows).alias("_pieces")
-        )
+    def _hot(self) -> HotKeys:
+        return HotKeys.of(self._rows, [self._key])
+
+    @cached_property
+    def _arranged(self) -> DataFrame:
+        keys = (self._key, _SALT)
+        arranged = _salted(self._rows, self._hot).repartition(*keys).sortWithinPartitions(*keys)
+        # The checkpoint of an adaptive plan would forget how its rows are partitioned and sorted.
+        with settings(arranged.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            return checkpoint(arranged)
 
 
 def join_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
@@ -98,6 +88,20 @@ def join_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
     return _join(rows, F.broadcast(days), ["dt_refe"], how, nulls_match=True)
 
 
+def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each row with the number of the piece of its key that it belongs to."""
+    # A retried task sees the same rows, though perhaps in another order, so the salt may depend on
+    # a row's values and partition only. The partition spreads identical rows.
+    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    return rows.withColumn(_SALT, F.pmod(spread, hot.pieces()))
+
+
+def _copied(table: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each row once for every piece of its key."""
+    pieces = F.sequence(F.lit(0).cast("bigint"), hot.pieces() - 1)
+    return table.withColumn(_SALT, F.explode(pieces)).hint("merge")
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,
@@ -106,7 +110,7 @@ def _join(
     condition: Column | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """An equi-join that keeps the left columns in their order and drops the right keys."""
+    """An equi-join that keeps the left columns in their order and drops right keys and salt."""
     twins = {key: f"_right_{key}" for key in keys}
     tests = [
         F.col(key).eqNullSafe(F.col(twin)) if nulls_match else F.col(key) == F.col(twin)
@@ -115,4 +119,4 @@ def _join(
     if condition is not None:
         tests.append(condition)
     joined = left.join(right.withColumnsRenamed(twins), reduce(operator.and_, tests), how)
-    return joined.drop(*twins.values())
+    return joined.drop(*twins.values(), _SALT)

@@ -1,24 +1,27 @@
-"""Window functions over groups that are too large for one task.
+"""Window functions over groups of which some are too large for one task.
 
 An ordinary window sends a whole group to one task, and one shared account can hold a third of all
-trips. Here rows are range-partitioned by key and order, which cuts a large group into consecutive
-*slices*. Each slice is windowed alone and then corrected by what the group's other slices carry
-over. Only a slice's last key can continue into the next slice, so the carried values take at most
-two rows per slice and are broadcast.
+trips. So groups are counted first. The small ones get an ordinary window and a single shuffle.
+
+The hot ones are range-partitioned by key and order, which cuts them into consecutive *slices*. Each
+slice is windowed alone and then corrected by what the group's other slices carry over. Only a
+slice's last key can continue into the next slice, so the carried values take at most two rows per
+slice and are broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripledger.operators.lineage import spool
+from tripledger.operators.skew import HotKeys
 
 _SLICE = "_slice"
-_WHOLE = "_whole"
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,9 @@ def sum_before(value: Column) -> Scan:
     """The sum over the group's earlier rows; 0 for its first row."""
     return Scan(
         value,
-        over=lambda values, window: F.sum(values).over(_before(window)),
+        over=lambda values, window: F.coalesce(F.sum(values).over(_before(window)), F.lit(0)),
         summarize=lambda values, _: F.sum(values),
-        combine=lambda own, carried: F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0)),
+        combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
     )
 
 
@@ -79,52 +82,98 @@ def next_row(*columns: str) -> Scan:
 
 
 @dataclass(frozen=True)
-class OrderedGroups:
-    """Rows cut into slices, on which any number of scans share one shuffle."""
+class _SmallGroups:
+    rows: DataFrame
+    key: str
+    order: Sequence[str]
 
-    _rows: DataFrame
-    _key: str
-    _order: tuple[str, ...]
-    _boundary_keys: DataFrame
+    def scan(self, scans: dict[str, Scan]) -> DataFrame:
+        return _windowed(self.rows, Window.partitionBy(self.key).orderBy(*self.order), scans)
 
-    @classmethod
-    def of(cls, rows: DataFrame, key: str | None, order: Sequence[str]) -> OrderedGroups:
-        """Group rows by a non-null key, or all together, in ascending order with nulls first.
 
-        The order must tell all rows of a group apart.
-        """
-        if key is None:
-            rows, key = rows.withColumn(_WHOLE, F.lit(0)), _WHOLE
+@dataclass(frozen=True)
+class _SlicedGroups:
+    rows: DataFrame
+    key: str
+    order: Sequence[str]
+    boundary_keys: DataFrame
+
+    @classmethod
+    def cut(cls, rows: DataFrame, key: str, order: Sequence[str]) -> _SlicedGroups:
         # Range boundaries come from a sample. Storing the slices fixes them for all readers.
-        sliced = spool(
-            rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id())
-        )
+        ranges = rows.repartitionByRange(key, *order)
+        sliced = spool(ranges.withColumn(_SLICE, F.spark_partition_id()))
         boundary_keys = sliced.groupBy(_SLICE).agg(F.max(key).alias(key)).select(key)
-        return cls(sliced, key, tuple(order), boundary_keys)
-
-    def scan(self, **scans: Scan) -> OrderedGroups:
-        """Add one column per scan, named by its keyword."""
-        in_slice = Window.partitionBy(self._key, _SLICE).orderBy(*self._order)
-        rows = self._rows.withColumns(
-            {name: scan.over(scan.value, in_slice) for name, scan in scans.items()}
-        )
-        rows = rows.join(F.broadcast(self._carried(scans)), [self._key, _SLICE], "left")
-        rows = rows.withColumns(
-            {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
+        return cls(sliced, key, order, boundary_keys)
+
+    def scan(self, scans: dict[str, Scan]) -> DataFrame:
+        in_slice = Window.partitionBy(self.key, _SLICE).orderBy(*self.order)
+        combined = {
+            name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
+        }
+        return (
+            _windowed(self.rows, in_slice, scans)
+            .join(F.broadcast(self._carried(scans)), [self.key, _SLICE], "left")
+            .withColumns(combined)
+            .drop("_carried")
         )
-        return replace(self, _rows=rows.drop("_carried"))
-
-    def rows(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self._rows.drop(_SLICE, _WHOLE)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        position = F.struct(*self._order)
+        place = F.struct(*self.order)
         slices = (
-            self._rows.join(F.broadcast(self._boundary_keys), self._key, "semi")
-            .groupBy(self._key, _SLICE)
-            .agg(*(scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()))
+            self.rows.join(F.broadcast(self.boundary_keys), self.key, "semi")
+            .groupBy(self.key, _SLICE)
+            .agg(*(scan.summarize(scan.value, place).alias(name) for name, scan in scans.items()))
         )
-        in_group = Window.partitionBy(self._key).orderBy(_SLICE)
+        in_group = Window.partitionBy(self.key).orderBy(_SLICE)
         carried = (scan.over(F.col(name), in_group).alias(name) for name, scan in scans.items())
-        return slices.select(self._key, _SLICE, F.struct(*carried).alias("_carried"))
+        return slices.select(self.key, _SLICE, F.struct(*carried).alias("_carried"))
+
+
+def _windowed(rows: DataFrame, window: WindowSpec, scans: dict[str, Scan]) -> DataFrame:
+    return rows.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by a key and ordered within each group, ready for any number of scans."""
+
+    _parts: Sequence[_SmallGroups | _SlicedGroups]
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        merge_ties: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+        counted: DataFrame | None = None,
+    ) -> OrderedGroups:
+        """Group rows by a non-null key, in ascending order with nulls first.
+
+        ``merge_ties`` must leave one row for each key and order. To find hot keys, ``counted`` may
+        stand in for the rows if it has the same keys and is cheaper to compute.
+        """
+        hot = HotKeys.of(rows if counted is None else counted, [key])
+        small = _SmallGroups(merge_ties(rows.where(~hot.is_hot()).repartition(key)), key, order)
+        if not hot:
+            return cls([small])
+        return cls([small, _SlicedGroups.cut(merge_ties(rows.where(hot.is_hot())), key, order)])
+
+    def scan(self, **scans: Scan) -> OrderedGroups:
+        """Add one column per scan, named by its keyword."""
+        return OrderedGroups([replace(part, rows=part.scan(scans)) for part in self._parts])
+
+    def rows(self, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows with the columns added so far.
+
+        ``finish`` is for work within groups, which small groups then do without another shuffle.
+        """
+        finished = (finish(part.rows.drop(_SLICE)) for part in self._parts)
+        return reduce(lambda some, others: some.unionByName(others), finished)
+
+
+def scan_all(rows: DataFrame, order: Sequence[str], **scans: Scan) -> DataFrame:
+    """Add one column per scan over all rows as one group. The order must tell the rows apart."""
+    whole = _SlicedGroups.cut(rows.withColumn("_all", F.lit(0)), "_all", order)
+    return whole.scan(scans).drop("_all", _SLICE)

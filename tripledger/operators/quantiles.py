@@ -2,7 +2,7 @@
 
 Distances have one decimal, so a group has few different ones however many trips it has: 10,000
 for every 1,000 km of spread. Counting them is reduced before the shuffle, and windows then run
-over those counts. Spark's exact ``percentile`` would hold a whole group in one task's memory.
+over those counts, which can spill to disk. Spark's exact ``percentile`` keeps them in memory.
 """
 
 from collections.abc import Sequence
@@ -20,11 +20,12 @@ def distance_histogram(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def accumulate(histogram: DataFrame, keys: Sequence[str], value: str = "distancia") -> DataFrame:
     """Add the number of the group's trips ``at_or_below`` each value, and its ``population``."""
-    group = Window.partitionBy(*keys)
+    so_far = Window.partitionBy(*keys).orderBy(value)
+    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return histogram.withColumns(
         {
-            "at_or_below": F.sum("frequency").over(group.orderBy(value)),
-            "population": F.sum("frequency").over(group),
+            "at_or_below": F.sum("frequency").over(so_far),
+            "population": F.sum("frequency").over(whole_group),
         }
     )
 

@@ -81,5 +81,19 @@ def summarize_days(trips: DataFrame, labels: Labels = Labels()) -> DataFrame:
     return to_metrics(trips.groupBy("dt_refe").agg(*totals(labels)), "dt_refe")
 
 
+def differing_figures(days: DataFrame, sides: tuple[str, str]) -> DataFrame:
+    """The figures on which two summaries disagree, each with a ``<side>_value`` for both.
+
+    The summaries come in one table, told apart by ``side``. A day that one lacks has nulls there.
+    """
+    comparable = [F.col(name).cast("decimal(20,1)").alias(name) for name in METRICS]
+    figures = days.unpivot(["dt_refe", "side"], comparable, "metric", "value")
+    values = {f"{side}_value": F.when(F.col("side") == side, F.col("value")) for side in sides}
+    compared = figures.groupBy("dt_refe", "metric").agg(
+        *(F.max(value).alias(name) for name, value in values.items())
+    )
+    return compared.where(~F.equal_null(*values))
+
+
 def _is_floating(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.select(column).schema[0].dataType, (DoubleType, FloatType))

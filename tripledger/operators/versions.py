@@ -19,7 +19,7 @@ EDIT_ORDER = ("edited_at", "edit_id")
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column
 ) -> DataFrame:
-    """Per key, the row that is greatest by the order columns (null lowest), and extra aggregates."""
+    """Per key, the greatest row by the order columns (null lowest), and extra aggregates."""
     aggregates = (aggregate.alias(name) for name, aggregate in extra.items())
     grouped = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_kept"), *aggregates)
     return grouped.select(*keys, "_kept.*", *extra)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.text import names_where
 from tripledger.operators.cleaning import clean
 from tripledger.operators.ordered import OrderedGroups, next_row, previous_row, sum_before
-from tripledger.operators.summary import merged_totals, to_metrics, totals
+from tripledger.operators.summary import differing_figures, merged_totals, to_metrics, totals
 from tripledger.operators.versions import (
     DELETE,
     EDIT_ORDER,
@@ -15,9 +15,10 @@ from tripledger.operators.versions import (
     latest_versions,
     unedited,
 )
-from tripledger.schema import METRICS, TRIP_COLUMNS
+from tripledger.schema import TRIP_COLUMNS
 from tripledger.sources.catalog import Table
 from tripledger.sources.datasets import load
+from tripledger.sources.revisions import revise
 from tripledger.sources.workspace import Workspace
 
 
@@ -27,13 +28,13 @@ def merge_edits(edits: DataFrame, current: Table) -> None:
     The feed's last edit of a trip always overrides the table, so successive feeds must be merged
     in the order in which they were made.
     """
-    current.revise(lambda stored: apply_edits(stored, last_edits(edits)))
+    revise(current, lambda stored: apply_edits(stored, last_edits(edits)))
 
 
 def edit_history(edits: DataFrame) -> DataFrame:
     """Each edit as a numbered version of its trip, with its period and the columns it changed."""
-    distinct = edits.select("trip_id", *EDIT_ORDER, "edit_kind", *TRIP_COLUMNS).distinct()
-    versions = OrderedGroups.of(distinct, "trip_id", EDIT_ORDER).scan(
+    deliveries = edits.select("trip_id", *EDIT_ORDER, "edit_kind", *TRIP_COLUMNS)
+    versions = OrderedGroups.of(deliveries, "trip_id", EDIT_ORDER).scan(
         earlier=sum_before(F.lit(1)),
         previous=previous_row(*TRIP_COLUMNS),
         following=next_row("edited_at"),
@@ -66,18 +67,7 @@ def restatements(raw: DataFrame, edits: DataFrame) -> DataFrame:
         .groupBy("dt_refe", "side")
         .agg(*merged_totals())
     )
-    figures = to_metrics(side_totals, "dt_refe", "side").unpivot(
-        ["dt_refe", "side"],
-        [F.col(name).cast("decimal(20,1)").alias(name) for name in METRICS],
-        "metric",
-        "value",
-    )
-    values = (
-        F.max(F.when(F.col("side") == side, F.col("value"))).alias(f"{side}_value")
-        for side in ("old", "new")
-    )
-    compared = figures.groupBy("dt_refe", "metric").agg(*values)
-    return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return differing_figures(to_metrics(side_totals, "dt_refe", "side"), ("old", "new"))
 
 
 def _records_before_and_after(raw: DataFrame, edits: DataFrame) -> DataFrame:

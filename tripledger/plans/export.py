@@ -4,25 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.cleaning import clean
+from tripledger.sources.catalog import Table
 from tripledger.sources.datasets import load
 from tripledger.sources.workspace import Workspace
 
 
-def export_by_month(raw: DataFrame, path: str) -> DataFrame:
-    """Write cleaned trips to ``trip_month=yyyy-MM`` folders, replacing an earlier export.
+def export_by_month(raw: DataFrame, target: Table) -> None:
+    """Replace the target by the cleaned trips, in one ``trip_month=yyyy-MM`` folder per month.
 
-    Trips without a start go to ``trip_month=unknown``. Returns the files read back.
+    Trips without a start go to ``trip_month=unknown``.
     """
     month = F.coalesce(F.col("dt_refe").cast("string").substr(1, 7), F.lit("unknown"))
-    trips = clean(raw).withColumn("trip_month", month)
     # Rebalancing splits a large month over many tasks and leaves a small one in a single file.
-    (
-        trips.hint("rebalance", "trip_month")
-        .sortWithinPartitions("trip_month", "dt_refe")
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(path, mode="overwrite", partitionBy="trip_month")
-    )
-    return raw.sparkSession.read.schema(trips.schema).parquet(path)
+    trips = clean(raw).withColumn("trip_month", month).hint("rebalance", "trip_month")
+    target.overwrite(trips, partition_by="trip_month")
 
 
 def manifest(exported: DataFrame) -> DataFrame:
@@ -45,5 +40,6 @@ def manifest(exported: DataFrame) -> DataFrame:
 
 def export_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaned trips by month and return the manifest."""
-    path = Workspace(spark, "export").path("trips_by_month")
-    return manifest(export_by_month(load(spark, data_dir, "trips_raw"), path))
+    target = Workspace(spark, "export").table("trips_by_month")
+    export_by_month(load(spark, data_dir, "trips_raw"), target)
+    return manifest(target.read())

@@ -6,21 +6,34 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripledger.operators.cleaning import clean, computed_once
-from tripledger.operators.conform import conform
 from tripledger.operators.joins import join_days
 from tripledger.operators.summary import merged_totals, summarize_days, to_metrics, totals
-from tripledger.schema import SILVER
+from tripledger.operators.versions import greatest_per_key
+from tripledger.plans.refresh import conform_to
+from tripledger.schema import METRICS, SILVER
 from tripledger.sources.catalog import BATCH, Table
 from tripledger.sources.datasets import load
+from tripledger.sources.revisions import revise
 from tripledger.sources.workspace import Workspace
 
+_RECEIPT = "days BIGINT, trips BIGINT, merged_at TIMESTAMP"
 
-def replace_days(silver: Table, days: DataFrame, rows: DataFrame) -> None:
-    """Take the given days out of silver and put the new rows in; a day without one stays out."""
+
+def replace_days(silver: Table, days: DataFrame) -> None:
+    """Update or insert these days in silver and keep the others. A day of no trips is removed."""
     silver.create(SILVER)
-    silver.revise(lambda stored: join_days(stored, days, "anti").unionByName(conform(rows)))
+    new = conform_to(days, silver).withColumn("is_new", F.lit(True))
+
+    def upserted(stored: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(new)
+        newest = greatest_per_key(both, ["dt_refe"], ["is_new", *METRICS])
+        # With one row per day, silver needs no more than one file.
+        return newest.where(~F.col("is_new") | (F.col("qt_corr") > 0)).drop("is_new").coalesce(1)
+
+    revise(silver, upserted)
 
 
 def merge_batch(raw: DataFrame, batch_id: int, silver: Table) -> None:
@@ -31,25 +44,34 @@ def merge_batch(raw: DataFrame, batch_id: int, silver: Table) -> None:
     finished batches, which are skipped. Every step can be repeated, so a stopped batch is simply
     run again.
     """
+    batch_totals = clean(raw).groupBy("dt_refe").agg(*totals())
     ledger, finished = silver.sibling("totals"), silver.sibling("batches")
+    silver.create(SILVER)
+    ledger.create_batched(batch_totals.schema)
+    finished.create_batched(StructType.fromDDL(_RECEIPT))
+
     this_batch = F.col(BATCH) == batch_id
-    if finished.exists() and not finished.read().where(this_batch).isEmpty():
+    if not finished.read().where(this_batch).isEmpty():
         return
-    if not ledger.exists() and silver.exists() and not silver.read().isEmpty():
+    if ledger.read().isEmpty() and not silver.read().isEmpty():
         raise ValueError(
             f"{silver.name} holds days whose totals are unknown. "
             "Start with an empty table and merge all earlier trips as the first batch."
         )
 
-    ledger.write_batch(clean(raw).groupBy("dt_refe").agg(*totals()), batch_id)
+    ledger.write_batch(batch_totals, batch_id)
     all_totals = ledger.read()
-    added = all_totals.where(this_batch)
-    touched = added.select("dt_refe")
-    merged = join_days(all_totals, touched, "semi").groupBy("dt_refe").agg(*merged_totals())
-    replace_days(silver, touched, to_metrics(merged, "dt_refe"))
+    days = all_totals.groupBy("dt_refe").agg(
+        *merged_totals(), F.bool_or(this_batch).alias("touched")
+    )
+    replace_days(silver, to_metrics(days.where("touched"), "dt_refe"))
 
-    receipt = added.agg(F.count("*").alias("days"), F.sum("qt_corr").alias("trips"))
-    finished.write_batch(receipt.withColumn("merged_at", F.current_timestamp()), batch_id)
+    receipt = all_totals.where(this_batch).agg(
+        F.count("*").alias("days"),
+        F.sum("qt_corr").alias("trips"),
+        F.current_timestamp().alias("merged_at"),
+    )
+    finished.write_batch(receipt, batch_id)
 
 
 def loaded_between(raw: DataFrame, first: date | None, before: date | None) -> DataFrame:
@@ -62,14 +84,15 @@ def loaded_between(raw: DataFrame, first: date | None, before: date | None) -> D
 
 
 def backfill(raw: DataFrame, silver: Table, first_day: date, last_day: date) -> None:
-    """Rebuild the days from first to last, inclusive. Other days and the null day stay as stored."""
+    """Rebuild the days from first to last, inclusive. Other days and the null day are kept."""
     if first_day > last_day:
         raise ValueError(f"The first day, {first_day}, is after the last day, {last_day}.")
-    in_range = F.col("dt_refe").between(first_day, last_day)
-    candidates = raw.where(_could_start_between(first_day, last_day))
-    rebuilt = conform(summarize_days(computed_once(clean(candidates), "dt_refe").where(in_range)))
     silver.create(SILVER)
-    silver.revise(lambda stored: stored.where(F.isnull("dt_refe") | ~in_range).unionByName(rebuilt))
+    in_range = F.col("dt_refe").between(first_day, last_day)
+    candidates = clean(raw.where(_could_start_between(first_day, last_day)))
+    rebuilt = summarize_days(computed_once(candidates, "dt_refe").where(in_range))
+    is_kept = F.isnull("dt_refe") | ~in_range
+    revise(silver, lambda stored: stored.where(is_kept).unionByName(conform_to(rebuilt, silver)))
 
 
 def _could_start_between(first_day: date, last_day: date) -> Column:

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.delimited import split_fields, unquote
+from tripledger.operators.cleaning import computed_once
 from tripledger.operators.joins import lookup
 from tripledger.schema import TRIP_COLUMNS
 from tripledger.sources.catalog import Table
 from tripledger.sources.datasets import SCHEMAS, load
-from tripledger.sources.scratch import ScratchFolder
+from tripledger.sources.scratch import set_aside
 from tripledger.sources.text_files import read_text_files
 from tripledger.sources.workspace import Workspace
 
@@ -22,12 +23,10 @@ def load_files(
 
     The files are read to the end first, so a broken one leaves the earlier table in place.
     """
-    parsed = ScratchFolder(bronze.spark, "parsed_files")
-    rows = parsed.fill(read_text_files(bronze.spark, path, schema, line_end))
-    bronze.create_database()
-    bronze.drop()
-    bronze.overwrite(rows)
-    parsed.discard()
+    with set_aside(read_text_files(bronze.spark, path, schema, line_end)) as rows:
+        bronze.create_database()
+        bronze.drop()
+        bronze.overwrite(rows)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``ok`` lines have values in the six trip columns.
     """
     body = lines.where((F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r"))
-    split = lookup(body.select(*_LINE, "line_text"), _layouts(lines), ["file_id"]).withColumn(
+    split = lookup(body, _layouts(lines), ["file_id"], counted=lines).withColumn(
         "fields", split_fields(_without_carriage_return(F.col("line_text")))
     )
     status = (
@@ -68,9 +67,8 @@ def _layouts(lines: DataFrame) -> DataFrame:
         (F.array_position("names", name) - 1).cast("int").alias(f"{name}_at")
         for name in TRIP_COLUMNS
     )
-    return headers.where(trip_names == F.lit(sorted(TRIP_COLUMNS))).select(
-        "file_id", F.size("names").alias("width"), *positions
-    )
+    usable = computed_once(headers, "names").where(trip_names == F.lit(sorted(TRIP_COLUMNS)))
+    return usable.select("file_id", F.size("names").alias("width"), *positions)
 
 
 def load_lines(lines: DataFrame, bronze: Table, quarantine: Table) -> None:
@@ -79,19 +77,19 @@ def load_lines(lines: DataFrame, bronze: Table, quarantine: Table) -> None:
     Both tables keep ``file_id`` and ``line_no`` and take a line only once, so a file may be loaded
     again, whether the earlier load finished or not.
     """
-    folder = ScratchFolder(lines.sparkSession, "parsed_lines")
-    parsed = folder.fill(parse_lines(lines))
-    these_files = F.col("file_id").between(*parsed.agg(F.min("file_id"), F.max("file_id")).first())
     is_ok = F.col("status") == "ok"
-    for table, rows in (
-        (bronze, parsed.where(is_ok).select(*_LINE, *TRIP_COLUMNS)),
-        (quarantine, parsed.where(~is_ok).select(*_LINE, "status", "line_text")),
-    ):
-        if table.exists():
+    with set_aside(parse_lines(lines)) as parsed:
+        first_file, last_file = parsed.agg(F.min("file_id"), F.max("file_id")).first()
+        for table, rows in (
+            (bronze, parsed.where(is_ok).select(*_LINE, *TRIP_COLUMNS)),
+            (quarantine, parsed.where(~is_ok).select(*_LINE, "status", "line_text")),
+        ):
+            table.create(rows.schema)
             # The id range reaches the scan, which skips what earlier loads of other files wrote.
-            rows = rows.join(table.read().where(these_files), _LINE, "anti")
-        table.append(rows)
-    folder.discard()
+            stored = table.read().where(F.col("file_id").between(first_file, last_file))
+            if not stored.isEmpty():
+                rows = rows.join(stored, _LINE, "anti")
+            table.append(rows)
 
 
 def load_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:

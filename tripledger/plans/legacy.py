@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tripledger.functions.numbers import mean_distance
-from tripledger.operators.cleaning import where_known
+from tripledger.operators.cleaning import clean, where_known
 from tripledger.operators.conform import conform_leniently
+from tripledger.operators.summary import summarize_days
 from tripledger.operators.versions import greatest_per_key
-from tripledger.plans.refresh import silver_rows
 from tripledger.schema import COUNT_METRICS, METRICS, SILVER
 from tripledger.sources.catalog import Table
 from tripledger.sources.datasets import load
@@ -33,7 +33,7 @@ def publish_office_days(legacy: DataFrame, target: Table) -> None:
 
 
 def consolidate(legacy: DataFrame, recorded: DataFrame, history: Table, rejected: Table) -> None:
-    """Write one daily history from the offices' rows and the silver rows of recorded trips.
+    """Write one daily history from the offices' rows and the daily metrics of recorded trips.
 
     Office rows that are incomplete or report no trips go to ``rejected`` as they were sent. Of
     several rows from one office for one day, the one with the greatest figures is used.
@@ -76,6 +76,6 @@ def conform_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one daily history over the offices' totals and the recorded trips."""
     history = Workspace(spark, "history").table("daily_history")
-    recorded = silver_rows(load(spark, data_dir, "trips_raw"))
-    consolidate(load(spark, data_dir, "legacy_days"), recorded, history, history.sibling("rejected"))
+    legacy, raw = load(spark, data_dir, "legacy_days"), load(spark, data_dir, "trips_raw")
+    consolidate(legacy, summarize_days(clean(raw)), history, history.sibling("rejected"))
     return history.read()

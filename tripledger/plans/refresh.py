@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.operators.cleaning import clean
+from tripledger.operators.cleaning import clean, clean_and_flag
 from tripledger.operators.conform import conform
 from tripledger.operators.lineage import checkpoint
 from tripledger.operators.summary import merged_totals, summarize_days, to_metrics, totals
-from tripledger.schema import SILVER, TRIP_COLUMNS, Labels
+from tripledger.schema import SILVER, TRIP_COLUMNS, WIDE_SILVER, Labels
 from tripledger.sources.catalog import Table
 from tripledger.sources.workspace import Workspace
 
@@ -17,18 +17,24 @@ def read_bronze(bronze: Table) -> DataFrame:
     return bronze.read().select(*TRIP_COLUMNS)
 
 
-def silver_rows(raw: DataFrame, strict: bool = False, labels: Labels = Labels()) -> DataFrame:
+def silver_rows(raw: DataFrame) -> DataFrame:
     """Clean raw trips, summarize them per day and enforce the silver types."""
-    return conform(summarize_days(clean(raw, strict), labels))
+    return conform(summarize_days(clean(raw)))
+
+
+def conform_to(days: DataFrame, silver: Table) -> DataFrame:
+    """Daily metrics in the silver types, with 64-bit counts if the table was created with them."""
+    is_wide = silver.exists() and silver.read().select("qt_corr").dtypes[0][1] == "bigint"
+    return conform(days, WIDE_SILVER if is_wide else SILVER)
 
 
 def publish(days: DataFrame, silver: Table) -> None:
-    """Replace the rows of silver, creating it first if it is absent.
+    """Replace the rows of silver by these daily metrics, creating the table if it is absent.
 
     The days are computed in full before the table is touched, so readers keep the old rows during
     the long scan of bronze, and a failure in that scan changes nothing.
     """
-    days = checkpoint(days)
+    days = checkpoint(conform_to(days, silver))
     silver.create(SILVER)
     silver.overwrite(days)
 
@@ -38,7 +44,7 @@ def refresh(bronze: Table, silver: Table, strict: bool = False, labels: Labels =
     if bronze.name.lower() == silver.name.lower():
         raise ValueError(f"{bronze.name} cannot be both source and target.")
     bronze.create_database()
-    publish(silver_rows(read_bronze(bronze), strict, labels), silver)
+    publish(summarize_days(clean(read_bronze(bronze), strict), labels), silver)
 
 
 def refresh_valid_uploads(bronze: Table, silver: Table, refused: Table) -> None:
@@ -47,12 +53,10 @@ def refresh_valid_uploads(bronze: Table, silver: Table, refused: Table) -> None:
     Bronze is scanned once, into totals per upload and day. Refusing an upload then drops a few of
     those totals, however many trips it held.
     """
-    had_start, had_distance = F.col("data_inicio").isNotNull(), F.col("_had_distance")
-    malformed = (had_start & F.isnull("dt_refe")) | (had_distance & F.isnull("distancia"))
     upload_days = checkpoint(
-        clean(bronze.read().withColumn("_had_distance", F.isnotnull("distancia")))
+        clean_and_flag(bronze.read())
         .groupBy("upload_id", "dt_refe")
-        .agg(*totals(), F.count_if(malformed).alias("malformed_rows"))
+        .agg(*totals(), F.count_if("malformed").alias("malformed_rows"))
     )
     refused.overwrite(
         upload_days.groupBy("upload_id")
@@ -60,8 +64,7 @@ def refresh_valid_uploads(bronze: Table, silver: Table, refused: Table) -> None:
         .where(F.col("malformed_rows") > 0)
     )
     accepted = upload_days.join(refused.read(), "upload_id", "anti")
-    days = to_metrics(accepted.groupBy("dt_refe").agg(*merged_totals()), "dt_refe")
-    publish(conform(days), silver)
+    publish(to_metrics(accepted.groupBy("dt_refe").agg(*merged_totals()), "dt_refe"), silver)
 
 
 def describe(table: Table) -> DataFrame:

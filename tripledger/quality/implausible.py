@@ -17,12 +17,10 @@ def overlaps(raw: DataFrame) -> DataFrame:
 
     Each trip is compared with the latest end so far, ``busy_until``, not with every other trip.
     """
-    records = (
-        timed_trips(raw.where(F.isnotnull("rider_id")))
-        .select("rider_id", "trip_id", "started_at", "ended_at")
-        .distinct()
-    )
-    riders = OrderedGroups.of(records, "rider_id", ["started_at", "ended_at", "trip_id"])
+    ridden = raw.where(F.isnotnull("rider_id"))
+    records = timed_trips(ridden).select("rider_id", "trip_id", "started_at", "ended_at")
+    order = ["started_at", "ended_at", "trip_id"]
+    riders = OrderedGroups.of(records, "rider_id", order, counted=ridden)
     overlap = minutes_between(F.col("started_at"), F.least("ended_at", "busy_until"))
     return (
         riders.scan(busy_until=max_before(F.col("ended_at")))

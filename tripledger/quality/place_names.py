@@ -22,10 +22,13 @@ def match_spellings(raw: DataFrame, places: DataFrame, max_edits: int = 2) -> Da
         .agg(F.count("*").alias("uses"))
         .withColumn("text", comparable_name("spelling"))
     )
-    names = places.select(comparable_name("place_name").alias("name"), F.col("place_id").alias("name_id"))
+    names = places.select(comparable_name("place_name"), "place_id").toDF("name", "name_id")
     matches = nearest_names(spellings.where(F.col("text") != ""), names, max_edits)
     return spellings.join(matches, "text", "left").select(
-        "spelling", "uses", F.col("name_id").alias("place_id"), F.col("edits").alias("edit_distance")
+        "spelling",
+        "uses",
+        F.col("name_id").alias("place_id"),
+        F.col("edits").alias("edit_distance"),
     )
 
 

@@ -13,7 +13,7 @@ def distribution(raw: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 95)) -
     """Per day: exact percentiles and the sample standard deviation of the readable distances."""
     distance, frequency = F.col("distancia"), F.col("frequency")
     day_sum = F.sum(distance * frequency).over(Window.partitionBy("dt_refe"))
-    # n times the deviation from the mean is exact in decimals, so nothing cancels in floating point.
+    # n times the deviation from the mean is exact in decimals, so no digits cancel out.
     scaled_deviation = (distance * F.col("population") - day_sum).cast("double")
     histogram = accumulate(distance_histogram(clean(raw), ["dt_refe"]), ["dt_refe"]).withColumn(
         "deviation", F.try_divide(scaled_deviation, "population")

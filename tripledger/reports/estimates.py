@@ -7,7 +7,6 @@ from tripledger.operators.cleaning import clean, has_route, where_known
 from tripledger.operators.lineage import measure
 from tripledger.operators.summary import sum_or_zero
 from tripledger.schema import ROUTE
-from tripledger.sources.catalog import Table
 from tripledger.sources.datasets import load
 from tripledger.sources.workspace import Workspace
 
@@ -36,7 +35,7 @@ def daily_sketches(raw: DataFrame) -> DataFrame:
 
 
 def active_counts(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct riders and routes per day, month and all time, from daily sketches alone."""
+    """Distinct riders and routes per day, month and all time, estimated from the daily sketches."""
     merged = [
         sum_or_zero("trips").alias("trips"),
         *(F.hll_union_agg(name).alias(name) for name in _SKETCHES),

@@ -49,7 +49,8 @@ def purpose_mix(raw: DataFrame) -> DataFrame:
     # The calendar bounds these two tables, so they are broadcast.
     months = counts.groupBy("month_start").agg(F.sum("trips").alias("declared"))
     months_before = months.select(
-        F.add_months("month_start", 1).alias("month_start"), F.col("declared").alias("declared_before")
+        F.add_months("month_start", 1).alias("month_start"),
+        F.col("declared").alias("declared_before"),
     )
 
     month_number = 12 * F.year("month_start") + F.month("month_start")

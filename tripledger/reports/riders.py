@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.text import is_filled
 from tripledger.functions.times import minutes_between
 from tripledger.operators.cleaning import clean, timed_trips, where_known
-from tripledger.operators.ordered import OrderedGroups, next_row, previous_row, sum_before
+from tripledger.operators.ordered import OrderedGroups, previous_row, sum_before
 from tripledger.operators.summary import sum_or_zero
 from tripledger.schema import BUSINESS, PERSONAL, ROUTE, TOTAL_DISTANCE
 from tripledger.sources.datasets import load
@@ -47,29 +47,28 @@ def statements(raw: DataFrame) -> DataFrame:
 
 def journeys(raw: DataFrame, max_stop_minutes: int = 120) -> DataFrame:
     """Chain each rider's legs while one starts where, and soon after, the one before ended."""
-    legs = (
-        timed_trips(raw.where(F.isnotnull("rider_id")))
-        .groupBy("rider_id", *_LEG_ORDER)
-        .agg(F.max("distancia").alias("distance"))
+    ridden = raw.where(F.isnotnull("rider_id"))
+    records = timed_trips(ridden).select("rider_id", *_LEG_ORDER, "distancia")
+    stop = minutes_between(F.col("before.ended_at"), F.col("started_at"))
+    meets = _same_place(F.col("before.local_fim"), F.col("local_inicio"))
+    begins = (~(meets & stop.between(0, max_stop_minutes))).cast("int")
+    return (
+        OrderedGroups.of(records, "rider_id", _LEG_ORDER, merge_ties=_legs, counted=ridden)
+        .scan(before=previous_row("ended_at", "local_fim"))
+        .scan(begun=sum_before(begins))
+        .rows(lambda legs: _chained(legs.withColumn("journey_no", F.col("begun") + begins)))
     )
 
-    def continues(earlier: Column, later: Column) -> Column:
-        stop = minutes_between(earlier["ended_at"], later["started_at"])
-        meet = _same_place(earlier["local_fim"], later["local_inicio"])
-        return meet & stop.between(0, max_stop_minutes)
-
-    leg = F.struct(*_LEG_ORDER)
-    is_first, is_last = ~continues(F.col("before"), leg), ~continues(leg, F.col("after"))
-    numbered = (
-        OrderedGroups.of(legs, "rider_id", _LEG_ORDER)
-        .scan(before=previous_row("ended_at", "local_fim"), after=next_row("started_at", "local_inicio"))
-        .scan(begun=sum_before(is_first.cast("int")))
-        .rows()
-        .withColumn("journey_no", F.col("begun") + is_first.cast("int"))
-    )
-    origin = F.max(F.when(is_first, F.col("local_inicio")))
-    destination = F.max(F.when(is_last, F.col("local_fim")))
-    return numbered.groupBy("rider_id", "journey_no").agg(
+
+def _legs(records: DataFrame) -> DataFrame:
+    return records.groupBy("rider_id", *_LEG_ORDER).agg(F.max("distancia").alias("distance"))
+
+
+def _chained(legs: DataFrame) -> DataFrame:
+    # Each leg of a journey starts after the one before it, so the start tells them apart.
+    origin = F.min_by("local_inicio", "started_at")
+    destination = F.max_by("local_fim", "started_at")
+    return legs.groupBy("rider_id", "journey_no").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.count("*").alias("legs"),

@@ -64,11 +64,12 @@ def place_flows(raw: DataFrame) -> DataFrame:
     ends = where_known(clean(raw), "dt_refe").select(
         "dt_refe", F.posexplode(F.array(*ROUTE)).alias("is_arrival", "place")
     )
+    is_arrival = F.col("is_arrival")
     days_so_far = Window.partitionBy("place").orderBy("dt_refe")
     return (
         ends.where(is_filled(F.col("place")))
         .groupBy("place", "dt_refe")
-        .agg(F.sum(1 - F.col("is_arrival")).alias("departures"), F.sum("is_arrival").alias("arrivals"))
+        .agg(F.sum(1 - is_arrival).alias("departures"), F.sum(is_arrival).alias("arrivals"))
         .withColumn("net_arrivals", F.col("arrivals") - F.col("departures"))
         .withColumn("running_net", F.sum("net_arrivals").over(days_so_far))
     )

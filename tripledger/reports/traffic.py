@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.times import minutes_between
 from tripledger.operators.cleaning import clean_with_times, timed_trips, where_known
 from tripledger.operators.lineage import checkpoint
-from tripledger.operators.ordered import OrderedGroups, sum_before
+from tripledger.operators.ordered import scan_all, sum_before
 from tripledger.sources.datasets import load
 
 
@@ -53,9 +53,7 @@ def daily_peaks(raw: DataFrame) -> DataFrame:
         F.min(F.when(F.col("starts") > 0, highest_first)).alias("peak"),
     )
     return (
-        OrderedGroups.of(checkpoint(days), None, ["dt_refe"])
-        .scan(left_over=sum_before(F.col("change")))
-        .rows()
+        scan_all(checkpoint(days), ["dt_refe"], left_over=sum_before(F.col("change")))
         .where(F.col("started_trips") > 0)
         .select(
             "dt_refe",

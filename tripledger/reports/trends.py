@@ -27,7 +27,7 @@ def _days_ago(days: int, value: str = "n") -> Column:
 
 
 def trend(raw: DataFrame) -> DataFrame:
-    """Every date of the months with trips: weekly average, weekly change and the year's distance."""
+    """Every date of the months with trips: weekly average and change, and the year's distance."""
     to_first, to_last = 1 - F.dayofmonth("day"), F.datediff(F.last_day("day"), "day")
     lag = F.col("lag")
     dates = (
@@ -51,7 +51,7 @@ def trend(raw: DataFrame) -> DataFrame:
 
 
 def alerts(raw: DataFrame, min_baseline: int = 5, factor: int = 2) -> DataFrame:
-    """Dates whose trips are off by more than ``factor`` from the last four such weekdays' median."""
+    """Dates whose trips are more than ``factor`` off the median of the last four such weekdays."""
     days = measure(_daily_counts(raw).drop("km"), last=F.max("day"))
     earlier = F.sort_array(F.array(*map(_days_ago, _BASELINE_LAGS)))
     median = (earlier[1] + earlier[2]).cast("decimal(20,0)") / 2

@@ -2,7 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+)
 
 # What a trip record consists of: start, category, start place, end place, purpose, distance.
 TRIP_COLUMNS = ("data_inicio", "categoria", "local_inicio", "local_fim", "proposito", "distancia")
@@ -47,3 +55,13 @@ SILVER = StructType(
 METRICS = tuple(SILVER.fieldNames()[1:])
 COUNT_METRICS = tuple(name for name in METRICS if SILVER[name].dataType == IntegerType())
 DISTANCE_METRICS = tuple(name for name in METRICS if SILVER[name].dataType == DISTANCE)
+
+# Silver for sites where a day can hold more trips than a 32-bit count, about 2.1 billion.
+WIDE_SILVER = StructType(
+    [
+        StructField(field.name, LongType(), metadata=field.metadata)
+        if field.name in COUNT_METRICS
+        else field
+        for field in SILVER
+    ]
+)

@@ -1,30 +1,30 @@
 """Catalog tables, and the ways of writing them that are safe to repeat after a stop.
 
 A table has one writer at a time. Plain Parquet or ORC tables have no transactions, so a reader can
-catch one half-written; none of the writes below can lose or double rows, though.
+catch one half-written; running the stopped job again makes it whole.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tripledger.session import settings
-from tripledger.sources.scratch import ScratchFolder
+from tripledger.sources.files import Location
 
 # Partition columns: of tables written batch by batch, and of tables revised period by period.
 BATCH = "batch_id"
-PERIOD = "period_start"
+PERIOD = "stored_period"
 
-_PENDING_REVISION = "tripledger.pendingRevision"
-_LAST_BATCH = "tripledger.lastBatch"
+# The note that names rows which wait to replace the stored ones.
+PENDING_REVISION = "pending_revision"
+
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def _quoted(text: str) -> str:
@@ -35,8 +35,9 @@ def _quoted(text: str) -> str:
 class Table:
     """A table named ``[catalog.]database.table``, which need not exist yet.
 
-    With a ``root`` folder, the database and the table are created under it. Without one, the
-    catalog decides where they go.
+    Without a ``root``, the catalog decides where the table goes and keeps its notes. With one, rows
+    and notes lie under ``root/database/``, where a later process finds them again even if its
+    catalog starts out empty, as Spark's built-in one does.
     """
 
     spark: SparkSession
@@ -47,11 +48,18 @@ class Table:
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+(\.\w+){1,2}", self.name, re.ASCII):
             raise ValueError(f"Expected a name like database.table, got {self.name!r}.")
+        if not re.fullmatch(r"[\w.]+", self.storage_format, re.ASCII):
+            raise ValueError(f"Expected a format like parquet, got {self.storage_format!r}.")
 
     @property
     def database(self) -> str:
         return self.name.rpartition(".")[0]
 
+    @property
+    def folder(self) -> str | None:
+        """Where the table lies under its root; None if that is left to the catalog."""
+        return self.root and "/".join([self.root.rstrip("/"), *self.name.lower().split(".")])
+
     def sibling(self, suffix: str) -> Table:
         """A companion table in the same database and format."""
         return replace(self, name=f"{self.name}_{suffix}")
@@ -61,6 +69,7 @@ class Table:
         return replace(self, spark=spark)
 
     def exists(self) -> bool:
+        """Whether the catalog lists the table."""
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
@@ -70,21 +79,26 @@ class Table:
 
     def create_database(self) -> None:
         """Create the table's database unless it exists."""
-        location = f" LOCATION {_quoted(self._folder(self.database))}" if self.root else ""
+        location = f" LOCATION {_quoted(self.folder.rpartition('/')[0])}" if self.root else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}{location}")
 
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
-        """Create the database and the table, with the schema's comments, unless they exist."""
+        """Create the database and the table, with the schema's comments, unless they exist.
+
+        Rows that an earlier process left in the table's folder are part of it again.
+        """
         if self.exists():
             return
         self.create_database()
-        columns = schema.toNullable().toDDL()
+        has_old_rows = self.root and Location(self.spark, self.folder).exists()
         partitioning = f" PARTITIONED BY ({partition_by})" if partition_by else ""
-        location = f" LOCATION {_quoted(self._folder(self.name))}" if self.root else ""
+        location = f" LOCATION {_quoted(self.folder)}" if self.root else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) "
             f"USING {self.storage_format}{partitioning}{location}"
         )
+        if has_old_rows and partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
 
     def create_batched(self, schema: StructType) -> None:
         """`create` for a table that is filled by `write_batch`."""
@@ -99,11 +113,17 @@ class Table:
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace all rows. Columns are matched by name; types and comments stay as created."""
-        self.create(rows.schema)
+        self.create(rows.schema, partition_by)
         self._insert("OVERWRITE", rows)
-        self._forget_revision()
+        self.clear_note(PENDING_REVISION)
+
+    def overwrite_periods(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
+        """Replace the periods that the rows lie in, empty the named ones and keep all others."""
+        self._insert("OVERWRITE", rows, overwrite_mode="dynamic")
+        for period in emptied:
+            self._insert("OVERWRITE", rows.drop(PERIOD).limit(0), {PERIOD: period})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. The caller leaves out those already stored."""
@@ -113,94 +133,42 @@ class Table:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows as the partition of a batch; writing the batch again replaces them."""
         self.create_batched(rows.schema)
-        self._insert("OVERWRITE", rows, f"PARTITION ({BATCH} = {batch_id:d})")
-
-    def revise(
+        self._insert("OVERWRITE", rows, {BATCH: batch_id})
+
+    def note(self, key: str) -> str:
+        """A short text kept with the table; empty if there is none."""
+        if self.root:
+            return Location(self.spark, f"{self.folder}.{key}").read_text()
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        return properties.get(f"tripledger.{key}", "")
+
+    def set_note(self, key: str, text: str) -> None:
+        if self.root:
+            Location(self.spark, f"{self.folder}.{key}").write_text(text)
+        else:
+            assignment = f"'tripledger.{key}' = {_quoted(text)}"
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignment})")
+
+    def clear_note(self, key: str) -> None:
+        if self.note(key):
+            self.set_note(key, "")
+
+    def _insert(
         self,
-        change: Callable[[DataFrame], DataFrame],
-        periods: Collection[date] | None = None,
-        batch_id: int | None = None,
+        verb: str,
+        rows: DataFrame,
+        partition: dict[str, object] | None = None,
+        overwrite_mode: str = "static",
     ) -> None:
-        """Replace the stored rows by ``change(stored rows)``.
-
-        An overwrite destroys what it was computed from, so the new rows are first written aside
-        and noted in the table's properties. If the job stops after that, the next revision
-        installs them before it does anything else.
-
-        ``periods`` confines reading and writing to those partitions. ``batch_id`` is for changes
-        that must not be applied twice: it is noted together with the new rows, and a repeat of the
-        last batch is skipped.
-        """
-        self.finish_revision()
-        if batch_id is not None and self._is_applied(batch_id):
-            return
-
-        folder = ScratchFolder(self.spark, "revision")
-        emptied = self._write_aside(change, periods, folder)
-        notes = {_PENDING_REVISION: json.dumps({"folder": folder.path, "emptied": emptied})}
-        if batch_id is not None:
-            notes[_LAST_BATCH] = str(batch_id)
-        assignments = ", ".join(f"'{key}' = {_quoted(value)}" for key, value in notes.items())
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignments})")
-        self._install(folder.path, emptied)
-        folder.discard()
-
-    def finish_revision(self) -> None:
-        """Install the rows of a revision that was stopped halfway, if there is one."""
-        pending = self._properties().get(_PENDING_REVISION)
-        if pending:
-            self._install(**json.loads(pending))
-
-    def _write_aside(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        periods: Collection[date] | None,
-        folder: ScratchFolder,
-    ) -> list[str]:
-        """Write the revised rows to the folder; return the periods that are left without rows."""
-        if periods is None:
-            folder.fill(change(self.read()))
-            return []
-        revised = change(self.read().where(F.col(PERIOD).isin(list(periods))))
-        written = folder.fill(revised.hint("rebalance", PERIOD))
-        filled = written.agg(F.collect_set(PERIOD)).first()[0]
-        return [str(period) for period in set(periods) - set(filled)]
-
-    def _install(self, folder: str, emptied: list[str]) -> None:
-        rows = self.spark.read.schema(self.spark.table(self.name).schema).parquet(folder)
-        mode = "dynamic" if PERIOD in rows.columns else "static"
-        with settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
-            self._insert("OVERWRITE", rows)
-        with settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-            for period in emptied:
-                nothing = rows.drop(PERIOD).limit(0)
-                self._insert("OVERWRITE", nothing, f"PARTITION ({PERIOD} = '{period}')")
-        self._forget_revision()
-
-    def _forget_revision(self) -> None:
-        if _PENDING_REVISION in self._properties():
-            self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_PENDING_REVISION}')")
-
-    def _is_applied(self, batch_id: int) -> bool:
-        last = int(self._properties().get(_LAST_BATCH, batch_id - 1))
-        if batch_id < last:
-            raise ValueError(
-                f"{self.name} already holds batch {last} and cannot take batch {batch_id}. "
-                "Was the stream restarted without its checkpoint?"
-            )
-        return batch_id == last
-
-    def _insert(self, mode: str, rows: DataFrame, partition: str = "") -> None:
+        partition = partition or {}
         # BY NAME alone would fill a missing column with nulls.
-        given = {name.lower() for name in (*rows.columns, BATCH, PERIOD)}
-        missing = [name for name in self.spark.table(self.name).columns if name.lower() not in given]
-        if missing:
+        given = {name.lower() for name in (*rows.columns, *partition)}
+        columns = self.spark.table(self.name).columns
+        if missing := [name for name in columns if name.lower() not in given]:
             raise ValueError(f"Rows for {self.name} lack the columns {missing}.")
-        statement = f"INSERT {mode} TABLE {self.name} {partition} BY NAME SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(statement, rows=rows)
-
-    def _properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
-    def _folder(self, name: str) -> str:
-        return "/".join([self.root.rstrip("/"), *name.split(".")])
+        values = ", ".join(f"{name} = {_quoted(str(value))}" for name, value in partition.items())
+        target = f"{self.name} PARTITION ({values})" if partition else self.name
+        session = rows.sparkSession
+        with settings(session, {_OVERWRITE_MODE: overwrite_mode}):
+            session.sql(f"INSERT {verb} TABLE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)

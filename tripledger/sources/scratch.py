@@ -1,10 +1,38 @@
 """Folders for intermediate data, under the session's shared folder."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.session import shared_folder
+from tripledger.sources.files import Location
+
+_clean_ups: ContextVar[list[Callable[[], object]]] = ContextVar("clean_ups")
+
+
+@contextmanager
+def tidy_up() -> Iterator[None]:
+    """Remove the scratch folders and workspaces made inside the block, once it has succeeded.
+
+    DataFrames are lazy and may read from them, so write or collect results inside the block. After
+    a failure everything stays, since the next run may need it to finish a half-written table.
+    """
+    pending: list[Callable[[], object]] = []
+    token = _clean_ups.set(pending)
+    try:
+        yield
+    finally:
+        _clean_ups.reset(token)
+    for clean_up in reversed(pending):
+        clean_up()
+
+
+def on_tidy_up(clean_up: Callable[[], object]) -> None:
+    """Run a function at the end of the enclosing `tidy_up` block, if there is one."""
+    _clean_ups.get([]).append(clean_up)
 
 
 class ScratchFolder:
@@ -14,6 +42,7 @@ class ScratchFolder:
         self._spark = spark
         self.name = f"{purpose}_{uuid4().hex}"
         self.path = f"{shared_folder(spark)}/tripledger/{self.name}"
+        on_tidy_up(self.discard)
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Write the rows here and return them as read back."""
@@ -22,5 +51,14 @@ class ScratchFolder:
 
     def discard(self) -> None:
         """Remove the folder with what was written to it."""
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        Location(self._spark, self.path).remove()
+
+
+@contextmanager
+def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once into a scratch folder that lasts as long as the block."""
+    folder = ScratchFolder(rows.sparkSession, "aside")
+    try:
+        yield folder.fill(rows)
+    finally:
+        folder.discard()

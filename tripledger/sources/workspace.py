@@ -4,14 +4,14 @@ from pyspark.sql import SparkSession
 
 from tripledger.sources.catalog import Table
 from tripledger.sources.datasets import dataset_path
-from tripledger.sources.scratch import ScratchFolder
+from tripledger.sources.scratch import ScratchFolder, on_tidy_up
 
 
 class Workspace:
     """A fresh bronze and silver database under the session's shared folder.
 
     The functions that take ``(spark, data_dir)`` run their job here. They return lazy reads of the
-    tables written, so the workspace outlives the call.
+    tables written, so the workspace outlives the call; `tidy_up` removes it.
     """
 
     def __init__(self, spark: SparkSession, job: str) -> None:
@@ -20,7 +20,9 @@ class Workspace:
 
     def table(self, name: str, layer: str = "silver") -> Table:
         """A table of this workspace, not created yet."""
-        return Table(self.spark, f"{layer}_{self._folder.name}.{name}", root=self._folder.path)
+        database = f"{layer}_{self._folder.name}"
+        on_tidy_up(lambda: self.spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE"))
+        return Table(self.spark, f"{database}.{name}", root=self._folder.path)
 
     def bronze(self, data_dir: str) -> Table:
         """The raw trips of a data folder, listed as this workspace's bronze table."""

@@ -21,6 +21,7 @@ from tripledger.operators.joins import join_days
 from tripledger.operators.summary import counted_when, merged_totals, sum_or_zero, to_metrics
 from tripledger.operators.versions import DELETE, EDIT_ORDER, last_edits, latest_versions
 from tripledger.plans.incremental import replace_days
+from tripledger.plans.refresh import publish
 from tripledger.schema import COUNT_METRICS, TRIP_COLUMNS
 from tripledger.sources.catalog import BATCH, Table
 from tripledger.sources.datasets import load
@@ -29,15 +30,12 @@ from tripledger.streaming.feeds import replay
 from tripledger.streaming.runner import Runner
 
 _BEFORE_ALL_EDITS = -1
+_SEEDED = "seeded"
 _VERSION = (*EDIT_ORDER, "edit_kind", *TRIP_COLUMNS)
 
 
 def seed_trips(raw: DataFrame, silver: Table) -> None:
-    """Start the current trips and silver from bronze. Does nothing once edits have been taken in."""
-    versions = silver.sibling("trip_versions")
-    is_seed = F.col(BATCH) == _BEFORE_ALL_EDITS
-    if versions.exists() and not versions.read().where(~is_seed).isEmpty():
-        return
+    """Start the current trips and silver from bronze, unless that has been done before."""
     # Without a time of edit, a loaded trip loses to every edit.
     loaded = latest_versions(raw).select(
         "trip_id",
@@ -46,10 +44,22 @@ def seed_trips(raw: DataFrame, silver: Table) -> None:
         F.lit("load").alias("edit_kind"),
         *TRIP_COLUMNS,
     )
+    versions, counts = silver.sibling("trip_versions"), silver.sibling("counts")
+    versions.create_batched(loaded.schema)
+    _create_current_view(silver.sibling("current_trips").name, versions)
+    if versions.note(_SEEDED):
+        return
+
     versions.write_batch(loaded, _BEFORE_ALL_EDITS)
-    silver.spark.sql(
+    counts.write_batch(_net_counts(versions.read().withColumn("sign", F.lit(1))), _BEFORE_ALL_EDITS)
+    publish(_metrics_from_counts(counts.read()), silver)
+    versions.set_note(_SEEDED, "yes")
+
+
+def _create_current_view(name: str, versions: Table) -> None:
+    versions.spark.sql(
         f"""
-        CREATE VIEW IF NOT EXISTS {silver.sibling("current_trips").name} AS
+        CREATE VIEW IF NOT EXISTS {name} AS
         SELECT trip_id, newest.*
         FROM (
             SELECT trip_id, max(struct({", ".join(_VERSION)})) AS newest
@@ -59,8 +69,6 @@ def seed_trips(raw: DataFrame, silver: Table) -> None:
         WHERE newest.edit_kind != '{DELETE}'
         """
     )
-    gained = versions.read().where(is_seed).withColumn("sign", F.lit(1))
-    _account_for(gained, _BEFORE_ALL_EDITS, silver)
 
 
 def start_corrections(edits: DataFrame, silver: Table, runner: Runner) -> StreamingQuery:
@@ -68,9 +76,13 @@ def start_corrections(edits: DataFrame, silver: Table, runner: Runner) -> Stream
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         table = silver.using(batch.sparkSession)
-        versions = table.sibling("trip_versions")
+        versions, counts = table.sibling("trip_versions"), table.sibling("counts")
         versions.write_batch(last_edits(batch), batch_id)
-        _account_for(_gains_and_losses(versions.read(), batch_id), batch_id, table)
+        counts.write_batch(_net_counts(_gains_and_losses(versions.read(), batch_id)), batch_id)
+
+        stored = counts.read()
+        touched = stored.where(F.col(BATCH) == batch_id).select("dt_refe").distinct()
+        replace_days(table, _metrics_from_counts(join_days(stored, touched, "semi")))
 
     return runner.start(edits, correct)
 
@@ -78,10 +90,11 @@ def start_corrections(edits: DataFrame, silver: Table, runner: Runner) -> Stream
 def _gains_and_losses(versions: DataFrame, batch_id: int) -> DataFrame:
     """The records that a batch's edits bring in (``sign`` 1) and put out of force (``sign`` -1)."""
     arrived = versions.where(F.col(BATCH) == batch_id)
-    earlier = versions.where(F.col(BATCH) < batch_id).join(arrived.select("trip_id"), "trip_id", "semi")
+    earlier = versions.where(F.col(BATCH) < batch_id)
+    replaced = last_edits(earlier.join(arrived.select("trip_id"), "trip_id", "semi"))
     version = F.struct(*_VERSION)
     new = arrived.select("trip_id", version.alias("new"))
-    old = last_edits(earlier).select("trip_id", version.alias("old"))
+    old = replaced.select("trip_id", version.alias("old"))
     signed = F.array(
         F.struct("new.*", F.lit(1).alias("sign")), F.struct("old.*", F.lit(-1).alias("sign"))
     )
@@ -93,26 +106,22 @@ def _gains_and_losses(versions: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def _account_for(signed_records: DataFrame, batch_id: int, silver: Table) -> None:
-    """Store a batch's counts per day and distance, and recompute the days that they name."""
-    counts = silver.sibling("counts")
-    net_counts = (
+def _net_counts(signed_records: DataFrame) -> DataFrame:
+    """Per day and distance, the trips gained less the trips lost for each count metric."""
+    counts = (
         sum_or_zero(F.when(condition, F.col("sign"))).alias(name)
         for name, condition in counted_when().items()
     )
-    counts.write_batch(clean(signed_records).groupBy("dt_refe", "distancia").agg(*net_counts), batch_id)
-
-    stored = counts.read()
-    touched = stored.where(F.col(BATCH) == batch_id).select("dt_refe").distinct()
-    replace_days(silver, touched, _metrics_from_counts(join_days(stored, touched, "semi")))
+    return clean(signed_records).groupBy("dt_refe", "distancia").agg(*counts)
 
 
 def _metrics_from_counts(counts: DataFrame) -> DataFrame:
-    distance, trips = F.col("distancia"), F.col("qt_corr")
+    """The metrics of the trips that remain. A day that lost them all has a count of 0."""
+    trips = F.col("qt_corr")
+    distance = F.when(trips > 0, F.col("distancia"))
     remaining = (
         counts.groupBy("dt_refe", "distancia")
         .agg(*(F.sum(name).alias(name) for name in COUNT_METRICS))
-        .where(trips > 0)
         .withColumns(
             {
                 "vl_max_dist": distance,

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tripledger.functions.text import is_filled
 from tripledger.functions.times import period_start
 from tripledger.operators.cleaning import clean_with_times, where_known
-from tripledger.operators.lineage import measure
 from tripledger.schema import BUSINESS, TOTAL_DISTANCE
 from tripledger.sources.catalog import PERIOD, Table
+from tripledger.sources.revisions import periods_of, revise
 from tripledger.sources.workspace import Workspace
 from tripledger.streaming.feeds import replay
 from tripledger.streaming.runner import Runner
@@ -25,10 +25,10 @@ def start_departures(
     """Add each batch to the window totals. ``period`` must stay the same for the table's life."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        arrived = measure(_add_up(batch), periods=F.collect_set(PERIOD))
-        target.using(batch.sparkSession).revise(
-            lambda stored: _add_up(stored.unionByName(arrived.rows)),
-            arrived.figures["periods"],
+        revise(
+            target.using(batch.sparkSession),
+            lambda stored: _add_up(stored.unionByName(batch)),
+            periods_of(batch),
             batch_id,
         )
 

@@ -1,11 +1,13 @@
 """Reading trips and edits as streams: from a landing folder, or by replaying a stored table."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.sources.datasets import SCHEMAS, dataset_path, load
 from tripledger.sources.workspace import Workspace
 
-_ARRIVAL_ORDER = {"trips_raw": ("loaded_at", "trip_id"), "trip_edits": ("edit_id",)}
+_SPLIT_FILES_PER_BATCH = 4
 
 
 def watch(spark: SparkSession, folder: str, dataset: str, files_per_batch: int) -> DataFrame:
@@ -19,10 +21,11 @@ def replay(workspace: Workspace, data_dir: str, dataset: str, batches: int = 3)
 
     A table of many files is streamed where it lies. Only one with too few files is first split.
     """
-    rows = load(workspace.spark, data_dir, dataset)
-    files = len(rows.inputFiles())
-    if files >= batches:
-        return watch(workspace.spark, dataset_path(data_dir, dataset), dataset, files // batches)
-    folder = workspace.path(f"{dataset}_replay")
-    rows.repartitionByRange(batches, *_ARRIVAL_ORDER[dataset]).write.parquet(folder)
-    return watch(workspace.spark, folder, dataset, 1)
+    spark = workspace.spark
+    folder, rows = dataset_path(data_dir, dataset), load(spark, data_dir, dataset)
+    if len(rows.inputFiles()) < batches:
+        folder = workspace.path(f"{dataset}_replay")
+        rows_per_file = math.ceil(rows.count() / (batches * _SPLIT_FILES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return watch(spark, folder, dataset, math.ceil(len(rows.inputFiles()) / batches))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripledger.operators.cleaning import clean, is_malformed
+from tripledger.operators.cleaning import clean_and_flag, computed_once, is_malformed
 from tripledger.schema import TRIP_COLUMNS
 from tripledger.session import settings
 from tripledger.sources.catalog import BATCH, Table
@@ -18,6 +18,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -27,7 +28,8 @@ def start_cleaning(
     """Append readable trips, cleaned, to one table and malformed ones, raw, to the other."""
 
     def usable(rows: DataFrame) -> DataFrame:
-        return clean(rows.where(~is_malformed()).select("trip_id", "upload_id", *TRIP_COLUMNS))
+        flagged = clean_and_flag(rows.select("trip_id", "upload_id", *TRIP_COLUMNS))
+        return computed_once(flagged, "malformed").where(~F.col("malformed")).drop("malformed")
 
     def split(batch: DataFrame, batch_id: int) -> None:
         accepted.write_batch(usable(batch), batch_id)

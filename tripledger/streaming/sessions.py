@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.functions.times import period_start
 from tripledger.operators.cleaning import clean_with_times, where_known
-from tripledger.operators.lineage import checkpoint
 from tripledger.schema import TOTAL_DISTANCE
 from tripledger.sources.catalog import PERIOD, Table
+from tripledger.sources.revisions import finish_revision, periods_of, revise
+from tripledger.sources.scratch import set_aside
 from tripledger.sources.workspace import Workspace
 from tripledger.streaming.feeds import replay
 from tripledger.streaming.runner import Runner
@@ -38,13 +39,14 @@ def start_sessions(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table = target.using(batch.sparkSession)
-        table.finish_revision()
-        pieces = checkpoint(_spans(batch, F.window("first_start", _LONGEST_PAUSE)["start"]))
-        table.revise(
-            lambda stored: placed(_merge_spans(stored.drop(PERIOD).unionByName(pieces))),
-            _periods_affected(table.read(), pieces, period),
-            batch_id,
-        )
+        finish_revision(table)
+        with set_aside(_spans(batch, F.window("first_start", _LONGEST_PAUSE)["start"])) as pieces:
+            revise(
+                table,
+                lambda stored: placed(_merge_spans(stored.drop(PERIOD).unionByName(pieces))),
+                _periods_affected(table.read(), pieces, period),
+                batch_id,
+            )
 
     trips = where_known(clean_with_times(raw.where(F.isnotnull("rider_id"))), "started_at").select(
         "rider_id",
@@ -99,9 +101,8 @@ def _periods_affected(stored: DataFrame, pieces: DataFrame, period: str) -> list
     )
     # A rider has at most one session that outlasts each period.
     outlasting = stored.where(period_start(_reach(), period) > F.col(PERIOD))
-    periods = outlasting.join(piece_times, meets, "semi").select(PERIOD)
-    periods = periods.union(pieces.select(F.explode(F.array(*own))))
-    return periods.agg(F.collect_set(PERIOD)).first()[0]
+    reached = outlasting.join(piece_times, meets, "semi").select(PERIOD)
+    return periods_of(reached.union(pieces.select(F.explode(F.array(*own)))))
 
 
 def stream_rider_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.operators.cleaning import clean
-from tripledger.operators.lineage import checkpoint
 from tripledger.operators.summary import summarize_days
 from tripledger.plans.incremental import replace_days
 from tripledger.schema import SILVER
@@ -22,8 +21,7 @@ def start_summary(raw: DataFrame, silver: Table, runner: Runner) -> StreamingQue
     """
 
     def update(changed: DataFrame, _: int) -> None:
-        changed = checkpoint(changed)
-        replace_days(silver.using(changed.sparkSession), changed.select("dt_refe"), changed)
+        replace_days(silver.using(changed.sparkSession), changed)
 
     silver.create(SILVER)
     return runner.start(summarize_days(clean(raw)), update, mode="update")
