@@ -78,7 +78,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "upload_lines": _upload_lines(rng),
         "typed_trips": [_typed_trip(rng) for _ in range(150)],
         "legacy_days": office_days + office_days[:10],
-        "places": _places(rng),
+        "places": _places(),
         "mileage_rates": [
             (1, "Negocio", date(2024, 3, 10), Decimal("0.955")),
             (3, "Negocio", date(2025, 1, 1), Decimal("1.005")),
@@ -179,10 +179,8 @@ def _office_day(rng: random.Random) -> tuple:
     return (_hot(rng, 1, rng.randrange(2, 60)), rng.choice(LEGACY_DAYS), *figures)
 
 
-def _places(rng: random.Random) -> list[tuple]:
+def _places() -> list[tuple]:
     """A chain that runs into a cycle of three, a place inside itself, an orphan and two roots."""
     parents = [2, 3, 4, 5, 6, 7, 8, 6, 9, 99, None, 1, None]
-    return [
-        (place_id, name, rng.choice([None, "home", "office", "terminal"]), parent)
-        for place_id, (name, parent) in enumerate(zip(PLACE_NAMES, parents, strict=True), start=1)
-    ]
+    kinds = ["terminal", "office", "town", "home", None, "office", "town", *["home", None] * 3]
+    return list(zip(range(1, len(parents) + 1), PLACE_NAMES, kinds, parents, strict=True))

@@ -2,13 +2,15 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 from tripledger.operators.joins import BROADCAST_SETTING
 from tripledger.operators.skew import HOT_ROWS_SETTING
 from tripledger.session import settings
+from tripledger.sources.catalog import Table
+from tripledger.sources.datasets import load
 from tripledger.sources.workspace import Workspace
 
 
@@ -19,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .appName("tripledger-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -36,6 +39,17 @@ def workspace(spark) -> Workspace:
     return Workspace(spark, "test")
 
 
+@pytest.fixture
+def silver(workspace) -> Table:
+    return workspace.table("daily_trips")
+
+
+@pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
+def either_sql_mode(spark, request) -> Iterator[None]:
+    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make small inputs go the ways of large ones: no broadcasts, and hot keys cut into pieces."""
@@ -59,6 +73,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def awkward_trips(spark, awkward_dir) -> DataFrame:
+    return load(spark, awkward_dir, "trips_raw")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,17 +1,22 @@
-"""Building small inputs, and comparing results whatever their row order."""
+"""Building small inputs, stopping jobs halfway, and comparing results whatever their row order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripledger.crosscheck import expand
+from tripledger.sources.catalog import Table
 from tripledger.sources.datasets import SCHEMAS, dataset_path
 
 ORDINARY_TRIP = {
@@ -70,6 +75,34 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The sorted rows of a DuckDB statement, which may use ``$cleaned_trips`` and the like."""
+    return rows_of(run_sql(expand(sql), data_dir))
+
+
+@contextmanager
+def stopped_while_writing(table: Table) -> Iterator[None]:
+    """Expect the block to die in its first write to the table, once the old rows are gone."""
+    insert = Table._insert
+
+    def die(self: Table, verb: str, rows: DataFrame, *args, **kwargs) -> None:
+        if self.name != table.name:
+            return insert(self, verb, rows, *args, **kwargs)
+        insert(self, verb, rows.limit(1), *args, **kwargs)
+        raise RuntimeError("stopped for the test")
+
+    with mock.patch.object(Table, "_insert", die), pytest.raises(Exception, match="stopped for"):
+        yield
+
+
+def forget_catalog(table: Table) -> None:
+    """Unlist all tables of the database and keep their files, as a new process finds things."""
+    for entry in table.spark.catalog.listTables(table.database):
+        if not entry.isTemporary:
+            kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
+            table.spark.sql(f"DROP {kind} {table.database}.{entry.name}")
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted with nulls first. Floats come last in the key, since they may differ slightly."""
 

@@ -6,17 +6,27 @@ from tests.support import assert_same, run_sql
 from tripledger.crosscheck import has_statement, statement
 from tripledger.jobs import JOBS
 
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
+STATED = [name for name in JOBS if has_statement(name)]
+# What is left of the other jobs' results when there are no trips.
+ROWS_WITHOUT_INPUT = {"describe_silver_table": 9, "approx_active_riders_and_routes": 1}
 
 
+@pytest.mark.parametrize("name", STATED)
 def test_sample_tables(spark, sample_dir, name):
     assert_same(JOBS[name](spark, sample_dir), run_sql(statement(name), sample_dir))
 
 
 @pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", STATED)
 def test_awkward_tables(spark, awkward_dir, name):
     assert_same(JOBS[name](spark, awkward_dir), run_sql(statement(name), awkward_dir))
 
 
+@pytest.mark.parametrize("name", STATED)
 def test_empty_tables(spark, empty_dir, name):
     assert_same(JOBS[name](spark, empty_dir), run_sql(statement(name), empty_dir))
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_the_other_jobs_run_on_empty_tables(spark, empty_dir, name):
+    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

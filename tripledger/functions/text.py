@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -41,3 +41,9 @@ def _folding_table() -> tuple[str, str]:
 def folded(text: Column) -> Column:
     """`fold_text` for a column. Spark cannot decompose text, so a character table does it."""
     return F.regexp_replace(F.translate(text, *_folding_table()), "[^a-z0-9]+", "")
+
+
+def meant_label(text: Column, labels: Sequence[str]) -> Column:
+    """The label that a text spells but for case, accents, blanks or punctuation; else null."""
+    by_folded_form = F.map_from_arrays(F.lit([*map(fold_text, labels)]), F.lit([*labels]))
+    return F.when(text.isin(*labels), text).otherwise(by_folded_form[folded(text)])

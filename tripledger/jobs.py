@@ -9,6 +9,7 @@ from tripledger.network import areas, components, importance, paths
 from tripledger.plans import edits, export, incremental, ingest, legacy, refresh, stages
 from tripledger.quality import (
     deliveries,
+    double_entries,
     implausible,
     office_audit,
     place_names,
@@ -55,8 +56,11 @@ JOBS: dict[str, Job] = {
         profiling.miscounted_label_spellings,
         deliveries.reconcile_uploads,
         deliveries.late_arrivals,
+        deliveries.upload_channel_quality,
         office_audit.audit_daily_rows,
         repair.repair_unreadable_values,
+        repair.corrected_daily_summary,
+        double_entries.double_entered_trips,
         place_names.match_place_names,
         implausible.overlapping_trips,
         implausible.route_distance_outliers,
@@ -75,6 +79,7 @@ JOBS: dict[str, Job] = {
         routes.place_daily_flow,
         riders.rider_monthly_statement,
         riders.rider_journeys,
+        riders.rider_retention,
         expenses.mileage_reimbursement,
         expenses.business_trip_audit_sample,
         estimates.approx_active_riders_and_routes,
@@ -87,6 +92,8 @@ JOBS: dict[str, Job] = {
         corrections.stream_edits_to_summary,
         sessions.stream_rider_sessions,
         areas.area_trip_totals,
+        areas.town_to_town_flows,
+        areas.place_list_faults,
         components.place_networks,
         importance.place_importance,
         paths.shortest_distances_from_hub,

@@ -36,8 +36,10 @@ def habit_groups(raw: DataFrame, groups: int = 4, starts: int = 3) -> DataFrame:
 
     K-means can settle in a poor grouping, so the tightest of several starts is kept.
     """
-    profiles = measure(rider_profiles(raw))
-    if profiles.count == 0:
+    varies = F.greatest(*(F.min(share) < F.max(share) for share in _SHARES))
+    profiles = measure(rider_profiles(raw), varies=varies)
+    # MLlib's k-means fails unless there are two different points.
+    if not profiles.figures["varies"]:
         return profiles.rows.withColumn("habit_group", F.lit(0))
     points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform(profiles.rows)
     models = (

@@ -1,19 +1,25 @@
-"""Departures rolled up the hierarchy of places, from sites to provinces."""
+"""The hierarchy of places, from sites to provinces, and the trips rolled up along it.
+
+A trip is at the place whose name it gives exactly. A name listed twice means the smaller id.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.functions.text import names_where
 from tripledger.operators.cleaning import clean
+from tripledger.operators.joins import lookup_each
 from tripledger.operators.lineage import measure
-from tripledger.operators.summary import sum_or_zero
-from tripledger.schema import TOTAL_DISTANCE
+from tripledger.operators.summary import sum_or_zero, to_metrics, totals
+from tripledger.schema import ROUTE, TOTAL_DISTANCE
 from tripledger.sources.datasets import load
 
 
 def enclosing_areas(places: DataFrame) -> DataFrame:
-    """Each ``place_id`` with itself and each of its ancestors as ``area_id``, once even in a cycle.
+    """Each ``place_id`` with itself and each ancestor as ``area_id``, and the ``steps`` up to it.
 
-    Every pass doubles the height that is covered, so depth d takes log2(d) passes.
+    A pair appears once even in a cycle. Every pass doubles the height that is covered, so depth d
+    takes log2(d) passes.
     """
     listed_parents = places.select(F.col("place_id").alias("parent_id"))
     itself = places.select("place_id", F.col("place_id").alias("area_id"), F.lit(0).alias("steps"))
@@ -30,19 +36,20 @@ def enclosing_areas(places: DataFrame) -> DataFrame:
         known = measure(ways.agg(F.min("steps").alias("steps")), tallest=F.max("steps"))
         pairs, height = known.rows, 2 * height
         if known.figures["tallest"] != height:
-            return pairs.drop("steps")
+            return pairs
+
+
+def _by_name(places: DataFrame) -> DataFrame:
+    return places.groupBy("place_name").agg(F.min("place_id").alias("place_id"))
 
 
 def area_totals(raw: DataFrame, places: DataFrame) -> DataFrame:
     """Per listed place: the trips that start at it, and those that start anywhere inside it."""
-    by_name = places.groupBy(F.col("place_name").alias("local_inicio")).agg(
-        F.min("place_id").alias("place_id")
-    )
     own = (
         clean(raw)
-        .groupBy("local_inicio")
+        .groupBy(F.col("local_inicio").alias("place_name"))
         .agg(F.count("*").alias("trips"), F.sum("distancia").alias("km"))
-        .join(by_name, "local_inicio")
+        .join(_by_name(places), "place_name")
     )
     pairs = enclosing_areas(places)
     ancestors = pairs.groupBy("place_id").agg((F.count("*") - 1).cast("int").alias("ancestors"))
@@ -61,6 +68,66 @@ def area_totals(raw: DataFrame, places: DataFrame) -> DataFrame:
     return named.join(ancestors, "place_id").join(inside, "place_id")
 
 
+def area_flows(raw: DataFrame, places: DataFrame, kind: str = "town") -> DataFrame:
+    """The summary metrics from each area of a kind to each other, or within one.
+
+    A place belongs to the nearest such area around it. A trip's end that lies in none is null.
+    """
+    areas = places.where(F.col("place_kind") == kind).select("place_id", "place_name")
+    nearest = F.min(F.struct("steps", "area_id", "area")).alias("nearest")
+    area_of = measure(
+        _by_name(places)
+        .join(enclosing_areas(places), "place_id")
+        .join(areas.toDF("area_id", "area"), "area_id")
+        .groupBy("place_name")
+        .agg(nearest)
+        .select("place_name", "nearest.area_id", "nearest.area")
+    )
+    origin, destination = ("origin_id", "origin"), ("destination_id", "destination")
+    located = lookup_each(
+        clean(raw).select(*ROUTE, "categoria", "proposito", "distancia"),
+        (area_of.renamed("local_inicio", *origin), ["local_inicio"]),
+        (area_of.renamed("local_fim", *destination), ["local_fim"]),
+    )
+    return to_metrics(located.groupBy(*origin, *destination).agg(*totals()), *origin, *destination)
+
+
+def list_faults(raw: DataFrame, places: DataFrame) -> DataFrame:
+    """The entries of the place list that mislead a roll-up, and how often trips use their name."""
+    owners = _by_name(places).toDF("place_name", "name_owner")
+    parents = places.select("place_id", F.lit(True)).toDF("parent_id", "parent_listed")
+    # A place is inside itself if it encloses its own parent.
+    around = enclosing_areas(places).toDF("parent_id", "place_id", "steps_back")
+    faults = names_where(
+        {
+            "name_taken": F.col("place_id") != F.col("name_owner"),
+            "kind_missing": F.isnull("place_kind"),
+            "parent_unlisted": F.isnotnull("parent_id") & F.isnull("parent_listed"),
+            "inside_itself": F.isnotnull("steps_back"),
+        }
+    )
+    uses = raw.select(F.explode(F.array(*ROUTE)).alias("place_name")).groupBy("place_name").count()
+    return (
+        places.join(owners, "place_name")
+        .join(parents, "parent_id", "left")
+        .join(around, ["parent_id", "place_id"], "left")
+        .select("place_id", "place_name", faults.alias("faults"))
+        .where(F.col("faults") != "")
+        .join(uses, "place_name", "left")
+        .select("place_id", "place_name", "faults", F.zeroifnull("count").alias("name_uses"))
+    )
+
+
 def area_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and distance for every site, district, town and province."""
     return area_totals(load(spark, data_dir, "trips_raw"), load(spark, data_dir, "places"))
+
+
+def town_to_town_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel within and between towns, where single routes are too fine to show it."""
+    return area_flows(load(spark, data_dir, "trips_raw"), load(spark, data_dir, "places"))
+
+
+def place_list_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to mend in the list of places, and how many trips each mend would concern."""
+    return list_faults(load(spark, data_dir, "trips_raw"), load(spark, data_dir, "places"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripledger.functions.text import names_where
 from tripledger.operators.cleaning import clean
@@ -17,10 +18,12 @@ from tripledger.operators.versions import (
 )
 from tripledger.schema import TRIP_COLUMNS
 from tripledger.sources.catalog import Table
-from tripledger.sources.datasets import load
+from tripledger.sources.datasets import TRIP_FIELDS, load
 from tripledger.sources.revisions import revise
 from tripledger.sources.workspace import Workspace
 
+_CURRENT_TRIPS = f"trip_id BIGINT, {TRIP_FIELDS}, last_edit_id BIGINT"
+
 
 def merge_edits(edits: DataFrame, current: Table) -> None:
     """Merge a feed of edits into the table of current trips. Merging it again changes nothing.
@@ -28,6 +31,7 @@ def merge_edits(edits: DataFrame, current: Table) -> None:
     The feed's last edit of a trip always overrides the table, so successive feeds must be merged
     in the order in which they were made.
     """
+    current.create(StructType.fromDDL(_CURRENT_TRIPS))
     revise(current, lambda stored: apply_edits(stored, last_edits(edits)))
 
 

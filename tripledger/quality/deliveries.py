@@ -1,12 +1,15 @@
-"""Whether uploads reach bronze completely, and how late."""
+"""Whether uploads reach bronze completely, readably and on time."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.operators.cleaning import clean
+from tripledger.operators.cleaning import clean, clean_and_flag
 from tripledger.operators.summary import sum_or_zero
 from tripledger.sources.datasets import load
 
+# A trip is on time if it is loaded at most this many days after the day it started.
+_GRACE_DAYS = 3
+
 
 def reconcile(uploads: DataFrame, raw: DataFrame) -> DataFrame:
     """Per upload, registered or not: the rows that its sender declared against the rows loaded."""
@@ -28,7 +31,7 @@ def reconcile(uploads: DataFrame, raw: DataFrame) -> DataFrame:
     return both.withColumns({"row_gap": gap, "status": status}).drop("listed")
 
 
-def lateness(raw: DataFrame, grace_days: int = 3) -> DataFrame:
+def lateness(raw: DataFrame, grace_days: int = _GRACE_DAYS) -> DataFrame:
     """Per load day: rows by how long after their trip they came, and the old days they reopen."""
     counts = clean(raw).groupBy(F.to_date("loaded_at").alias("load_date"), "dt_refe").count()
     lag = F.datediff("load_date", "dt_refe")
@@ -47,6 +50,32 @@ def lateness(raw: DataFrame, grace_days: int = 3) -> DataFrame:
     )
 
 
+def channel_quality(uploads: DataFrame, raw: DataFrame, grace_days: int = _GRACE_DAYS) -> DataFrame:
+    """Per channel and month of receipt: the loaded uploads, and their malformed and late rows.
+
+    Uploads that are not in the register have neither channel nor month.
+    """
+    is_late = F.datediff(F.to_date("loaded_at"), "dt_refe") > grace_days
+    row_counts = {
+        "loaded_rows": F.count("*"),
+        "malformed_rows": F.count_if("malformed"),
+        "late_rows": F.count_if(is_late),
+    }
+    return (
+        clean_and_flag(raw)
+        .groupBy("upload_id")
+        .agg(*(count.alias(name) for name, count in row_counts.items()))
+        .join(uploads, "upload_id", "left")
+        .groupBy("channel", F.trunc(F.to_date("received_at"), "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("uploads"),
+            F.count_if(F.col("malformed_rows") > 0).alias("malformed_uploads"),
+            *(F.sum(name).alias(name) for name in row_counts),
+        )
+        .withColumn("malformed_share", F.col("malformed_rows") / F.col("loaded_rows"))
+    )
+
+
 def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the register of uploads against bronze."""
     return reconcile(load(spark, data_dir, "uploads"), load(spark, data_dir, "trips_raw"))
@@ -55,3 +84,8 @@ def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late trips arrive, which tells how long a published day may still change."""
     return lateness(load(spark, data_dir, "trips_raw"))
+
+
+def upload_channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which channels bring the unreadable and the late trips, and whether they are improving."""
+    return channel_quality(load(spark, data_dir, "uploads"), load(spark, data_dir, "trips_raw"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.functions.text import fold_text, folded
+from tripledger.functions.text import meant_label
 from tripledger.functions.times import trip_date
 from tripledger.operators.summary import sum_or_zero
 from tripledger.schema import BUSINESS, MEETING, PERSONAL, TRIP_COLUMNS
@@ -45,18 +45,17 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def miscounted_spellings(raw: DataFrame) -> DataFrame:
     """Spellings that are a counted label but for case, accents, blanks or punctuation."""
     spelling = F.col("spelling")
-    is_exact, meant_label = F.lit(False), F.lit(None)
+    is_exact, meant = F.lit(False), F.lit(None)
     for column, labels in _COUNTED_LABELS.items():
         in_column = F.col("column_name") == column
         is_exact |= in_column & spelling.isin(*labels)
-        by_folded_form = F.map_from_arrays(F.lit([*map(fold_text, labels)]), F.lit([*labels]))
-        meant_label = F.when(in_column, by_folded_form[folded(spelling)]).otherwise(meant_label)
+        meant = F.when(in_column, meant_label(spelling, labels)).otherwise(meant)
 
     trimmed = [F.trim(column).alias(column) for column in _COUNTED_LABELS]
     return (
         raw.unpivot("data_inicio", trimmed, "column_name", "spelling")
         .where(~is_exact)
-        .withColumn("meant_label", meant_label)
+        .withColumn("meant_label", meant)
         .where(F.isnotnull("meant_label"))
         .groupBy("column_name", "spelling", "meant_label")
         .agg(

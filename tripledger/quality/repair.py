@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.functions.numbers import lenient_trip_distance
-from tripledger.functions.times import lenient_trip_time
+from tripledger.functions.numbers import lenient_trip_distance, trip_distance
+from tripledger.functions.text import meant_label
+from tripledger.functions.times import lenient_trip_time, trip_date
 from tripledger.operators.cleaning import is_malformed
+from tripledger.operators.conform import conform
+from tripledger.operators.summary import summarize_days
+from tripledger.operators.versions import apply_edits, last_edits, unedited
+from tripledger.schema import BUSINESS, MEETING, PERSONAL
 from tripledger.sources.datasets import load
 
 
@@ -23,6 +28,30 @@ def repairs(raw: DataFrame) -> DataFrame:
     return reread.withColumn("repaired", start_kept & distance_kept)
 
 
+def clean_leniently(raw: DataFrame) -> DataFrame:
+    """Trips ready to be summarized, with other formats read and the counted labels respelled."""
+    start, distance = F.col("data_inicio"), F.col("distancia")
+    return raw.withColumns(
+        {
+            "categoria": meant_label(F.col("categoria"), [BUSINESS, PERSONAL]),
+            "proposito": F.coalesce(meant_label(F.col("proposito"), [MEETING]), "proposito"),
+            "distancia": F.coalesce(trip_distance(distance), lenient_trip_distance(distance)),
+            "dt_refe": F.coalesce(trip_date(start), F.to_date(lenient_trip_time(start))),
+        }
+    )
+
+
+def corrected_summary(raw: DataFrame, edits: DataFrame) -> DataFrame:
+    """Silver rows in which each trip counts once, as last edited, and with its values repaired."""
+    return conform(summarize_days(clean_leniently(apply_edits(unedited(raw), last_edits(edits)))))
+
+
 def repair_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a start and a distance for every raw trip that has an unreadable one."""
     return repairs(load(spark, data_dir, "trips_raw"))
+
+
+def corrected_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary as it would be without repeats, stale records and misspelled values."""
+    raw, edits = load(spark, data_dir, "trips_raw"), load(spark, data_dir, "trip_edits")
+    return corrected_summary(raw, edits)

@@ -1,25 +1,9 @@
-WITH parts AS (
+WITH rewritten AS (
     SELECT
-        trip_id,
-        data_inicio AS raw_start,
-        distancia AS raw_distance,
-        regexp_extract(
-            replace(trim(regexp_replace(data_inicio, '[ \t]+', ' ', 'g'), ' '), '/', '-'),
-            '^(?:(\d\d?)-(\d\d?)-(\d{4})|(\d{4})-(\d\d?)-(\d\d?)) (\d\d?:\d\d)(?::[0-5]\d)?\z',
-            ['m1', 'd1', 'y1', 'y2', 'm2', 'd2', 'clock']
-        ) AS p
+        trip_id, categoria, proposito, data_inicio AS raw_start, distancia AS raw_distance,
+        $rewritten_values
     FROM ($cleaned_trips)
     WHERE malformed
-),
-rewritten AS (
-    SELECT
-        *,
-        lpad(p.m1 || p.m2, 2, '0') || '-' || lpad(p.d1 || p.d2, 2, '0') || '-' || p.y1 || p.y2
-            || ' ' || p.clock AS data_inicio,
-        replace(regexp_replace(trim(raw_distance, ' '), '[kK][mM]\z', ''), ',', '.') AS distancia,
-        '' AS categoria,
-        '' AS proposito
-    FROM parts
 )
 SELECT
     trip_id,

@@ -1,4 +1,4 @@
-"""Travel from the rider's side: monthly statements, and trips chained into journeys."""
+"""Travel from the rider's side: monthly statements, journeys, and who keeps travelling."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,6 +81,33 @@ def _same_place(one: Column, other: Column) -> Column:
     return is_filled(one) & one.eqNullSafe(other)
 
 
+def retention(raw: DataFrame) -> DataFrame:
+    """For the riders who first travelled in a month, how many did so in each later month.
+
+    Months in which none of them travelled are left out.
+    """
+    first_month = F.min("month").over(Window.partitionBy("rider_id"))
+    months_later = F.months_between("month", "first_month").cast("int").alias("months_later")
+    cohorts = (
+        where_known(clean(raw.where(F.isnotnull("rider_id"))), "dt_refe")
+        .groupBy("rider_id", F.trunc("dt_refe", "month").alias("month"))
+        .count()
+        .withColumn("first_month", first_month)
+        .groupBy("first_month", months_later)
+        .agg(F.count("*").alias("active_riders"), F.sum("count").alias("trips"))
+    )
+    # All riders of a cohort are active in its first month.
+    size = F.max("active_riders").over(Window.partitionBy("first_month"))
+    return cohorts.select(
+        "first_month",
+        "months_later",
+        size.alias("cohort_riders"),
+        "active_riders",
+        "trips",
+        (F.col("active_riders") / size).alias("active_share"),
+    )
+
+
 def rider_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's monthly statement of travel."""
     return statements(load(spark, data_dir, "trips_raw"))
@@ -89,3 +116,8 @@ def rider_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def rider_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys with stops of up to two hours, and whether each ends where it began."""
     return journeys(load(spark, data_dir, "trips_raw"))
+
+
+def rider_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether growth in trips comes from new riders or from those who stay."""
+    return retention(load(spark, data_dir, "trips_raw"))

@@ -22,10 +22,9 @@ _STATE_ON_DISK = {
 }
 
 
-def start_cleaning(
-    raw: DataFrame, accepted: Table, quarantine: Table, runner: Runner
-) -> StreamingQuery:
-    """Append readable trips, cleaned, to one table and malformed ones, raw, to the other."""
+def start_cleaning(raw: DataFrame, accepted: Table, runner: Runner) -> StreamingQuery:
+    """Append readable trips, cleaned, to the table and others, raw, to ``<table>_quarantine``."""
+    quarantine = accepted.sibling("quarantine")
 
     def usable(rows: DataFrame) -> DataFrame:
         flagged = clean_and_flag(rows.select("trip_id", "upload_id", *TRIP_COLUMNS))
@@ -57,8 +56,7 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw trips through the cleaning stream and return the accepted ones."""
     workspace = Workspace(spark, "stream_clean")
     accepted, runner = workspace.table("clean_trips"), Runner(workspace.path("progress"))
-    raw = replay(workspace, data_dir, "trips_raw")
-    start_cleaning(raw, accepted, accepted.sibling("quarantine"), runner).awaitTermination()
+    start_cleaning(replay(workspace, data_dir, "trips_raw"), accepted, runner).awaitTermination()
     return accepted.read().drop(BATCH)
 
 
