@@ -58,6 +58,17 @@ def test_a_new_process_finds_the_batches_under_the_root(spark, workspace):
     assert rows_of(table.read()) == [(0, 0), (0, 1)]
 
 
+@pytest.mark.parametrize("partition", ["", "batch_id=0"])
+def test_task_output_that_a_killed_process_left_is_not_committed(spark, workspace, partition):
+    table = workspace.table("numbers")
+    spark.range(5).write.parquet(f"{table.folder}/_temporary/0/task_1_0001_m_000000/{partition}")
+    if partition:
+        table.write_batch(spark.range(1), 0)
+    else:
+        table.append(spark.range(1))
+    assert table.read().count() == 1
+
+
 def test_a_stopped_revision_is_finished_and_not_applied_twice(spark, table):
     table.overwrite(spark.range(3))
     with stopped_while_writing(table):

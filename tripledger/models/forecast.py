@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.text import is_filled
 from tripledger.models.holdout import Predictions
 from tripledger.operators.cleaning import clean, where_known
+from tripledger.operators.joins import join_days
 from tripledger.operators.lineage import checkpoint
 from tripledger.sources.datasets import load
 from tripledger.sources.workspace import Workspace
@@ -21,6 +22,8 @@ _LEVEL_HALF_LIFE_DAYS = 21
 _SHARE_HALF_LIFE_DAYS = 180
 # A place's own weekday pattern counts for half once this many trips were expected on the weekday.
 _PATTERN_PRIOR_TRIPS = 10
+# A peak day counts as if it had at most this many times the trips of its month's median day.
+_PEAK_FACTOR = 2
 
 
 def forecast_departures(
@@ -32,7 +35,7 @@ def forecast_departures(
         .groupBy("local_inicio", "dt_refe")
         .agg(F.count("*").alias("trips"))
     )
-    history = daily.where(F.col("dt_refe") < first_day).withColumns(
+    history = _with_peaks_damped(daily.where(F.col("dt_refe") < first_day)).withColumns(
         {"age": F.datediff(F.lit(first_day), "dt_refe"), "weekday": F.weekday("dt_refe")}
     )
     offset = F.pmod(F.col("weekday") - first_day.weekday(), F.lit(7)) + 7 * F.col("week")
@@ -54,26 +57,35 @@ def forecast_departures(
     return Predictions(compared.drop("last_week_trips"), _errors(compared))
 
 
+def _with_peaks_damped(history: DataFrame) -> DataFrame:
+    """Add ``usual_trips``, so that one event or doubled load does not lift weeks of forecasts."""
+    days = history.groupBy("dt_refe").agg(F.sum("trips").alias("total"))
+    ceiling = _PEAK_FACTOR * F.median("total").over(Window.partitionBy(F.trunc("dt_refe", "month")))
+    weights = days.select("dt_refe", F.least(ceiling / F.col("total"), F.lit(1.0)).alias("weight"))
+    weighted = join_days(history, weights, "inner")
+    return weighted.withColumn("usual_trips", F.col("trips") * F.col("weight"))
+
+
 def _fading(half_life_days: int) -> Column:
     return F.pow(0.5, F.col("age") / half_life_days)
 
 
 def _weekday_forecasts(history: DataFrame, min_history: int) -> DataFrame:
     """Seven rows for each regular place."""
-    trips = F.col("trips")
+    trips, usual = F.col("trips"), F.col("usual_trips")
     recent, lasting = _fading(_LEVEL_HALF_LIFE_DAYS), _fading(_SHARE_HALF_LIFE_DAYS)
     # Days without any trip are absent here, so an outage does not lower the level.
     network = (
         history.groupBy("weekday", "age")
-        .agg(F.sum(trips).alias("trips"))
+        .agg(F.sum(usual).alias("usual_trips"))
         .groupBy("weekday")
         .agg(
-            F.try_divide(F.sum(trips * recent), F.sum(recent)).alias("level"),
-            F.sum(trips * lasting).alias("network_volume"),
+            F.try_divide(F.sum(usual * recent), F.sum(recent)).alias("level"),
+            F.sum(usual * lasting).alias("network_volume"),
         )
     )
     own = history.groupBy("local_inicio", "weekday").agg(
-        F.sum(trips * lasting).alias("volume"),
+        F.sum(usual * lasting).alias("volume"),
         F.sum(F.when(F.col("age") <= 7, trips)).alias("last_week_trips"),
     )
     weekdays = (

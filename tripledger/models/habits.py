@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.times import is_weekend
 from tripledger.operators.cleaning import clean_with_times, where_known
-from tripledger.operators.lineage import measure
+from tripledger.operators.lineage import checkpoint, measure
 from tripledger.schema import BUSINESS
 from tripledger.sources.datasets import load
 
 _SHARES = ["business_share", "weekend_share", "morning_share", "night_share"]
+_GRID_STEPS = 50
 
 
 def rider_profiles(raw: DataFrame) -> DataFrame:
@@ -34,20 +35,22 @@ def rider_profiles(raw: DataFrame) -> DataFrame:
 def habit_groups(raw: DataFrame, groups: int = 4, starts: int = 3) -> DataFrame:
     """Profiles with their k-means ``habit_group``. Every rider weighs the same, however busy.
 
-    K-means can settle in a poor grouping, so the tightest of several starts is kept.
+    K-means runs on the centres of a fine grid of profiles, weighted by their riders, so its cost
+    does not grow with them. It can settle in a poor grouping, so the tightest of several is kept.
     """
-    varies = F.greatest(*(F.min(share) < F.max(share) for share in _SHARES))
-    profiles = measure(rider_profiles(raw), varies=varies)
+    profiles = checkpoint(rider_profiles(raw))
+    grid = profiles.groupBy(*(F.floor(F.col(share) * _GRID_STEPS) for share in _SHARES))
+    centres = grid.agg(F.count("*").alias("riders"), *(F.avg(name).alias(name) for name in _SHARES))
+    cells = measure(centres.select("riders", *_SHARES))
     # MLlib's k-means fails unless there are two different points.
-    if not profiles.figures["varies"]:
-        return profiles.rows.withColumn("habit_group", F.lit(0))
-    points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform(profiles.rows)
-    models = (
-        KMeans(k=groups, seed=seed, maxIter=100, predictionCol="habit_group").fit(points)
-        for seed in range(starts)
-    )
+    if cells.count < 2:
+        return profiles.withColumn("habit_group", F.lit(0))
+
+    as_points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform
+    k_means = KMeans(k=groups, maxIter=100, weightCol="riders", predictionCol="habit_group")
+    models = (k_means.setSeed(seed).fit(as_points(cells.rows)) for seed in range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    return tightest.transform(as_points(profiles)).drop("features")
 
 
 def group_riders_by_habit(spark: SparkSession, data_dir: str) -> DataFrame:

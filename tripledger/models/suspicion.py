@@ -19,7 +19,7 @@ from tripledger.functions.numbers import whole_quotient
 from tripledger.functions.times import trip_time
 from tripledger.operators.cleaning import clean, has_route
 from tripledger.operators.joins import lookup, lookup_each
-from tripledger.operators.lineage import spool
+from tripledger.operators.lineage import measure_stored, spool
 from tripledger.operators.ordered import scan_all, sum_before
 from tripledger.operators.quantiles import median_distances
 from tripledger.operators.versions import latest_versions
@@ -46,7 +46,7 @@ def rank_suspicious(raw: DataFrame) -> DataFrame:
     informed = lookup_each(
         trips.where("is_business"),
         (_rider_habits(trips, rider_routes), ["rider_id"]),
-        (rider_routes, ["rider_id", *ROUTE]),
+        (measure_stored(rider_routes), ["rider_id", *ROUTE]),
         (route_lengths, ROUTE),
     )
     return _ranked(spool(_scored(informed)))

@@ -15,7 +15,7 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows with their number, their size and any other figures asked for."""
+    """Stored rows with their number, their size and any other figures asked for."""
 
     rows: DataFrame
     count: int
@@ -44,10 +44,14 @@ def spool(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame, **figures: Column) -> Measured:
     """Checkpoint flat rows, and take their number, their size and the given aggregates."""
-    stored = checkpoint(rows)
+    return measure_stored(checkpoint(rows), **figures)
+
+
+def measure_stored(stored: DataFrame, **figures: Column) -> Measured:
+    """`measure` for rows that already lie in files."""
     # An Observation would save this pass, but in Spark 4.1 it leaves the session unserializable,
     # after which MLlib models fitted in that session cannot be applied.
-    size = F.sum(_row_bytes(rows.schema))
+    size = F.sum(_row_bytes(stored.schema))
     count, size_bytes, *values = stored.agg(F.count("*"), size, *figures.values()).first()
     return Measured(stored, count, size_bytes or 0, dict(zip(figures, values, strict=True)))
 

@@ -7,6 +7,7 @@ catch one half-written; running the stopped job again makes it whole.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
@@ -25,6 +26,9 @@ PERIOD = "stored_period"
 PENDING_REVISION = "pending_revision"
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# A write commits all task output that it finds under its attempt number, which is 0 by default. It
+# would then also commit what a killed process left there, and double those rows.
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 def _quoted(text: str) -> str:
@@ -169,6 +173,6 @@ class Table:
 
         values = ", ".join(f"{name} = {_quoted(str(value))}" for name, value in partition.items())
         target = f"{self.name} PARTITION ({values})" if partition else self.name
-        session = rows.sparkSession
-        with settings(session, {_OVERWRITE_MODE: overwrite_mode}):
+        session, attempt = rows.sparkSession, str(secrets.randbits(31))
+        with settings(session, {_OVERWRITE_MODE: overwrite_mode, _ATTEMPT: attempt}):
             session.sql(f"INSERT {verb} TABLE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)

@@ -7,11 +7,15 @@ from tripledger.operators.cleaning import clean
 from tripledger.operators.summary import summarize_days
 from tripledger.plans.incremental import replace_days
 from tripledger.schema import SILVER
+from tripledger.session import settings, shuffle_partitions
 from tripledger.sources.catalog import Table
 from tripledger.sources.workspace import Workspace
 from tripledger.streaming.feeds import replay
 from tripledger.streaming.runner import Runner
 
+# Every store writes a file in every batch, and a row per day cannot fill many of them.
+_MOST_STATE_STORES = 4
+
 
 def start_summary(raw: DataFrame, silver: Table, runner: Runner) -> StreamingQuery:
     """After each batch, replace the days that it changed.
@@ -24,7 +28,9 @@ def start_summary(raw: DataFrame, silver: Table, runner: Runner) -> StreamingQue
         replace_days(silver.using(changed.sparkSession), changed)
 
     silver.create(SILVER)
-    return runner.start(summarize_days(clean(raw)), update, mode="update")
+    stores = min(shuffle_partitions(raw.sparkSession), _MOST_STATE_STORES)
+    with settings(raw.sparkSession, {"spark.sql.shuffle.partitions": str(stores)}):
+        return runner.start(summarize_days(clean(raw)), update, mode="update")
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
