@@ -68,6 +68,19 @@ def test_edits_reach_the_current_trips(cli, expect, source, awkward_dir):
     expect("silver.current_trips", "apply_trip_edits")
 
 
+def test_side_tables_are_named_after_the_target(spark, cli, source, awkward_dir, awkward_trips):
+    assert cli("quarantine", *source) == 0
+    parts = (spark.table(f"silver.sound_trips{suffix}").count() for suffix in ("", "_quarantine"))
+    assert sum(parts) == awkward_trips.count()
+    assert cli("load-lines", dataset_path(awkward_dir, "upload_lines")) == 0
+    assert not spark.table("bronze.uploaded_trips_quarantine").isEmpty()
+
+
+def test_export_shows_its_manifest(cli, source, capsys):
+    assert cli("export", *source) == 0
+    assert "unknown" in capsys.readouterr().out
+
+
 def test_a_stream_stops_when_caught_up(cli, expect, awkward_trips, tmp_path):
     landing, progress = str(tmp_path / "landing"), str(tmp_path / "progress")
     awkward_trips.write.parquet(landing)

@@ -1,12 +1,14 @@
 """Loading text files and uploaded lines. The broken lines are made up for the tests."""
 
+from itertools import product
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same, forget_catalog, frame, rows_of, stopped_while_writing
 from tripledger.plans.ingest import load_files, load_lines
 from tripledger.schema import TRIP_COLUMNS
-from tripledger.sources.text_files import write_text_files
+from tripledger.sources.text_files import TextLayout, write_text_files
 
 TWO_COLUMNS = "place STRING, distance STRING"
 
@@ -20,10 +22,21 @@ def test_every_value_survives_the_trip_through_text_files(spark, awkward_trips,
         assert_same(bronze.read(), awkward_trips)
 
 
-def test_files_with_windows_line_ends(workspace, tmp_path):
-    (tmp_path / "trips.csv").write_bytes(b'PLACE;DISTANCE\r\n"Sul; 2";007\r\n"";\r\n')
+def test_every_mix_of_special_characters_survives(spark, workspace):
+    characters = ["", "a", " ", '"', ";", "\\", "\n", "\r", "\0", "#", "\ufeff", "\uffff"]
+    texts = {"".join(letters) for letters in product(characters, repeat=4)}
+    rows = frame(spark, TWO_COLUMNS, [(text, text) for text in [None, *texts]])
+    bronze, upload = workspace.table("trips"), workspace.path("upload")
+    write_text_files(rows, upload)
+    load_files(upload, bronze, TextLayout(TWO_COLUMNS))
+    assert_same(bronze.read(), rows)
+
+
+@pytest.mark.parametrize("breaks_in_values", [True, False])
+def test_files_with_windows_line_ends(workspace, tmp_path, breaks_in_values):
+    (tmp_path / "trips.csv").write_bytes('\ufeffPLACE;DISTANCE\r\n"Sul; 2";007\r\n"";\r\n'.encode())
     bronze = workspace.table("trips")
-    load_files(str(tmp_path), bronze, TWO_COLUMNS, line_end="\r\n")
+    load_files(str(tmp_path), bronze, TextLayout(TWO_COLUMNS, "\r\n", breaks_in_values))
     assert rows_of(bronze.read()) == [("", None), ("Sul; 2", "007")]
 
 
@@ -33,7 +46,7 @@ def test_a_broken_file_leaves_bronze_as_it_was(spark, workspace, tmp_path, conte
     bronze = workspace.table("trips")
     bronze.overwrite(spark.range(1))
     with pytest.raises(Py4JJavaError, match="trips.csv"):
-        load_files(str(tmp_path), bronze, TWO_COLUMNS)
+        load_files(str(tmp_path), bronze, TextLayout(TWO_COLUMNS))
     assert rows_of(bronze.read()) == [(0,)]
 
 

@@ -1,5 +1,6 @@
 """Catalog tables, revisions that survive a stop, and the scratch space behind them."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -50,6 +51,21 @@ def test_a_batch_replaces_only_itself_whatever_the_sessions_overwrite_mode(spark
     assert rows_of(table.read()) == [(0, -1), (0, 0), (1, 0)]
 
 
+def test_attached_files_may_be_partitioned(spark, workspace):
+    folder, table = workspace.path("files"), workspace.table("numbers")
+    spark.range(4).withColumn("odd", F.col("id") % 2).write.partitionBy("odd").parquet(folder)
+    table.attach(folder)
+    assert table.read().count() == 4
+
+
+def test_relative_paths_start_at_the_working_folder(spark, workspace, tmp_path):
+    root = os.path.relpath(tmp_path / "it's here")
+    table, attached = replace(workspace.table("numbers"), root=root), workspace.table("attached")
+    table.overwrite(spark.range(2))
+    attached.attach(table.folder)
+    assert spark.read.parquet(table.folder).count() == attached.read().count() == 2
+
+
 def test_a_new_process_finds_the_batches_under_the_root(spark, workspace):
     table = workspace.table("numbers")
     table.write_batch(spark.range(1), 0)

@@ -21,10 +21,10 @@ from tripledger.quality.drift import drift
 from tripledger.quality.quarantine import split_off_faults
 from tripledger.schema import WIDE_SILVER
 from tripledger.session import open_session
+from tripledger.sources import files
 from tripledger.sources.catalog import Table
-from tripledger.sources.datasets import SCHEMAS
-from tripledger.sources.files import Location
 from tripledger.sources.scratch import tidy_up
+from tripledger.sources.text_files import TextLayout
 from tripledger.sources.workspace import Workspace
 from tripledger.streaming.corrections import seed_trips, start_corrections
 from tripledger.streaming.departures import start_departures
@@ -53,7 +53,8 @@ class Commands:
     def load_files(self) -> None:
         """Replace bronze by the rows of semicolon-separated text files."""
         line_end = "\r\n" if self.options.crlf else "\n"
-        load_files(self.options.path, self._target(), self.options.schema, line_end)
+        layout = TextLayout(self.options.schema, line_end, not self.options.split)
+        load_files(self.options.path, self._target(), layout)
 
     def load_lines(self) -> None:
         """Append hand-made files line by line; broken lines go to TARGET_quarantine."""
@@ -143,7 +144,7 @@ class Commands:
 
     def _existing(self, name: str) -> Table:
         table = self._table(name)
-        if table.folder and Location(self.spark, table.folder).exists():
+        if table.folder and files.exists(self.spark, table.folder):
             table.attach(table.folder)
         return table
 
@@ -202,8 +203,9 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(Commands.load_files, "bronze.trips")
     options.add_argument("path", help="file or folder of files, each with a header line")
-    options.add_argument("--schema", default=SCHEMAS["trips_raw"], help="their columns, as DDL")
+    options.add_argument("--schema", default=TextLayout.schema, help="their columns, as DDL")
     options.add_argument("--crlf", action="store_true", help="lines end in CR LF")
+    options.add_argument("--split", action="store_true", help="split files; no value spans lines")
 
     options = command(Commands.load_lines, "bronze.uploaded_trips")
     options.add_argument("path", help="Parquet rows of file_id, line_no and line_text")

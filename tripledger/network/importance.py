@@ -2,60 +2,52 @@
 
 Up to a common factor, the scores solve ``x = 1 + Mx``, where M passes the damped score of a place
 on along its routes. The factor also covers the jumps from places without routes, so no pass needs a
-global sum. The *residual* ``1 + Mx - x`` bounds the error: if none exceeds t, every score is within
-a share t of its true value.
+global sum.
 
-Commuting makes scores swing between home and office, and plain iteration needs over a hundred
-passes. Here the residual is passed on a dozen times, and the mix of those steps that leaves the
-least residual is added to the scores (reduced rank extrapolation; Sidi, 2008). That takes a third
-of the passes. Only the inner products of the steps leave the cluster.
+Most places are addresses that occur once, and their number grows with the trips. But a place that
+is only left has x = 1, and one that is only entered affects no other. So only the *inner* places,
+which are both, take part in the iteration.
 """
 
-from itertools import combinations_with_replacement
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.cleaning import has_route
-from tripledger.operators.joins import KeyedRows, fits_broadcast, lookup_each
-from tripledger.operators.lineage import Measured, checkpoint, measure, spool
+from tripledger.operators.fixed_point import fixed_point
+from tripledger.operators.joins import lookup, lookup_each
+from tripledger.operators.lineage import Measured, measure, spool
 from tripledger.schema import ROUTE
 from tripledger.sources.datasets import load
 
-_STEPS = [f"step_{number}" for number in range(13)]
-_STEP_PAIRS = list(combinations_with_replacement(range(len(_STEPS)), 2))
-
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The ``score`` of each ``node`` of weighted edges, to a relative tolerance. They sum to 1."""
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}.")
-    nodes = _numbered_nodes(edges)
-    if nodes.count == 0:
-        return nodes.rows.select("node", F.lit(0.0).alias("score"))
-    transitions = KeyedRows(spool(_transitions(edges, nodes, damping)), "id")
-
-    state = nodes.rows.select("id", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual"))
-    size = F.abs("residual")
-    remaining, extrapolate = float(nodes.count), True
-    while True:
-        steps = _take_steps(state, transitions, fits_broadcast(nodes))
-        state = _advance(steps.rows, _best_mix(steps) if extrapolate else np.ones(len(_STEPS) - 1))
-        worst, left, total = state.agg(F.max(size), F.sum(size), F.sum("score")).first()
-        if worst <= tolerance:
-            score = (F.col("score") / total).alias("score")
-            return nodes.rows.join(state, "id").select("node", score)
-        # Adding the steps unmixed is plain iteration, which is slower but always converges.
-        extrapolate = extrapolate and left < damping * remaining
-        remaining = left
-
-
-def _numbered_nodes(edges: DataFrame) -> Measured:
-    """Each node with the weight of its outgoing edges, and a number that is cheaper to join on."""
-    ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
-    nodes = ends.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
-    return measure(nodes.withColumn("id", F.monotonically_increasing_id()))
+    nodes = _nodes(edges)
+    transitions = spool(_transitions(edges, nodes, damping))
+
+    is_inner = F.isnotnull("id")
+    inward = transitions.where(F.isnotnull("target_id"))
+    from_outside = inward.where(~is_inner).select("target_id", "share")
+    base = _one_plus(nodes.rows.where(is_inner).select("id"), from_outside)
+    inner = fixed_point(inward.where(is_inner), base, tolerance)
+
+    passed_on = F.col("share") * F.coalesce("value", F.lit(1.0))
+    received = lookup(transitions, inner, ["id"]).select("target", passed_on)
+    values = measure(_one_plus(nodes.rows.select("node"), received), total=F.sum("value"))
+    return values.rows.select("node", (F.col("value") / values.figures["total"]).alias("score"))
+
+
+def _nodes(edges: DataFrame) -> Measured:
+    """Each node with the weight that leaves it. Inner nodes also get an ``id``."""
+    leaving = edges.select(F.col("source").alias("node"), "weight", F.lit(False).alias("entered"))
+    ends = leaving.union(edges.select("target", F.lit(0), F.lit(True)))
+    nodes = ends.groupBy("node").agg(
+        F.sum("weight").alias("outflow"), F.bool_or("entered").alias("entered")
+    )
+    number = F.when(F.col("entered") & (F.col("outflow") > 0), F.monotonically_increasing_id())
+    return measure(nodes.select("node", "outflow", number.alias("id")))
 
 
 def _transitions(edges: DataFrame, nodes: Measured, damping: float) -> DataFrame:
@@ -66,50 +58,13 @@ def _transitions(edges: DataFrame, nodes: Measured, damping: float) -> DataFrame
         (nodes.renamed("target", "target_outflow", "target_id"), ["target"]),
     )
     share = damping * F.col("weight") / F.col("outflow")
-    return numbered.select("id", "target_id", share.alias("share"))
-
-
-def _take_steps(state: DataFrame, transitions: KeyedRows, small: bool) -> Measured:
-    """Pass the residual on again and again. Returns the scores with a column for each step."""
-    amounts = state.select("id", F.lit("score").alias("name"), F.col("score").alias("amount"))
-    step = state.select("id", "residual")
-    for name in _STEPS:
-        if name != _STEPS[0]:
-            arriving = transitions.join(step, small).groupBy(F.col("target_id").alias("id"))
-            passed_on = F.sum(F.col("share") * F.col("residual"))
-            step = checkpoint(arriving.agg(passed_on.alias("residual")))
-        amounts = amounts.union(step.select("id", F.lit(name), "residual"))
-
-    columns = ["score", *_STEPS]
-    steps = amounts.groupBy("id").pivot("name", columns).sum("amount").fillna(0.0)
-    # Dividing by the expected score keeps a few hubs from deciding the mix for all.
-    scale = F.greatest(sum(map(F.col, columns)), F.lit(1.0))
-    products = (F.expr(f"sum({_STEPS[i]} * {_STEPS[j]} / scale)") for i, j in _STEP_PAIRS)
-    return measure(steps.withColumn("scale", scale), products=F.array(*products))
-
-
-def _best_mix(steps: Measured) -> np.ndarray:
-    """How much of each step but the last to add, by least squares on the residual left over."""
-    size = len(_STEPS)
-    gram = np.empty((size, size))
-    for (i, j), product in zip(_STEP_PAIRS, steps.figures["products"], strict=True):
-        gram[i, j] = gram[j, i] = product
-    # Adding a step to the scores takes it out of the residual and puts the next step in.
-    effect = np.eye(size, size - 1) - np.eye(size, size - 1, k=-1)
-    normal, wanted = effect.T @ gram @ effect, effect.T @ gram[:, 0]
-    lengths = np.sqrt(np.maximum(np.diag(normal), 0))
-    lengths[lengths == 0] = 1
-    balanced = normal / np.outer(lengths, lengths)
-    return np.linalg.lstsq(balanced, wanted / lengths, rcond=1e-13)[0] / lengths
-
-
-def _advance(steps: DataFrame, mix: np.ndarray) -> DataFrame:
-    def mixed(names: list[str]) -> Column:
-        return sum(float(amount) * F.col(name) for amount, name in zip(mix, names, strict=True))
-
-    added, passed_on = mixed(_STEPS[:-1]), mixed(_STEPS[1:])
-    residual = F.col(_STEPS[0]) - added + passed_on
-    return steps.select("id", (F.col("score") + added).alias("score"), residual.alias("residual"))
+    return numbered.select("id", "target", "target_id", share.alias("share"))
+
+
+def _one_plus(keys: DataFrame, received: DataFrame) -> DataFrame:
+    """For each key, the ``value`` of 1 plus the amounts that it receives."""
+    amounts = keys.withColumn("value", F.lit(1.0)).union(received)
+    return amounts.groupBy(*keys.columns).agg(F.sum("value").alias("value"))
 
 
 def importance(raw: DataFrame) -> DataFrame:

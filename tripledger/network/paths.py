@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.cleaning import clean, has_route, where_known
-from tripledger.operators.joins import KeyedRows, fits_broadcast
+from tripledger.operators.joins import KeyedRows, fits_broadcast, lookup
 from tripledger.operators.lineage import measure, spool
 from tripledger.operators.quantiles import median_distances
 from tripledger.schema import ROUTE, TOTAL_DISTANCE
@@ -14,29 +14,32 @@ from tripledger.sources.datasets import load
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that edges of positive ``length`` lead to, its ``distance`` and its ``legs``.
 
-    Bellman-Ford, in which only the nodes that improved in one pass are followed in the next.
+    Bellman-Ford, in which only the nodes that improved in one pass are followed in the next. Dead
+    ends, such as the many addresses that occur once, stay out of the passes and are added last.
     """
-    outgoing = KeyedRows(edges.select(F.col("source").alias("node"), "target", "length"), "node")
-    best = F.min(F.struct("distance", "legs", "improved")).alias("best")
+    edges = edges.select(F.col("source").alias("node"), "target", "length")
+    leading_on = edges.select(F.col("node").alias("target")).distinct()
+    outgoing = KeyedRows(spool(lookup(edges, leading_on, ["target"], "semi")), "node")
     known = origins.select(
         "node",
         F.lit(0).cast(TOTAL_DISTANCE).alias("distance"),
         F.lit(0).alias("legs"),
         F.lit(True).alias("improved"),
     )
-    while True:
-        state = measure(known, improved=F.count_if("improved"))
-        if state.figures["improved"] == 0:
-            return state.rows.drop("improved")
-        offers = outgoing.join(state.rows.where("improved"), fits_broadcast(state)).select(
-            "target",
-            (F.col("distance") + F.col("length")).cast(TOTAL_DISTANCE),
-            F.col("legs") + 1,
-            "improved",
-        )
-        # False sorts first, so an offer that merely equals the known way is no improvement.
-        settled = state.rows.withColumn("improved", F.lit(False))
-        known = settled.union(offers).groupBy("node").agg(best).select("node", "best.*")
+    while (state := measure(known, improved=F.count_if("improved"))).figures["improved"]:
+        followed = outgoing.join(state.rows.where("improved"), fits_broadcast(state))
+        known = _best_ways(state.rows, followed)
+    return _best_ways(state.rows, lookup(edges, state, ["node"], "inner")).drop("improved")
+
+
+def _best_ways(known: DataFrame, followed: DataFrame) -> DataFrame:
+    """Per node, the best of the known way and those that end with one of the followed edges."""
+    distance = (F.col("distance") + F.col("length")).cast(TOTAL_DISTANCE)
+    offers = followed.select("target", distance, F.col("legs") + 1, F.lit(True))
+    # False sorts first, so an offer that merely equals the known way is no improvement.
+    ways = known.withColumn("improved", F.lit(False)).union(offers)
+    best = F.min(F.struct("distance", "legs", "improved")).alias("best")
+    return ways.groupBy("node").agg(best).select("node", "best.*")
 
 
 def hub_distances(raw: DataFrame) -> DataFrame:

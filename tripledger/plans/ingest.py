@@ -8,22 +8,20 @@ from tripledger.operators.cleaning import computed_once
 from tripledger.operators.joins import lookup
 from tripledger.schema import TRIP_COLUMNS
 from tripledger.sources.catalog import Table
-from tripledger.sources.datasets import SCHEMAS, load
+from tripledger.sources.datasets import load
 from tripledger.sources.scratch import set_aside
-from tripledger.sources.text_files import read_text_files
+from tripledger.sources.text_files import TextLayout, read_text_files
 from tripledger.sources.workspace import Workspace
 
 _LINE = ["file_id", "line_no"]
 
 
-def load_files(
-    path: str, bronze: Table, schema: str = SCHEMAS["trips_raw"], line_end: str = "\n"
-) -> None:
+def load_files(path: str, bronze: Table, layout: TextLayout = TextLayout()) -> None:
     """Replace the bronze table, columns and all, by the rows of the text files under ``path``.
 
     The files are read to the end first, so a broken one leaves the earlier table in place.
     """
-    with set_aside(read_text_files(bronze.spark, path, schema, line_end)) as rows:
+    with set_aside(read_text_files(bronze.spark, path, layout)) as rows:
         bronze.create_database()
         bronze.drop()
         bronze.overwrite(rows)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tripledger.session import settings
-from tripledger.sources.files import Location
+from tripledger.sources import files
 
 # Partition columns: of tables written batch by batch, and of tables revised period by period.
 BATCH = "batch_id"
@@ -25,6 +25,8 @@ PERIOD = "stored_period"
 # The note that names rows which wait to replace the stored ones.
 PENDING_REVISION = "pending_revision"
 
+# Formats whose partitions only the catalog tracks. The others keep a list of their own.
+_PLAIN_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # A write commits all task output that it finds under its attempt number, which is 0 by default. It
 # would then also commit what a killed process left there, and double those rows.
@@ -83,7 +85,7 @@ class Table:
 
     def create_database(self) -> None:
         """Create the table's database unless it exists."""
-        location = f" LOCATION {_quoted(self.folder.rpartition('/')[0])}" if self.root else ""
+        location = self._location(self.folder.rpartition("/")[0]) if self.root else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}{location}")
 
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
@@ -94,15 +96,17 @@ class Table:
         if self.exists():
             return
         self.create_database()
-        has_old_rows = self.root and Location(self.spark, self.folder).exists()
+        has_old_rows = self.root and files.exists(self.spark, self.folder)
+        if self.root and not has_old_rows:
+            files.make_folder(self.spark, self.folder)
         partitioning = f" PARTITIONED BY ({partition_by})" if partition_by else ""
-        location = f" LOCATION {_quoted(self.folder)}" if self.root else ""
+        location = self._location(self.folder) if self.root else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) "
             f"USING {self.storage_format}{partitioning}{location}"
         )
         if has_old_rows and partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+            self._list_partitions()
 
     def create_batched(self, schema: StructType) -> None:
         """`create` for a table that is filled by `write_batch`."""
@@ -110,9 +114,15 @@ class Table:
 
     def attach(self, path: str) -> None:
         """List existing files under the table's name, without copying them."""
-        if not self.exists():
-            self.create_database()
-            self.spark.catalog.createTable(self.name, path=path, source=self.storage_format)
+        if self.exists():
+            return
+        self.create_database()
+        path = files.absolute(self.spark, path)
+        self.spark.catalog.createTable(self.name, path, self.storage_format)
+        # Until its partitions are listed, a partitioned table reads as empty.
+        description = self.spark.sql(f"DESCRIBE TABLE {self.name}").collect()
+        if any(line.col_name == "# Partition Information" for line in description):
+            self._list_partitions()
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -142,13 +152,13 @@ class Table:
     def note(self, key: str) -> str:
         """A short text kept with the table; empty if there is none."""
         if self.root:
-            return Location(self.spark, f"{self.folder}.{key}").read_text()
+            return files.read_text(self.spark, f"{self.folder}.{key}")
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         return properties.get(f"tripledger.{key}", "")
 
     def set_note(self, key: str, text: str) -> None:
         if self.root:
-            Location(self.spark, f"{self.folder}.{key}").write_text(text)
+            files.write_text(self.spark, f"{self.folder}.{key}", text)
         else:
             assignment = f"'tripledger.{key}' = {_quoted(text)}"
             self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignment})")
@@ -157,6 +167,14 @@ class Table:
         if self.note(key):
             self.set_note(key, "")
 
+    def _location(self, folder: str) -> str:
+        # The catalog would take a relative path as lying inside the warehouse or the database.
+        return f" LOCATION {_quoted(files.absolute(self.spark, folder))}"
+
+    def _list_partitions(self) -> None:
+        if self.storage_format.lower() in _PLAIN_FILE_FORMATS:
+            self.spark.catalog.recoverPartitions(self.name)
+
     def _insert(
         self,
         verb: str,

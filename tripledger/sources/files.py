@@ -1,34 +1,48 @@
-"""Single files and folders on any file system that the Spark session can reach."""
+"""Folders and small files on any file system that the Spark session can reach."""
+
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class Location:
-    """A path on a local disk, HDFS or an object store, opened with the session's credentials."""
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path, with the session's credentials."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
 
-    def exists(self) -> bool:
-        return self._system.exists(self._path)
 
-    def read_text(self) -> str:
-        """The content of a small file; empty if there is no such file."""
-        if not self.exists():
-            return ""
-        stream = self._system.open(self._path)
-        try:
-            return stream.readAllBytes().decode()
-        finally:
-            stream.close()
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a file; empty if there is no such file."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        return ""
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
-    def write_text(self, text: str) -> None:
-        stream = self._system.create(self._path, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = resolve(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

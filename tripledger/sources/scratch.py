@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.session import shared_folder
-from tripledger.sources.files import Location
+from tripledger.sources.files import resolve
 
 _clean_ups: ContextVar[list[Callable[[], object]]] = ContextVar("clean_ups")
 
@@ -51,7 +51,8 @@ class ScratchFolder:
 
     def discard(self) -> None:
         """Remove the folder with what was written to it."""
-        Location(self._spark, self.path).remove()
+        system, location = resolve(self._spark, self.path)
+        system.delete(location, True)
 
 
 @contextmanager

@@ -1,9 +1,11 @@
 """Semicolon-separated text files with a header line, read and written without changing a value."""
 
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from tripledger.sources.datasets import SCHEMAS
 
 # Quotes inside a field are doubled and backslashes are ordinary text. An empty field is null and
 # "" is the empty text. Naming the line end keeps carriage returns inside values as they are.
@@ -12,6 +14,7 @@ _DIALECT = {
     "sep": ";",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
@@ -20,19 +23,27 @@ _DIALECT = {
 }
 
 
-def read_text_files(
-    spark: SparkSession, path: str, schema: StructType | str, line_end: str = "\n"
-) -> DataFrame:
-    """Read files against a declared schema. A wrong header or a broken line stops the job.
+@dataclass(frozen=True)
+class TextLayout:
+    """What a sender's files look like.
 
-    Values may hold line breaks, so a file is not split between tasks: send many files, not one.
+    Where values may hold line breaks, Spark cannot split a file between tasks. A sender of very
+    large files should do without them.
     """
+
+    schema: str = SCHEMAS["trips_raw"]
+    line_end: str = "\n"
+    breaks_in_values: bool = True
+
+
+def read_text_files(spark: SparkSession, path: str, layout: TextLayout) -> DataFrame:
+    """Read files against a declared schema. A wrong header or a broken line stops the job."""
     return (
-        spark.read.schema(schema)
+        spark.read.schema(layout.schema)
         .options(**_DIALECT)
+        .options(lineSep=layout.line_end, multiLine=layout.breaks_in_values)
         # With the default null text, the reader would turn "" into null as well.
-        .options(nullValue=uuid4().hex, lineSep=line_end)
-        .options(multiLine="true", enforceSchema="false", mode="FAILFAST")
+        .options(nullValue=uuid4().hex, enforceSchema="false", mode="FAILFAST")
         .csv(path)
     )
 
