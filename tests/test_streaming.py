@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
@@ -139,6 +140,17 @@ def test_a_late_trip_joins_sessions_across_a_months_end(landing):
     ]
 
 
+def test_a_session_may_outlast_many_periods(landing):
+    by_day = partial(start_sessions, period="day")
+    starts = [f"05-0{day}-2024 {hour}:00" for day in (1, 2, 3, 4) for hour in range(0, 24, 3)]
+    for delivery in (starts[:20] + starts[21:], starts[20:21]):
+        landing.deliver(*(trip(data_inicio=start) for start in delivery))
+        landing.drain(by_day)
+    assert landing.stored("trips", PERIOD) == [(32, date(2024, 5, 1))]
+    with pytest.raises(ValueError, match="stored by day, not by month"):
+        landing.drain(start_sessions)
+
+
 def test_edits_withdraw_maxima_and_whole_days(spark, landing):
     landing.dataset = "trip_edits"
     longest, alone = trip(trip_id=2, distancia="99"), trip(trip_id=3, data_inicio="01-01-2024 0:00")

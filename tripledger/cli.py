@@ -6,9 +6,11 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripledger.functions.times import PERIODS
 from tripledger.jobs import JOBS
 from tripledger.operators.lineage import checkpoint
 from tripledger.operators.versions import unedited
@@ -38,9 +40,8 @@ _TRIP_STREAMS = {
     "summary": start_summary,
     "clean": start_cleaning,
     "records": start_deduplication,
-    "departures": start_departures,
-    "sessions": start_sessions,
 }
+_STREAMS_BY_PERIOD = {"departures": start_departures, "sessions": start_sessions}
 
 
 @dataclass(frozen=True)
@@ -118,9 +119,12 @@ class Commands:
         target = self._silver() if options.kind in ("summary", "corrections") else self._target()
         if options.kind == "corrections":
             seed_trips(self._source().read(), target)
-            start, dataset = start_corrections, "trip_edits"
+            start = start_corrections
+        elif options.kind in _STREAMS_BY_PERIOD:
+            start = partial(_STREAMS_BY_PERIOD[options.kind], period=options.period)
         else:
-            start, dataset = _TRIP_STREAMS[options.kind], "trips_raw"
+            start = _TRIP_STREAMS[options.kind]
+        dataset = "trip_edits" if options.kind == "corrections" else "trips_raw"
         rows = watch(self.spark, options.landing, dataset, options.files_per_batch)
         start(rows, target, Runner(options.progress, options.every)).awaitTermination()
 
@@ -233,12 +237,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("path", help="Parquet rows of edits")
 
     options = command(Commands.stream, None, source, counts)
-    options.add_argument("kind", choices=[*_TRIP_STREAMS, "corrections"])
+    options.add_argument("kind", choices=[*_TRIP_STREAMS, *_STREAMS_BY_PERIOD, "corrections"])
     options.add_argument("landing", help="folder in which the files land")
     options.add_argument("progress", help="folder in which this stream keeps its progress")
     options.add_argument("--target", required=True, help="table that only this stream writes")
     options.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
     options.add_argument("--files-per-batch", type=int, default=1000, help="(default: %(default)s)")
+    options.add_argument(
+        "--period", choices=PERIODS, default="month", help="partitions of departures and sessions"
+    )
 
     options = command(Commands.run, None)
     options.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")

@@ -1,6 +1,7 @@
 """Tests and normal forms for labels and place names."""
 
 import re
+import string
 import unicodedata
 from collections.abc import Mapping, Sequence
 from functools import cache
@@ -22,6 +23,11 @@ def comparable_name(name: Column | str) -> Column:
     return F.lower(F.trim(name))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, the same in every locale."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order, joined by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

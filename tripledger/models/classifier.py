@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.text import comparable_name, is_filled
+from tripledger.functions.text import is_filled
 from tripledger.functions.times import is_weekend
 from tripledger.models.holdout import with_roles
 from tripledger.operators.cleaning import clean_with_times, computed_once
@@ -38,8 +38,8 @@ def one_of(label: str, known: Sequence[str]) -> Column:
 
 def with_circumstances(raw: DataFrame, places: DataFrame, cutoff: date) -> DataFrame:
     """Cleaned trips with their role, ``category``, kinds of places and time. No feature is null."""
-    by_name = places.groupBy(comparable_name("place_name").alias("place"))
-    kinds = measure(by_name.agg(F.min_by("place_kind", "place_id").alias("kind")))
+    kind = F.min_by("place_kind", "place_id").alias("kind")
+    kinds = measure(places.groupBy("place_name").agg(kind))
     day = F.to_date("started_at")
     trips = computed_once(clean_with_times(raw), "started_at").withColumns(
         {
@@ -47,14 +47,12 @@ def with_circumstances(raw: DataFrame, places: DataFrame, cutoff: date) -> DataF
             "category": one_of("categoria", [BUSINESS, PERSONAL]),
             "start_hour": F.hour("started_at"),
             "on_weekend": is_weekend(day),
-            "start_place": comparable_name("local_inicio"),
-            "end_place": comparable_name("local_fim"),
         }
     )
     located = lookup_each(
         with_roles(trips, cutoff),
-        (kinds.renamed("start_place", "start_kind"), ["start_place"]),
-        (kinds.renamed("end_place", "end_kind"), ["end_place"]),
+        (kinds.renamed("local_inicio", "start_kind"), ["local_inicio"]),
+        (kinds.renamed("local_fim", "end_kind"), ["local_fim"]),
     )
     return located.fillna({"start_kind": "", "end_kind": "", "start_hour": -1, "on_weekend": False})
 

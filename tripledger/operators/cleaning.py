@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.checks import or_fail
 from tripledger.functions.numbers import trip_distance
 from tripledger.functions.text import is_filled
 from tripledger.functions.times import pad_hour, trip_date, trip_time
@@ -18,7 +19,8 @@ def clean(raw: DataFrame, strict: bool = False) -> DataFrame:
     start, distance = F.col("data_inicio"), F.col("distancia")
     day, km = trip_date(start), trip_distance(distance)
     if strict:
-        day, km = _or_fail(day, "data_inicio"), _or_fail(km, "distancia")
+        day = or_fail(day, "data_inicio", "Unreadable data_inicio")
+        km = or_fail(km, "distancia", "Unreadable distancia")
     return raw.withColumns(
         {
             "data_inicio": pad_hour(start),
@@ -30,11 +32,6 @@ def clean(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def _or_fail(value: Column, source: str) -> Column:
-    message = F.concat(F.lit(f"Unreadable {source}: "), F.col(source).cast("string"))
-    return F.coalesce(value, F.when(F.col(source).isNotNull(), F.raise_error(message)))
-
-
 def clean_with_times(raw: DataFrame) -> DataFrame:
     """`clean`, plus start and end as the timestamps ``started_at`` and ``ended_at``."""
     return clean(

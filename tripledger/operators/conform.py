@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from tripledger.functions.checks import or_fail
 from tripledger.functions.times import loose_date
 from tripledger.schema import SILVER
 
@@ -21,8 +22,8 @@ def conform_leniently(days: DataFrame) -> DataFrame:
 
     For figures that others computed, where one bad cell should not hold up the rest.
     """
-    lost = sum(_is_lost(field).cast("int") for field in SILVER)
     typed = {field.name: _typed(field) for field in SILVER}
+    lost = sum((F.isnotnull(name) & F.isnull(value)).cast("int") for name, value in typed.items())
     return days.withColumns(typed | {"lost_values": lost})
 
 
@@ -31,11 +32,6 @@ def _typed(field: StructField) -> Column:
     return loose_date(value) if field.dataType == DateType() else value.try_cast(field.dataType)
 
 
-def _is_lost(field: StructField) -> Column:
-    return F.col(field.name).isNotNull() & _typed(field).isNull()
-
-
 def _typed_or_fail(field: StructField) -> Column:
-    complaint = F.lit(f"{field.name} does not fit {field.dataType.simpleString()}: ")
-    failure = F.raise_error(F.concat(complaint, F.col(field.name).cast("string")))
-    return F.when(_is_lost(field), failure).otherwise(_typed(field))
+    complaint = f"{field.name} does not fit {field.dataType.simpleString()}"
+    return or_fail(_typed(field), field.name, complaint)

@@ -40,6 +40,8 @@ def lookup(
     if fits_broadcast(measured):
         return _join(rows, F.broadcast(measured.rows), keys, how, condition)
     hot = HotKeys.of(rows if counted is None else counted, keys)
+    if not hot:
+        return _join(rows, measured.rows.hint("merge"), keys, how, condition)
     return _join(_salted(rows, hot), _copied(measured.rows, hot), [*keys, _SALT], how, condition)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.delimited import split_fields, unquote
+from tripledger.functions.text import ascii_lower
 from tripledger.operators.cleaning import computed_once
 from tripledger.operators.joins import lookup
 from tripledger.schema import TRIP_COLUMNS
@@ -58,7 +59,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
     """Per file with a usable header: its number of fields and where each trip column stands."""
     header = F.regexp_replace(_without_carriage_return(F.col("line_text")), "^\ufeff", "")
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_id", F.transform(split_fields(F.lower(header)), unquote).alias("names")
+        "file_id", F.transform(split_fields(ascii_lower(header)), unquote).alias("names")
     )
     trip_names = F.sort_array(F.filter("names", lambda name: name.isin(*TRIP_COLUMNS)))
     positions = (

@@ -11,11 +11,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripledger.sources.catalog import PENDING_REVISION, PERIOD, Table
 from tripledger.sources.scratch import ScratchFolder
 
 _LAST_BATCH = "last_batch"
+_STORED_BY = "stored_by"
+
+
+def create_by_period(table: Table, schema: StructType, period: str) -> None:
+    """Create a table that is stored by day, month or the like, and hold it to that for life."""
+    table.create(schema, PERIOD)
+    stored_by = table.note(_STORED_BY)
+    if not stored_by:
+        table.set_note(_STORED_BY, period)
+    elif stored_by != period:
+        raise ValueError(f"{table.name} is stored by {stored_by}, not by {period}.")
 
 
 def revise(

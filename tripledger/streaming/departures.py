@@ -13,7 +13,7 @@ from tripledger.functions.times import period_start
 from tripledger.operators.cleaning import clean_with_times, where_known
 from tripledger.schema import BUSINESS, TOTAL_DISTANCE
 from tripledger.sources.catalog import PERIOD, Table
-from tripledger.sources.revisions import periods_of, revise
+from tripledger.sources.revisions import create_by_period, periods_of, revise
 from tripledger.sources.workspace import Workspace
 from tripledger.streaming.feeds import replay
 from tripledger.streaming.runner import Runner
@@ -22,7 +22,7 @@ from tripledger.streaming.runner import Runner
 def start_departures(
     raw: DataFrame, target: Table, runner: Runner, period: str = "month"
 ) -> StreamingQuery:
-    """Add each batch to the window totals. ``period`` must stay the same for the table's life."""
+    """Add each batch to the totals. The busier the feed, the shorter ``period`` should be."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
         revise(
@@ -33,7 +33,7 @@ def start_departures(
         )
 
     departures = _windowed_departures(raw, period)
-    target.create(_add_up(departures).schema, PERIOD)
+    create_by_period(target, _add_up(departures).schema, period)
     return runner.start(departures, add)
 
 

@@ -16,7 +16,7 @@ from tripledger.functions.times import period_start
 from tripledger.operators.cleaning import clean_with_times, where_known
 from tripledger.schema import TOTAL_DISTANCE
 from tripledger.sources.catalog import PERIOD, Table
-from tripledger.sources.revisions import finish_revision, periods_of, revise
+from tripledger.sources.revisions import create_by_period, finish_revision, periods_of, revise
 from tripledger.sources.scratch import set_aside
 from tripledger.sources.workspace import Workspace
 from tripledger.streaming.feeds import replay
@@ -28,7 +28,7 @@ _LONGEST_PAUSE = "180 minutes"
 def start_sessions(
     raw: DataFrame, target: Table, runner: Runner, period: str = "month"
 ) -> StreamingQuery:
-    """Merge each batch into the sessions. ``period`` must stay the same for the table's life.
+    """Merge each batch into the sessions. The busier the feed, the shorter ``period`` should be.
 
     Sessions are stored under the period in which they begin, and a batch rewrites only the periods
     in which it begins, extends or joins one.
@@ -55,7 +55,7 @@ def start_sessions(
         F.lit(1).cast("bigint").alias("trips"),
         F.col("distancia").cast(TOTAL_DISTANCE).alias("total_distance"),
     )
-    target.create(placed(trips).schema, PERIOD)
+    create_by_period(target, placed(trips).schema, period)
     return runner.start(trips, merge)
 
 
