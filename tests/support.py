@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +20,9 @@ from tripledger.crosscheck import expand
 from tripledger.sources.catalog import Table
 from tripledger.sources.datasets import SCHEMAS, dataset_path
 
+# Every example of a property test is a Spark job, so there are few, each with many rows.
+few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
+
 ORDINARY_TRIP = {
     "trip_id": 1,
     "data_inicio": "05-06-2024 9:15",
@@ -66,6 +70,10 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -5,11 +5,11 @@ from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import few_examples, frame
 from tripledger.functions.delimited import split_fields, unquote
 from tripledger.functions.numbers import lenient_trip_distance, mean_distance, trip_distance
 from tripledger.functions.text import fold_text, folded, meant_label
@@ -22,8 +22,6 @@ from tripledger.functions.times import (
     trip_time,
 )
 
-few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
-
 UNREADABLE_STARTS = [
     *(None, "", "05-27-2025", "2025-05-27 08:30", "5-27-2025 08:30", "05/27/2025 08:30"),
     *(" 05-27-2025 08:30", "05-27-2025 08:30 ", "05-27-2025 08:30\n", "05-27-2025 08:30:00"),

@@ -113,6 +113,12 @@ def test_models_answer_with_one_label_or_none(spark):
     assert answers(estimate_distances(untrained, CUTOFF)) == [None]
 
 
+def test_trips_that_differ_only_in_their_label_give_its_base_rate(spark):
+    raw = raw_trips(spark, trip(), trip(), trip(), trip(categoria="Pessoal"))
+    scores = score_business(raw, frame(spark, "places", []), CUTOFF).rows
+    assert [row[-1] for row in rows_of(scores)] == pytest.approx([0.75] * 4, abs=0.01)
+
+
 def test_forecast_beats_last_week_and_zero(raw, sample_dir):
     departures = "SELECT local_inicio, dt_refe FROM ($cleaned_trips) WHERE local_inicio <> ''"
     daily = Counter(sql_rows(f"{departures} AND dt_refe IS NOT NULL", sample_dir))
@@ -158,10 +164,14 @@ def test_habit_groups_are_tight_and_settled(spark, sample_dir):
     assert ((points - means[groups]) ** 2).sum() <= 0.4 * points.var(axis=0).sum() * len(points)
 
 
-def test_riders_who_are_all_alike_share_one_group(spark):
-    trips = [trip(rider_id=rider) for rider in (1, 2, 2, None)] + [trip(rider_id=3, data_inicio="")]
-    groups = dict(rows_of(habit_groups(raw_trips(spark, *trips)).select("rider_id", "habit_group")))
-    assert groups.keys() == {1, 2} and groups[1] == groups[2]
+@pytest.mark.parametrize("hours", [(9,), (9, 12), (9, 12, 23)])
+def test_with_fewer_habits_than_groups_each_habit_is_a_group(spark, hours):
+    riders = {10 * hour + twin: f"05-06-2024 {hour}:00" for hour in hours for twin in (0, 1)}
+    trips = [trip(rider_id=rider, data_inicio=start) for rider, start in riders.items()]
+    raw = raw_trips(spark, *trips, trips[0], trip(rider_id=None), trip(rider_id=3, data_inicio=""))
+    groups = dict(rows_of(habit_groups(raw).select("rider_id", "habit_group")))
+    assert groups.keys() == riders.keys() and len(set(groups.values())) == len(hours)
+    assert all(groups[10 * hour] == groups[10 * hour + 1] for hour in hours)
 
 
 def test_planted_oddities_rank_first_for_the_right_reasons(spark):

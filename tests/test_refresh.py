@@ -1,7 +1,6 @@
 """The full refresh, and the other jobs that replace whole tables."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -10,6 +9,7 @@ from tests.support import (
     assert_same,
     forget_catalog,
     frame,
+    local_path,
     raw_trips,
     rows_of,
     sql_rows,
@@ -127,7 +127,7 @@ def test_export_is_replaced_whole_and_has_a_folder_per_month(spark, awkward_trip
     assert_same(target.read().drop("trip_month"), clean(awkward_trips))
 
     export_by_month(raw_trips(spark, trip(), trip(data_inicio=None)), target)
-    folders = {folder.name for folder in Path(target.folder).glob("trip_month=*")}
+    folders = {folder.name for folder in local_path(target.folder).glob("trip_month=*")}
     assert folders == {"trip_month=2024-05", "trip_month=unknown"}
     assert target.read().count() == 2
 

@@ -26,7 +26,7 @@ from tripledger.sources.catalog import PERIOD, Table
 from tripledger.sources.datasets import SCHEMAS
 from tripledger.streaming.corrections import seed_trips, start_corrections
 from tripledger.streaming.departures import start_departures
-from tripledger.streaming.feeds import watch
+from tripledger.streaming.feeds import replay, watch
 from tripledger.streaming.intake import start_cleaning, start_deduplication
 from tripledger.streaming.runner import Runner
 from tripledger.streaming.sessions import start_sessions
@@ -81,6 +81,16 @@ def landing(tmp_path, workspace) -> Landing:
     return Landing(tmp_path, workspace.table("kept"))
 
 
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_replay_brings_every_row_once_in_several_batches(spark, awkward_trips, tmp_path, files):
+    awkward_trips.repartition(files).write.parquet(str(tmp_path / "trips_raw.parquet"))
+    sizes = []
+    with replay(spark, str(tmp_path), "trips_raw") as raw:
+        runner = Runner(str(tmp_path / "progress"))
+        runner.start(raw, lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    assert len(sizes) == 3 and sum(sizes) == awkward_trips.count()
+
+
 def test_a_late_trip_revises_its_day_once(spark, landing):
     early = [trip(), trip(data_inicio=None), trip(data_inicio="06-30-2025 8:00")]
     late = [trip(distancia="3"), trip(data_inicio=""), trip(data_inicio="01-01-2000 0:00")]

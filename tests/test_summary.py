@@ -2,13 +2,15 @@
 
 import math
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, frame, raw_trips, rows_of, trip
+from tests.support import assert_same, few_examples, frame, in_order, raw_trips, rows_of, trip
 from tripledger.operators.cleaning import clean, clean_and_flag, is_malformed
 from tripledger.operators.conform import conform, conform_leniently
 from tripledger.operators.summary import summarize_days
@@ -106,6 +108,48 @@ def test_summary_keeps_its_laws_in_any_row_order(awkward_trips):
         assert day.vl_avg_dist is None or day.vl_min_dist <= day.vl_avg_dist <= day.vl_max_dist
 
 
+def plain_metrics(trips: list[tuple]) -> tuple:
+    def rounded(number: Decimal, places: int) -> Decimal:
+        return number.quantize(Decimal(10) ** -places, ROUND_HALF_UP)
+
+    _, categories, purposes, distances = zip(*trips, strict=True)
+    known = [rounded(distance, 1) for distance in distances if distance is not None]
+    mean = rounded(rounded(sum(known) / len(known), 5), 1) if known else None
+    meetings = purposes.count("Reunião")
+    return (
+        *(len(trips), categories.count("Negocio"), categories.count("Pessoal")),
+        *(max(known, default=None), min(known, default=None), mean),
+        *(meetings, len(trips) - meetings - purposes.count(None)),
+    )
+
+
+@few_examples
+@given(
+    trips=st.lists(
+        st.tuples(
+            st.sampled_from([None, MAY_27, MAY_28]),
+            st.sampled_from([None, "Negocio", "Pessoal", "Outro"]),
+            st.sampled_from([None, "", "Reunião", "Lazer"]),
+            st.none() | st.decimals(-999_999_999, 999_999_999, places=2),
+        ),
+        min_size=20,
+    )
+)
+def test_summary_agrees_with_counting_by_hand(spark, trips):
+    records = [
+        trip(
+            data_inicio=day and f"{day:%m-%d-%Y} 7:05",
+            categoria=category,
+            proposito=purpose,
+            distancia=None if distance is None else str(distance),
+        )
+        for day, category, purpose, distance in trips
+    ]
+    days = {day: [other for other in trips if other[0] == day] for day, *_ in trips}
+    expected = in_order((day, *plain_metrics(its_trips)) for day, its_trips in days.items())
+    assert rows_of(silver_rows(raw_trips(spark, *records))) == expected
+
+
 def test_loose_rows_take_the_silver_types(spark):
     days = conform(frame(spark, "legacy_days", [(1, "2025-05-27", 2, 1, 1, 12.5, 3.05, 9.9, 1, 1)]))
     assert days.dtypes == [(field.name, field.dataType.simpleString()) for field in SILVER]

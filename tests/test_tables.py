@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import forget_catalog, frame, rows_of, stopped_while_writing
+from tests.support import forget_catalog, frame, local_path, rows_of, stopped_while_writing
 from tripledger.session import settings, shared_folder
 from tripledger.sources.catalog import PERIOD, Table
 from tripledger.sources.revisions import revise
@@ -98,6 +98,14 @@ def test_a_stopped_revision_is_finished_and_not_applied_twice(spark, table):
         revise(table, plus_one, batch_id=0)
 
 
+def test_notes_are_kept_in_the_tables_folder_and_are_not_rows(spark, workspace):
+    table = workspace.table("numbers")
+    table.overwrite(spark.range(3))
+    table.set_note("seeded", "yes")
+    assert [path.name for path in local_path(table.folder).parent.iterdir()] == ["numbers"]
+    assert (table.note("seeded"), table.read().count()) == ("yes", 3)
+
+
 def test_an_overwrite_supersedes_a_stopped_revision(spark, table):
     table.overwrite(spark.range(3))
     with stopped_while_writing(table):
@@ -121,8 +129,8 @@ def test_tidying_up_removes_workspaces_but_never_the_input(spark, awkward_dir):
         workspace = Workspace(spark, "test")
         copy = workspace.table("copy")
         copy.overwrite(workspace.bronze(awkward_dir).read())
-        assert Path(copy.folder).exists()
-    assert not Path(copy.root).exists()
+        assert local_path(copy.folder).exists()
+    assert not local_path(copy.root).exists()
     assert not spark.catalog.databaseExists(copy.database)
     assert Path(awkward_dir, "trips_raw.parquet").exists()
 

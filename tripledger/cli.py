@@ -89,9 +89,11 @@ class Commands:
         return 0 if findings.isEmpty() else 1
 
     def describe(self) -> None:
-        """Show a table's columns, types and comments, and its first rows."""
+        """Show a table's columns and comments, where and how it is stored, and its first rows."""
         table = self._existing(self.options.target)
         self._show(describe(table))
+        details = self.spark.sql(f"DESCRIBE FORMATTED {table.name}")
+        self._show(details.where("col_name IN ('Provider', 'Location')").drop("comment"))
         self._show(table.read())
 
     def quarantine(self) -> None:

@@ -42,12 +42,14 @@ def habit_groups(raw: DataFrame, groups: int = 4, starts: int = 3) -> DataFrame:
     grid = profiles.groupBy(*(F.floor(F.col(share) * _GRID_STEPS) for share in _SHARES))
     centres = grid.agg(F.count("*").alias("riders"), *(F.avg(name).alias(name) for name in _SHARES))
     cells = measure(centres.select("riders", *_SHARES))
-    # MLlib's k-means fails unless there are two different points.
-    if cells.count < 2:
+    if cells.count == 0:
         return profiles.withColumn("habit_group", F.lit(0))
 
     as_points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform
-    k_means = KMeans(k=groups, maxIter=100, weightCol="riders", predictionCol="habit_group")
+    # The default solver fails if there are fewer different points than groups.
+    k_means = KMeans(
+        k=groups, maxIter=100, solver="row", weightCol="riders", predictionCol="habit_group"
+    )
     models = (k_means.setSeed(seed).fit(as_points(cells.rows)) for seed in range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(as_points(profiles)).drop("features")

@@ -31,7 +31,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     inward = transitions.where(F.isnotnull("target_id"))
     from_outside = inward.where(~is_inner).select("target_id", "share")
     base = _one_plus(nodes.rows.where(is_inner).select("id"), from_outside)
-    inner = fixed_point(inward.where(is_inner), base, tolerance)
+    # A residual is passed on 1 / (1 - damping) times on average before it fades.
+    inner = fixed_point(inward.where(is_inner), base, tolerance * (1 - damping))
 
     passed_on = F.col("share") * F.coalesce("value", F.lit(1.0))
     received = lookup(transitions, inner, ["id"]).select("target", passed_on)

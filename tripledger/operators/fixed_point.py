@@ -23,21 +23,22 @@ _STALLED = 0.9
 
 
 def fixed_point(matrix: DataFrame, base: DataFrame, tolerance: float) -> DataFrame:
-    """The ``value`` of x for each ``id``, such that no residual exceeds the tolerance.
+    """The ``value`` of x for each ``id``, with a residual of at most ``tolerance`` times that.
 
-    ``base`` has each ``id`` with its ``value`` in b. ``matrix`` has the ``share`` of an ``id``'s
-    value that goes to a ``target_id``; the shares of an id must add up to less than 1.
+    ``base`` has each ``id`` with its ``value`` in b, at least 1. ``matrix`` has the ``share`` of an
+    ``id``'s value that goes to a ``target_id``; the shares of an id must add up to less than 1.
     """
     start = measure(base.select("id", F.lit(0.0).alias("value"), base["value"].alias("residual")))
     if start.count == 0:
         return start.rows.drop("residual")
     shares = KeyedRows(spool(matrix.select("id", "target_id", "share")), "id")
 
+    size = F.abs("residual")
     state, remaining, extrapolate = start.rows, float("inf"), True
     while True:
         steps = _take_steps(state, shares, fits_broadcast(start))
         state = _advance(steps, _best_mix(steps) if extrapolate else np.ones(_PASSES))
-        worst, left = state.agg(F.max(F.abs("residual")), F.sum(F.abs("residual"))).first()
+        worst, left = state.agg(F.max(size / F.greatest("value", F.lit(1.0))), F.sum(size)).first()
         if worst <= tolerance:
             return state.drop("residual")
         # Adding the steps unmixed is plain iteration, which is slower but always converges.

@@ -96,9 +96,7 @@ class Table:
         if self.exists():
             return
         self.create_database()
-        has_old_rows = self.root and files.exists(self.spark, self.folder)
-        if self.root and not has_old_rows:
-            files.make_folder(self.spark, self.folder)
+        has_old_rows = self.root and not files.make_folder(self.spark, self.folder)
         partitioning = f" PARTITIONED BY ({partition_by})" if partition_by else ""
         location = self._location(self.folder) if self.root else ""
         self.spark.sql(
@@ -134,7 +132,10 @@ class Table:
         self.clear_note(PENDING_REVISION)
 
     def overwrite_periods(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
-        """Replace the periods that the rows lie in, empty the named ones and keep all others."""
+        """Replace the periods that the rows lie in, empty the named ones and keep all others.
+
+        A table without partitions is replaced whole.
+        """
         self._insert("OVERWRITE", rows, overwrite_mode="dynamic")
         for period in emptied:
             self._insert("OVERWRITE", rows.drop(PERIOD).limit(0), {PERIOD: period})
@@ -152,13 +153,13 @@ class Table:
     def note(self, key: str) -> str:
         """A short text kept with the table; empty if there is none."""
         if self.root:
-            return files.read_text(self.spark, f"{self.folder}.{key}")
+            return files.read_text(self.spark, self._note_file(key))
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         return properties.get(f"tripledger.{key}", "")
 
     def set_note(self, key: str, text: str) -> None:
         if self.root:
-            files.write_text(self.spark, f"{self.folder}.{key}", text)
+            files.write_text(self.spark, self._note_file(key), text)
         else:
             assignment = f"'tripledger.{key}' = {_quoted(text)}"
             self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignment})")
@@ -167,6 +168,10 @@ class Table:
         if self.note(key):
             self.set_note(key, "")
 
+    def _note_file(self, key: str) -> str:
+        # Notes go when the rows go, except the one that has to outlive an overwrite.
+        return f"{self.folder}.{key}" if key == PENDING_REVISION else f"{self.folder}/_{key}"
+
     def _location(self, folder: str) -> str:
         # The catalog would take a relative path as lying inside the warehouse or the database.
         return f" LOCATION {_quoted(files.absolute(self.spark, folder))}"

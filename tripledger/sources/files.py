@@ -22,9 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> bool:
+    """Make a folder unless it exists, and tell whether it is new."""
     system, location = resolve(spark, path)
-    system.mkdirs(location)
+    return not system.exists(location) and system.mkdirs(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -48,7 +48,7 @@ def revise(
     folder = ScratchFolder(table.spark, "revision")
     if periods is None:
         folder.fill(change(table.read()))
-        emptied = None
+        emptied = []
     else:
         revised = change(table.read().where(F.col(PERIOD).isin(list(periods))))
         filled = periods_of(folder.fill(revised.hint("rebalance", PERIOD)))
@@ -65,16 +65,11 @@ def finish_revision(table: Table) -> None:
     note = table.note(PENDING_REVISION)
     if not note:
         return
-    pending = json.loads(note)
+    pending, spark = json.loads(note), table.spark
+    rows = spark.read.schema(spark.table(table.name).schema).parquet(pending["folder"])
+    table.overwrite_periods(rows, map(date.fromisoformat, pending["emptied"]))
     if pending["batch_id"] is not None:
         table.set_note(_LAST_BATCH, str(pending["batch_id"]))
-
-    spark = table.spark
-    rows = spark.read.schema(spark.table(table.name).schema).parquet(pending["folder"])
-    if pending["emptied"] is None:
-        table.overwrite(rows)
-    else:
-        table.overwrite_periods(rows, map(date.fromisoformat, pending["emptied"]))
     table.clear_note(PENDING_REVISION)
 
 

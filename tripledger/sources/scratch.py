@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,10 @@ def on_tidy_up(clean_up: Callable[[], object]) -> None:
 
 
 class ScratchFolder:
-    """A folder with a name that was never used before, owned by the run that asked for it."""
+    """A folder with a name that was never used before, owned by the run that asked for it.
+
+    Used in a ``with`` statement, it is removed at the end of the block.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
@@ -44,9 +48,15 @@ class ScratchFolder:
         self.path = f"{shared_folder(spark)}/tripledger/{self.name}"
         on_tidy_up(self.discard)
 
-    def fill(self, rows: DataFrame) -> DataFrame:
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
+    def fill(self, rows: DataFrame, **write_options: object) -> DataFrame:
         """Write the rows here and return them as read back."""
-        rows.write.parquet(self.path)
+        rows.write.options(**write_options).parquet(self.path)
         return self._spark.read.schema(rows.schema).parquet(self.path)
 
     def discard(self) -> None:
@@ -58,8 +68,5 @@ class ScratchFolder:
 @contextmanager
 def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, computed once into a scratch folder that lasts as long as the block."""
-    folder = ScratchFolder(rows.sparkSession, "aside")
-    try:
+    with ScratchFolder(rows.sparkSession, "aside") as folder:
         yield folder.fill(rows)
-    finally:
-        folder.discard()

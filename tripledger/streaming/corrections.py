@@ -139,5 +139,6 @@ def stream_edits_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "stream_edits")
     silver, runner = workspace.table("daily_trips"), Runner(workspace.path("progress"))
     seed_trips(load(spark, data_dir, "trips_raw"), silver)
-    start_corrections(replay(workspace, data_dir, "trip_edits"), silver, runner).awaitTermination()
+    with replay(spark, data_dir, "trip_edits") as edits:
+        start_corrections(edits, silver, runner).awaitTermination()
     return silver.read()

@@ -63,5 +63,6 @@ def stream_place_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw trips and return the departures per place and window."""
     workspace = Workspace(spark, "stream_departures")
     target, runner = workspace.table("place_departures"), Runner(workspace.path("progress"))
-    start_departures(replay(workspace, data_dir, "trips_raw"), target, runner).awaitTermination()
+    with replay(spark, data_dir, "trips_raw") as raw:
+        start_departures(raw, target, runner).awaitTermination()
     return target.read().drop(PERIOD)

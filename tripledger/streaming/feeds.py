@@ -1,11 +1,13 @@
 """Reading trips and edits as streams: from a landing folder, or by replaying a stored table."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.sources.datasets import SCHEMAS, dataset_path, load
-from tripledger.sources.workspace import Workspace
+from tripledger.sources.scratch import ScratchFolder
 
 _SPLIT_FILES_PER_BATCH = 4
 
@@ -16,16 +18,21 @@ def watch(spark: SparkSession, folder: str, dataset: str, files_per_batch: int)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(workspace: Workspace, data_dir: str, dataset: str, batches: int = 3) -> DataFrame:
+@contextmanager
+def replay(
+    spark: SparkSession, data_dir: str, dataset: str, batches: int = 3
+) -> Iterator[DataFrame]:
     """A stored table as a stream of about so many batches, to catch a stream up with history.
 
-    A table of many files is streamed where it lies. Only one with too few files is first split.
+    A table of many files is streamed where it lies. One with too few is split into a copy that
+    lasts as long as the block.
     """
-    spark = workspace.spark
-    folder, rows = dataset_path(data_dir, dataset), load(spark, data_dir, dataset)
-    if len(rows.inputFiles()) < batches:
-        folder = workspace.path(f"{dataset}_replay")
+    rows = load(spark, data_dir, dataset)
+    files = len(rows.inputFiles())
+    if files >= batches:
+        yield watch(spark, dataset_path(data_dir, dataset), dataset, math.ceil(files / batches))
+        return
+    with ScratchFolder(spark, "replay") as copy:
         rows_per_file = math.ceil(rows.count() / (batches * _SPLIT_FILES_PER_BATCH))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return watch(spark, folder, dataset, math.ceil(len(rows.inputFiles()) / batches))
+        files = len(copy.fill(rows, maxRecordsPerFile=rows_per_file).inputFiles())
+        yield watch(spark, copy.path, dataset, math.ceil(files / batches))

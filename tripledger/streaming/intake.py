@@ -56,7 +56,8 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw trips through the cleaning stream and return the accepted ones."""
     workspace = Workspace(spark, "stream_clean")
     accepted, runner = workspace.table("clean_trips"), Runner(workspace.path("progress"))
-    start_cleaning(replay(workspace, data_dir, "trips_raw"), accepted, runner).awaitTermination()
+    with replay(spark, data_dir, "trips_raw") as raw:
+        start_cleaning(raw, accepted, runner).awaitTermination()
     return accepted.read().drop(BATCH)
 
 
@@ -64,5 +65,6 @@ def stream_drop_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw trips and return each record once. Revised records are new ones."""
     workspace = Workspace(spark, "stream_records")
     target, runner = workspace.table("trip_records"), Runner(workspace.path("progress"))
-    start_deduplication(replay(workspace, data_dir, "trips_raw"), target, runner).awaitTermination()
+    with replay(spark, data_dir, "trips_raw") as raw:
+        start_deduplication(raw, target, runner).awaitTermination()
     return target.read().drop(BATCH)

@@ -109,5 +109,6 @@ def stream_rider_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw trips and return every rider's sessions."""
     workspace = Workspace(spark, "stream_sessions")
     target, runner = workspace.table("rider_sessions"), Runner(workspace.path("progress"))
-    start_sessions(replay(workspace, data_dir, "trips_raw"), target, runner).awaitTermination()
+    with replay(spark, data_dir, "trips_raw") as raw:
+        start_sessions(raw, target, runner).awaitTermination()
     return target.read().drop(PERIOD)

@@ -37,5 +37,6 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw trips into silver and return it. It equals that of a full refresh."""
     workspace = Workspace(spark, "stream_summary")
     silver, runner = workspace.table("daily_trips"), Runner(workspace.path("progress"))
-    start_summary(replay(workspace, data_dir, "trips_raw"), silver, runner).awaitTermination()
+    with replay(spark, data_dir, "trips_raw") as raw:
+        start_summary(raw, silver, runner).awaitTermination()
     return silver.read()
