@@ -123,6 +123,20 @@ def test_resent_records_are_dropped_and_revised_ones_pass(landing):
     assert landing.stored("trip_id", "proposito") == expected
 
 
+def test_copies_of_a_record_are_merged_before_they_are_shuffled(landing, capsys):
+    landing.deliver(*[trip()] * 100)
+
+    def start_and_explain(*arguments):
+        query = start_deduplication(*arguments)
+        query.awaitTermination()
+        query.explain()
+        return query
+
+    landing.drain(start_and_explain)
+    before_the_shuffle = capsys.readouterr().out.partition("Exchange")[2]
+    assert "HashAggregate" in before_the_shuffle
+
+
 def test_a_departure_counts_once_in_each_of_its_two_windows(landing):
     landing.deliver(trip(data_inicio="05-31-2024 23:59"))
     landing.drain(start_departures)

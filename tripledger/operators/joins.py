@@ -94,7 +94,7 @@ def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Each row with the number of the piece of its key that it belongs to."""
     # A retried task sees the same rows, though perhaps in another order, so the salt may depend on
     # a row's values and partition only. The partition spreads identical rows.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    spread = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
     return rows.withColumn(_SALT, F.pmod(spread, hot.pieces()))
 
 

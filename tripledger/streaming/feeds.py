@@ -30,7 +30,7 @@ def replay(
     rows = load(spark, data_dir, dataset)
     files = len(rows.inputFiles())
     if files >= batches:
-        yield watch(spark, dataset_path(data_dir, dataset), dataset, math.ceil(files / batches))
+        yield watch(spark, dataset_path(data_dir, dataset), dataset, round(files / batches))
         return
     with ScratchFolder(spark, "replay") as copy:
         rows_per_file = math.ceil(rows.count() / (batches * _SPLIT_FILES_PER_BATCH))

@@ -42,14 +42,22 @@ def start_cleaning(raw: DataFrame, accepted: Table, runner: Runner) -> Streaming
 def start_deduplication(raw: DataFrame, target: Table, runner: Runner) -> StreamingQuery:
     """Append each distinct record, a trip id with its six raw values, the first time it is seen.
 
-    The state holds a SHA-256 digest per record, since free text can make the record itself long.
+    ``dropDuplicates`` would send all copies of a record to one task, whereas an aggregation merges
+    them before the shuffle. It yields every record of the batch, with the times of the first and
+    the last batch that held it; for a new record these are the same.
     """
     records = raw.select("trip_id", *TRIP_COLUMNS)
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    unseen = records.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    # In a stream this is the time of the batch, which a repeated batch keeps.
+    sightings = records.withColumn("seen_at", F.current_timestamp())
+    unseen = (
+        sightings.groupBy(*records.columns)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
     target.create_batched(records.schema)
     with settings(raw.sparkSession, _STATE_ON_DISK):
-        return runner.start(unseen, target.write_batch)
+        return runner.start(unseen, target.write_batch, mode="update")
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
