@@ -100,6 +100,29 @@ def test_held_out_distances_change_no_estimate(awkward_trips):
     assert all(0 < row[-1] < math.inf for row in rows_of(estimates))
 
 
+def test_a_planted_pattern_is_found_in_spite_of_odd_rows(spark):
+    places = frame(spark, "places", [(1, "Porto", "office", None), (2, "Praia", "leisure", None)])
+    outing = dict(local_fim="Praia", categoria="Pessoal", proposito="Lazer", distancia="40")
+    blank = dict.fromkeys(("categoria", "local_inicio", "local_fim", "proposito", "data_fim"))
+    odd = [trip(distancia="100"), trip(distancia="-1", **blank), trip(data_inicio="ontem")]
+    later = {"data_inicio": "05-06-2025 9:15", "data_fim": None}
+    tested = [trip(trip_id=2, **later), trip(trip_id=3, **later, **outing)]
+    raw = raw_trips(spark, *[trip(), trip(**outing)] * 20, *odd, *tested)
+
+    def held_out_answers(predictions) -> list:
+        return [row[-1] for row in rows_of(predictions.rows.where("held_out"))]
+
+    assert held_out_answers(predict_purposes(raw, places, CUTOFF)) == ["Reunião", "Lazer"]
+    assert held_out_answers(score_business(raw, places, CUTOFF)) == pytest.approx([1, 0], abs=0.05)
+    assert held_out_answers(estimate_distances(raw, CUTOFF)) == pytest.approx([10, 40])
+
+
+def test_an_unseen_route_is_estimated_from_its_duration(spark):
+    slow = trip(local_fim="Serra", data_inicio="05-06-2025 14:00", data_fim="05-06-2025 15:30")
+    estimates = estimate_distances(raw_trips(spark, trip(), slow), CUTOFF).rows
+    assert estimates.where("held_out").first().estimated_distance == pytest.approx(30)
+
+
 def test_models_answer_with_one_label_or_none(spark):
     no_places, later = frame(spark, "places", []), trip(data_inicio="05-06-2025 9:15")
     one_label, untrained = raw_trips(spark, trip(), later), raw_trips(spark, later)
@@ -137,6 +160,18 @@ def test_forecast_beats_last_week_and_zero(raw, sample_dir):
     assert report.first() == pytest.approx(errors)
 
 
+def test_forecast_keeps_the_weekly_rhythm_through_a_peak_and_an_outage(spark):
+    def usual(day: date) -> int:
+        return 10 if day.weekday() < 5 else 2
+
+    history = {day: usual(day) for day in (JUNE - timedelta(ago) for ago in range(1, 90))}
+    history |= {date(2025, 5, 20): 1000, date(2025, 5, 28): 0}
+    trips = (trip(data_inicio=f"{day:%m-%d-%Y} 9:00") for day in Counter(history).elements())
+    forecasts = rows_of(forecast_departures(raw_trips(spark, *trips), JUNE).rows)
+    expected = [usual(JUNE + timedelta(ahead)) for ahead in range(28)]
+    assert [row[-1] for row in forecasts] == pytest.approx(expected, rel=0.2)
+
+
 def test_later_trips_change_no_forecast(awkward_trips):
     forecasts = [
         forecast_departures(raw, JUNE, min_history=5).rows.drop("actual_trips")

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
@@ -125,6 +126,8 @@ def test_export_is_replaced_whole_and_has_a_folder_per_month(spark, awkward_trip
     target = workspace.table("by_month")
     export_by_month(awkward_trips, target)
     assert_same(target.read().drop("trip_month"), clean(awkward_trips))
+    march = pq.read_table(local_path(target.folder) / "trip_month=2024-03")["dt_refe"].to_pylist()
+    assert march == sorted(march)
 
     export_by_month(raw_trips(spark, trip(), trip(data_inicio=None)), target)
     folders = {folder.name for folder in local_path(target.folder).glob("trip_month=*")}

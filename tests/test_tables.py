@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import forget_catalog, frame, local_path, rows_of, stopped_while_writing
+from tripledger.operators.lineage import spool
 from tripledger.session import settings, shared_folder
 from tripledger.sources.catalog import PERIOD, Table
-from tripledger.sources.revisions import revise
-from tripledger.sources.scratch import ScratchFolder, tidy_up
+from tripledger.sources.revisions import finish_revision, revise
+from tripledger.sources.scratch import tidy_up
 from tripledger.sources.workspace import Workspace
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
@@ -137,11 +138,19 @@ def test_tidying_up_removes_workspaces_but_never_the_input(spark, awkward_dir):
 
 def test_a_failed_run_leaves_its_scratch_folders(spark):
     with pytest.raises(KeyboardInterrupt), tidy_up():
-        kept = ScratchFolder(spark, "test").fill(spark.range(2))
+        kept = spool(spark.range(2))
         raise KeyboardInterrupt
     assert kept.count() == 2
 
 
+def test_tidying_up_spares_the_rows_of_a_stopped_revision(spark, table):
+    table.overwrite(spark.range(3))
+    with tidy_up(), stopped_while_writing(table):
+        revise(table, plus_one)
+    finish_revision(table)
+    assert rows_of(table.read()) == [(1,), (2,), (3,)]
+
+
 def session_stub(master: str, checkpoint_dir: str | None) -> mock.Mock:
     session = mock.Mock()
     session.conf.get.return_value = checkpoint_dir

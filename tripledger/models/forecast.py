@@ -74,7 +74,7 @@ def _weekday_forecasts(history: DataFrame, min_history: int) -> DataFrame:
     """Seven rows for each regular place."""
     trips, usual = F.col("trips"), F.col("usual_trips")
     recent, lasting = _fading(_LEVEL_HALF_LIFE_DAYS), _fading(_SHARE_HALF_LIFE_DAYS)
-    # Days without any trip are absent here, so an outage does not lower the level.
+    # Seven rows. Days without any trip are absent here, so an outage does not lower the level.
     network = (
         history.groupBy("weekday", "age")
         .agg(F.sum(usual).alias("usual_trips"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tripledger.session import shared_folder
-from tripledger.sources.scratch import ScratchFolder
+from tripledger.sources.scratch import ScratchFolder, on_tidy_up
 
 _FIELD_BYTES = 8
 
@@ -39,7 +39,9 @@ def spool(rows: DataFrame) -> DataFrame:
     Preferable to `checkpoint` for trip-sized data: it is compressed, readers prune columns, and
     the optimizer sees its true size instead of an estimate inherited from earlier joins.
     """
-    return ScratchFolder(rows.sparkSession, "spool").fill(rows)
+    folder = ScratchFolder(rows.sparkSession, "spool")
+    on_tidy_up(folder.discard)
+    return folder.fill(rows)
 
 
 def measure(rows: DataFrame, **figures: Column) -> Measured:

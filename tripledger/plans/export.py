@@ -17,7 +17,8 @@ def export_by_month(raw: DataFrame, target: Table) -> None:
     month = F.coalesce(F.col("dt_refe").cast("string").substr(1, 7), F.lit("unknown"))
     # Rebalancing splits a large month over many tasks and leaves a small one in a single file.
     trips = clean(raw).withColumn("trip_month", month).hint("rebalance", "trip_month")
-    target.overwrite(trips, partition_by="trip_month")
+    # Sorted by day, so that readers of a few days can skip the rest of a file.
+    target.overwrite(trips.sortWithinPartitions("trip_month", "dt_refe"), "trip_month")
 
 
 def manifest(exported: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ _clean_ups: ContextVar[list[Callable[[], object]]] = ContextVar("clean_ups")
 
 @contextmanager
 def tidy_up() -> Iterator[None]:
-    """Remove the scratch folders and workspaces made inside the block, once it has succeeded.
+    """Remove the spooled rows and workspaces made inside the block, once it has succeeded.
 
     DataFrames are lazy and may read from them, so write or collect results inside the block. After
-    a failure everything stays, since the next run may need it to finish a half-written table.
+    a failure everything stays, to be looked at.
     """
     pending: list[Callable[[], object]] = []
     token = _clean_ups.set(pending)
@@ -46,7 +46,6 @@ class ScratchFolder:
         self._spark = spark
         self.name = f"{purpose}_{uuid4().hex}"
         self.path = f"{shared_folder(spark)}/tripledger/{self.name}"
-        on_tidy_up(self.discard)
 
     def __enter__(self) -> Self:
         return self

@@ -17,6 +17,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, job: str) -> None:
         self.spark = spark
         self._folder = ScratchFolder(spark, job)
+        on_tidy_up(self._folder.discard)
 
     def table(self, name: str, layer: str = "silver") -> Table:
         """A table of this workspace, not created yet."""
