@@ -39,10 +39,22 @@ def lookup(
     measured = table if isinstance(table, Measured) else measure(table)
     if fits_broadcast(measured):
         return _join(rows, F.broadcast(measured.rows), keys, how, condition)
+    return salted_join(rows, measured.rows, keys, how, condition, counted)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` for a table that is known to grow with the rows, and so is not worth measuring."""
     hot = HotKeys.of(rows if counted is None else counted, keys)
     if not hot:
-        return _join(rows, measured.rows.hint("merge"), keys, how, condition)
-    return _join(_salted(rows, hot), _copied(measured.rows, hot), [*keys, _SALT], how, condition)
+        return _join(rows, table.hint("merge"), keys, how, condition)
+    return _join(_salted(rows, hot), _copied(table, hot), [*keys, _SALT], how, condition)
 
 
 def lookup_each(rows: DataFrame, *tables: tuple[DataFrame | Measured, Sequence[str]]) -> DataFrame:
