@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -95,9 +96,11 @@ class Ragged:
     offsets: np.ndarray
 
     @classmethod
-    def of_bytes(cls, column: pa.Array, dtype: DTypeLike = np.uint8) -> Ragged:
+    def of_bytes(cls, column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.uint8) -> Ragged:
         """A string or binary column read as numbers of one type; a null row is empty."""
         column = column.cast(pa.large_binary()).fill_null(b"")
+        if isinstance(column, pa.ChunkedArray):
+            column = column.combine_chunks()
         _, offsets, content = column.buffers()
         offsets = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
         values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
@@ -109,9 +112,17 @@ class Ragged:
         lengths = column.value_lengths().fill_null(0).to_numpy()
         return cls(column.flatten().to_numpy(), offsets_of(lengths))
 
+    @classmethod
+    def of_rows(cls, rows: Sequence[Sequence[int]], dtype: DTypeLike) -> Ragged:
+        offsets = offsets_of(np.fromiter(map(len, rows), np.int64, len(rows)))
+        return cls(np.fromiter(chain.from_iterable(rows), dtype, offsets[-1]), offsets)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return (self[row] for row in range(len(self)))
+
     def __getitem__(self, row: int) -> np.ndarray:
         return self.values[self.offsets[row] : self.offsets[row + 1]]
 

@@ -110,7 +110,7 @@ def spans_of(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The starts and lengths in each row of a `SPANS` column; none in a null row."""
     offsets = arrays.offsets_of(column.value_lengths().fill_null(0).to_numpy())
     starts, lengths = (Ragged(field.to_numpy(), offsets) for field in column.flatten().flatten())
-    return ((starts[row], lengths[row]) for row in range(len(column)))
+    return zip(starts, lengths)
 
 
 def symbols_under(windows: np.ndarray, width: int) -> np.ndarray:
