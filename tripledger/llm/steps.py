@@ -1,15 +1,12 @@
 """Storing the steps of an operator in the shared folder, where no lost executor can take them."""
 
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.session import settings
 from tripledger.sources.scratch import ScratchFolder, on_tidy_up
 
-# Nothing reads a step's shuffle files once it is stored, so they need not wait for the collector.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 class Steps(ExitStack):
     """Intermediate results that are removed at the end of a ``with`` block."""
@@ -26,8 +23,13 @@ def store(rows: DataFrame) -> DataFrame:
     return _fill(folder, rows)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose writes give up their shuffle files at once, not when garbage is collected."""
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def _fill(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
     # Rows can be megabytes long, and by default Parquet first looks at its buffers after 100.
     options = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 16 * 1024 * 1024}
-    with settings(rows.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(rows.sparkSession):
         return folder.fill(rows, compression="zstd", **options)
