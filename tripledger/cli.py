@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tripledger.functions.times import PERIODS
 from tripledger.jobs import JOBS
 from tripledger.operators.lineage import checkpoint
-from tripledger.operators.versions import unedited
-from tripledger.plans.edits import merge_edits
+from tripledger.plans.edits import merge_edits, start_current_trips
 from tripledger.plans.export import export_by_month, manifest
-from tripledger.plans.incremental import backfill, loaded_between, merge_batch
+from tripledger.plans.incremental import backfill, backfill_days, merge_loads
 from tripledger.plans.ingest import load_files, load_lines
-from tripledger.plans.refresh import describe, refresh, refresh_valid_uploads
+from tripledger.plans.payouts import close_months
+from tripledger.plans.refresh import refresh, refresh_valid_uploads
+from tripledger.plans.silver import Silver
 from tripledger.quality.drift import drift
 from tripledger.quality.quarantine import split_off_faults
-from tripledger.schema import WIDE_SILVER
+from tripledger.schema import WIDE_SILVER, Labels
 from tripledger.session import open_session
 from tripledger.sources import files
 from tripledger.sources.catalog import Table
+from tripledger.sources.editions import Edition
 from tripledger.sources.scratch import tidy_up
 from tripledger.sources.text_files import TextLayout
 from tripledger.sources.workspace import Workspace
@@ -36,11 +38,7 @@ from tripledger.streaming.runner import Runner
 from tripledger.streaming.sessions import start_sessions
 from tripledger.streaming.summary import start_summary
 
-_TRIP_STREAMS = {
-    "summary": start_summary,
-    "clean": start_cleaning,
-    "records": start_deduplication,
-}
+_TRIP_STREAMS = {"clean": start_cleaning, "records": start_deduplication}
 _STREAMS_BY_PERIOD = {"departures": start_departures, "sessions": start_sessions}
 
 
@@ -64,36 +62,39 @@ class Commands:
 
     def refresh(self) -> None:
         """Rebuild the daily summary from all of bronze."""
-        bronze, silver = self._source(), self._silver()
+        bronze, silver, labels = self._source(), self._silver(), self._labels()
         if self.options.refuse_uploads:
-            refresh_valid_uploads(bronze, silver, silver.sibling("refused_uploads"))
+            refresh_valid_uploads(bronze, silver, silver.sibling("refused_uploads"), labels)
         else:
-            refresh(bronze, silver, self.options.strict)
+            refresh(bronze, silver, self.options.strict, labels)
 
     def merge(self) -> None:
         """Add a batch of newly loaded trips to the daily summary, once."""
-        first, before = self.options.loaded_from, self.options.loaded_before
-        batch = loaded_between(self._source().read(), first, before)
-        merge_batch(batch, self.options.batch_id, self._silver())
+        options, bronze = self.options, self._source().read()
+        first, before = options.loaded_from, options.loaded_before
+        merge_loads(bronze, first, before, options.batch_id, self._silver(), self._labels())
 
     def backfill(self) -> None:
         """Rebuild a range of days of the daily summary."""
         raw = self._source().read()
-        backfill(raw, self._silver(), self.options.first_day, self.options.last_day)
+        backfill(raw, self._silver(), self.options.first_day, self.options.last_day, self._labels())
 
     def verify(self) -> int:
-        """Show the published figures that bronze does not bear out; exit with 1 if there is any."""
-        published = self._existing(self.options.target).read()
-        findings = checkpoint(drift(self._source().read(), published))
+        """Show the published figures that bronze does not bear out; exit with 1 if any is left."""
+        raw, silver = self._source().read(), self._existing(self.options.target)
+        findings = checkpoint(drift(raw, silver.read(), Silver(silver).labels))
         self._show(findings.orderBy("dt_refe", "metric"))
-        return 0 if findings.isEmpty() else 1
+        if findings.isEmpty():
+            return 0
+        if self.options.repair:
+            backfill_days(raw, silver, findings)
+        return 0 if self.options.repair else 1
 
     def describe(self) -> None:
-        """Show a table's columns and comments, where and how it is stored, and its first rows."""
+        """Show all that the catalog says of a table, and its first rows."""
         table = self._existing(self.options.target)
-        self._show(describe(table))
-        details = self.spark.sql(f"DESCRIBE FORMATTED {table.name}")
-        self._show(details.where("col_name IN ('Provider', 'Location')").drop("comment"))
+        for name, value, comment in table.description():
+            print(f"{name:<30}{value:<16}{comment or ''}".rstrip())
         self._show(table.read())
 
     def quarantine(self) -> None:
@@ -109,26 +110,34 @@ class Commands:
 
     def current_trips(self) -> None:
         """Start the table of current trips anew, with the last loaded record of each trip."""
-        self._target().overwrite(unedited(self._source().read()))
+        start_current_trips(self._source().read(), self._target())
 
     def apply_edits(self) -> None:
         """Merge a feed of inserts, updates and deletes into the table of current trips."""
         merge_edits(self.spark.read.parquet(self.options.path), self._target())
 
+    def settle(self) -> None:
+        """Close the open months up to a given one, and add their mileage payouts to the ledger."""
+        edits, rates = map(self.spark.read.parquet, (self.options.edits, self.options.rates))
+        close_months(self._source().read(), edits, rates, self._target(), self.options.through)
+
     def stream(self) -> None:
         """Keep a table up to date from Parquet files of trips, or of edits, as they land."""
         options = self.options
         target = self._silver() if options.kind in ("summary", "corrections") else self._target()
         if options.kind == "corrections":
-            seed_trips(self._source().read(), target)
+            seed_trips(self._source().read(), target, self._labels())
             start = start_corrections
+        elif options.kind == "summary":
+            start = partial(start_summary, labels=self._labels())
         elif options.kind in _STREAMS_BY_PERIOD:
             start = partial(_STREAMS_BY_PERIOD[options.kind], period=options.period)
         else:
             start = _TRIP_STREAMS[options.kind]
         dataset = "trip_edits" if options.kind == "corrections" else "trips_raw"
         rows = watch(self.spark, options.landing, dataset, options.files_per_batch)
-        start(rows, target, Runner(options.progress, options.every)).awaitTermination()
+        runner = Runner(options.progress, options.every, options.compact_every)
+        start(rows, target, runner).awaitTermination()
 
     def run(self) -> None:
         """Run any job on a folder of Parquet tables, and show its result or write it to TARGET."""
@@ -150,7 +159,11 @@ class Commands:
 
     def _existing(self, name: str) -> Table:
         table = self._table(name)
-        if table.folder and files.exists(self.spark, table.folder):
+        if table.exists() or not table.folder:
+            return table
+        if edition := Edition.current(table):
+            edition.show()
+        elif files.exists(self.spark, table.folder):
             table.attach(table.folder)
         return table
 
@@ -166,10 +179,13 @@ class Commands:
 
     def _silver(self) -> Table:
         silver = self._target()
-        if self.options.wide_counts:
+        if self.options.wide_counts and not Edition.current(silver):
             silver.create(WIDE_SILVER)
         return silver
 
+    def _labels(self) -> Labels | None:
+        return self.options.labels and Labels(*self.options.labels)
+
     def _show(self, rows: DataFrame) -> None:
         rows.show(self.options.rows, truncate=80)
 
@@ -229,7 +245,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("first_day", **day)
     options.add_argument("last_day", **day)
 
-    command(Commands.verify, silver, source)
+    options = command(Commands.verify, silver, source)
+    options.add_argument("--repair", action="store_true", help="rebuild the days that differ")
+
     command(Commands.describe, silver)
     command(Commands.quarantine, "silver.sound_trips", source)
     command(Commands.export, "silver.trips_by_month", source)
@@ -238,13 +256,20 @@ def _parser() -> argparse.ArgumentParser:
     options = command(Commands.apply_edits, "silver.current_trips")
     options.add_argument("path", help="Parquet rows of edits")
 
+    options = command(Commands.settle, "silver.payouts", source)
+    options.add_argument("through", type=date.fromisoformat, help="any day of the last month")
+    options.add_argument("edits", help="Parquet rows of all edits")
+    options.add_argument("rates", help="Parquet rows of mileage rates")
+
     options = command(Commands.stream, None, source, counts)
-    options.add_argument("kind", choices=[*_TRIP_STREAMS, *_STREAMS_BY_PERIOD, "corrections"])
+    kinds = ["summary", "corrections", *_TRIP_STREAMS, *_STREAMS_BY_PERIOD]
+    options.add_argument("kind", choices=kinds)
     options.add_argument("landing", help="folder in which the files land")
     options.add_argument("progress", help="folder in which this stream keeps its progress")
-    options.add_argument("--target", required=True, help="table that only this stream writes")
+    options.add_argument("--target", required=True, help="table that the stream keeps")
     options.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
     options.add_argument("--files-per-batch", type=int, default=1000, help="(default: %(default)s)")
+    options.add_argument("--compact-every", type=int, default=Runner.compact_every, help="batches")
     options.add_argument(
         "--period", choices=PERIODS, default="month", help="partitions of departures and sessions"
     )
@@ -276,5 +301,11 @@ def _source_options() -> argparse.ArgumentParser:
 
 def _count_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--wide-counts", action="store_true", help="give silver 64-bit counts")
+    options.add_argument("--wide-counts", action="store_true", help="create silver with 64-bit counts")
+    options.add_argument(
+        "--labels",
+        nargs=3,
+        metavar=("BUSINESS", "PERSONAL", "MEETING"),
+        help="the counted labels; silver keeps them until a refresh is given others",
+    )
     return options

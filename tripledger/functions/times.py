@@ -66,6 +66,11 @@ def period_start(moment: Column, period: str) -> Column:
     return F.to_date(moment) if period == "day" else F.trunc(F.to_date(moment), period)
 
 
+def period_number(moment: Column, period: str) -> Column:
+    """`period_start` in days since 1970. Unlike a Python date, that holds the years 0 and 10000."""
+    return F.unix_date(period_start(moment, period))
+
+
 def weekday_number(day: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.models import business, distance, forecast, habits, purpose, suspicion
 from tripledger.network import areas, components, importance, paths
-from tripledger.plans import edits, export, incremental, ingest, legacy, refresh, stages
+from tripledger.plans import edits, export, incremental, ingest, legacy, payouts, refresh, stages
 from tripledger.quality import (
     deliveries,
     double_entries,
@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
         refresh.refresh_daily_summary,
         refresh.refresh_from_valid_uploads,
         refresh.describe_silver_table,
+        refresh.describe_silver_storage,
         stages.read_trips,
         stages.clean_trips,
         stages.daily_summary,
@@ -81,6 +82,7 @@ JOBS: dict[str, Job] = {
         riders.rider_journeys,
         riders.rider_retention,
         expenses.mileage_reimbursement,
+        payouts.settle_monthly_payouts,
         expenses.business_trip_audit_sample,
         estimates.approx_active_riders_and_routes,
         estimates.approx_distance_quantiles,

@@ -1,8 +1,10 @@
 """Sorting riders into groups with similar travel habits."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.times import is_weekend
@@ -12,7 +14,8 @@ from tripledger.schema import BUSINESS
 from tripledger.sources.datasets import load
 
 _SHARES = ["business_share", "weekend_share", "morning_share", "night_share"]
-_GRID_STEPS = 50
+# K-means stops once no centre moves by this share of the spread of the profiles.
+_SETTLED = 1e-3
 
 
 def rider_profiles(raw: DataFrame) -> DataFrame:
@@ -35,26 +38,32 @@ def rider_profiles(raw: DataFrame) -> DataFrame:
 def habit_groups(raw: DataFrame, groups: int = 4, starts: int = 3) -> DataFrame:
     """Profiles with their k-means ``habit_group``. Every rider weighs the same, however busy.
 
-    K-means runs on the centres of a fine grid of profiles, weighted by their riders, so its cost
-    does not grow with them. It can settle in a poor grouping, so the tightest of several is kept.
+    K-means is fitted on every distinct profile, weighted by its riders. It can settle in a poor
+    grouping, so the tightest of several is kept.
     """
     profiles = checkpoint(rider_profiles(raw))
-    grid = profiles.groupBy(*(F.floor(F.col(share) * _GRID_STEPS) for share in _SHARES))
-    centres = grid.agg(F.count("*").alias("riders"), *(F.avg(name).alias(name) for name in _SHARES))
-    cells = measure(centres.select("riders", *_SHARES))
-    if cells.count == 0:
+    distinct = measure(
+        profiles.groupBy(*_SHARES).agg(F.count("*").alias("riders")),
+        variance=sum(map(_weighted_variance, _SHARES)),
+    )
+    if distinct.count == 0:
         return profiles.withColumn("habit_group", F.lit(0))
 
     as_points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform
     # The default solver fails if there are fewer different points than groups.
     k_means = KMeans(
         k=groups, maxIter=100, solver="row", weightCol="riders", predictionCol="habit_group"
-    )
-    models = (k_means.setSeed(seed).fit(as_points(cells.rows)) for seed in range(starts))
+    ).setTol(_SETTLED * math.sqrt(max(distinct.figures["variance"], 0)))
+    models = (k_means.setSeed(seed).fit(as_points(distinct.rows)) for seed in range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(as_points(profiles)).drop("features")
 
 
+def _weighted_variance(share: str) -> Column:
+    mean, of_squares = (F.sum(F.col(share) ** n * F.col("riders")) / F.sum("riders") for n in (1, 2))
+    return of_squares - mean**2
+
+
 def group_riders_by_habit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of riders, such as commuters and weekend travellers."""
     return habit_groups(load(spark, data_dir, "trips_raw"))

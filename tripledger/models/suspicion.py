@@ -8,20 +8,22 @@ gives a surprise, roughly the negative log of a likelihood ratio, and the score
 - ``distance``: the trip is long for the rider.
 - ``detour``: the trip is long for its route, whoever takes it.
 
-Only long distances count, since that is what an inflated claim looks like. A comparison that lacks
-its values or any history is no surprise.
+Only long distances count, since that is what an inflated claim looks like. The fewer other trips a
+rider or a route has, the more the distance is compared with those of all trips, so a new account or
+place hides nothing. Places are compared without case and outer spaces.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.numbers import whole_quotient
+from tripledger.functions.text import comparable_name
 from tripledger.functions.times import trip_time
 from tripledger.operators.cleaning import clean, has_route
 from tripledger.operators.joins import lookup, lookup_each
 from tripledger.operators.lineage import measure_stored, spool
 from tripledger.operators.ordered import scan_all, sum_before
-from tripledger.operators.quantiles import median_distances
+from tripledger.operators.quantiles import accumulate, distance_histogram
 from tripledger.operators.versions import latest_versions
 from tripledger.schema import BUSINESS, ROUTE
 from tripledger.sources.datasets import load
@@ -31,6 +33,10 @@ _POINTS = 1000
 # Spreads of the log distance: the least assumed for a rider, and the usual one on a route.
 _RIDER_SPREAD = 0.3
 _ROUTE_SPREAD = 0.15
+# All trips together count as this many of the rider's own, and of the route's own.
+_RIDER_PRIOR = 3
+_ROUTE_PRIOR = 0.25
+_WAY = ("origin", "destination")
 
 
 def rank_suspicious(raw: DataFrame) -> DataFrame:
@@ -39,17 +45,16 @@ def rank_suspicious(raw: DataFrame) -> DataFrame:
     Trips with equal scores share a rank.
     """
     trips = spool(_current_trips(raw))
-    rider_routes = spool(
-        trips.where(has_route()).groupBy("rider_id", *ROUTE).agg(F.count("*").alias("times_taken"))
-    )
-    route_lengths = median_distances(trips.where(has_route() & (F.col("distancia") > 0)), ROUTE)
+    routed = trips.where(has_route())
+    rider_routes = spool(routed.groupBy("rider_id", *_WAY).agg(F.count("*").alias("times_taken")))
     informed = lookup_each(
         trips.where("is_business"),
         (_rider_habits(trips, rider_routes), ["rider_id"]),
-        (measure_stored(rider_routes), ["rider_id", *ROUTE]),
-        (route_lengths, ROUTE),
+        (measure_stored(rider_routes), ["rider_id", *_WAY]),
+        (_route_lengths(routed), _WAY),
     )
-    return _ranked(spool(_scored(informed)))
+    overall = [F.lit(value or 0) for value in trips.agg(*_log_sums()).first()]
+    return _ranked(spool(_scored(informed, overall)))
 
 
 def _current_trips(raw: DataFrame) -> DataFrame:
@@ -60,6 +65,7 @@ def _current_trips(raw: DataFrame) -> DataFrame:
         "rider_id",
         "started_at",
         *ROUTE,
+        *(comparable_name(place).alias(name) for place, name in zip(ROUTE, _WAY, strict=True)),
         "distancia",
         F.log("distancia").alias("log_km"),
         whole_quotient(F.hour("started_at"), 24 // _DAY_PARTS).cast("int").alias("day_part"),
@@ -67,13 +73,26 @@ def _current_trips(raw: DataFrame) -> DataFrame:
     )
 
 
+def _log_sums() -> list[Column]:
+    """Aggregates: the number of the log distances, their sum and the sum of their squares."""
+    return [F.sum(F.col("log_km") ** power).alias(f"log_sum_{power}") for power in range(3)]
+
+
+def _route_lengths(routed: DataFrame) -> DataFrame:
+    """Per route, its measured trips and the median of those left when a long one is taken out."""
+    histogram = accumulate(distance_histogram(routed.where(F.col("distancia") > 0), _WAY), _WAY)
+    in_upper_half = 2 * F.col("at_or_below") >= F.col("population") - 1
+    return histogram.groupBy(*_WAY).agg(
+        F.sum("frequency").alias("route_trips"),
+        F.min(F.when(in_upper_half, F.col("distancia"))).alias("median"),
+    )
+
+
 def _rider_habits(trips: DataFrame, rider_routes: DataFrame) -> DataFrame:
     times_and_lengths = trips.groupBy("rider_id").agg(
         F.count("day_part").alias("timed"),
         *(F.count_if(F.col("day_part") == part).alias(f"in_{part}") for part in range(_DAY_PARTS)),
-        F.count("log_km").alias("measured"),
-        F.sum("log_km").alias("log_sum"),
-        F.sum(F.col("log_km") ** 2).alias("log_squares"),
+        *_log_sums(),
     )
     variety = rider_routes.groupBy("rider_id").agg(
         F.sum("times_taken").alias("routed"), F.count("*").alias("routes")
@@ -91,16 +110,38 @@ def _excess(above_usual: Column, spread: Column | float) -> Column:
     return F.when(above_usual > 0, 2.5 * F.log1p((above_usual / spread) ** 2 / 4))
 
 
-def _scored(informed: DataFrame) -> DataFrame:
-    log_km, others = F.col("log_km"), F.col("measured") - 1
-    mean = F.try_divide(F.col("log_sum") - log_km, others)
-    variance = F.try_divide(F.col("log_squares") - log_km**2, others) - mean**2
+def _with_usual_distances(informed: DataFrame, overall: list[Column]) -> DataFrame:
+    """Add the mean and the variance of the log distance: of all other trips, and for the rider."""
+    own = [F.col("log_km") ** power for power in range(3)]
+    count, total, squares = (all_trips - trip for all_trips, trip in zip(overall, own, strict=True))
+    mean, mean_square = F.try_divide(total, count), F.try_divide(squares, count)
+
+    count, total, squares = (
+        F.coalesce(F.col(f"log_sum_{power}") - own[power], F.lit(0)) + _RIDER_PRIOR * prior
+        for power, prior in enumerate((1, mean, mean_square))
+    )
+    return informed.withColumns(
+        {
+            "mean": mean,
+            "variance": F.greatest(mean_square - mean**2, F.lit(_RIDER_SPREAD**2)),
+            "rider_mean": total / count,
+            "rider_variance": squares / count - (total / count) ** 2,
+        }
+    )
+
+
+def _scored(informed: DataFrame, overall: list[Column]) -> DataFrame:
+    informed, log_km = _with_usual_distances(informed, overall), F.col("log_km")
+    rider_spread = F.sqrt(F.greatest("rider_variance", F.lit(_RIDER_SPREAD**2)))
+    doubt = _ROUTE_PRIOR / (F.coalesce(F.col("route_trips") - 1, F.lit(0)) + _ROUTE_PRIOR)
+    on_route = doubt * F.col("mean") + (1 - doubt) * F.coalesce(F.log("median"), F.lit(0))
+    route_spread = F.sqrt(_ROUTE_SPREAD**2 + doubt**2 * F.col("variance"))
     in_same_part = F.get(F.array(*(f"in_{part}" for part in range(_DAY_PARTS))), "day_part")
     surprises = {
         "route": _rarity(F.col("times_taken"), F.col("routed"), F.col("routes")),
         "hour": _rarity(in_same_part, F.col("timed"), _DAY_PARTS),
-        "distance": _excess(log_km - mean, F.sqrt(F.greatest(variance, F.lit(_RIDER_SPREAD**2)))),
-        "detour": _excess(log_km - F.log("median"), _ROUTE_SPREAD),
+        "distance": _excess(log_km - F.col("rider_mean"), rider_spread),
+        "detour": _excess(log_km - on_route, route_spread),
     }
     # Whole thousandths, so that scores take few values and add up without rounding errors.
     points = {

@@ -13,6 +13,7 @@ from tripledger.operators.lineage import measure
 from tripledger.operators.summary import sum_or_zero, to_metrics, totals
 from tripledger.schema import ROUTE, TOTAL_DISTANCE
 from tripledger.sources.datasets import load
+from tripledger.sources.scratch import Passes
 
 
 def enclosing_areas(places: DataFrame) -> DataFrame:
@@ -26,14 +27,15 @@ def enclosing_areas(places: DataFrame) -> DataFrame:
     parents = places.join(listed_parents, "parent_id", "semi").select(
         "place_id", "parent_id", F.lit(1)
     )
-    pairs, height = itself.union(parents), 1
+    pairs, height, passes = itself.union(parents), 1, Passes()
     while True:
         farthest = pairs.where(F.col("steps") == height).toDF("place_id", "via", "steps_to_via")
         beyond = farthest.join(pairs.toDF("via", "area_id", "steps"), "via").select(
             "place_id", "area_id", F.col("steps") + height
         )
         ways = pairs.union(beyond).groupBy("place_id", "area_id")
-        known = measure(ways.agg(F.min("steps").alias("steps")), tallest=F.max("steps"))
+        with passes.next():
+            known = measure(ways.agg(F.min("steps").alias("steps")), tallest=F.max("steps"))
         pairs, height = known.rows, 2 * height
         if known.figures["tallest"] != height:
             return pairs

@@ -11,6 +11,7 @@ from tripledger.operators.joins import lookup, lookup_each
 from tripledger.operators.lineage import Measured, checkpoint, measure, spool
 from tripledger.schema import ROUTE
 from tripledger.sources.datasets import load
+from tripledger.sources.scratch import Passes
 
 _ENDS = ("one", "other")
 _LEADERS = ("one_leader", "other_leader")
@@ -25,16 +26,18 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     members = nodes.withColumn("component", F.col("node"))
     remaining = measure(_undirected(links))
-    seeds = count()
+    seeds, passes = count(), Passes()
     while remaining.count:
-        seed = next(seeds)
-        nearby = _lowest_lots(remaining.rows, _ENDS, seed)
-        leaders = _lowest_lots(_with_leaders(remaining.rows, nearby), _LEADERS, seed)
-        remaining = measure(_undirected(_with_leaders(remaining.rows, leaders).select(*_LEADERS)))
-
-        merged = lookup(members, leaders.renamed("component", "leader"), ["component"])
-        members = merged.withColumn("component", F.coalesce("leader", "component")).drop("leader")
-        members = checkpoint(members)
+        with passes.next():
+            seed = next(seeds)
+            nearby = _lowest_lots(remaining.rows, _ENDS, seed)
+            leaders = _lowest_lots(_with_leaders(remaining.rows, nearby), _LEADERS, seed)
+            contracted = _with_leaders(remaining.rows, leaders).select(*_LEADERS)
+            remaining = measure(_undirected(contracted))
+
+            merged = lookup(members, leaders.renamed("component", "leader"), ["component"])
+            merged = merged.withColumn("component", F.coalesce("leader", "component"))
+            members = checkpoint(merged.drop("leader"))
     return members
 
 

@@ -9,6 +9,7 @@ from tripledger.operators.lineage import measure, spool
 from tripledger.operators.quantiles import median_distances
 from tripledger.schema import ROUTE, TOTAL_DISTANCE
 from tripledger.sources.datasets import load
+from tripledger.sources.scratch import Passes
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -26,10 +27,14 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         F.lit(0).alias("legs"),
         F.lit(True).alias("improved"),
     )
-    while (state := measure(known, improved=F.count_if("improved"))).figures["improved"]:
+    passes = Passes()
+    while True:
+        with passes.next():
+            state = measure(known, improved=F.count_if("improved"))
+        if not state.figures["improved"]:
+            return _best_ways(state.rows, lookup(edges, state, ["node"], "inner")).drop("improved")
         followed = outgoing.join(state.rows.where("improved"), fits_broadcast(state))
         known = _best_ways(state.rows, followed)
-    return _best_ways(state.rows, lookup(edges, state, ["node"], "inner")).drop("improved")
 
 
 def _best_ways(known: DataFrame, followed: DataFrame) -> DataFrame:

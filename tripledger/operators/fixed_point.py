@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripledger.operators.joins import KeyedRows, fits_broadcast
 from tripledger.operators.lineage import checkpoint, measure, spool
+from tripledger.sources.scratch import Passes
 
 _PASSES = 12
 _STEPS = [f"step_{number}" for number in range(_PASSES + 1)]
@@ -35,8 +36,10 @@ def fixed_point(matrix: DataFrame, base: DataFrame, tolerance: float) -> DataFra
 
     size = F.abs("residual")
     state, remaining, extrapolate = start.rows, float("inf"), True
+    cycles = Passes()
     while True:
-        steps = _take_steps(state, shares, fits_broadcast(start))
+        with cycles.next():
+            steps = _take_steps(state, shares, fits_broadcast(start))
         state = _advance(steps, _best_mix(steps) if extrapolate else np.ones(_PASSES))
         worst, left = state.agg(F.max(size / F.greatest("value", F.lit(1.0))), F.sum(size)).first()
         if worst <= tolerance:

@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Sequence
+from contextvars import copy_context
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +75,8 @@ class KeyedRows:
     def __init__(self, rows: DataFrame, key: str) -> None:
         self._rows = rows
         self._key = key
+        # The arranged rows are tidied up with the job, not with the pass that first needs them.
+        self._in_job = copy_context().run
 
     def join(self, table: DataFrame, small: bool) -> DataFrame:
         """The inner join with the table; ``small`` is the verdict of `fits_broadcast` on it."""
@@ -91,7 +94,7 @@ class KeyedRows:
         arranged = _salted(self._rows, self._hot).repartition(*keys).sortWithinPartitions(*keys)
         # The checkpoint of an adaptive plan would forget how its rows are partitioned and sorted.
         with settings(arranged.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-            return checkpoint(arranged)
+            return self._in_job(checkpoint, arranged)
 
 
 def join_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tripledger.session import shared_folder
+from tripledger.sources.files import resolve
 from tripledger.sources.scratch import ScratchFolder, on_tidy_up
 
 _FIELD_BYTES = 8
@@ -29,8 +30,14 @@ class Measured:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Checkpoint aggregated or otherwise narrow rows that are about to be read again."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    # Spark names the folder that it has just written only on the RDD behind the result.
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    system, location = resolve(spark, folder)
+    on_tidy_up(lambda: system.delete(location, True))
+    return stored
 
 
 def spool(rows: DataFrame) -> DataFrame:

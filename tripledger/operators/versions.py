@@ -14,6 +14,7 @@ from tripledger.schema import TRIP_COLUMNS
 # The edit kind that removes a trip. Every other kind sets the whole record.
 DELETE = "delete"
 EDIT_ORDER = ("edited_at", "edit_id")
+LOAD_ORDER = ("loaded_at", "upload_id")
 
 
 def greatest_per_key(
@@ -31,7 +32,7 @@ def latest_versions(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     Ties go to the later upload and then to the greater values, so row order never matters. The
     columns in ``also`` are taken from the same record.
     """
-    order = ("loaded_at", "upload_id", *TRIP_COLUMNS, *also)
+    order = (*LOAD_ORDER, *TRIP_COLUMNS, *also)
     latest = greatest_per_key(raw, ["trip_id"], order, copies=F.count("*"))
     return latest.select("trip_id", "upload_id", "loaded_at", *TRIP_COLUMNS, *also, "copies")
 

@@ -1,2 +1 @@
-SELECT $silver_columns
-FROM (SELECT dt_refe, $summary_metrics FROM ($cleaned_trips) GROUP BY dt_refe)
+SELECT dt_refe, $summary_metrics FROM ($cleaned_trips) GROUP BY dt_refe

@@ -17,22 +17,42 @@ from tripledger.operators.versions import (
     unedited,
 )
 from tripledger.schema import TRIP_COLUMNS
-from tripledger.sources.catalog import Table
+from tripledger.sources.catalog import PART, Table
 from tripledger.sources.datasets import TRIP_FIELDS, load
-from tripledger.sources.revisions import revise
+from tripledger.sources.id_ranges import IdRanges
+from tripledger.sources.revisions import parts_of, revise, start_anew
 from tripledger.sources.workspace import Workspace
 
-_CURRENT_TRIPS = f"trip_id BIGINT, {TRIP_FIELDS}, last_edit_id BIGINT"
+_CURRENT_TRIPS = f"trip_id BIGINT, {TRIP_FIELDS}, last_edit_id BIGINT, {PART} INT"
+
+
+def start_current_trips(raw: DataFrame, current: Table) -> None:
+    """Start the table of current trips anew from bronze, laid out by ranges of ``trip_id``."""
+    ranges = IdRanges.fitted_to(raw)
+    current.create_in_parts(StructType.fromDDL(_CURRENT_TRIPS))
+    IdRanges.forget(current)
+    start_anew(current, ranges.place(unedited(raw)))
+    ranges.record(current)
 
 
 def merge_edits(edits: DataFrame, current: Table) -> None:
     """Merge a feed of edits into the table of current trips. Merging it again changes nothing.
 
-    The feed's last edit of a trip always overrides the table, so successive feeds must be merged
-    in the order in which they were made.
+    Only the ranges that hold an edited trip are read and written. The feed's last edit of a trip
+    always overrides the table, so successive feeds must be merged in the order they were made.
     """
-    current.create(StructType.fromDDL(_CURRENT_TRIPS))
-    revise(current, lambda stored: apply_edits(stored, last_edits(edits)))
+    current.create_in_parts(StructType.fromDDL(_CURRENT_TRIPS))
+    ranges = IdRanges.of(current)
+    if ranges is None:
+        if not current.read().isEmpty():
+            raise ValueError(f"{current.name} was not written to its end. Start it anew.")
+        ranges = IdRanges()
+        ranges.record(current)
+
+    def edited(stored: DataFrame) -> DataFrame:
+        return ranges.place(apply_edits(stored.drop(PART), last_edits(edits)))
+
+    revise(current, edited, parts_of(ranges.place(edits)))
 
 
 def edit_history(edits: DataFrame) -> DataFrame:
@@ -102,9 +122,9 @@ def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_trip_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of current trips, merge the edit feed into it and return it."""
     current = Workspace(spark, "edits").table("current_trips")
-    current.overwrite(unedited(load(spark, data_dir, "trips_raw")))
+    start_current_trips(load(spark, data_dir, "trips_raw"), current)
     merge_edits(load(spark, data_dir, "trip_edits"), current)
-    return current.read()
+    return current.read().drop(PART)
 
 
 def trip_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:

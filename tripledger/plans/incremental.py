@@ -6,93 +6,82 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tripledger.operators.cleaning import clean, computed_once
 from tripledger.operators.joins import join_days
-from tripledger.operators.summary import merged_totals, summarize_days, to_metrics, totals
-from tripledger.operators.versions import greatest_per_key
-from tripledger.plans.refresh import conform_to
-from tripledger.schema import METRICS, SILVER
-from tripledger.sources.catalog import BATCH, Table
+from tripledger.operators.lineage import checkpoint
+from tripledger.plans.silver import REBUILT_THROUGH, Silver
+from tripledger.schema import Labels
+from tripledger.sources.catalog import Table
 from tripledger.sources.datasets import load
-from tripledger.sources.revisions import revise
 from tripledger.sources.workspace import Workspace
 
-_RECEIPT = "days BIGINT, trips BIGINT, merged_at TIMESTAMP"
+# The feed under which silver records merged batches. Each stream is a feed of its own.
+MERGES = "merges"
 
 
-def replace_days(silver: Table, days: DataFrame) -> None:
-    """Update or insert these days in silver and keep the others. A day of no trips is removed."""
-    silver.create(SILVER)
-    new = conform_to(days, silver).withColumn("is_new", F.lit(True))
+def merge_batch(raw: DataFrame, batch_id: int, silver: Table, labels: Labels | None = None) -> None:
+    """Add raw trips that silver has not counted, without reading any earlier trip.
 
-    def upserted(stored: DataFrame) -> DataFrame:
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(new)
-        newest = greatest_per_key(both, ["dt_refe"], ["is_new", *METRICS])
-        # With one row per day, silver needs no more than one file.
-        return newest.where(~F.col("is_new") | (F.col("qt_corr") > 0)).drop("is_new").coalesce(1)
-
-    revise(silver, upserted)
-
-
-def merge_batch(raw: DataFrame, batch_id: int, silver: Table) -> None:
-    """Add a batch of raw trips to silver without reading any earlier trip.
-
-    A rounded mean cannot be updated, so each batch's exact daily totals are kept in
-    ``<silver>_totals`` and the touched days are added up from there. ``<silver>_batches`` lists the
-    finished batches, which are skipped. Every step can be repeated, so a stopped batch is simply
-    run again.
+    A batch that has been added is skipped, so a stopped one is simply run again.
+    """
+    current = Silver(silver, labels)
+    if current.claim(MERGES, batch_id):
+        current.add(current.totals_of(raw))
+
+
+def merge_loads(
+    bronze: DataFrame,
+    first: date | None,
+    before: date | None,
+    batch_id: int,
+    silver: Table,
+    labels: Labels | None = None,
+) -> None:
+    """`merge_batch` for the trips of some load days, which a refresh or backfill may have seen.
+
+    If one has, the days that the batch touches are rebuilt, so that nothing counts twice.
     """
-    batch_totals = clean(raw).groupBy("dt_refe").agg(*totals())
-    ledger, finished = silver.sibling("totals"), silver.sibling("batches")
-    silver.create(SILVER)
-    ledger.create_batched(batch_totals.schema)
-    finished.create_batched(StructType.fromDDL(_RECEIPT))
-
-    this_batch = F.col(BATCH) == batch_id
-    if not finished.read().where(this_batch).isEmpty():
+    current = Silver(silver, labels)
+    if not current.claim(MERGES, batch_id):
         return
-    if ledger.read().isEmpty() and not silver.read().isEmpty():
-        raise ValueError(
-            f"{silver.name} holds days whose totals are unknown. "
-            "Start with an empty table and merge all earlier trips as the first batch."
-        )
-
-    ledger.write_batch(batch_totals, batch_id)
-    all_totals = ledger.read()
-    days = all_totals.groupBy("dt_refe").agg(
-        *merged_totals(), F.bool_or(this_batch).alias("touched")
-    )
-    replace_days(silver, to_metrics(days.where("touched"), "dt_refe"))
-
-    receipt = all_totals.where(this_batch).agg(
-        F.count("*").alias("days"),
-        F.sum("qt_corr").alias("trips"),
-        F.current_timestamp().alias("merged_at"),
-    )
-    finished.write_batch(receipt, batch_id)
+    batch = checkpoint(current.totals_of(loaded_between(bronze, first, before)))
+    days = batch.select("dt_refe")
+    rebuilt = current.stored_totals(batch).withColumnRenamed(REBUILT_THROUGH, "loaded_at")
+    if join_days(loaded_between(rebuilt, first or date.min, None), days, "semi").isEmpty():
+        current.add(batch)
+    else:
+        _rebuild(bronze, current, days)
 
 
 def loaded_between(raw: DataFrame, first: date | None, before: date | None) -> DataFrame:
     """Rows loaded from the first day up to, but not on, the other. Either end may be open."""
     if first is not None:
-        raw = raw.where(F.col("loaded_at") >= F.lit(first).cast("timestamp_ntz"))
+        raw = raw.where(F.col("loaded_at") >= F.lit(first.isoformat()).cast("timestamp_ntz"))
     if before is not None:
-        raw = raw.where(F.col("loaded_at") < F.lit(before).cast("timestamp_ntz"))
+        raw = raw.where(F.col("loaded_at") < F.lit(before.isoformat()).cast("timestamp_ntz"))
     return raw
 
 
-def backfill(raw: DataFrame, silver: Table, first_day: date, last_day: date) -> None:
+def backfill(
+    raw: DataFrame, silver: Table, first_day: date, last_day: date, labels: Labels | None = None
+) -> None:
     """Rebuild the days from first to last, inclusive. Other days and the null day are kept."""
     if first_day > last_day:
         raise ValueError(f"The first day, {first_day}, is after the last day, {last_day}.")
-    silver.create(SILVER)
-    in_range = F.col("dt_refe").between(first_day, last_day)
-    candidates = clean(raw.where(_could_start_between(first_day, last_day)))
-    rebuilt = summarize_days(computed_once(candidates, "dt_refe").where(in_range))
-    is_kept = F.isnull("dt_refe") | ~in_range
-    revise(silver, lambda stored: stored.where(is_kept).unionByName(conform_to(rebuilt, silver)))
+    ends = (F.lit(day.isoformat()).cast("date") for day in (first_day, last_day))
+    days = raw.sparkSession.range(1).select(F.explode(F.sequence(*ends)).alias("dt_refe"))
+    _rebuild(raw.where(_could_start_between(first_day, last_day)), Silver(silver, labels), days)
+
+
+def backfill_days(
+    raw: DataFrame, silver: Table, days: DataFrame, labels: Labels | None = None
+) -> None:
+    """Rebuild the values of ``dt_refe`` that occur in ``days``, which may include the null day."""
+    _rebuild(raw, Silver(silver, labels), days.select("dt_refe").distinct())
+
+
+def _rebuild(raw: DataFrame, silver: Silver, days: DataFrame) -> None:
+    silver.replace_days(days, join_days(silver.totals_of(raw), days, "semi"))
 
 
 def _could_start_between(first_day: date, last_day: date) -> Column:
@@ -118,9 +107,13 @@ def merge_new_trips_into_summary(
     """
     raw = load(spark, data_dir, "trips_raw")
     silver = Workspace(spark, "merge").table("daily_trips")
-    for batch_id, (first, before) in enumerate(pairwise([None, *cutoffs, None])):
-        merge_batch(loaded_between(raw, first, before), batch_id, silver)
-
-    kind = F.when(F.max(BATCH) == 0, "kept").when(F.min(BATCH) > 0, "inserted").otherwise("updated")
-    changes = silver.sibling("totals").read().groupBy("dt_refe").agg(kind.alias("change_kind"))
-    return join_days(silver.read(), changes, "left")
+    old, *new = (loaded_between(raw, *ends) for ends in pairwise([None, *cutoffs, None]))
+    merge_batch(old, 0, silver)
+    at_first = checkpoint(silver.read().select("dt_refe", F.col("qt_corr").alias("old_trips")))
+    for batch_id, batch in enumerate(new, start=1):
+        merge_batch(batch, batch_id, silver)
+
+    kind = F.when(F.isnull("old_trips"), "inserted")
+    kind = kind.when(F.col("old_trips") == F.col("qt_corr"), "kept").otherwise("updated")
+    days = join_days(silver.read(), at_first, "left")
+    return days.withColumn("change_kind", kind).drop("old_trips")

@@ -1,70 +1,72 @@
 """The full refresh: from all of bronze to the silver table of one row per day."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripledger.operators.cleaning import clean, clean_and_flag
 from tripledger.operators.conform import conform
-from tripledger.operators.lineage import checkpoint
-from tripledger.operators.summary import merged_totals, summarize_days, to_metrics, totals
-from tripledger.schema import SILVER, TRIP_COLUMNS, WIDE_SILVER, Labels
+from tripledger.operators.summary import summarize_days
+from tripledger.plans.silver import Silver, added_up
+from tripledger.schema import SILVER, TRIP_COLUMNS, Labels
 from tripledger.sources.catalog import Table
+from tripledger.sources.scratch import set_aside
 from tripledger.sources.workspace import Workspace
 
 
-def read_bronze(bronze: Table) -> DataFrame:
+def read_bronze(bronze: Table, optional: Collection[str] = ()) -> DataFrame:
     """The six trip columns of a bronze table. A missing one fails before any data is read."""
-    return bronze.read().select(*TRIP_COLUMNS)
+    rows = bronze.read()
+    return rows.select(*TRIP_COLUMNS, *(name for name in rows.columns if name.lower() in optional))
 
 
-def silver_rows(raw: DataFrame) -> DataFrame:
+def silver_rows(raw: DataFrame, schema: StructType = SILVER) -> DataFrame:
     """Clean raw trips, summarize them per day and enforce the silver types."""
-    return conform(summarize_days(clean(raw)))
-
+    return conform(summarize_days(clean(raw)), schema)
 
-def conform_to(days: DataFrame, silver: Table) -> DataFrame:
-    """Daily metrics in the silver types, with 64-bit counts if the table was created with them."""
-    is_wide = silver.exists() and silver.read().select("qt_corr").dtypes[0][1] == "bigint"
-    return conform(days, WIDE_SILVER if is_wide else SILVER)
 
+def publish(
+    raw: DataFrame, silver: Table, strict: bool = False, labels: Labels | None = None
+) -> None:
+    """Replace the rows of silver by the summary of these trips, creating the table if it is absent.
 
-def publish(days: DataFrame, silver: Table) -> None:
-    """Replace the rows of silver by these daily metrics, creating the table if it is absent.
-
-    The days are computed in full before the table is touched, so readers keep the old rows during
-    the long scan of bronze, and a failure in that scan changes nothing.
+    Readers keep the old rows until all new ones take their place, and a stop changes nothing. If
+    ``strict``, one unreadable value stops the job. Without ``labels``, the table keeps its own.
     """
-    days = checkpoint(conform_to(days, silver))
-    silver.create(SILVER)
-    silver.overwrite(days)
+    current = Silver(silver, labels)
+    current.replace_all(current.totals_of(raw, strict))
 
 
-def refresh(bronze: Table, silver: Table, strict: bool = False, labels: Labels = Labels()) -> None:
-    """Rebuild silver from all of bronze. If ``strict``, one unreadable value stops the job."""
+def refresh(
+    bronze: Table, silver: Table, strict: bool = False, labels: Labels | None = None
+) -> None:
+    """`publish` all of bronze."""
     if bronze.name.lower() == silver.name.lower():
         raise ValueError(f"{bronze.name} cannot be both source and target.")
     bronze.create_database()
-    publish(summarize_days(clean(read_bronze(bronze), strict), labels), silver)
+    publish(read_bronze(bronze, optional=["loaded_at"]), silver, strict, labels)
 
 
-def refresh_valid_uploads(bronze: Table, silver: Table, refused: Table) -> None:
+def refresh_valid_uploads(
+    bronze: Table, silver: Table, refused: Table, labels: Labels | None = None
+) -> None:
     """Rebuild silver from the uploads that hold no unreadable value, and list the others.
 
     Bronze is scanned once, into totals per upload and day. Refusing an upload then drops a few of
     those totals, however many trips it held.
     """
-    upload_days = checkpoint(
-        clean_and_flag(bronze.read())
-        .groupBy("upload_id", "dt_refe")
-        .agg(*totals(), F.count_if("malformed").alias("malformed_rows"))
+    current, trips = Silver(silver, labels), clean_and_flag(bronze.read())
+    by_upload = trips.groupBy("upload_id", "dt_refe").agg(
+        *current.aggregates(trips), F.count_if("malformed").alias("malformed_rows")
     )
-    refused.overwrite(
-        upload_days.groupBy("upload_id")
-        .agg(F.sum("qt_corr").alias("total_rows"), F.sum("malformed_rows").alias("malformed_rows"))
-        .where(F.col("malformed_rows") > 0)
-    )
-    accepted = upload_days.join(refused.read(), "upload_id", "anti")
-    publish(to_metrics(accepted.groupBy("dt_refe").agg(*merged_totals()), "dt_refe"), silver)
+    with set_aside(by_upload) as upload_days:
+        uploads = upload_days.groupBy("upload_id").agg(
+            F.sum("qt_corr").alias("total_rows"), F.sum("malformed_rows").alias("malformed_rows")
+        )
+        refused.overwrite(uploads.where(F.col("malformed_rows") > 0))
+        current.replace_all(added_up(upload_days.join(refused.read(), "upload_id", "anti")))
 
 
 def describe(table: Table) -> DataFrame:
@@ -87,6 +89,28 @@ def describe(table: Table) -> DataFrame:
     )
 
 
+def describe_storage(table: Table) -> DataFrame:
+    """The catalog's whole description of a table, and the number of rows found where it says."""
+    details, columns = table.details(), table.spark.catalog.listColumns(table.name)
+    entries = ("\t".join(filter(None, entry)) for entry in table.description())
+    facts = {
+        "database_name": details["Database"],
+        "table_name": details["Table"],
+        "table_type": details["Type"].lower(),
+        "provider": details["Provider"].lower(),
+        "created_time": details["Created Time"],
+        "location": details["Location"],
+        "column_count": len(columns),
+        "partition_columns": sum(column.isPartition for column in columns),
+        "description": "\n".join(entries),
+    }
+    stored = table.spark.read.load(facts["location"], facts["provider"], table.read().schema)
+    return stored.agg(
+        *(F.lit(value).alias(name) for name, value in facts.items()),
+        F.count("*").alias("stored_rows"),
+    )
+
+
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full refresh and return the silver table."""
     workspace = Workspace(spark, "refresh")
@@ -111,3 +135,11 @@ def describe_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh(bronze, silver)
     refresh(bronze, silver)
     return describe(silver)
+
+
+def describe_silver_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh silver, and show how and where the catalog says it is stored."""
+    workspace = Workspace(spark, "describe_storage")
+    silver = workspace.table("daily_trips")
+    refresh(workspace.bronze(data_dir), silver)
+    return describe_storage(silver)

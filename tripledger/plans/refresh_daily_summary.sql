@@ -1,2 +1,2 @@
--- Publishing changes no value.
-$daily_summary
+-- Publishing narrows the counts and changes no value.
+SELECT $silver_columns FROM ($daily_summary)

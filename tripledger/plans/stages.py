@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripledger.operators.cleaning import clean
 from tripledger.operators.summary import summarize_days
 from tripledger.plans.refresh import read_bronze, silver_rows
-from tripledger.schema import TRIP_COLUMNS
+from tripledger.schema import TRIP_COLUMNS, WIDE_SILVER
 from tripledger.sources.datasets import load
 from tripledger.sources.workspace import Workspace
 
@@ -21,8 +21,8 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a refresh would publish, in the silver types, without writing anything."""
-    return silver_rows(load(spark, data_dir, "trips_raw"))
+    """The rows that a refresh would publish, with 64-bit counts, without writing anything."""
+    return silver_rows(load(spark, data_dir, "trips_raw"), WIDE_SILVER)
 
 
 def summarize_typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,5 +13,4 @@ respelled AS (
         END AS purpose
     FROM (SELECT categoria, proposito, $cleaned_values FROM rewritten)
 )
-SELECT $silver_columns
-FROM (SELECT dt_refe, $summary_metrics FROM respelled GROUP BY dt_refe)
+SELECT dt_refe, $summary_metrics FROM respelled GROUP BY dt_refe

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tripledger.operators.cleaning import clean
 from tripledger.operators.summary import differing_figures, summarize_days
+from tripledger.schema import Labels
 
 
-def drift(raw: DataFrame, published: DataFrame) -> DataFrame:
+def drift(raw: DataFrame, published: DataFrame, labels: Labels = Labels()) -> DataFrame:
     """Each published figure that a full refresh would change, which tells the days to backfill."""
-    actual = summarize_days(clean(raw)).withColumn("side", F.lit("actual"))
+    actual = summarize_days(clean(raw), labels).withColumn("side", F.lit("actual"))
     both = published.withColumn("side", F.lit("published")).unionByName(actual)
     return differing_figures(both, ("published", "actual"))

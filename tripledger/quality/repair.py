@@ -10,7 +10,7 @@ from tripledger.operators.cleaning import is_malformed
 from tripledger.operators.conform import conform
 from tripledger.operators.summary import summarize_days
 from tripledger.operators.versions import apply_edits, last_edits, unedited
-from tripledger.schema import BUSINESS, MEETING, PERSONAL
+from tripledger.schema import BUSINESS, MEETING, PERSONAL, WIDE_SILVER
 from tripledger.sources.datasets import load
 
 
@@ -42,8 +42,9 @@ def clean_leniently(raw: DataFrame) -> DataFrame:
 
 
 def corrected_summary(raw: DataFrame, edits: DataFrame) -> DataFrame:
-    """Silver rows in which each trip counts once, as last edited, and with its values repaired."""
-    return conform(summarize_days(clean_leniently(apply_edits(unedited(raw), last_edits(edits)))))
+    """Daily rows, with 64-bit counts, of each trip once: as last edited, its values repaired."""
+    trips = clean_leniently(apply_edits(unedited(raw), last_edits(edits)))
+    return conform(summarize_days(trips), WIDE_SILVER)
 
 
 def repair_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:

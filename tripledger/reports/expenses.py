@@ -14,9 +14,14 @@ from tripledger.sources.datasets import load
 
 def reimbursements(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Price each trip at the rate in force for its category on its day; null if there is none."""
+    return priced(latest_versions(raw), rates, "trip_id")
+
+
+def priced(records: DataFrame, rates: DataFrame, *kept: str) -> DataFrame:
+    """The raw records that have a day and a positive distance, with their rate and ``amount``."""
     trips = (
-        where_known(clean(latest_versions(raw)), "dt_refe", "distancia")
-        .select("trip_id", "dt_refe", "categoria", F.col("distancia").alias("distance"))
+        where_known(clean(records), "dt_refe", "distancia")
+        .select(*kept, "dt_refe", "categoria", F.col("distancia").alias("distance"))
         .where(F.col("distance") > 0)
     )
     # The periods of a category do not overlap, so a trip meets one rate at most.

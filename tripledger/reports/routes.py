@@ -7,18 +7,21 @@ from tripledger.functions.text import is_filled
 from tripledger.operators.cleaning import clean, has_route, where_known
 from tripledger.operators.joins import lookup
 from tripledger.operators.lineage import checkpoint
-from tripledger.operators.summary import to_metrics, totals
+from tripledger.operators.summary import merged_totals, sum_or_zero, to_metrics, totals
 from tripledger.schema import ROUTE
 from tripledger.sources.datasets import load
 
 
 def route_metrics(raw: DataFrame) -> DataFrame:
     """Metrics per route, its active days, and the trips in the opposite direction."""
-    routes = (
+    # One bit per day of the month gives the distinct days with far fewer groups than one per day.
+    months = (
         clean(raw.where(has_route()))
-        .groupBy(*ROUTE)
-        .agg(*totals(), F.count_distinct("dt_refe").alias("active_days"))
+        .groupBy(*ROUTE, F.trunc("dt_refe", "month"))
+        .agg(*totals(), F.bit_or(F.expr("shiftleft(1L, dayofmonth(dt_refe))")).alias("day_bits"))
     )
+    active_days = sum_or_zero(F.bit_count("day_bits")).alias("active_days")
+    routes = months.groupBy(*ROUTE).agg(*merged_totals(), active_days)
     # A route shares this window with its reverse and with nothing else.
     both_ways = F.sum("qt_corr").over(Window.partitionBy(F.least(*ROUTE), F.greatest(*ROUTE)))
     is_loop = F.col("local_inicio") == F.col("local_fim")

@@ -1,16 +1,17 @@
 """Catalog tables, and the ways of writing them that are safe to repeat after a stop.
 
 A table has one writer at a time. Plain Parquet or ORC tables have no transactions, so a reader can
-catch one half-written; running the stopped job again makes it whole.
+catch these writes half done; running the stopped job again makes the table whole. `editions`
+replaces a table without such a moment.
 """
 
 from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
-from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -18,16 +19,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tripledger.session import settings
 from tripledger.sources import files
 
-# Partition columns: of tables written batch by batch, and of tables revised period by period.
+# Partition columns: the batch that wrote a row, and the number of its period or range of ids.
 BATCH = "batch_id"
-PERIOD = "stored_period"
+PART = "stored_part"
 
-# The note that names rows which wait to replace the stored ones.
-PENDING_REVISION = "pending_revision"
-
-# Formats whose partitions only the catalog tracks. The others keep a list of their own.
-_PLAIN_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Formats whose files and partitions only the catalog tracks. The others keep a list of their own.
+PLAIN_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 # A write commits all task output that it finds under its attempt number, which is 0 by default. It
 # would then also commit what a killed process left there, and double those rows.
 _ATTEMPT = "mapreduce.job.application.attempt.id"
@@ -37,6 +34,11 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_clause(partition: Mapping[str, int] | None) -> str:
+    values = ", ".join(f"{name} = {value:d}" for name, value in (partition or {}).items())
+    return f" PARTITION ({values})" if values else ""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table named ``[catalog.]database.table``, which need not exist yet.
@@ -83,21 +85,46 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def description(self) -> list[tuple[str, str, str | None]]:
+        """Every entry of the catalog's detailed description, in its order."""
+        return [tuple(entry) for entry in self.spark.sql(f"DESCRIBE FORMATTED {self.name}").collect()]
+
+    def details(self) -> dict[str, str]:
+        """What that description says of the table as a whole, such as its ``Location``."""
+        entries = dropwhile(lambda entry: not entry[0].startswith("# Detailed"), self.description())
+        return {name: value for name, value, _ in entries}
+
+    def actual_format(self) -> str:
+        """The format that the table has, or would get."""
+        return (self.details()["Provider"] if self.exists() else self.storage_format).lower()
+
+    def partitions(self, within: Mapping[str, int] | None = None) -> list[dict[str, int]]:
+        """The partitions that the catalog lists, of a table that is partitioned by integers."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}{_partition_clause(within)}").collect()
+        return [
+            {name: int(value) for name, value in re.findall(r"(\w+)=([^/]+)", partition)}
+            for (partition,) in listed
+        ]
+
     def create_database(self) -> None:
         """Create the table's database unless it exists."""
         location = self._location(self.folder.rpartition("/")[0]) if self.root else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}{location}")
 
-    def create(self, schema: StructType, partition_by: str | None = None) -> None:
+    def create(
+        self, schema: StructType, partition_by: str | None = None, overwrite_mode: str = "static"
+    ) -> None:
         """Create the database and the table, with the schema's comments, unless they exist.
 
-        Rows that an earlier process left in the table's folder are part of it again.
+        Rows that an earlier process left in the table's folder are part of it again. Whether an
+        overwrite spares partitions that get no rows is fixed here, and not by the session.
         """
         if self.exists():
             return
         self.create_database()
         has_old_rows = self.root and not files.make_folder(self.spark, self.folder)
-        partitioning = f" PARTITIONED BY ({partition_by})" if partition_by else ""
+        option = f"OPTIONS (partitionOverwriteMode '{overwrite_mode}')"
+        partitioning = f" {option} PARTITIONED BY ({partition_by})" if partition_by else ""
         location = self._location(self.folder) if self.root else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) "
@@ -107,8 +134,24 @@ class Table:
             self._list_partitions()
 
     def create_batched(self, schema: StructType) -> None:
-        """`create` for a table that is filled by `write_batch`."""
-        self.create(StructType([*schema, StructField(BATCH, LongType())]), BATCH)
+        """`create` for a table that is filled by `write_batch`, in parts if the rows have any."""
+        partition_by = f"{BATCH}, {PART}" if PART in schema.names else BATCH
+        self.create(StructType([*schema, StructField(BATCH, LongType())]), partition_by)
+
+    def create_in_parts(self, schema: StructType) -> None:
+        """`create` for a table that is written by `overwrite_parts`."""
+        self.create(schema, PART, overwrite_mode="dynamic")
+
+    def point_at(self, folder: str, columns: str) -> None:
+        """In one step, make a folder's files the table's rows. A new table gets these columns."""
+        location = self._location(folder)
+        if self.exists():
+            self.spark.sql(f"ALTER TABLE {self.name} SET{location}")
+        else:
+            self.create_database()
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({columns}) USING {self.storage_format}{location}"
+            )
 
     def attach(self, path: str) -> None:
         """List existing files under the table's name, without copying them."""
@@ -129,16 +172,12 @@ class Table:
         """Replace all rows. Columns are matched by name; types and comments stay as created."""
         self.create(rows.schema, partition_by)
         self._insert("OVERWRITE", rows)
-        self.clear_note(PENDING_REVISION)
 
-    def overwrite_periods(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
-        """Replace the periods that the rows lie in, empty the named ones and keep all others.
-
-        A table without partitions is replaced whole.
-        """
-        self._insert("OVERWRITE", rows, overwrite_mode="dynamic")
-        for period in emptied:
-            self._insert("OVERWRITE", rows.drop(PERIOD).limit(0), {PERIOD: period})
+    def overwrite_parts(self, rows: DataFrame, emptied: Iterable[int] = ()) -> None:
+        """Empty the named parts, replace those that the rows lie in and keep all others."""
+        for part in emptied:
+            self._insert("OVERWRITE", rows.drop(PART).limit(0), {PART: part})
+        self._insert("OVERWRITE", rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. The caller leaves out those already stored."""
@@ -169,24 +208,17 @@ class Table:
             self.set_note(key, "")
 
     def _note_file(self, key: str) -> str:
-        # Notes go when the rows go, except the one that has to outlive an overwrite.
-        return f"{self.folder}.{key}" if key == PENDING_REVISION else f"{self.folder}/_{key}"
+        return f"{self.folder}/_{key}"
 
     def _location(self, folder: str) -> str:
         # The catalog would take a relative path as lying inside the warehouse or the database.
         return f" LOCATION {_quoted(files.absolute(self.spark, folder))}"
 
     def _list_partitions(self) -> None:
-        if self.storage_format.lower() in _PLAIN_FILE_FORMATS:
+        if self.storage_format.lower() in PLAIN_FILE_FORMATS:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _insert(
-        self,
-        verb: str,
-        rows: DataFrame,
-        partition: dict[str, object] | None = None,
-        overwrite_mode: str = "static",
-    ) -> None:
+    def _insert(self, verb: str, rows: DataFrame, partition: dict[str, int] | None = None) -> None:
         partition = partition or {}
         # BY NAME alone would fill a missing column with nulls.
         given = {name.lower() for name in (*rows.columns, *partition)}
@@ -194,8 +226,7 @@ class Table:
         if missing := [name for name in columns if name.lower() not in given]:
             raise ValueError(f"Rows for {self.name} lack the columns {missing}.")
 
-        values = ", ".join(f"{name} = {_quoted(str(value))}" for name, value in partition.items())
-        target = f"{self.name} PARTITION ({values})" if partition else self.name
-        session, attempt = rows.sparkSession, str(secrets.randbits(31))
-        with settings(session, {_OVERWRITE_MODE: overwrite_mode, _ATTEMPT: attempt}):
+        target = self.name + _partition_clause(partition)
+        session = rows.sparkSession
+        with settings(session, {_ATTEMPT: str(secrets.randbits(31))}):
             session.sql(f"INSERT {verb} TABLE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)

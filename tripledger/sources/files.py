@@ -28,6 +28,13 @@ def make_folder(spark: SparkSession, path: str) -> bool:
     return not system.exists(location) and system.mkdirs(location)
 
 
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files lie at or under a path, and their bytes."""
+    system, location = resolve(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a file; empty if there is no such file."""
     system, location = resolve(spark, path)
@@ -41,7 +48,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    write_bytes(spark, path, text.encode())
+    """Replace a small file by renaming a finished one, so that a stop leaves no half of it."""
+    write_bytes(spark, f"{path}.new", text.encode())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    (system, finished), (_, target) = resolve(spark, f"{path}.new"), resolve(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(system.makeQualified(finished), system.makeQualified(target), options)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -1,4 +1,4 @@
-"""Replacing a table's rows by rows computed from them, so that a stop at any point loses nothing.
+"""Replacing parts of a table by rows computed from them, so that a stop at any point loses nothing.
 
 An overwrite destroys what it was computed from. So the new rows are first written aside and named
 in a note on the table, then installed, and only then is the note cleared. Whoever finds such a note
@@ -7,82 +7,47 @@ installs those rows before doing anything else.
 
 import json
 from collections.abc import Callable, Collection
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tripledger.sources.catalog import PENDING_REVISION, PERIOD, Table
+from tripledger.sources.catalog import PART, Table
 from tripledger.sources.scratch import ScratchFolder
 
-_LAST_BATCH = "last_batch"
-_STORED_BY = "stored_by"
+_PENDING = "pending_revision"
 
 
-def create_by_period(table: Table, schema: StructType, period: str) -> None:
-    """Create a table that is stored by day, month or the like, and hold it to that for life."""
-    table.create(schema, PERIOD)
-    stored_by = table.note(_STORED_BY)
-    if not stored_by:
-        table.set_note(_STORED_BY, period)
-    elif stored_by != period:
-        raise ValueError(f"{table.name} is stored by {stored_by}, not by {period}.")
-
-
-def revise(
-    table: Table,
-    change: Callable[[DataFrame], DataFrame],
-    periods: Collection[date] | None = None,
-    batch_id: int | None = None,
-) -> None:
-    """Replace the stored rows by ``change(stored rows)``.
-
-    ``periods`` confines reading and writing to those partitions. ``batch_id`` is for changes that
-    must not be applied twice: a repeat of the last batch is skipped.
-    """
+def revise(table: Table, change: Callable[[DataFrame], DataFrame], parts: Collection[int]) -> None:
+    """Replace the rows of some parts by ``change(those rows)``. No other part is read or written."""
     finish_revision(table)
-    if batch_id is not None and _is_applied(table, batch_id):
-        return
-
     folder = ScratchFolder(table.spark, "revision")
-    if periods is None:
-        folder.fill(change(table.read()))
-        emptied = []
-    else:
-        revised = change(table.read().where(F.col(PERIOD).isin(list(periods))))
-        filled = periods_of(folder.fill(revised.hint("rebalance", PERIOD)))
-        emptied = [str(period) for period in set(periods) - set(filled)]
+    revised = change(table.read().where(F.col(PART).isin(list(parts))))
+    filled = parts_of(folder.fill(revised.hint("rebalance", PART)))
 
-    pending = {"folder": folder.path, "emptied": emptied, "batch_id": batch_id}
-    table.set_note(PENDING_REVISION, json.dumps(pending))
+    pending = {"folder": folder.path, "emptied": sorted(set(parts) - set(filled))}
+    table.set_note(_PENDING, json.dumps(pending))
     finish_revision(table)
     folder.discard()
 
 
 def finish_revision(table: Table) -> None:
     """Install the rows that a revision has written aside, if there are any."""
-    note = table.note(PENDING_REVISION)
+    note = table.note(_PENDING)
     if not note:
         return
     pending, spark = json.loads(note), table.spark
     rows = spark.read.schema(spark.table(table.name).schema).parquet(pending["folder"])
-    table.overwrite_periods(rows, map(date.fromisoformat, pending["emptied"]))
-    if pending["batch_id"] is not None:
-        table.set_note(_LAST_BATCH, str(pending["batch_id"]))
-    table.clear_note(PENDING_REVISION)
+    table.overwrite_parts(rows, pending["emptied"])
+    table.clear_note(_PENDING)
 
 
-def periods_of(rows: DataFrame) -> list[date]:
-    """The periods that rows lie in. The calendar bounds their number."""
-    return rows.agg(F.collect_set(PERIOD)).first()[0]
+def start_anew(table: Table, rows: DataFrame) -> None:
+    """Create a table that `revise` can change, or replace all of it and any stopped revision."""
+    table.create_in_parts(rows.schema)
+    table.clear_note(_PENDING)
+    table.overwrite_parts(rows.hint("rebalance", PART), (old[PART] for old in table.partitions()))
 
 
-def _is_applied(table: Table, batch_id: int) -> bool:
-    last = table.note(_LAST_BATCH)
-    if last and batch_id < int(last):
-        raise ValueError(
-            f"{table.name} already holds batch {last} and cannot take batch {batch_id}. "
-            "Was the stream restarted without its checkpoint?"
-        )
-    return last == str(batch_id)
+def parts_of(rows: DataFrame) -> list[int]:
+    """The parts that rows lie in. The calendar or the table's layout bounds their number."""
+    return rows.agg(F.collect_set(PART)).first()[0]

@@ -11,29 +11,56 @@ from pyspark.sql import DataFrame, SparkSession
 from tripledger.session import shared_folder
 from tripledger.sources.files import resolve
 
-_clean_ups: ContextVar[list[Callable[[], object]]] = ContextVar("clean_ups")
+CleanUp = Callable[[], object]
+_clean_ups: ContextVar[list[CleanUp]] = ContextVar("clean_ups")
 
 
 @contextmanager
 def tidy_up() -> Iterator[None]:
-    """Remove the spooled rows and workspaces made inside the block, once it has succeeded.
+    """Remove the checkpoints, spools and workspaces made inside the block, once it has succeeded.
 
     DataFrames are lazy and may read from them, so write or collect results inside the block. After
     a failure everything stays, to be looked at.
     """
-    pending: list[Callable[[], object]] = []
+    with _collecting() as pending:
+        yield
+    _run(pending)
+
+
+def on_tidy_up(clean_up: CleanUp) -> None:
+    """Run a function at the end of the enclosing `tidy_up` block, if there is one."""
+    _clean_ups.get([]).append(clean_up)
+
+
+class Passes:
+    """Keeps an iterative job from piling up what its passes store."""
+
+    def __init__(self) -> None:
+        self._last: list[CleanUp] = []
+        on_tidy_up(lambda: _run(self._last))
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """A pass that stores all that later ones need. What the one before stored is removed."""
+        with _collecting() as pending:
+            yield
+        _run(self._last)
+        self._last = pending
+
+
+@contextmanager
+def _collecting() -> Iterator[list[CleanUp]]:
+    pending: list[CleanUp] = []
     token = _clean_ups.set(pending)
     try:
-        yield
+        yield pending
     finally:
         _clean_ups.reset(token)
-    for clean_up in reversed(pending):
-        clean_up()
 
 
-def on_tidy_up(clean_up: Callable[[], object]) -> None:
-    """Run a function at the end of the enclosing `tidy_up` block, if there is one."""
-    _clean_ups.get([]).append(clean_up)
+def _run(pending: list[CleanUp]) -> None:
+    for clean_up in reversed(pending):
+        clean_up()
 
 
 class ScratchFolder:

@@ -1,40 +1,55 @@
 """Correcting silver from the feed of edits, withdrawing what changed trips had contributed.
 
-Rewriting all trips for each small batch of edits would not scale, so two tables only grow, by one
-partition per batch:
+Rewriting all trips for each small batch of edits would not scale, so a batch appends to two journals:
 
-- ``<silver>_trip_versions`` holds the loaded trips and then each batch's edits. Deletes stay in it,
-  so that an older edit cannot bring a trip back. ``<silver>_current_trips`` is the view of the
-  winning versions.
-- ``<silver>_counts`` holds trips gained and lost per day and distance. Unlike a stored maximum,
-  these still tell the longest trip after the longest one was withdrawn.
+- ``<silver>_trip_versions`` holds the loaded trips and then each batch's edits, by range of ids.
+  Deletes stay in it, so that an older edit cannot bring a trip back. ``<silver>_current_trips`` is the
+  view of the winning versions.
+- ``<silver>_counts`` holds trips gained and lost per day and distance, by quarter. Unlike a stored
+  maximum, these still tell the longest trip after the longest one was withdrawn.
 
-A batch is computed from earlier partitions and replaces its own, so repeating it changes nothing.
+A batch reads only the ranges and quarters that it touches. It is computed from earlier batches and
+replaces its own rows, so repeating it changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripledger.functions.times import period_number
 from tripledger.operators.cleaning import clean
 from tripledger.operators.joins import join_days
-from tripledger.operators.summary import counted_when, merged_totals, sum_or_zero, to_metrics
+from tripledger.operators.summary import counted_when, merged_totals, sum_or_zero
 from tripledger.operators.versions import DELETE, EDIT_ORDER, last_edits, latest_versions
-from tripledger.plans.incremental import replace_days
-from tripledger.plans.refresh import publish
-from tripledger.schema import COUNT_METRICS, TRIP_COLUMNS
-from tripledger.sources.catalog import BATCH, Table
+from tripledger.plans.silver import CURRENT_TRIPS, Silver
+from tripledger.schema import COUNT_METRICS, TRIP_COLUMNS, Labels
+from tripledger.sources.catalog import BATCH, PART, Table
 from tripledger.sources.datasets import load
+from tripledger.sources.id_ranges import IdRanges
+from tripledger.sources.journal import SEED, Journal
 from tripledger.sources.workspace import Workspace
 from tripledger.streaming.feeds import replay
 from tripledger.streaming.runner import Runner
 
-_BEFORE_ALL_EDITS = -1
-_SEEDED = "seeded"
 _VERSION = (*EDIT_ORDER, "edit_kind", *TRIP_COLUMNS)
+_COUNTS_BY = "quarter"
+_WINNING_VERSIONS = f"""
+    SELECT trip_id, newest.*, {PART}
+    FROM (
+        SELECT trip_id, {PART}, max(struct({", ".join(_VERSION)})) AS newest
+        FROM {{changes}}
+        GROUP BY ALL
+    )
+"""
+_CURRENT_TRIPS = f"SELECT * EXCEPT ({PART}) FROM {{net}} WHERE edit_kind != '{DELETE}'"
+_NET_COUNTS = f"""
+    SELECT dt_refe, distancia, {", ".join(f"sum({name}) {name}" for name in COUNT_METRICS)}, {PART}
+    FROM {{changes}}
+    GROUP BY ALL
+"""
 
 
-def seed_trips(raw: DataFrame, silver: Table) -> None:
+def seed_trips(raw: DataFrame, silver: Table, labels: Labels | None = None) -> None:
     """Start the current trips and silver from bronze, unless that has been done before."""
     # Without a time of edit, a loaded trip loses to every edit.
     loaded = latest_versions(raw).select(
@@ -44,49 +59,55 @@ def seed_trips(raw: DataFrame, silver: Table) -> None:
         F.lit("load").alias("edit_kind"),
         *TRIP_COLUMNS,
     )
-    versions, counts = silver.sibling("trip_versions"), silver.sibling("counts")
-    versions.create_batched(loaded.schema)
-    _create_current_view(silver.sibling("current_trips").name, versions)
-    if versions.note(_SEEDED):
+    current, (versions, counts) = Silver(silver, labels, CURRENT_TRIPS), _journals(silver)
+
+    def gained(trips: DataFrame) -> DataFrame:
+        return _net_counts(trips.withColumn("sign", F.lit(1)), current.labels)
+
+    versions.create(IdRanges().place(loaded).schema, stored_by="trip_id")
+    counts.create(gained(loaded).schema, stored_by=_COUNTS_BY)
+    if IdRanges.of(versions.table):
+        current.require_same_counting()
+        current.open()
         return
 
-    versions.write_batch(loaded, _BEFORE_ALL_EDITS)
-    counts.write_batch(_net_counts(versions.read().withColumn("sign", F.lit(1))), _BEFORE_ALL_EDITS)
-    publish(_metrics_from_counts(counts.read()), silver)
-    versions.set_note(_SEEDED, "yes")
-
-
-def _create_current_view(name: str, versions: Table) -> None:
-    versions.spark.sql(
-        f"""
-        CREATE VIEW IF NOT EXISTS {name} AS
-        SELECT trip_id, newest.*
-        FROM (
-            SELECT trip_id, max(struct({", ".join(_VERSION)})) AS newest
-            FROM {versions.name}
-            GROUP BY trip_id
-        )
-        WHERE newest.edit_kind != '{DELETE}'
-        """
-    )
+    ranges = IdRanges.fitted_to(raw)
+    versions.write(ranges.place(loaded), SEED)
+    counts.write(gained(versions.read()), SEED)
+    current.replace_all(_totals_from_counts(counts.read()))
+    ranges.record(versions.table)
 
 
 def start_corrections(edits: DataFrame, silver: Table, runner: Runner) -> StreamingQuery:
     """After each batch of edits, revise the days that trips left or entered. Seed silver first."""
+    versions, counts = _journals(silver)
+    ranges = IdRanges.of(versions.table)
+    if ranges is None:
+        raise ValueError(f"{silver.name} has not been seeded with trips.")
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        table = silver.using(batch.sparkSession)
-        versions, counts = table.sibling("trip_versions"), table.sibling("counts")
-        versions.write_batch(last_edits(batch), batch_id)
-        counts.write_batch(_net_counts(_gains_and_losses(versions.read(), batch_id)), batch_id)
+        current = Silver(silver, basis=CURRENT_TRIPS)
+        current.require_same_counting()
+        for journal in (versions, counts):
+            journal.begin(batch_id, runner.compact_every)
+
+        versions.write(ranges.place(last_edits(batch)), batch_id)
+        changed = _gains_and_losses(versions.read(versions.parts_of(batch_id)), batch_id)
+        counts.write(_net_counts(changed, current.labels), batch_id)
 
-        stored = counts.read()
+        stored = counts.read(counts.parts_of(batch_id))
         touched = stored.where(F.col(BATCH) == batch_id).select("dt_refe").distinct()
-        replace_days(table, _metrics_from_counts(join_days(stored, touched, "semi")))
+        current.replace_days(touched, _totals_from_counts(join_days(stored, touched, "semi")))
 
     return runner.start(edits, correct)
 
 
+def _journals(silver: Table) -> tuple[Journal, Journal]:
+    view = silver.sibling("current_trips").name
+    versions = Journal(silver.sibling("trip_versions"), _WINNING_VERSIONS, view, _CURRENT_TRIPS)
+    return versions, Journal(silver.sibling("counts"), _NET_COUNTS)
+
+
 def _gains_and_losses(versions: DataFrame, batch_id: int) -> DataFrame:
     """The records that a batch's edits bring in (``sign`` 1) and put out of force (``sign`` -1)."""
     arrived = versions.where(F.col(BATCH) == batch_id)
@@ -106,17 +127,18 @@ def _gains_and_losses(versions: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def _net_counts(signed_records: DataFrame) -> DataFrame:
+def _net_counts(signed_records: DataFrame, labels: Labels) -> DataFrame:
     """Per day and distance, the trips gained less the trips lost for each count metric."""
     counts = (
         sum_or_zero(F.when(condition, F.col("sign"))).alias(name)
-        for name, condition in counted_when().items()
+        for name, condition in counted_when(labels).items()
     )
-    return clean(signed_records).groupBy("dt_refe", "distancia").agg(*counts)
+    part = F.coalesce(period_number(F.col("dt_refe"), _COUNTS_BY), F.lit(0))
+    return clean(signed_records).groupBy("dt_refe", "distancia").agg(*counts).withColumn(PART, part)
 
 
-def _metrics_from_counts(counts: DataFrame) -> DataFrame:
-    """The metrics of the trips that remain. A day that lost them all has a count of 0."""
+def _totals_from_counts(counts: DataFrame) -> DataFrame:
+    """The totals of the trips that remain. A day that lost them all has a count of 0."""
     trips = F.col("qt_corr")
     distance = F.when(trips > 0, F.col("distancia"))
     remaining = (
@@ -131,7 +153,7 @@ def _metrics_from_counts(counts: DataFrame) -> DataFrame:
             }
         )
     )
-    return to_metrics(remaining.groupBy("dt_refe").agg(*merged_totals()), "dt_refe")
+    return remaining.groupBy("dt_refe").agg(*merged_totals())
 
 
 def stream_edits_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Demand per start place in one-hour windows that begin at every full and half hour.
 
-No window is ever closed, so the totals are kept in the table itself and not in streaming state. The
-table is partitioned by period, and a batch rewrites only the periods that it has trips in.
+No window is ever closed, so the totals are kept in a table and not in streaming state. Totals add up,
+so a batch appends its own to ``<target>_changes`` and reads nothing. The target is their summing view.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,31 +9,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.functions.text import is_filled
-from tripledger.functions.times import period_start
+from tripledger.functions.times import period_number
 from tripledger.operators.cleaning import clean_with_times, where_known
-from tripledger.schema import BUSINESS, TOTAL_DISTANCE
-from tripledger.sources.catalog import PERIOD, Table
-from tripledger.sources.revisions import create_by_period, periods_of, revise
+from tripledger.schema import BUSINESS
+from tripledger.sources.catalog import PART, Table
+from tripledger.sources.journal import Journal
 from tripledger.sources.workspace import Workspace
 from tripledger.streaming.feeds import replay
 from tripledger.streaming.runner import Runner
 
+_NET = f"""
+    SELECT local_inicio, window_start, window_end, sum(trips) AS trips,
+        sum(business_trips) AS business_trips,
+        CAST(sum(total_distance) AS DECIMAL(20, 1)) AS total_distance, {PART}
+    FROM {{changes}}
+    GROUP BY ALL
+"""
+
 
 def start_departures(
     raw: DataFrame, target: Table, runner: Runner, period: str = "month"
 ) -> StreamingQuery:
-    """Add each batch to the totals. The busier the feed, the shorter ``period`` should be."""
+    """Add each batch to the totals, which are stored by ``period``."""
+    journal = Journal(target.sibling("changes"), _NET, target.name)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        revise(
-            target.using(batch.sparkSession),
-            lambda stored: _add_up(stored.unionByName(batch)),
-            periods_of(batch),
-            batch_id,
-        )
+        journal.begin(batch_id, runner.compact_every)
+        journal.write(journal.reduce(batch), batch_id)
 
     departures = _windowed_departures(raw, period)
-    create_by_period(target, _add_up(departures).schema, period)
+    journal.create(journal.reduce(departures).schema, stored_by=period)
     return runner.start(departures, add)
 
 
@@ -44,25 +49,17 @@ def _windowed_departures(raw: DataFrame, period: str) -> DataFrame:
         "local_inicio",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        period_start(F.col("window.start"), period).alias(PERIOD),
+        period_number(F.col("window.start"), period).alias(PART),
         F.lit(1).alias("trips"),
         F.col("categoria").eqNullSafe(BUSINESS).cast("int").alias("business_trips"),
         F.col("distancia").alias("total_distance"),
     )
 
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("local_inicio", "window_start", "window_end", PERIOD).agg(
-        F.sum("trips").alias("trips"),
-        F.sum("business_trips").alias("business_trips"),
-        F.sum("total_distance").cast(TOTAL_DISTANCE).alias("total_distance"),
-    )
-
-
 def stream_place_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw trips and return the departures per place and window."""
     workspace = Workspace(spark, "stream_departures")
     target, runner = workspace.table("place_departures"), Runner(workspace.path("progress"))
     with replay(spark, data_dir, "trips_raw") as raw:
         start_departures(raw, target, runner).awaitTermination()
-    return target.read().drop(PERIOD)
+    return target.read().drop(PART)

@@ -2,14 +2,19 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripledger.sources import files
 from tripledger.sources.datasets import SCHEMAS, dataset_path, load
 from tripledger.sources.scratch import ScratchFolder
 
-_SPLIT_FILES_PER_BATCH = 4
+BATCH_BYTES_SETTING = "spark.tripledger.replayBatchBytes"
+_DEFAULT_BATCH_BYTES = 256 * 1024**3
+# No batch is more than this share of a table, so that even a small one comes in three.
+_LARGEST_SHARE = 0.4
+_FEWEST_FILES, _FILES_OF_A_COPY = 3, 12
 
 
 def watch(spark: SparkSession, folder: str, dataset: str, files_per_batch: int) -> DataFrame:
@@ -19,20 +24,22 @@ def watch(spark: SparkSession, folder: str, dataset: str, files_per_batch: int)
 
 
 @contextmanager
-def replay(
-    spark: SparkSession, data_dir: str, dataset: str, batches: int = 3
-) -> Iterator[DataFrame]:
-    """A stored table as a stream of about so many batches, to catch a stream up with history.
+def replay(spark: SparkSession, data_dir: str, dataset: str) -> Iterator[DataFrame]:
+    """A stored table as a stream of batches of bounded size, to catch a stream up with history.
 
-    A table of many files is streamed where it lies. One with too few is split into a copy that
-    lasts as long as the block.
+    The table is streamed where it lies. But a stream cannot take part of a file, so a table of
+    very few files is split into a copy that lasts as long as the block.
     """
-    rows = load(spark, data_dir, dataset)
-    files = len(rows.inputFiles())
-    if files >= batches:
-        yield watch(spark, dataset_path(data_dir, dataset), dataset, round(files / batches))
-        return
-    with ScratchFolder(spark, "replay") as copy:
-        rows_per_file = math.ceil(rows.count() / (batches * _SPLIT_FILES_PER_BATCH))
-        files = len(copy.fill(rows, maxRecordsPerFile=rows_per_file).inputFiles())
-        yield watch(spark, copy.path, dataset, math.ceil(files / batches))
+    folder = dataset_path(data_dir, dataset)
+    with ExitStack() as cleanup:
+        count, size = files.count_and_size(spark, folder)
+        if count <= _FEWEST_FILES:
+            rows = load(spark, data_dir, dataset)
+            copy = cleanup.enter_context(ScratchFolder(spark, "replay"))
+            copy.fill(rows, maxRecordsPerFile=math.ceil(rows.count() / _FILES_OF_A_COPY))
+            folder, (_, size) = copy.path, files.count_and_size(spark, copy.path)
+
+        limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
+        limit = min(limit, math.ceil(size * _LARGEST_SHARE))
+        reader = spark.readStream.schema(SCHEMAS[dataset])
+        yield reader.option("maxBytesPerTrigger", limit).parquet(folder)

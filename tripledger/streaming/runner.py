@@ -14,10 +14,13 @@ class Runner:
     Without ``every`` (such as ``"5 minutes"``), the stream works off what has arrived and stops. A
     stream started again with the same ``checkpoint`` goes on where it was, first repeating any
     unfinished batch with the same rows and the same id. Every job here tolerates that repeat.
+
+    Streams that append their changes to a `Journal` compact it after ``compact_every`` batches.
     """
 
     checkpoint: str
     every: str | None = None
+    compact_every: int = 100
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"

@@ -4,25 +4,36 @@ Spark's session windows need a watermark, which would drop late trips, and sort
 trips in one task. Here trips are first reduced per rider and three-hour slot, since trips in one
 slot always share a session. That leaves a rider at most eight pieces a day, however busy. Pieces
 and stored sessions are both spans of time, and are merged alike.
-"""
 
-from datetime import date
+A batch appends the sessions that it makes (``sign`` 1) and those that they supersede (``sign`` -1) to
+``<target>_changes``. The target is the view of the sessions that stand.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripledger.functions.times import period_start
+from tripledger.functions.times import period_number
 from tripledger.operators.cleaning import clean_with_times, where_known
 from tripledger.schema import TOTAL_DISTANCE
-from tripledger.sources.catalog import PERIOD, Table
-from tripledger.sources.revisions import create_by_period, finish_revision, periods_of, revise
+from tripledger.sources.catalog import BATCH, PART, Table
+from tripledger.sources.journal import Journal
+from tripledger.sources.revisions import parts_of
 from tripledger.sources.scratch import set_aside
 from tripledger.sources.workspace import Workspace
 from tripledger.streaming.feeds import replay
 from tripledger.streaming.runner import Runner
 
 _LONGEST_PAUSE = "180 minutes"
+# The part of the sessions that reach beyond their period: at most one for each rider and period.
+_OUTLASTING = 2**31 - 1
+_SESSION = "rider_id, first_start, last_start, trips, total_distance"
+_NET = f"""
+    SELECT {_SESSION}, CAST(sum(sign) AS INT) AS sign, {PART}
+    FROM {{changes}} AS changes
+    GROUP BY {_SESSION}, {PART}
+    HAVING sum(changes.sign) != 0
+"""
 
 
 def start_sessions(
@@ -30,23 +41,26 @@ def start_sessions(
 ) -> StreamingQuery:
     """Merge each batch into the sessions. The busier the feed, the shorter ``period`` should be.
 
-    Sessions are stored under the period in which they begin, and a batch rewrites only the periods
-    in which it begins, extends or joins one.
+    A batch reads the periods in which it has trips, merges the sessions of its own riders there, and
+    rewrites nothing.
     """
+    shown = f"SELECT {_SESSION} FROM {{net}} WHERE sign > 0"
+    journal = Journal(target.sibling("changes"), _NET, target.name, shown)
+    begins, reaches = (period_number(moment, period) for moment in (F.col("first_start"), _reach()))
 
-    def placed(sessions: DataFrame) -> DataFrame:
-        return sessions.withColumn(PERIOD, period_start(F.col("first_start"), period))
+    def signed(sessions: DataFrame, sign: int) -> DataFrame:
+        part = F.when(begins == reaches, begins).otherwise(_OUTLASTING)
+        return sessions.withColumns({"sign": F.lit(sign), PART: part})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table = target.using(batch.sparkSession)
-        finish_revision(table)
+        journal.begin(batch_id, runner.compact_every)
         with set_aside(_spans(batch, F.window("first_start", _LONGEST_PAUSE)["start"])) as pieces:
-            revise(
-                table,
-                lambda stored: placed(_merge_spans(stored.drop(PERIOD).unionByName(pieces))),
-                _periods_affected(table.read(), pieces, period),
-                batch_id,
-            )
+            periods = parts_of(pieces.select(F.explode(F.array(begins, reaches)).alias(PART)))
+            earlier = journal.read([*periods, _OUTLASTING]).where(F.col(BATCH) < batch_id)
+            standing = journal.reduce(earlier.join(pieces, "rider_id", "semi")).drop("sign", PART)
+            merged = _merge_spans(standing.unionByName(pieces))
+            changes = signed(merged, 1).unionByName(signed(standing, -1))
+            journal.write(journal.reduce(changes), batch_id)
 
     trips = where_known(clean_with_times(raw.where(F.isnotnull("rider_id"))), "started_at").select(
         "rider_id",
@@ -55,7 +69,7 @@ def start_sessions(
         F.lit(1).cast("bigint").alias("trips"),
         F.col("distancia").cast(TOTAL_DISTANCE).alias("total_distance"),
     )
-    create_by_period(target, placed(trips).schema, period)
+    journal.create(signed(trips, 1).schema, stored_by=period)
     return runner.start(trips, merge)
 
 
@@ -86,29 +100,10 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return _spans(numbered, F.col("session_no"))
 
 
-def _periods_affected(stored: DataFrame, pieces: DataFrame, period: str) -> list[date]:
-    """The periods that the pieces reach into, and earlier ones whose sessions reach a piece."""
-    own = [period_start(moment, period) for moment in (F.col("first_start"), _reach())]
-    piece_times = pieces.select(
-        F.col("rider_id").alias("piece_rider"),
-        F.col("first_start").alias("piece_first"),
-        F.col("last_start").alias("piece_last"),
-    )
-    meets = (
-        (F.col("rider_id") == F.col("piece_rider"))
-        & (F.col("piece_first") <= _reach())
-        & (F.col("first_start") <= _reach("piece_last"))
-    )
-    # A rider has at most one session that outlasts each period.
-    outlasting = stored.where(period_start(_reach(), period) > F.col(PERIOD))
-    reached = outlasting.join(piece_times, meets, "semi").select(PERIOD)
-    return periods_of(reached.union(pieces.select(F.explode(F.array(*own)))))
-
-
 def stream_rider_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw trips and return every rider's sessions."""
     workspace = Workspace(spark, "stream_sessions")
     target, runner = workspace.table("rider_sessions"), Runner(workspace.path("progress"))
     with replay(spark, data_dir, "trips_raw") as raw:
         start_sessions(raw, target, runner).awaitTermination()
-    return target.read().drop(PERIOD)
+    return target.read()

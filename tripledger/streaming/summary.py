@@ -3,34 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripledger.operators.cleaning import clean
-from tripledger.operators.summary import summarize_days
-from tripledger.plans.incremental import replace_days
-from tripledger.schema import SILVER
-from tripledger.session import settings, shuffle_partitions
+from tripledger.plans.silver import Silver
+from tripledger.schema import Labels
+from tripledger.sources import files
 from tripledger.sources.catalog import Table
 from tripledger.sources.workspace import Workspace
 from tripledger.streaming.feeds import replay
 from tripledger.streaming.runner import Runner
 
-# Every store writes a file in every batch, and a row per day cannot fill many of them.
-_MOST_STATE_STORES = 4
 
+def start_summary(
+    raw: DataFrame, silver: Table, runner: Runner, labels: Labels | None = None
+) -> StreamingQuery:
+    """Add each batch to the days that it touches, on top of whatever silver has counted.
 
-def start_summary(raw: DataFrame, silver: Table, runner: Runner) -> StreamingQuery:
-    """After each batch, replace the days that it changed.
-
-    The state is one row of totals per day. A batch yields whole new rows rather than increments,
-    so writing it twice does no harm.
+    The totals are kept with the table and not in streaming state, so the stream can follow a refresh
+    and be followed by a merge. Silver knows a stream by its checkpoint, and adds no batch twice.
     """
-
-    def update(changed: DataFrame, _: int) -> None:
-        replace_days(silver.using(changed.sparkSession), changed)
-
-    silver.create(SILVER)
-    stores = min(shuffle_partitions(raw.sparkSession), _MOST_STATE_STORES)
-    with settings(raw.sparkSession, {"spark.sql.shuffle.partitions": str(stores)}):
-        return runner.start(summarize_days(clean(raw)), update, mode="update")
+    feed = files.absolute(raw.sparkSession, runner.checkpoint)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        current = Silver(silver, labels)
+        if any(run.stop > batch_id + 1 for run in current.batches(feed)):
+            raise ValueError(
+                f"{silver.name} already holds later batches than {batch_id}. "
+                "Was the stream restarted without its checkpoint?"
+            )
+        if current.claim(feed, batch_id):
+            current.add(current.totals_of(batch))
+
+    Silver(silver).open()
+    # A batch arrives as finished rows, so columns that no metric needs are left out beforehand.
+    return runner.start(raw.select("data_inicio", "categoria", "proposito", "distancia"), add)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
