@@ -72,13 +72,19 @@ class Silver:
             if not self.table.read().isEmpty():
                 raise ValueError(f"{self.table.name} holds days whose totals are unknown. Refresh it.")
             return like.limit(0)
+        self.require_same_counting()
+        return self._edition.workings()
+
+    def require_same_counting(self) -> None:
+        """Refuse to continue totals that were counted by other labels or on another basis."""
+        if self._edition is None:
+            return
         stored = (self._facts["basis"], Labels(**self._facts["labels"]))
         if stored != (self._basis, self.labels):
             raise ValueError(
                 f"{self.table.name} counts {stored[0]} by {stored[1]}, "
                 f"and cannot go on to count {self._basis} by {self.labels}."
             )
-        return self._edition.workings()
 
     def batches(self, feed: str) -> list[range]:
         """The numbers of the batches that a feed has added, as ascending runs."""
