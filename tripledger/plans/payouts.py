@@ -17,6 +17,7 @@ from tripledger.reports.expenses import priced
 from tripledger.schema import TRIP_COLUMNS
 from tripledger.sources.catalog import BATCH, Table
 from tripledger.sources.datasets import load
+from tripledger.sources.scratch import set_aside
 from tripledger.sources.workspace import Workspace
 
 _MONEY = "decimal(24,2)"
@@ -46,7 +47,8 @@ def close_months(
     if closes:
         paid = ledger.read().where(F.col(BATCH) < closes)
         entries = _carried_into(closed + 1, entries, paid)
-    ledger.write_batch(_payouts(entries.where(F.col("month") <= last)), closes)
+    with set_aside(_payouts(entries.where(F.col("month") <= last))) as payouts:
+        ledger.write_batch(payouts, closes)
     ledger.set_note(_CLOSED, json.dumps([closes + 1, last]))
 
 

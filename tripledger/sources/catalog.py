@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tripledger.session import settings
@@ -34,8 +35,9 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition_clause(partition: Mapping[str, int] | None) -> str:
-    values = ", ".join(f"{name} = {value:d}" for name, value in (partition or {}).items())
+def _partition_clause(partition: Mapping[str, int] | None, dynamic: Iterable[str] = ()) -> str:
+    fixed = (f"{name} = {value:d}" for name, value in (partition or {}).items())
+    values = ", ".join([*fixed, *dynamic])
     return f" PARTITION ({values})" if values else ""
 
 
@@ -185,10 +187,19 @@ class Table:
         self._insert("INTO", rows)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add rows as the partition of a batch; writing the batch again replaces them."""
+        """Add rows as the partition of a batch; writing the batch again replaces them.
+
+        Rows that are computed from this table must be stored elsewhere first.
+        """
         self.create_batched(rows.schema)
         self._insert("OVERWRITE", rows, {BATCH: batch_id})
 
+    def empty_batch(self, batch_id: int) -> None:
+        """Replace the rows of a batch by none."""
+        columns = self.spark.table(self.name).drop(BATCH).dtypes
+        nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in columns)
+        self.write_batch(self.spark.range(0).select(*nulls), batch_id)
+
     def note(self, key: str) -> str:
         """A short text kept with the table; empty if there is none."""
         if self.root:
@@ -226,7 +237,9 @@ class Table:
         if missing := [name for name in columns if name.lower() not in given]:
             raise ValueError(f"Rows for {self.name} lack the columns {missing}.")
 
-        target = self.name + _partition_clause(partition)
+        # A clause that fixes one partition column must also name the one that the rows bring.
+        dynamic = [PART] if partition and PART in rows.columns else []
+        target = self.name + _partition_clause(partition, dynamic)
         session = rows.sparkSession
         with settings(session, {_ATTEMPT: str(secrets.randbits(31))}):
             session.sql(f"INSERT {verb} TABLE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)

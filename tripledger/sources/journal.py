@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripledger.sources.catalog import BATCH, PART, Table
+from tripledger.sources.scratch import set_aside
 
 # The batch of what was there before the stream began.
 SEED = -1
@@ -75,13 +76,14 @@ class Journal:
         """
         if through > self._folded_through():
             finished = self.read().where(F.col(BATCH) <= through)
-            self.write(self.reduce(finished), _number_of_fold(through))
+            with set_aside(self.reduce(finished)) as net:
+                self.write(net, _number_of_fold(through))
             self.table.set_note(_FOLDED, str(through))
         self._define_view()
         through = self._folded_through()
         for batch in self._batches() - {_number_of_fold(through)}:
             if batch <= through:
-                self.table.write_batch(self.table.read().drop(BATCH).limit(0), batch)
+                self.table.empty_batch(batch)
 
     def _batches(self) -> set[int]:
         return {partition[BATCH] for partition in self.table.partitions()}

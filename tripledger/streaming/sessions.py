@@ -60,7 +60,8 @@ def start_sessions(
             standing = journal.reduce(earlier.join(pieces, "rider_id", "semi")).drop("sign", PART)
             merged = _merge_spans(standing.unionByName(pieces))
             changes = signed(merged, 1).unionByName(signed(standing, -1))
-            journal.write(journal.reduce(changes), batch_id)
+            with set_aside(journal.reduce(changes)) as net:
+                journal.write(net, batch_id)
 
     trips = where_known(clean_with_times(raw.where(F.isnotnull("rider_id"))), "started_at").select(
         "rider_id",

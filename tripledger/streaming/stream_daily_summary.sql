@@ -1,2 +1,2 @@
 -- A drained stream equals a full refresh.
-$daily_summary
+$refresh_daily_summary
