@@ -103,8 +103,25 @@ def stopped_while_writing(table: Table) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopped_while_publishing(table: Table, in_force: bool = False) -> Iterator[None]:
+    """Expect the block to die with a new edition stored: just before it is in force, or just after."""
+    set_note = Table.set_note
+
+    def die(self: Table, key: str, text: str) -> None:
+        if self.name != table.name or in_force:
+            set_note(self, key, text)
+        if self.name == table.name:
+            raise RuntimeError("stopped for the test")
+
+    with mock.patch.object(Table, "set_note", die), pytest.raises(Exception, match="stopped for"):
+        yield
+
+
 def forget_catalog(table: Table) -> None:
     """Unlist all tables of the database and keep their files, as a new process finds things."""
+    if not table.spark.catalog.databaseExists(table.database):
+        return
     for entry in table.spark.catalog.listTables(table.database):
         if not entry.isTemporary:
             kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"

@@ -12,7 +12,7 @@ from tests.support import assert_same, forget_catalog, run_sql
 from tripledger.cli import main
 from tripledger.crosscheck import statement
 from tripledger.jobs import JOBS
-from tripledger.sources.catalog import Table
+from tripledger.sources.catalog import PART, Table
 from tripledger.sources.datasets import dataset_path
 from tripledger.sources.text_files import write_text_files
 
@@ -39,7 +39,7 @@ def source(awkward_dir) -> tuple[str, str]:
 @pytest.fixture
 def expect(spark, awkward_dir) -> Callable[[str, str], None]:
     return lambda table, name: assert_same(
-        Table(spark, table).read(), run_sql(statement(name), awkward_dir)
+        Table(spark, table).read().drop(PART), run_sql(statement(name), awkward_dir)
     )
 
 
@@ -106,5 +106,6 @@ def test_the_refresh_runs_as_a_process_of_its_own(awkward_dir, source, tmp_path,
     monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", "--conf spark.ui.enabled=false pyspark-shell")
     command = [sys.executable, "-m", "tripledger", "refresh", *source]
     subprocess.run(command, cwd=tmp_path, check=True, timeout=300)
-    published = pq.read_table(tmp_path / "spark-warehouse" / "silver" / "daily_trips")
+    folder = tmp_path / "spark-warehouse" / "silver" / "daily_trips"
+    published = pq.read_table(folder / (folder / "_edition").read_text() / "rows")
     assert published.num_rows == run_sql(statement("daily_summary"), awkward_dir).num_rows

@@ -12,14 +12,17 @@ from tests.support import (
     frame,
     raw_trips,
     rows_of,
+    stopped_while_publishing,
     stopped_while_writing,
     trip,
 )
-from tripledger.operators.versions import unedited
-from tripledger.plans.edits import merge_edits
-from tripledger.plans.incremental import backfill, merge_batch
+from tripledger.plans.edits import merge_edits, start_current_trips
+from tripledger.plans.incremental import MERGES, backfill, merge_batch
+from tripledger.plans.payouts import close_months
 from tripledger.plans.refresh import publish, silver_rows
+from tripledger.plans.silver import Silver
 from tripledger.quality.drift import drift
+from tripledger.schema import Labels
 
 OLD_TRIPS = [
     *(trip(distancia=distance) for distance in ("0.1", "0.2")),
@@ -29,21 +32,32 @@ OLD_TRIPS = [
 NEW_TRIPS = [trip(distancia="0.1"), trip(data_inicio="01-02-2024 0:00"), trip(data_inicio="")]
 
 
-@pytest.mark.parametrize("stopped_at", ["", "_totals", "_batches"])
-def test_a_batch_counts_once_wherever_it_was_stopped(spark, workspace, silver, stopped_at):
+@pytest.mark.parametrize("in_force", [False, True])
+def test_a_batch_counts_once_wherever_it_was_stopped(spark, silver, in_force):
     merge_batch(raw_trips(spark, *OLD_TRIPS), 1, silver)
     new = raw_trips(spark, *NEW_TRIPS)
-    with stopped_while_writing(workspace.table(f"daily_trips{stopped_at}")):
+    with stopped_while_publishing(silver, in_force):
         merge_batch(new, 2, silver)
     forget_catalog(silver)
     merge_batch(new, 2, silver)
     merge_batch(new, 2, silver)
     assert_same(silver.read(), silver_rows(raw_trips(spark, *OLD_TRIPS, *NEW_TRIPS)))
-    assert rows_of(silver.sibling("batches").read().select("batch_id", "trips")) == [(1, 4), (2, 3)]
+    assert Silver(silver).batches(MERGES) == [range(1, 3)]
+
+
+def test_refresh_merge_and_backfill_keep_each_others_trips_and_labels(spark, silver):
+    trips = [trip(categoria="Business", distancia=km) for km in ("1", "2", "3", "6")]
+    publish(raw_trips(spark, trips[0]), silver, labels=Labels(business="Business"))
+    merge_batch(raw_trips(spark, trips[1]), 1, silver)
+    backfill(raw_trips(spark, *trips[:3]), silver, date(2024, 5, 6), date(2024, 5, 6))
+    merge_batch(raw_trips(spark, trips[3]), 2, silver)
+    assert rows_of(silver.read().select("qt_corr", "qt_corr_neg", "vl_avg_dist")) == [(4, 4, 3)]
+    with pytest.raises(ValueError, match="cannot go on to count"):
+        merge_batch(raw_trips(spark, trip()), 3, silver, Labels())
 
 
 def test_batches_cannot_be_added_to_rounded_means(spark, silver):
-    publish(silver_rows(raw_trips(spark, *OLD_TRIPS)), silver)
+    silver.overwrite(silver_rows(raw_trips(spark, *OLD_TRIPS)))
     with pytest.raises(ValueError, match="totals are unknown"):
         merge_batch(raw_trips(spark, *NEW_TRIPS), 1, silver)
 
@@ -64,9 +78,9 @@ def test_backfill_rebuilds_its_range_and_nothing_else(spark, silver, first_day,
         dated = (trip(data_inicio=f"{day:%m-%d-%Y} 23:59") for day in dates)
         return raw_trips(spark, trip(data_inicio=None), *dated)
 
-    publish(silver_rows(trips_on(*days, lost)), silver)
+    publish(trips_on(*days, lost), silver)
     raw = trips_on(*days, gained).union(trips_on(*days, gained))
-    with stopped_while_writing(silver):
+    with stopped_while_publishing(silver):
         backfill(raw, silver, first_day, last_day)
     forget_catalog(silver)
     backfill(raw, silver, first_day, last_day)
@@ -91,7 +105,7 @@ def test_drift_names_the_figures_that_a_refresh_would_change(spark):
 
 def test_merging_edits_again_after_a_stop_changes_nothing(spark, workspace):
     current = workspace.table("current_trips")
-    current.overwrite(unedited(raw_trips(spark, *(trip(trip_id=n) for n in (1, 2, 3, 4)))))
+    start_current_trips(raw_trips(spark, *(trip(trip_id=n) for n in (1, 2, 3, 4))), current)
     feed = [
         edit(11, 2, hour=9, distancia=None),
         edit(12, 2, hour=8, distancia="too early"),
@@ -109,3 +123,26 @@ def test_merging_edits_again_after_a_stop_changes_nothing(spark, workspace):
         merge_edits(edits, current)
         merged = rows_of(current.read().select("trip_id", "distancia", "last_edit_id"))
         assert merged == [(1, "10", None), (2, None, 11), (4, "back", 15), (5, "new", 16)]
+
+
+def test_one_edit_rewrites_one_range_of_trips(spark, workspace):
+    current = workspace.table("current_trips")
+    start_current_trips(raw_trips(spark, *(trip(trip_id=n) for n in range(80))), current)
+    files = set(current.read().inputFiles())
+    merge_edits(frame(spark, "trip_edits", [edit(1, 42, hour=9, kind="delete")]), current)
+    assert len(files) >= 8 and len(files - set(current.read().inputFiles())) == 1
+    assert current.read().count() == 79
+
+
+def test_closing_a_month_again_after_a_stop_pays_nothing_twice(spark, workspace):
+    ledger, raw = workspace.table("payouts"), raw_trips(spark, trip())
+    edits = frame(spark, "trip_edits", [edit(1, 1, hour=9, distancia="4")])
+    rates = frame(spark, "mileage_rates", [(1, "Negocio", date(2024, 1, 1), Decimal("0.5"))])
+    close_months(raw, edits, rates, ledger, through=date(2024, 5, 31))
+    with stopped_while_writing(ledger):
+        close_months(raw, edits, rates, ledger)
+    forget_catalog(ledger)
+    for _ in range(2):
+        close_months(raw, edits, rates, ledger)
+        paid = rows_of(ledger.read().select("month_start", "payout", "owed_to_date"))
+        assert paid == [(date(2024, 5, 1), 5, 5), (date(2024, 6, 1), -3, 2)]

@@ -227,3 +227,27 @@ def test_planted_oddities_rank_first_for_the_right_reasons(spark):
     scores = [row["suspicion_score"] for row in trips]
     assert scores == sorted(scores, reverse=True) and scores[2] > 5 * statistics.median(scores)
     assert [row["suspicion_rank"] for row in trips] == [scores.index(s) + 1 for s in scores]
+
+
+@pytest.mark.parametrize("rider", [99, None])
+@pytest.mark.parametrize("place", ["porto", "Porto ", "Nowhere"])
+def test_an_absurd_claim_ranks_first_without_any_history(spark, rider, place):
+    usual = [trip(trip_id=n, rider_id=n % 3, distancia=str(9 + n % 4)) for n in range(60)]
+    absurd = trip(trip_id=901, rider_id=rider, local_fim=place, distancia="5000")
+    ranked = rank_suspicious(raw_trips(spark, *usual, absurd))
+    assert rows_of(ranked.where("suspicion_rank = 1").select("trip_id")) == [(901,)]
+
+
+def test_close_profiles_still_form_four_settled_groups(spark):
+    raw = spark.range(200_000).withColumns(
+        {name: F.lit(value) for name, value in trip().items()}
+        | {
+            "rider_id": F.expr("id div 1000"),
+            "categoria": F.expr("if(id % 1000 <= 500 + id div 10000, 'Negocio', 'Pessoal')"),
+        }
+    )
+    shares, groups = np.array(rows_of(habit_groups(raw).select("business_share", "habit_group"))).T
+    assert set(groups) == {0, 1, 2, 3}
+    means = np.array([shares[groups == group].mean() for group in range(4)])
+    gaps = abs(shares[:, None] - means)
+    assert (gaps[range(200), groups.astype(int)] <= gaps.min(axis=1) + 1e-12).mean() >= 0.95

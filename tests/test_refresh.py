@@ -14,7 +14,7 @@ from tests.support import (
     raw_trips,
     rows_of,
     sql_rows,
-    stopped_while_writing,
+    stopped_while_publishing,
     trip,
 )
 from tripledger.operators.cleaning import clean
@@ -23,6 +23,7 @@ from tripledger.plans.legacy import consolidate, publish_office_days
 from tripledger.plans.refresh import (
     describe,
     describe_silver_table,
+    describe_storage,
     refresh,
     refresh_valid_uploads,
     silver_rows,
@@ -90,13 +91,32 @@ def test_strict_refresh_takes_nulls_but_stops_at_unreadable_values(spark, bronze
 
 def test_a_stopped_refresh_is_made_good_by_the_next_process(awkward_trips, bronze, silver):
     bronze.overwrite(awkward_trips)
-    with stopped_while_writing(silver):
+    with stopped_while_publishing(silver):
         refresh(bronze, silver)
     forget_catalog(silver)
     refresh(bronze, silver)
     assert_same(silver.read(), silver_rows(awkward_trips))
 
 
+def test_a_stopped_refresh_leaves_the_old_rows_and_their_comments(spark, bronze, silver):
+    bronze.overwrite(raw_trips(spark, trip()))
+    refresh(bronze, silver)
+    bronze.append(raw_trips(spark, trip(), trip(data_inicio=None)))
+    with stopped_while_publishing(silver):
+        refresh(bronze, silver)
+    assert_same(silver.read(), silver_rows(raw_trips(spark, trip())))
+    assert all(column.description for column in spark.catalog.listColumns(silver.name))
+
+
+def test_silvers_rows_lie_where_the_catalog_says(spark, bronze, silver):
+    bronze.overwrite(raw_trips(spark, trip(), trip(), trip(data_inicio=None)))
+    for _ in range(2):
+        refresh(bronze, silver)
+    storage = describe_storage(silver).first()
+    assert (storage.provider, storage.column_count, storage.stored_rows) == ("parquet", 9, 2)
+    assert storage.location in storage.description
+
+
 def test_silver_keeps_wide_counts_if_created_with_them(spark, bronze, silver):
     bronze.overwrite(raw_trips(spark, trip()))
     silver.create(WIDE_SILVER)

@@ -8,7 +8,11 @@ from tripledger.jobs import JOBS
 
 STATED = [name for name in JOBS if has_statement(name)]
 # What is left of the other jobs' results when there are no trips.
-ROWS_WITHOUT_INPUT = {"describe_silver_table": 9, "approx_active_riders_and_routes": 1}
+ROWS_WITHOUT_INPUT = {
+    "describe_silver_table": 9,
+    "describe_silver_storage": 1,
+    "approx_active_riders_and_routes": 1,
+}
 
 
 @pytest.mark.parametrize("name", STATED)

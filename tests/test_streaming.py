@@ -1,7 +1,7 @@
 """Streams that are stopped at the worst moments, and rows that come late."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -18,15 +18,18 @@ from tests.support import (
     forget_catalog,
     raw_trips,
     rows_of,
+    stopped_while_publishing,
     stopped_while_writing,
     trip,
 )
+from tripledger.plans.incremental import merge_batch
 from tripledger.plans.refresh import publish, silver_rows
-from tripledger.sources.catalog import PERIOD, Table
+from tripledger.session import settings
+from tripledger.sources.catalog import BATCH, Table
 from tripledger.sources.datasets import SCHEMAS
 from tripledger.streaming.corrections import seed_trips, start_corrections
 from tripledger.streaming.departures import start_departures
-from tripledger.streaming.feeds import replay, watch
+from tripledger.streaming.feeds import BATCH_BYTES_SETTING, replay, watch
 from tripledger.streaming.intake import start_cleaning, start_deduplication
 from tripledger.streaming.runner import Runner
 from tripledger.streaming.sessions import start_sessions
@@ -44,6 +47,10 @@ class DyingRunner(Runner):
         return super().start(stream, handle_and_die, mode)
 
 
+def stopped_while_journaling(view: Table):
+    return stopped_while_writing(view.sibling("changes"))
+
+
 @dataclass
 class Landing:
     """A landing folder, with the table that a stream keeps from it."""
@@ -62,9 +69,9 @@ class Landing:
         query = start(rows, self.target, runner(str(self.folder / "progress")))
         assert query.awaitTermination(300)
 
-    def drain_with_stops(self, start) -> None:
+    def drain_with_stops(self, start, first_stop=stopped_while_writing) -> None:
         """Die in mid-write, then before the commit, then finish, each time as a new process."""
-        with stopped_while_writing(self.target):
+        with first_stop(self.target):
             self.drain(start)
         forget_catalog(self.target)
         with pytest.raises(StreamingQueryException, match="stopped before the commit"):
@@ -97,7 +104,7 @@ def test_a_late_trip_revises_its_day_once(spark, landing):
     landing.deliver(*early)
     landing.drain(start_summary)
     landing.deliver(*late)
-    landing.drain_with_stops(start_summary)
+    landing.drain_with_stops(start_summary, stopped_while_publishing)
     assert_same(landing.target.read(), silver_rows(raw_trips(spark, *early, *late)))
 
 
@@ -141,7 +148,7 @@ def test_a_departure_counts_once_in_each_of_its_two_windows(landing):
     landing.deliver(trip(data_inicio="05-31-2024 23:59"))
     landing.drain(start_departures)
     landing.deliver(trip(data_inicio="06-01-2024 0:00", categoria=None, distancia=None))
-    landing.drain_with_stops(start_departures)
+    landing.drain_with_stops(start_departures, stopped_while_journaling)
     assert landing.stored("window_start", "trips", "business_trips", "total_distance") == [
         (datetime(2024, 5, 31, 23, 0), 1, 1, Decimal(10)),
         (datetime(2024, 5, 31, 23, 30), 2, 1, Decimal(10)),
@@ -156,11 +163,11 @@ def test_a_late_trip_joins_sessions_across_a_months_end(landing):
     assert landing.target.read().count() == 4
 
     landing.deliver(trip(data_inicio="06-01-2024 1:00"))
-    landing.drain_with_stops(start_sessions)
-    assert landing.stored("first_start", "last_start", "trips", PERIOD) == [
-        (datetime(2024, 5, 31, 22), datetime(2024, 6, 1, 4), 3, date(2024, 5, 1)),
-        (datetime(2024, 7, 1), datetime(2024, 7, 1), 1, date(2024, 7, 1)),
-        (datetime(2024, 7, 1, 3, 1), datetime(2024, 7, 1, 3, 1), 1, date(2024, 7, 1)),
+    landing.drain_with_stops(start_sessions, stopped_while_journaling)
+    assert landing.stored("first_start", "last_start", "trips") == [
+        (datetime(2024, 5, 31, 22), datetime(2024, 6, 1, 4), 3),
+        (datetime(2024, 7, 1), datetime(2024, 7, 1), 1),
+        (datetime(2024, 7, 1, 3, 1), datetime(2024, 7, 1, 3, 1), 1),
     ]
 
 
@@ -170,7 +177,7 @@ def test_a_session_may_outlast_many_periods(landing):
     for delivery in (starts[:20] + starts[21:], starts[20:21]):
         landing.deliver(*(trip(data_inicio=start) for start in delivery))
         landing.drain(by_day)
-    assert landing.stored("trips", PERIOD) == [(32, date(2024, 5, 1))]
+    assert landing.stored("trips", "first_start") == [(32, datetime(2024, 5, 1))]
     with pytest.raises(ValueError, match="stored by day, not by month"):
         landing.drain(start_sessions)
 
@@ -178,7 +185,7 @@ def test_a_session_may_outlast_many_periods(landing):
 def test_edits_withdraw_maxima_and_whole_days(spark, landing):
     landing.dataset = "trip_edits"
     longest, alone = trip(trip_id=2, distancia="99"), trip(trip_id=3, data_inicio="01-01-2024 0:00")
-    publish(silver_rows(raw_trips(spark, trip(data_inicio="01-01-1999 0:00"))), landing.target)
+    publish(raw_trips(spark, trip(data_inicio="01-01-1999 0:00")), landing.target)
 
     def seed_and_start(edits, silver, runner):
         seed_trips(raw_trips(spark, trip(), trip(), longest, alone), silver)
@@ -188,8 +195,68 @@ def test_edits_withdraw_maxima_and_whole_days(spark, landing):
     landing.drain(seed_and_start)
     moved = edit(22, 3, hour=9, data_inicio=None)
     landing.deliver(edit(20, 2, hour=9, kind="delete"), edit(21, 2, hour=8, distancia="98"), moved)
-    landing.drain_with_stops(seed_and_start)
+    landing.drain_with_stops(seed_and_start, stopped_while_publishing)
 
     assert_same(landing.target.read(), silver_rows(raw_trips(spark, trip(), moved)))
     current = landing.target.sibling("current_trips").read()
     assert rows_of(current.select("trip_id", "edit_id")) == [(1, None), (3, 22)]
+
+
+def test_a_replay_of_more_bytes_takes_more_batches(spark, awkward_trips, tmp_path):
+    awkward_trips.repartition(8).write.parquet(str(tmp_path / "trips_raw.parquet"))
+    sizes = []
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}), replay(spark, str(tmp_path), "trips_raw") as raw:
+        runner = Runner(str(tmp_path / "progress"))
+        runner.start(raw, lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    assert len(sizes) == 8 and sum(sizes) == awkward_trips.count()
+
+
+def test_the_summary_stream_follows_a_refresh_and_is_followed_by_a_merge(spark, landing):
+    publish(raw_trips(spark, *[trip()] * 5), landing.target)
+    landing.deliver(trip())
+    landing.drain(start_summary)
+    merge_batch(raw_trips(spark, trip()), 0, landing.target)
+    assert landing.stored("qt_corr") == [(7,)]
+
+
+@pytest.mark.parametrize(
+    ("start", "rows"),
+    [
+        (start_summary, 2),
+        (start_cleaning, 2),
+        (start_deduplication, 2),
+        (start_departures, 4),
+        (start_sessions, 2),
+    ],
+)
+def test_the_calendars_first_and_last_minute_are_counted(landing, start, rows):
+    landing.deliver(trip(data_inicio="01-01-0001 0:00"), trip(data_inicio="12-31-9999 23:59"))
+    landing.drain(start)
+    assert landing.target.read().count() == rows
+
+
+def test_edits_may_move_trips_to_the_calendars_ends(spark, landing):
+    landing.dataset = "trip_edits"
+    seed_trips(raw_trips(spark, trip(), trip(trip_id=2)), landing.target)
+    for n, start in enumerate(["01-01-0001 0:00", "12-31-9999 23:59"], start=1):
+        landing.deliver(edit(n, n, hour=9, data_inicio=start))
+    landing.drain(start_corrections, partial(Runner, compact_every=1))
+    assert landing.stored("dt_refe", "qt_corr") == [(datetime.min.date(), 1), (datetime.max.date(), 1)]
+
+
+@pytest.mark.parametrize("start", [start_departures, start_sessions])
+def test_a_late_trip_rewrites_no_file_and_compaction_changes_no_row(landing, start):
+    changes = landing.target.sibling("changes")
+    starts = [f"0{month}-06-2024 9:15" for month in range(1, 7)]
+    landing.deliver(*(trip(rider_id=rider, data_inicio=at) for rider in (1, 2) for at in starts))
+    landing.drain(start)
+    files = set(changes.read().inputFiles())
+    landing.deliver(trip())
+    landing.drain(start)
+    assert files < set(changes.read().inputFiles())
+    assert changes.read().where(f"{BATCH} = 1").count() == 2
+
+    shown = rows_of(landing.target.read())
+    landing.deliver(trip(data_inicio=None))
+    landing.drain(start, partial(Runner, compact_every=1))
+    assert rows_of(landing.target.read()) == shown and changes.read().count() == len(shown)

@@ -2,7 +2,6 @@
 
 import os
 from dataclasses import replace
-from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -11,15 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import forget_catalog, frame, local_path, rows_of, stopped_while_writing
-from tripledger.operators.lineage import spool
+from tripledger.operators.lineage import checkpoint, spool
 from tripledger.session import settings, shared_folder
-from tripledger.sources.catalog import PERIOD, Table
-from tripledger.sources.revisions import finish_revision, revise
+from tripledger.sources.catalog import PART, Table
+from tripledger.sources.revisions import finish_revision, revise, start_anew
 from tripledger.sources.scratch import tidy_up
 from tripledger.sources.workspace import Workspace
 
-JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
-
 
 @pytest.fixture(params=["under_a_root", "placed_by_the_catalog"])
 def table(workspace, request) -> Table:
@@ -27,6 +24,14 @@ def table(workspace, request) -> Table:
     return table if request.param == "under_a_root" else replace(table, root=None)
 
 
+def fill_one_part(table: Table, *ids: int) -> None:
+    start_anew(table, frame(table.spark, f"id INT, {PART} INT", [(n, 0) for n in ids]))
+
+
+def ids_in(table: Table) -> list[int]:
+    return [n for n, _ in rows_of(table.read())]
+
+
 def plus_one(rows: DataFrame) -> DataFrame:
     return rows.withColumn("id", F.col("id") + 1)
 
@@ -86,17 +91,15 @@ def test_task_output_that_a_killed_process_left_is_not_committed(spark, workspac
     assert table.read().count() == 1
 
 
-def test_a_stopped_revision_is_finished_and_not_applied_twice(spark, table):
-    table.overwrite(spark.range(3))
+def test_a_stopped_revision_is_finished_and_not_applied_twice(table):
+    fill_one_part(table, 0, 1, 2)
     with stopped_while_writing(table):
-        revise(table, plus_one, batch_id=4)
+        revise(table, plus_one, [0])
     assert table.read().count() == 1
 
     for _ in range(2):
-        revise(table, plus_one, batch_id=4)
-        assert rows_of(table.read()) == [(1,), (2,), (3,)]
-    with pytest.raises(ValueError, match="already holds batch 4"):
-        revise(table, plus_one, batch_id=0)
+        finish_revision(table)
+        assert ids_in(table) == [1, 2, 3]
 
 
 def test_notes_are_kept_in_the_tables_folder_and_are_not_rows(spark, workspace):
@@ -107,22 +110,30 @@ def test_notes_are_kept_in_the_tables_folder_and_are_not_rows(spark, workspace):
     assert (table.note("seeded"), table.read().count()) == ("yes", 3)
 
 
-def test_an_overwrite_supersedes_a_stopped_revision(spark, table):
-    table.overwrite(spark.range(3))
+def test_starting_anew_supersedes_a_stopped_revision(table):
+    fill_one_part(table, 0, 1, 2)
     with stopped_while_writing(table):
-        revise(table, plus_one)
-    table.overwrite(spark.range(10, 11))
-    revise(table, plus_one)
-    assert rows_of(table.read()) == [(11,)]
+        revise(table, plus_one, [0])
+    fill_one_part(table, 10)
+    revise(table, plus_one, [0])
+    assert ids_in(table) == [11]
+
 
+def test_a_revision_can_empty_a_part_and_leaves_the_files_of_others(spark, table):
+    start_anew(table, frame(spark, f"id INT, {PART} INT", [(1, 1), (2, 2), (3, 3)]))
+    untouched = {name for name in table.read().inputFiles() if f"{PART}=1" in name}
+    revise(table, lambda stored: stored.withColumn(PART, F.lit(3)), [2, 3])
+    assert rows_of(table.read()) == [(1, 1), (2, 3), (3, 3)]
+    assert untouched and untouched <= set(table.read().inputFiles())
 
-def test_a_revision_can_empty_a_period_and_leaves_the_files_of_others(spark, table):
-    rows = frame(spark, f"id INT, {PERIOD} DATE", [(1, JANUARY), (2, FEBRUARY), (3, MARCH)])
-    table.overwrite(rows, partition_by=PERIOD)
-    january_files = {name for name in table.read().inputFiles() if str(JANUARY) in name}
-    revise(table, lambda stored: stored.withColumn(PERIOD, F.lit(MARCH)), [FEBRUARY, MARCH])
-    assert rows_of(table.read()) == [(1, JANUARY), (2, MARCH), (3, MARCH)]
-    assert january_files and january_files <= set(table.read().inputFiles())
+
+def test_tidying_up_removes_checkpoints(spark):
+    shared = local_path(shared_folder(spark))
+    earlier = set(shared.rglob("rdd-*"))
+    with tidy_up():
+        checkpoint(spark.range(2))
+        assert set(shared.rglob("rdd-*")) - earlier
+    assert not set(shared.rglob("rdd-*")) - earlier
 
 
 def test_tidying_up_removes_workspaces_but_never_the_input(spark, awkward_dir):
@@ -143,12 +154,12 @@ def test_a_failed_run_leaves_its_scratch_folders(spark):
     assert kept.count() == 2
 
 
-def test_tidying_up_spares_the_rows_of_a_stopped_revision(spark, table):
-    table.overwrite(spark.range(3))
+def test_tidying_up_spares_the_rows_of_a_stopped_revision(table):
+    fill_one_part(table, 0, 1, 2)
     with tidy_up(), stopped_while_writing(table):
-        revise(table, plus_one)
+        revise(table, plus_one, [0])
     finish_revision(table)
-    assert rows_of(table.read()) == [(1,), (2,), (3,)]
+    assert ids_in(table) == [1, 2, 3]
 
 
 def session_stub(master: str, checkpoint_dir: str | None) -> mock.Mock:
