@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from tripledger.llm.arrays import Ragged, equal_runs, offsets_of, window_hashes
 from tripledger.llm.components import smallest_reachable
 from tripledger.llm.divide_skip import similar_sets
-from tripledger.llm.documents import one_per_id
+from tripledger.llm.documents import one_per_id, with_ids, without_ids
 from tripledger.llm.steps import Steps, store
 from tripledger.llm.tasks import Columns, map_batches, map_groups
 from tripledger.llm.words import Words
@@ -109,9 +109,9 @@ class _Join:
             schema = "doc_id bigint, size bigint, digest binary, screened array<bigint>"
             outlines = screening.store(map_batches(docs, outline, schema))
             self._digests = steps.store(outlines.drop("screened"))
-            self.originals = steps.store(self._screen(outlines))
+            self.originals = steps.store(self._screen(outlines, screening))
 
-        texts = docs.join(self.originals.where("may_link"), "doc_id", "semi")
+        texts = with_ids(docs, self.originals.where("may_link"))
         schema = "doc_id bigint, shingles array<bigint>"
         self._sets = steps.store(map_batches(texts, partial(_whole_sets, width=width), schema))
         with Steps() as blocking:
@@ -138,15 +138,17 @@ class _Join:
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce(name, "doc_id").alias(name)
         )
 
-    def _screen(self, outlines: DataFrame) -> DataFrame:
+    def _screen(self, outlines: DataFrame, steps: Steps) -> DataFrame:
         """One row for each distinct set, and whether it ``may_link``.
 
         Only the shingles in one part of the hash range are counted. That can miss that a document
         is alone, and it is then searched like the others; it never sets aside one that links.
         """
-        copies = outlines.where(F.col("size") > 0).groupBy("digest", "size")
-        originals = copies.agg(F.min("doc_id").alias("doc_id"), F.first("screened").alias("screened"))
-        postings = originals.select("doc_id", F.explode("screened").alias("shingle"))
+        sets = self._digests.where(F.col("size") > 0).groupBy("digest", "size")
+        originals = steps.store(sets.agg(F.min("doc_id").alias("doc_id")))
+        copies = steps.store(self._digests.select("doc_id").join(originals, "doc_id", "anti"))
+        shingle = F.explode("screened").alias("shingle")
+        postings = without_ids(outlines, copies).select("doc_id", shingle)
         holders = postings.groupBy("shingle").agg(
             F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")
         )
