@@ -9,7 +9,7 @@ reason to go, long texts are taken whole, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.llm.documents import one_per_id
+from tripledger.llm.documents import one_per_id, without_ids
 from tripledger.llm.jaccard_join import near_duplicate_groups
 from tripledger.llm.language_id import UNDETERMINED, LanguageModel
 from tripledger.llm.packing import checksummed_pieces
@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each group. Texts without words all stay."""
     docs = one_per_id(docs, "lang", "source", "n_chars")
     surplus = near_duplicate_groups(docs).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(surplus, "doc_id", "anti")
+    return without_ids(docs, surplus)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
