@@ -1,6 +1,8 @@
 """Running this package's Python code on the executors, one Arrow batch at a time."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -54,6 +56,7 @@ def map_partitions(
     def run(batches: Batches) -> Batches:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_arrays(list(columns), schema=fields)
+        _release_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -100,9 +103,17 @@ def batch_column(function: Callable[..., object], data_type: str, *inputs: Colum
 
     def compute(*arrays: pa.Array) -> pa.Array:
         result = function(*arrays)
+        _release_free_memory()
         if not pa.types.is_struct(arrow_type):
             return pa.array(result, arrow_type)
         fields = pa.schema(list(arrow_type))
         return pa.RecordBatch.from_arrays(list(result), schema=fields).to_struct_array()
 
     return F.arrow_udf(compute, data_type)(*inputs)
+
+
+def _release_free_memory() -> None:
+    """Workers outlive their tasks, and what their allocators keep counts against the executor."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
