@@ -31,7 +31,10 @@ def brute_force(docs: Corpus, corpus: Corpus, order: int = 3) -> list:
             unknown += not gram
         perplexity = exp(-score / len(words)) if words else None
         rows.append((doc_id, len(words), backoffs, unknown, score, perplexity))
-    return [pytest.approx(row, rel=1e-9) for row in in_order(rows)]
+    return [
+        tuple(None if value is None else pytest.approx(value, rel=1e-9) for value in row)
+        for row in in_order(rows)
+    ]
 
 
 def test_a_score_worked_by_hand(spark):

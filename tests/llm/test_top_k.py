@@ -26,13 +26,19 @@ def table(spark, rows):
 def test_unequal_norms_ties_and_copies_over_many_bands_and_blocks(spark):
     draw = np.random.default_rng(0)
     matrix = draw.normal(size=(600, 8)) * draw.lognormal(size=(600, 1)) * [9, 7, 5, 3, 1, 1, 1, 1]
-    matrix[::3], matrix[1], matrix[2] = 3 * matrix[5], 0, 2**30 + 1
+    matrix[::3], matrix[1], matrix[2] = 3 * matrix[5], 0, 2**29 + 1
     vectors = dict(enumerate(matrix.astype(int).tolist()))
     queries = dict(list(vectors.items())[:150])
     sides = table(spark, vectors.items()), table(spark, queries.items())
     assert rows_of(top_inner_products(*sides, block_values=500)) == brute_force(vectors, queries)
 
 
+def test_vectors_whose_scores_might_overflow_are_refused(spark):
+    vectors = table(spark, [(1, [2**30 + 1] * 8), (2, [1] * 8)])
+    with pytest.raises(ValueError, match="fit in 64 bits"):
+        top_inner_products(vectors, vectors)
+
+
 def test_odd_rows_and_fewer_candidates_than_k(spark):
     usable = {1: [3, -1], 2: [-2, -2, 5], 3: [], 4: [1, 1]}
     rows = [*usable.items(), (4, [1, 1]), (4, [0, 9]), (5, None), (6, [1, None]), (None, [9, 9])]
