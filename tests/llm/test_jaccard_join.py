@@ -101,3 +101,8 @@ def test_no_rows(spark):
 
 def test_report_on_the_sample(spark, sample_dir):
     assert rows_of(near_duplicate_report(spark, sample_dir)) == brute_force(sample_corpus(sample_dir))
+
+
+def test_short_texts_that_differ_by_a_doubled_word_are_no_copies(spark):
+    docs = documents(spark, [(1, "a b c"), (2, "a b b c"), (3, "A  b\nc")])
+    assert rows_of(near_duplicate_groups(docs)) == [(1, 1, 1), (2, 1, 2), (3, 1, 1)]

@@ -23,12 +23,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive values."""
+    """A 64-bit hash of every ``width`` consecutive values, comparable across widths."""
 
     def combine(left: np.ndarray, right: np.ndarray, span: int) -> np.ndarray:
         return left * np.uint64(pow(_GOLDEN, span, 1 << 64)) + right
 
-    return mix(_slide(values.astype(np.uint64, copy=False), width, combine))
+    # Overlapping halves count a value twice, so only the width tells "a b c" from "a b b c".
+    return mix(_slide(values.astype(np.uint64, copy=False), width, combine) + np.uint64(width))
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
