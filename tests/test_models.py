@@ -238,6 +238,17 @@ def test_an_absurd_claim_ranks_first_without_any_history(spark, rider, place):
     assert rows_of(ranked.where("suspicion_rank = 1").select("trip_id")) == [(901,)]
 
 
+def test_claims_that_auditors_rejected_rank_above_those_they_confirmed(spark, sample_dir, raw):
+    audited = load(spark, sample_dir, "audited_trips").withColumn("trip_id", -1 - F.col("trip_id"))
+    ranked = rank_suspicious(raw.unionByName(audited.drop("verdict"), allowMissingColumns=True))
+    judged = ranked.join(audited.select("trip_id", "verdict").dropna(), "trip_id")
+    claims = judged.select("suspicion_score", "verdict").toArrow().to_pandas()
+
+    rejected = claims["verdict"] == "rejected"
+    oddest_tenth = claims["suspicion_score"] >= claims["suspicion_score"].quantile(0.9)
+    assert rejected[oddest_tenth].mean() >= 2 * rejected.mean()
+
+
 def test_close_profiles_still_form_four_settled_groups(spark):
     raw = spark.range(200_000).withColumns(
         {name: F.lit(value) for name, value in trip().items()}
