@@ -12,11 +12,11 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.llm import count_min, windows
-from tripledger.llm.arrays import covered, equal_runs, ranges, true_runs
+from tripledger.llm.arrays import Ragged, covered, equal_runs, ranges, true_runs
 from tripledger.llm.documents import one_per_id
 from tripledger.llm.steps import Steps
 from tripledger.llm.tasks import Columns, batch_column, map_batches
@@ -39,7 +39,7 @@ def remove_repeated_passages(
     Words lie between ASCII white space and are compared as they are. Windows are judged on the
     input, and a document's repeats of itself stay. With ``keep_spacing`` a word goes together with
     the white space after it; otherwise the kept words are joined by single spaces. A bucket of more
-    than ``bucket_size`` documents is split.
+    than ``bucket_size`` documents and as many different pieces is split.
 
     Returns ``doc_id``, the kept ``text``, ``n_words``, ``n_removed``, the ``removed`` spans of words
     and the columns named in ``carry``; others are ignored. A null text has no words and stays null,
@@ -50,19 +50,21 @@ def remove_repeated_passages(
     docs = one_per_id(docs, *carry)
     texts = docs.select("doc_id", "text")
     kind = windows.WindowKind(
+        width=width,
+        anchor_width=(width + 1) // 2,
+        symbols=_word_hashes,
         cut=partial(_pieces, width=width),
-        window_at=partial(_window_at, width=width),
         classify=partial(_classify, width=width),
     )
     with Steps() as steps:
         with Steps() as counting:
-            runs = counting.store(map_batches(texts, partial(_runs, width=width), windows.RUNS))
+            runs = counting.store(map_batches(texts, partial(_runs, kind=kind), windows.RUNS))
             counted = runs.where(F.col("weight") > 0)
             sketch = count_min.CountMinSketch.of(counted, "anchor", runs.count())
             repeated = sketch.with_estimates(runs, "anchor").where(F.col("estimate") > 1)
             repeated = repeated.withColumn("crowded", F.col("estimate") > bucket_size)
             suspects = steps.store(windows.by_document(repeated))
-        repeats = windows.find_repeats(texts, suspects, kind)
+        repeats = windows.find_repeats(texts, suspects, kind, bucket_size)
 
     remove = partial(_remove, width=width, keep_spacing=keep_spacing)
     result = batch_column(remove, _RESULT, "text", repeats["suspects"], repeats["firsts"])
@@ -71,10 +73,14 @@ def remove_repeated_passages(
     return marked.select("doc.doc_id", "cut.*", *(f"doc.{name}" for name in carry))
 
 
-def _runs(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
+def _word_hashes(texts: pa.Array) -> Ragged:
+    return Words.of(texts.cast(pa.string(), safe=False)).hashes()
+
+
+def _runs(batch: pa.RecordBatch, kind: windows.WindowKind) -> Iterator[Columns]:
     """The runs of windows, weighted so that an anchor counts once for each document."""
     doc_ids, anchors, starts, lengths, _ = windows.anchor_runs(
-        batch["doc_id"].to_numpy(), Words.of(batch["text"]).hashes(), width, (width + 1) // 2
+        batch["doc_id"].to_numpy(), kind.symbols(batch["text"]), kind.width, kind.anchor_width
     )
     order = np.lexsort((anchors, doc_ids))
     weights = np.zeros(len(order), np.int32)
@@ -87,12 +93,6 @@ def _pieces(text: bytes, runs: Iterable[tuple[int, int]], width: int) -> Iterato
     return (b" ".join(words[start : start + length + width - 1]) for start, length in runs)
 
 
-def _window_at(piece: Column, number: Column, width: int) -> Column:
-    words = piece.cast("string")
-    up_to_its_end = F.call_function("substring_index", words, F.lit(" "), number + width)
-    return F.substring_index(up_to_its_end, " ", -width).cast("binary")
-
-
 def _classify(pieces: pa.Array, lengths: np.ndarray, _anchors: np.ndarray, width: int) -> np.ndarray:
     codes = Words.of(pieces.cast(pa.string(), safe=False)).codes
     return _group_windows(codes.values, ranges(codes.offsets[:-1], lengths), width)

@@ -40,19 +40,21 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, bucket_size: int =
         raise ValueError(f"The width must be positive, got {width}.")
     docs = one_per_id(docs)
     kind = windows.WindowKind(
+        width=width,
+        anchor_width=min(width, 32),
+        symbols=Ragged.of_bytes,
         cut=partial(_pieces, width=width),
-        window_at=lambda piece, number: F.substring(piece, number + 1, width),
         classify=partial(_rank_suffixes, width=width),
     )
     with Steps() as steps:
         with Steps() as counting:
-            runs = counting.store(map_batches(docs, partial(_runs, width=width), windows.RUNS))
+            runs = counting.store(map_batches(docs, partial(_runs, kind=kind), windows.RUNS))
             anchors = runs.groupBy("anchor").agg(F.sum("weight").alias("count"))
             shared = anchors.where(F.col("count") > 1).select(
                 "anchor", (F.col("count") > bucket_size).alias("crowded")
             )
             suspects = steps.store(windows.by_document(salted_join(runs, shared, ["anchor"])))
-        repeats = windows.find_repeats(docs, suspects, kind)
+        repeats = windows.find_repeats(docs, suspects, kind, bucket_size)
 
     text = F.col("text").cast("binary")
     result = batch_column(partial(_remove, width=width), _RESULT, text, "suspects", "firsts")
@@ -60,9 +62,9 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, bucket_size: int =
     return marked.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
-def _runs(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
-    texts = Ragged.of_bytes(batch["text"])
-    yield windows.anchor_runs(batch["doc_id"].to_numpy(), texts, width, min(width, 32))
+def _runs(batch: pa.RecordBatch, kind: windows.WindowKind) -> Iterator[Columns]:
+    texts = kind.symbols(batch["text"])
+    yield windows.anchor_runs(batch["doc_id"].to_numpy(), texts, kind.width, kind.anchor_width)
 
 
 def _pieces(text: bytes, runs: Iterable[tuple[int, int]], width: int) -> Iterator[bytes]:

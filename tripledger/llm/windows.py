@@ -8,26 +8,33 @@ An operator rules out the runs whose anchor occurs once, which leaves the *suspe
 are sent to their anchor's task, where the operator compares the windows. Only first occurrences are
 reported back, and every other suspect is a repeat, so a passage costs the same however often it is
 copied.
+
+The different pieces of an anchor are its *bucket*. A bucket that is too large for one task is cut
+again by longer anchors, which take in more of the text around a common phrase and so tell its
+occurrences apart. Equal windows have equal anchors of every width, so they still meet.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm import arrays
 from tripledger.llm.arrays import Ragged
 from tripledger.llm.steps import Steps, store
 from tripledger.llm.tasks import Columns, map_batches, map_groups
+from tripledger.operators.joins import lookup
+from tripledger.operators.lineage import measure_stored
 
 RUNS = "doc_id bigint, anchor bigint, start int, length int, weight int"
 SPANS = "array<struct<start: int, length: int>>"
 _PIECES = "anchor bigint, piece binary, length int, crowded boolean, doc_id bigint, start int"
+_FIRSTS = "doc_id bigint, start int, length int"
 
 # Windows are hashed in stretches that fit the processor's cache.
 _STRETCH = 1 << 15
@@ -40,10 +47,13 @@ _PIECES_PER_BATCH = 10_000
 class WindowKind:
     """What an operator's windows are made of, and how it finds the equal ones."""
 
+    # The number of symbols in a window, and in the anchors that the suspects come with.
+    width: int
+    anchor_width: int
+    # From pieces, a number for each of their symbols that is the same for equal ones.
+    symbols: Callable[[pa.Array], Ragged]
     # From a text and the (start, length) of some runs, their pieces.
     cut: Callable[[bytes, Iterable[tuple[int, int]]], Iterable[bytes]]
-    # From a piece and a number counted from 0, that window of the piece.
-    window_at: Callable[[Column, Column], Column]
     # From pieces, their numbers of windows and their anchors, a number for each window that is
     # less than the number of windows and equal just for equal ones.
     classify: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
@@ -85,20 +95,20 @@ def by_document(suspects: DataFrame) -> DataFrame:
     return suspects.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
 
 
-def find_repeats(docs: DataFrame, suspects: DataFrame, kind: WindowKind) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, suspects: DataFrame, kind: WindowKind, bucket_size: int
+) -> DataFrame:
     """The ``suspects`` and the ``firsts`` among them, as `SPANS` of windows for each document.
 
-    ``suspects`` are the stored rows of `by_document`. The pieces of a crowded anchor are taken apart
-    into single windows, which are spread by their own hashes, so no task gets a large bucket.
+    ``suspects`` are the stored rows of `by_document`. A crowded anchor with more than
+    ``bucket_size`` different pieces is split, so no task gets a large bucket.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary")).join(suspects, "doc_id")
     with Steps() as steps:
         pieces = steps.store(_earliest(map_batches(texts, partial(_cut, kind=kind), _PIECES)))
-        singles = _earliest(_single_windows(pieces.where("crowded"), kind))
-        buckets = pieces.where(~F.col("crowded")).unionByName(singles).drop("crowded")
-        firsts = map_groups(
-            buckets, "anchor", partial(_firsts, kind=kind), "doc_id bigint, start int, length int"
-        )
+        split = _small_buckets(pieces.where("crowded"), kind, bucket_size, steps)
+        buckets = reduce(DataFrame.unionByName, split, pieces.where(~F.col("crowded")))
+        firsts = map_groups(buckets.drop("crowded"), "anchor", partial(_firsts, kind=kind), _FIRSTS)
         firsts = firsts.groupBy("doc_id").agg(
             F.collect_list(F.struct("start", "length")).alias("firsts")
         )
@@ -121,16 +131,34 @@ def symbols_under(windows: np.ndarray, width: int) -> np.ndarray:
 
 def _cut(batch: pa.RecordBatch, kind: WindowKind) -> Iterator[Columns]:
     anchors, starts, lengths, crowded = batch["runs"].flatten().flatten()
-    doc_ids = batch["doc_id"].take(batch["runs"].value_parent_indices())
-    runs = zip(starts.to_numpy().tolist(), lengths.to_numpy().tolist())
-    texts = zip(batch["text"].to_pylist(), batch["runs"].value_lengths().to_pylist())
-    pieces = (piece for text, count in texts for piece in kind.cut(text, islice(runs, count)))
-    for low in range(0, len(anchors), _PIECES_PER_BATCH):
-        part = slice(low, low + _PIECES_PER_BATCH)
-        some = list(islice(pieces, _PIECES_PER_BATCH))
+    rows = batch["runs"].value_parent_indices().to_numpy()
+    doc_ids = batch["doc_id"].take(rows)
+    for part, some in _pieces_of(batch["text"], rows, starts.to_numpy(), lengths.to_numpy(), kind):
         yield anchors[part], some, lengths[part], crowded[part], doc_ids[part], starts[part]
 
 
+def _cut_again(batch: pa.RecordBatch, kind: WindowKind, anchor_width: int) -> Iterator[Columns]:
+    """The shorter pieces that some pieces fall into under anchors of this width."""
+    rows, anchors, starts, lengths, _ = anchor_runs(
+        np.arange(batch.num_rows), kind.symbols(batch["piece"]), kind.width, anchor_width
+    )
+    crowded, doc_ids = batch["crowded"].take(rows), batch["doc_id"].take(rows)
+    places = batch["start"].to_numpy()[rows] + starts
+    for part, some in _pieces_of(batch["piece"], rows, starts, lengths, kind):
+        yield anchors[part], some, lengths[part], crowded[part], doc_ids[part], places[part]
+
+
+def _pieces_of(
+    texts: pa.Array, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, kind: WindowKind
+) -> Iterator[tuple[slice, list[bytes]]]:
+    """Some runs at a time, with their pieces. ``rows`` ascends, and numbers the text of each run."""
+    runs = zip(starts.tolist(), lengths.tolist())
+    counted = zip(texts.to_pylist(), np.bincount(rows).tolist())
+    pieces = (piece for text, count in counted for piece in kind.cut(text, islice(runs, count)))
+    for low in range(0, len(rows), _PIECES_PER_BATCH):
+        yield slice(low, low + _PIECES_PER_BATCH), list(islice(pieces, _PIECES_PER_BATCH))
+
+
 def _earliest(pieces: DataFrame) -> DataFrame:
     """Of identical pieces, only the earliest can hold a first occurrence."""
     copies = pieces.groupBy("anchor", "piece", "length", "crowded")
@@ -138,14 +166,26 @@ def _earliest(pieces: DataFrame) -> DataFrame:
     return earliest.select("anchor", "piece", "length", "crowded", "place.*")
 
 
-def _single_windows(pieces: DataFrame, kind: WindowKind) -> DataFrame:
-    numbered = pieces.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
-    window = {
-        "piece": kind.window_at(F.col("piece"), F.col("number")),
-        "start": F.col("start") + F.col("number"),
-        "length": F.lit(1),
-    }
-    return numbered.withColumns(window).withColumn("anchor", F.xxhash64("piece"))
+def _small_buckets(
+    pieces: DataFrame, kind: WindowKind, bucket_size: int, steps: Steps
+) -> Iterator[DataFrame]:
+    """Tables of pieces that together hold the first occurrence of each of these pieces' windows.
+
+    Each pass takes only the buckets that are still too large, and halves the part of a window that
+    lies outside its anchor. Once the anchor is the whole window, a bucket holds just that window.
+    """
+    anchor_width = kind.anchor_width
+    while anchor_width < kind.width:
+        sizes = pieces.groupBy("anchor").count()
+        large = measure_stored(steps.store(sizes.where(F.col("count") > bucket_size).drop("count")))
+        if not large.count:
+            break
+        yield lookup(pieces, large, ["anchor"], "anti")
+        anchor_width = (anchor_width + kind.width + 1) // 2
+        cut = partial(_cut_again, kind=kind, anchor_width=anchor_width)
+        shorter = map_batches(lookup(pieces, large, ["anchor"], "semi"), cut, _PIECES)
+        pieces = steps.store(_earliest(shorter))
+    yield pieces
 
 
 def _firsts(batch: pa.RecordBatch, kind: WindowKind) -> Iterator[Columns]:
