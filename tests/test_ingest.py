@@ -4,11 +4,13 @@ from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.support import assert_same, forget_catalog, frame, rows_of, stopped_while_writing
 from tripledger.plans.ingest import load_files, load_lines
 from tripledger.schema import TRIP_COLUMNS
-from tripledger.sources.text_files import TextLayout, write_text_files
+from tripledger.session import settings
+from tripledger.sources.text_files import TextLayout, read_text_files, write_text_files
 
 TWO_COLUMNS = "place STRING, distance STRING"
 
@@ -32,6 +34,18 @@ def test_every_mix_of_special_characters_survives(spark, workspace):
     assert_same(bronze.read(), rows)
 
 
+def test_a_large_partition_is_read_back_by_several_tasks(spark, workspace):
+    rows = spark.range(600_000, numPartitions=1).select(
+        F.lit("Sul\n2").alias("place"), F.col("id").cast("string").alias("distance")
+    )
+    upload = workspace.path("upload")
+    write_text_files(rows, upload)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        read = read_text_files(spark, upload, TextLayout(TWO_COLUMNS))
+        per_task = read.groupBy(F.spark_partition_id(), "place").count().select("place", "count")
+        assert rows_of(per_task) == [("Sul\n2", count) for count in (100_000, 250_000, 250_000)]
+
+
 @pytest.mark.parametrize("breaks_in_values", [True, False])
 def test_files_with_windows_line_ends(workspace, tmp_path, breaks_in_values):
     (tmp_path / "trips.csv").write_bytes('\ufeffPLACE;DISTANCE\r\n"Sul; 2";007\r\n"";\r\n'.encode())

@@ -21,6 +21,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
+# About 40 MB of trips.
+_ROWS_PER_FILE = 250_000
 
 
 @dataclass(frozen=True)
@@ -49,5 +51,9 @@ def read_text_files(spark: SparkSession, path: str, layout: TextLayout) -> DataF
 
 
 def write_text_files(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder in the form that `read_text_files` reads."""
-    rows.write.options(**_DIALECT).csv(path)
+    """Write rows to a new folder in the form that `read_text_files` reads.
+
+    Values may hold line breaks, so one task reads a whole file. More rows therefore make more
+    files, not larger ones.
+    """
+    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
