@@ -20,6 +20,9 @@ from tripledger.models.habits import group_riders_by_habit, habit_groups
 from tripledger.models.holdout import DEFAULT_CUTOFF as CUTOFF
 from tripledger.models.purpose import predict_purposes
 from tripledger.models.suspicion import rank_suspicious
+from tripledger.operators.joins import BROADCAST_SETTING
+from tripledger.operators.skew import HOT_ROWS_SETTING
+from tripledger.session import settings
 from tripledger.sources.datasets import load
 
 JUNE = date(2025, 6, 1)
@@ -238,6 +241,23 @@ def test_an_absurd_claim_ranks_first_without_any_history(spark, rider, place):
     assert rows_of(ranked.where("suspicion_rank = 1").select("trip_id")) == [(901,)]
 
 
+def test_scores_depend_neither_on_hot_keys_nor_on_replaced_records(spark):
+    trips = [
+        trip(
+            trip_id=n or None,
+            rider_id=[1, 1, n % 23, None, 1][n % 5],
+            local_fim=["Porto", " porto", f"Sul {n % 11}", "PORTO", None, f"Vila {n}", ""][n % 7],
+            data_inicio=f"05-06-2024 {n % 25}:15",
+            distancia=str(n % 19 - 2) if n % 13 else None,
+        )
+        for n in range(400)
+    ]
+    replaced = [row | {"upload_id": 0, "rider_id": 2, "distancia": "900"} for row in trips[::4]]
+    expected = rank_suspicious(raw_trips(spark, *trips)).toArrow()
+    with settings(spark, {BROADCAST_SETTING: "-1", HOT_ROWS_SETTING: "0"}):
+        assert_same(rank_suspicious(raw_trips(spark, *replaced, *trips)), expected)
+
+
 def test_claims_that_auditors_rejected_rank_above_those_they_confirmed(spark, sample_dir, raw):
     audited = load(spark, sample_dir, "audited_trips").withColumn("trip_id", -1 - F.col("trip_id"))
     ranked = rank_suspicious(raw.unionByName(audited.drop("verdict"), allowMissingColumns=True))

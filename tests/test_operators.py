@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, frame, rows_of
 from tripledger.operators.fuzzy import nearest_names
-from tripledger.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup
+from tripledger.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup, with_totals
 from tripledger.operators.lineage import measure
 from tripledger.operators.ordered import (
     OrderedGroups,
@@ -142,3 +142,17 @@ def test_sample_is_the_lowest_lots_of_each_group(spark):
     ranked = rows.withColumns({"population": population, "place": F.row_number().over(by_lot)})
     plain = ranked.where(F.col("place") <= F.ceil(F.col("population") / 50)).drop("place")
     assert_same(sample_one_in(rows.repartition(5), "group", "id", one_in=50, seed=5), plain)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_totals_equal_those_of_plain_joins_and_spread_hot_keys(skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(3)))
+    fine, coarse = {"alike": F.count("*")}, {"most_alike": F.max("alike"), "sum_at": F.sum("at")}
+    levels = [(["key", "value"], fine), (["key"], coarse)]
+    expected = rows
+    for keys, totals in levels:
+        table = expected.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+        expected = expected.join(table, keys, "left")
+    found = with_totals(rows, *levels)
+    assert_same(found, expected.select(*found.columns))
+    assert largest_task(found) < ROWS / 4

@@ -3,15 +3,19 @@
 import re
 from collections.abc import Callable
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import raw_trips, trip
 from tripledger.jobs import JOBS
-from tripledger.operators.joins import KeyedRows
+from tripledger.models import suspicion
+from tripledger.operators.joins import BROADCAST_SETTING, KeyedRows
 from tripledger.plans.incremental import loaded_between
 from tripledger.plans.refresh import silver_rows
+from tripledger.session import settings
 
 
 @pytest.fixture
@@ -54,6 +58,21 @@ def test_ordinary_riders_are_shuffled_once(spark, awkward_dir, plan_of, name):
     assert operators(plan_of(JOBS[name](spark, awkward_dir)), "Exchange") == 1
 
 
+def test_scoring_joins_no_large_tables_and_compares_only_resent_records(spark, plan_of):
+    trips = [trip(trip_id=n, rider_id=n % 7, local_fim=f"Porto {n % 5}") for n in range(60)]
+    with (
+        settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.object(suspicion, "spool", wraps=suspicion.spool) as stored,
+        patch.object(suspicion, "latest_versions", wraps=suspicion.latest_versions) as compared,
+    ):
+        assert suspicion.rank_suspicious(raw_trips(spark, *trips, *trips[:3])).count() == 60
+        plans = [plan_of(call.args[0]) for call in stored.call_args_list]
+    assert sum(operators(plan, "SortMergeJoin") for plan in plans) == 0
+    # A sort that reads from a window can take the memory that the window needs.
+    assert max(operators(plan, "Sort") for plan in plans if operators(plan, "Window")) == 1
+    assert compared.call_args.args[0].count() == 6
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_pass_of_an_iterative_job_does_not_shuffle_the_edges(spark, plan_of):
     edges = KeyedRows(spark.range(100).select(F.least("id", F.lit(50)).alias("node")), "node")

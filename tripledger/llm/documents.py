@@ -1,8 +1,10 @@
 """Tables of documents: an integer ``doc_id``, a ``text``, and any other columns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.operators.joins import split_by_bitmap
+
 # The bitmap of hashed ids has at most this many words of 64 bits, which bounds its broadcast.
 _BITMAP_WORDS = 1 << 20
 
@@ -27,25 +29,11 @@ def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     Wide rows are dear to shuffle, so a bitmap of the hashed ids picks those that are then joined
     exactly. The more ids there are, the more rows it picks in vain; the result is the same.
     """
-    picked, _ = _split_by_bitmap(rows, ids)
+    picked, _ = split_by_bitmap(rows, ids, "doc_id", _BITMAP_WORDS)
     return picked.join(ids.hint("merge"), "doc_id", "semi").select(*rows.columns)
 
 
 def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that `with_ids` leaves out. Those that the bitmap clears are not shuffled."""
-    picked, cleared = _split_by_bitmap(rows, ids)
+    picked, cleared = split_by_bitmap(rows, ids, "doc_id", _BITMAP_WORDS)
     return cleared.unionByName(picked.join(ids.hint("merge"), "doc_id", "anti"))
-
-
-def _split_by_bitmap(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose id may be among the given ones, and those whose id cannot be."""
-    word, bit = _place_in_bitmap()
-    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
-    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
-
-
-def _place_in_bitmap() -> tuple[Column, Column]:
-    place = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(64 * _BITMAP_WORDS)).cast("int")
-    return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)

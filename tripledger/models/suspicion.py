@@ -13,19 +13,20 @@ rider or a route has, the more the distance is compared with those of all trips,
 place hides nothing. Places are compared without case and outer spaces.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.numbers import whole_quotient
 from tripledger.functions.text import comparable_name
 from tripledger.functions.times import trip_time
 from tripledger.operators.cleaning import clean, has_route
-from tripledger.operators.joins import lookup, lookup_each
-from tripledger.operators.lineage import measure_stored, spool
+from tripledger.operators.joins import lookup, split_by_bitmap, with_totals
+from tripledger.operators.lineage import spool
 from tripledger.operators.ordered import scan_all, sum_before
-from tripledger.operators.quantiles import accumulate, distance_histogram
+from tripledger.operators.quantiles import accumulate
+from tripledger.operators.skew import HotKeys
 from tripledger.operators.versions import latest_versions
-from tripledger.schema import BUSINESS, ROUTE
+from tripledger.schema import BUSINESS, ROUTE, TRIP_COLUMNS
 from tripledger.sources.datasets import load
 
 _DAY_PARTS = 6
@@ -37,67 +38,107 @@ _ROUTE_SPREAD = 0.15
 _RIDER_PRIOR = 3
 _ROUTE_PRIOR = 0.25
 _WAY = ("origin", "destination")
+# The bitmap of resent trips has at most this many words of 64 bits, which bounds its broadcast.
+_BITMAP_WORDS = 1 << 20
 
 
 def rank_suspicious(raw: DataFrame) -> DataFrame:
     """Each business trip once: its surprises, their sum, the main one, and its rank from 1.
 
-    Trips with equal scores share a rank.
+    Trips with equal scores share a rank. Riders and routes grow in number with the trips, so their
+    figures are not joined on: the trips are shuffled once by route and once by rider.
     """
     trips = spool(_current_trips(raw))
-    routed = trips.where(has_route())
-    rider_routes = spool(routed.groupBy("rider_id", *_WAY).agg(F.count("*").alias("times_taken")))
-    informed = lookup_each(
-        trips.where("is_business"),
-        (_rider_habits(trips, rider_routes), ["rider_id"]),
-        (measure_stored(rider_routes), ["rider_id", *_WAY]),
-        (_route_lengths(routed), _WAY),
-    )
-    overall = [F.lit(value or 0) for value in trips.agg(*_log_sums()).first()]
+    informed = _with_rider_habits(_with_route_figures(trips))
+    overall = [F.lit(value or 0) for value in trips.agg(*_log_sums().values()).first()]
     return _ranked(spool(_scored(informed, overall)))
 
 
 def _current_trips(raw: DataFrame) -> DataFrame:
-    latest = latest_versions(raw, also=["rider_id"])
+    """The latest record of each trip. Only the records that may have a rival are sorted."""
+    resent = spool(raw.groupBy("trip_id").count().where(F.col("count") > 1).drop("count"))
+    rivals, single = split_by_bitmap(raw, resent, "trip_id", _BITMAP_WORDS)
+    record = ("trip_id", "rider_id", *TRIP_COLUMNS)
+    chosen = latest_versions(rivals, also=["rider_id"])
+    latest = single.select(*record).unionByName(chosen.select(*record))
     trips = clean(latest.withColumn("started_at", trip_time(F.col("data_inicio"))))
     return trips.select(
         "trip_id",
         "rider_id",
         "started_at",
         *ROUTE,
-        *(comparable_name(place).alias(name) for place, name in zip(ROUTE, _WAY, strict=True)),
         "distancia",
-        F.log("distancia").alias("log_km"),
-        whole_quotient(F.hour("started_at"), 24 // _DAY_PARTS).cast("int").alias("day_part"),
         (F.col("categoria") == BUSINESS).alias("is_business"),
+        F.monotonically_increasing_id().alias("serial"),
     )
 
 
-def _log_sums() -> list[Column]:
+def _log_sums() -> dict[str, Column]:
     """Aggregates: the number of the log distances, their sum and the sum of their squares."""
-    return [F.sum(F.col("log_km") ** power).alias(f"log_sum_{power}") for power in range(3)]
+    return {f"log_sum_{power}": F.sum(F.log("distancia") ** power) for power in range(3)}
+
 
+def _with_route_figures(trips: DataFrame) -> DataFrame:
+    """Add the id of each trip's route, its number of measured trips and their median distance.
 
-def _route_lengths(routed: DataFrame) -> DataFrame:
-    """Per route, its measured trips and the median of those left when a long one is taken out."""
-    histogram = accumulate(distance_histogram(routed.where(F.col("distancia") > 0), _WAY), _WAY)
+    The id is the least serial number among the route's trips, so no two routes share one. The
+    median is that of the trips left when a long one is taken out.
+    """
+    way = {name: comparable_name(place) for name, place in zip(_WAY, ROUTE, strict=True)}
+    derived = way | {"frequency": F.when(F.col("distancia") > 0, 1)}
     in_upper_half = 2 * F.col("at_or_below") >= F.col("population") - 1
-    return histogram.groupBy(*_WAY).agg(
-        F.sum("frequency").alias("route_trips"),
-        F.min(F.when(in_upper_half, F.col("distancia"))).alias("median"),
+    figures = {
+        "route_id": F.min("serial"),
+        "route_trips": F.sum("frequency"),
+        "median": F.min(F.when(in_upper_half, F.col("distancia"))),
+    }
+    routed = trips.where(has_route()).withColumns(derived)
+    hot = HotKeys.of(routed, _WAY)
+
+    # A hash stands in for the comparable names in the shuffle; the groups are still made by name.
+    keys = ("way_hash", *_WAY)
+    hashed = routed.where(~hot.is_hot()).withColumn("way_hash", F.hash(*_WAY)).drop(*derived)
+    quiet = accumulate(hashed.repartition("way_hash").withColumns(derived), keys)
+    route = Window.partitionBy(*keys)
+    result = quiet.select(
+        *trips.columns, *(figure.over(route).alias(name) for name, figure in figures.items())
     )
-
-
-def _rider_habits(trips: DataFrame, rider_routes: DataFrame) -> DataFrame:
-    times_and_lengths = trips.groupBy("rider_id").agg(
-        F.count("day_part").alias("timed"),
-        *(F.count_if(F.col("day_part") == part).alias(f"in_{part}") for part in range(_DAY_PARTS)),
-        *_log_sums(),
+    if hot:
+        busy = routed.where(hot.is_hot())
+        histogram = busy.groupBy(*_WAY, "distancia").agg(
+            F.sum("frequency").alias("frequency"), F.min("serial").alias("serial")
+        )
+        by_route = accumulate(histogram, _WAY).groupBy(*_WAY)
+        table = by_route.agg(*(figure.alias(name) for name, figure in figures.items()))
+        result = result.unionByName(lookup(busy, table, _WAY).drop(*derived))
+    return result.unionByName(trips.where(~has_route()), allowMissingColumns=True)
+
+
+def _with_rider_habits(trips: DataFrame) -> DataFrame:
+    """The business trips with their riders' habits. Other trips carry only what habits need."""
+    claim = F.struct("trip_id", "started_at", *ROUTE, "route_trips", "median")
+    narrow = trips.select(
+        "rider_id",
+        "route_id",
+        "distancia",
+        whole_quotient(F.hour("started_at"), 24 // _DAY_PARTS).cast("int").alias("day_part"),
+        F.when(F.col("is_business"), claim).alias("claim"),
     )
-    variety = rider_routes.groupBy("rider_id").agg(
-        F.sum("times_taken").alias("routed"), F.count("*").alias("routes")
+    habits = {
+        "routed": F.count("route_id"),
+        # The shares of a route's trips add up to one.
+        "routes": F.sum(1 / F.col("times_taken")),
+        "timed": F.count("day_part"),
+        **{f"in_{part}": F.count_if(F.col("day_part") == part) for part in range(_DAY_PARTS)},
+        **_log_sums(),
+    }
+    informed = with_totals(
+        spool(narrow),
+        (["rider_id", "route_id"], {"times_taken": F.count("*")}),
+        (["rider_id"], habits),
     )
-    return times_and_lengths.join(variety, "rider_id", "left")
+    claims = informed.where(F.isnotnull("claim")).select("*", "claim.*").drop("claim")
+    return claims.withColumns({"routes": F.rint("routes"), "log_km": F.log("distancia")})
 
 
 def _rarity(alike: Column, trips: Column, choices: Column | int) -> Column:

@@ -1,14 +1,14 @@
 """Joining many rows to a table of facts about their key, however hot a key is."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextvars import copy_context
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.operators.lineage import Measured, checkpoint, measure
+from tripledger.operators.lineage import Measured, checkpoint, measure, spool
 from tripledger.operators.skew import HotKeys
 from tripledger.session import settings
 
@@ -66,6 +66,48 @@ def lookup_each(rows: DataFrame, *tables: tuple[DataFrame | Measured, Sequence[s
     return joined
 
 
+def with_totals(
+    stored: DataFrame, *levels: tuple[Sequence[str], Mapping[str, Column]]
+) -> DataFrame:
+    """Add to each row named aggregates over all rows with its keys; null if one of those is null.
+
+    Each level's keys are the first few of the level before, whose totals it may use. Rows are then
+    shuffled and sorted once for all levels. Only hot keys are aggregated apart and looked up.
+    """
+    *finer, (keys, totals) = levels
+    keyed = stored.where(_known(keys))
+    hot = HotKeys.of(keyed, keys)
+    result = keyed.where(~hot.is_hot()).repartition(*keys)
+    for group, figures in levels:
+        window = Window.partitionBy(*group)
+        result = result.withColumns(
+            {name: F.when(_known(group), total.over(window)) for name, total in figures.items()}
+        )
+    if hot:
+        crowded = keyed.where(hot.is_hot())
+        if finer:
+            crowded = spool(with_totals(crowded, *finer))
+        table = crowded.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+        result = result.unionByName(lookup(crowded, table, keys))
+    return result.unionByName(stored.where(~_known(keys)), allowMissingColumns=True)
+
+
+def split_by_bitmap(
+    rows: DataFrame, ids: DataFrame, key: str, words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer key may be among the given ids, and those whose key cannot be.
+
+    The hashed ids are broadcast as at most ``words`` words of 64 bits, so no row is shuffled.
+    """
+    place = F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(64 * words)).cast("int")
+    word = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
+
+
 class KeyedRows:
     """Stored rows that an iterative job joins to a new table in every pass.
 
@@ -105,6 +147,10 @@ def join_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
     return _join(rows, F.broadcast(days), ["dt_refe"], how, nulls_match=True)
 
 
+def _known(keys: Sequence[str]) -> Column:
+    return reduce(operator.and_, map(F.isnotnull, keys))
+
+
 def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Each row with the number of the piece of its key that it belongs to."""
     # A retried task sees the same rows, though perhaps in another order, so the salt may depend on
