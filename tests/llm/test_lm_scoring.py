@@ -1,10 +1,12 @@
 from collections import Counter
 from math import exp, log
+from unittest.mock import patch
 
 import pytest
 
 from tests.llm.support import Corpus, documents, odd_corpus, prose, sample_corpus, words_of
 from tests.support import in_order, rows_of
+from tripledger.llm import steps
 from tripledger.llm.lm_scoring import NgramCounts, perplexity_report, score_against_others
 
 
@@ -50,6 +52,30 @@ def test_odd_rows_over_many_shards(spark):
     assert rows_of(scores) == brute_force(corpus, corpus, order=4)
 
 
+def test_a_corpus_scored_against_itself_shuffles_its_ngrams_once_per_pass(spark, capsys):
+    corpus = [(seed, prose(seed, 100, vocabulary=20)) for seed in range(6)]
+    with patch.object(steps, "_fill", wraps=steps._fill) as stored:
+        scores = score_against_others(documents(spark, corpus), shard_grams=500, passes=2)
+    for call in stored.call_args_list:
+        call.args[1].explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert sum("shard" in line for line in shuffles) == 2
+    assert rows_of(scores) == brute_force(corpus, corpus)
+
+
+def test_null_and_repeated_ids_with_one_common_word_and_empty_shards(spark):
+    corpus = [(None, "a " * 300), (1, "a " * 300), (1, "a b"), (2, None), (None, ""), (3, "c")]
+    scores = score_against_others(documents(spark, corpus), shard_grams=100, passes=2)
+    assert rows_of(scores) == brute_force(corpus, corpus)
+
+
+def test_other_documents_are_scored_over_several_passes(spark):
+    corpus = [(seed, prose(seed, 100, vocabulary=20)) for seed in range(6)]
+    docs = [(1, prose(9, 100, vocabulary=25)), (1, corpus[0][1]), (None, None)]
+    counts = NgramCounts.of(documents(spark, corpus), shard_grams=500, passes=2)
+    assert rows_of(counts.score(documents(spark, docs))) == brute_force(docs, corpus)
+
+
 @pytest.mark.parametrize("corpus", [[], [(1, None)], [(1, "only one document")]])
 def test_nothing_to_learn_from(spark, corpus):
     assert rows_of(score_against_others(documents(spark, corpus))) == brute_force(corpus, corpus)

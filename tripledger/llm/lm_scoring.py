Shuffle n-grams once when a corpus is scored against itself

Symptom: The backoff scores query (score_against_others) shuffled ten times the size of its input.
Evidence: Over 0.51 GB the n-grams were exploded and shuffled to be counted (2083 MB), then exploded and shuffled again with the count table to be looked up (2324 MB).
Fix: Each shard of the count table is summed and joined to the same n-grams in one task. Summing frees its arrays sooner, so holding the shard does not raise the task's peak.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 867 -> 717 s, shuffle 5.68 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 3.65 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5900 -> 5203 s, shuffle 53.54 -> 30.65 GB, spill 0.00 -> 0.00 GB, read 62.01 -> 37.17 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 413 -> 331 s, shuffle 1.55 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.03 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -8,15 +8,19 @@ The n-grams that go from one block to one shard travel in one row, and the count
 order without their keys. So a common n-gram costs one entry per block, and no text is shuffled.
 Shards are worked on in *passes*, each of which holds only its share of the n-grams on disk.
 
+A corpus that is scored against itself asks for the very n-grams that it counts. They are shuffled
+once, and each shard of the table is joined to them in the task that has summed it.
+
 Words lie between ASCII white space and are put in lower case. N-grams never cross documents, and are
 known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import chain
 from math import log
 
 import numpy as np
@@ -31,7 +35,6 @@ from tripledger.llm.steps import Steps, store
 from tripledger.llm.tasks import Batches, Columns, map_batches, map_partitions
 from tripledger.llm.words import Words
 from tripledger.sources.datasets import load
-from tripledger.sources.scratch import tidy_up
 
 _BLOCKS = "doc_ids array<bigint>, lengths binary, n_words bigint, vocabulary binary, codes binary"
 _GRAMS = "shard int, block bigint, grams binary, small binary, large binary"
@@ -44,7 +47,7 @@ _GRAMS_PER_TABLE_ROW = 1 << 14
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """How often the n-grams of a corpus occur: one stored table for each range of shards."""
+    """How often the n-grams of a corpus occur: one table for each range of shards."""
 
     tables: dict[range, DataFrame]
     shards: int
@@ -57,13 +60,19 @@ class NgramCounts:
     ) -> NgramCounts:
         """Count every n-gram up to ``order`` words in every ``text``."""
         with Steps() as steps:
-            return _count(steps.store(_blocks(corpus)), order, shard_grams, passes, least=1)
+            counts = _count(steps.store(_blocks(corpus)), order, shard_grams, passes)
+            summed = {
+                some: store(map_partitions(table, partial(_count_shard, least=1), _GRAMS))
+                for some, table in counts.tables.items()
+            }
+            return replace(counts, tables=summed)
 
     def score(self, docs: DataFrame, backoff: float = 0.4) -> DataFrame:
         """`score_against_others`, but for any documents and against this corpus."""
         with Steps() as steps:
             blocks = steps.store(_blocks(docs))
-            return _sum(blocks, _join(blocks, self, steps), self, backoff, leave_out=False)
+            found = _join(_tables_then_grams(self, blocks), _join_shard, steps)
+            return _sum(blocks, found, self, backoff, leave_out=False)
 
 
 def score_against_others(
@@ -86,10 +95,8 @@ def score_against_others(
     """
     with Steps() as steps:
         blocks = steps.store(_blocks(docs))
-        with tidy_up():
-            # An n-gram that occurs once is unseen to the only document that asks for it.
-            counts = _count(blocks, order, shard_grams, passes, least=2)
-            found = _join(blocks, counts, steps)
+        counts = _count(blocks, order, shard_grams, passes)
+        found = _join(counts.tables.values(), _count_and_join_shard, steps)
         return _sum(blocks, found, counts, backoff, leave_out=True)
 
 
@@ -100,24 +107,29 @@ def _blocks(docs: DataFrame) -> DataFrame:
     )
 
 
-def _count(blocks: DataFrame, order: int, shard_grams: int, passes: int, least: int) -> NgramCounts:
+def _count(blocks: DataFrame, order: int, shard_grams: int, passes: int) -> NgramCounts:
+    """The counts of each block, gathered by shard but not yet summed or stored."""
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     shards = order * n_words // shard_grams + 1
     per_pass, tables = -(-shards // passes), {}
     for first in range(0, shards, per_pass):
         some = range(shards)[first : first + per_pass]
-        grams = _by_shard(_exploded(blocks, order, shards, some), some)
-        tables[some] = store(map_partitions(grams, partial(_count_shard, least=least), _GRAMS))
+        tables[some] = _by_shard(_exploded(blocks, order, shards, some), some)
     return NgramCounts(tables, shards, order, n_words)
 
 
-def _join(blocks: DataFrame, counts: NgramCounts, steps: Steps) -> DataFrame:
-    """The count of each exploded n-gram. A shard's table rows have no block, and so sort first."""
-    found = []
+def _tables_then_grams(counts: NgramCounts, blocks: DataFrame) -> Iterator[DataFrame]:
+    """Each pass's table with the n-grams to look up. Table rows have no block, and so sort first."""
     for some, table in counts.tables.items():
         both = _by_shard(table.union(_exploded(blocks, counts.order, counts.shards, some)), some)
-        joined = map_partitions(both.sortWithinPartitions("block"), _join_shard, _FOUND)
-        found.append(steps.store(joined))
+        yield both.sortWithinPartitions("block")
+
+
+def _join(
+    passes: Iterable[DataFrame], join_shard: Callable[[Batches], Iterator[Columns]], steps: Steps
+) -> DataFrame:
+    """The count of each exploded n-gram, found and stored one pass at a time."""
+    found = [steps.store(map_partitions(shards, join_shard, _FOUND)) for shards in passes]
     return reduce(DataFrame.union, found)
 
 
@@ -207,10 +219,13 @@ class _Tally:
         """The distinct n-grams in order, and their counts."""
         if len(self._grams) > 1:
             grams, counts = np.concatenate(self._grams), np.concatenate(self._counts)
+            # A task's memory peaks here, so the pieces and unsorted arrays are let go of at once.
+            self._grams, self._counts = [], []
             order = np.argsort(grams, kind="stable")
-            firsts, _ = equal_runs(grams[order])
-            self._grams = [grams[order[firsts]]]
-            self._counts = [np.add.reduceat(counts[order], firsts)]
+            grams, counts = grams[order], counts[order]
+            del order
+            firsts = equal_runs(grams)[0]
+            self._grams, self._counts = [grams[firsts]], [np.add.reduceat(counts, firsts)]
         return self._grams[0], self._counts[0]
 
 
@@ -243,6 +258,21 @@ def _join_shard(batches: Batches) -> Iterator[Columns]:
         yield asked["shard"], asked["block"], *_packed(found, wanted.offsets)
 
 
+def _count_and_join_shard(batches: Batches) -> Iterator[Columns]:
+    """Sum a shard's n-grams into its part of the count table, and look the same n-grams up in it.
+
+    The shard is held meanwhile. A larger corpus has more shards, and a common n-gram adds only one
+    entry per block to its own.
+    """
+    asked = list(batches)
+    if not asked:
+        return
+    # An n-gram that occurs once is unseen to the only document that asks for it.
+    summed = _count_shard(iter(asked), least=2)
+    table = [pa.record_batch(list(columns), schema=asked[0].schema) for columns in summed]
+    yield from _join_shard(chain(table, asked))
+
+
 def _sum_block(
     block: pa.Table, found: pa.Table, order: int, n_words: int, backoff: float, leave_out: bool
 ) -> pa.Table:
