@@ -6,9 +6,10 @@ before the shuffle, so a trip that was sent or edited a billion times costs one
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripledger.operators.skew import HotKeys
 from tripledger.schema import TRIP_COLUMNS
 
 # The edit kind that removes a trip. Every other kind sets the whole record.
@@ -37,6 +38,19 @@ def latest_versions(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return latest.select("trip_id", "upload_id", "loaded_at", *TRIP_COLUMNS, *also, "copies")
 
 
+def by_id_range(raw: DataFrame) -> DataFrame:
+    """The records for `unedited`, shuffled so that each task has all those of a stretch of ids.
+
+    They are then compared without another shuffle. A trip with too many records for one task is
+    reduced to its latest beforehand.
+    """
+    records = raw.select("trip_id", *LOAD_ORDER, *TRIP_COLUMNS)
+    if hot := HotKeys.of(records, ["trip_id"]):
+        reduced = latest_versions(records.where(hot.is_hot())).drop("copies")
+        records = records.where(~hot.is_hot()).unionByName(reduced)
+    return records.repartitionByRange("trip_id")
+
+
 def last_edits(edits: DataFrame) -> DataFrame:
     """The edit that decides each trip: the latest, and among those the highest id."""
     return greatest_per_key(edits, ["trip_id"], (*EDIT_ORDER, "edit_kind", *TRIP_COLUMNS))
@@ -48,9 +62,26 @@ def unedited(raw: DataFrame) -> DataFrame:
     return latest_versions(raw).select("trip_id", *TRIP_COLUMNS, no_edit)
 
 
-def apply_edits(current: DataFrame, deciding: DataFrame) -> DataFrame:
-    """Current trips after the edits of `last_edits`, which insert, replace or delete them."""
-    written = deciding.where(F.col("edit_kind") != DELETE).select(
-        "trip_id", *TRIP_COLUMNS, F.col("edit_id").alias("last_edit_id")
+def apply_edits(current: DataFrame, deciding: DataFrame, in_id_order: bool = False) -> DataFrame:
+    """Current trips after the edits of `last_edits`, which insert, replace or delete them.
+
+    With ``in_id_order`` each task ends up with a stretch of ids. A join would scatter them by hash,
+    so trips and edits then meet in a window, which can use the shuffle that orders them.
+    """
+    record = ("trip_id", *TRIP_COLUMNS, F.col("edit_id").alias("last_edit_id"))
+    is_written = F.col("edit_kind") != DELETE
+    if not in_id_order:
+        untouched = current.join(deciding.select("trip_id"), "trip_id", "anti")
+        return untouched.unionByName(deciding.where(is_written).select(*record))
+
+    # Only edits say whether they stay. A stored trip does unless one matches it; null matches none.
+    changes = deciding.select(*record, F.coalesce(is_written, F.lit(False)).alias("_stays"))
+    edits_of_trip = F.count("_stays").over(Window.partitionBy("trip_id"))
+    is_untouched = (edits_of_trip == 0) | F.isnull("trip_id")
+    return (
+        current.unionByName(changes, allowMissingColumns=True)
+        .repartitionByRange("trip_id")
+        .withColumn("_stays", F.coalesce("_stays", is_untouched))
+        .where("_stays")
+        .drop("_stays")
     )
-    return current.join(deciding.select("trip_id"), "trip_id", "anti").unionByName(written)

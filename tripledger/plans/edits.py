@@ -1,5 +1,7 @@
 """Current trips, the edits made to them, and what those edits do to the published figures."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,11 +14,13 @@ from tripledger.operators.versions import (
     DELETE,
     EDIT_ORDER,
     apply_edits,
+    by_id_range,
     last_edits,
     latest_versions,
     unedited,
 )
 from tripledger.schema import TRIP_COLUMNS
+from tripledger.session import settings, shuffle_partitions
 from tripledger.sources.catalog import PART, Table
 from tripledger.sources.datasets import TRIP_FIELDS, load
 from tripledger.sources.id_ranges import IdRanges
@@ -24,6 +28,7 @@ from tripledger.sources.revisions import parts_of, revise, start_anew
 from tripledger.sources.workspace import Workspace
 
 _CURRENT_TRIPS = f"trip_id BIGINT, {TRIP_FIELDS}, last_edit_id BIGINT, {PART} INT"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def start_current_trips(raw: DataFrame, current: Table) -> None:
@@ -31,7 +36,8 @@ def start_current_trips(raw: DataFrame, current: Table) -> None:
     ranges = IdRanges.fitted_to(raw)
     current.create_in_parts(StructType.fromDDL(_CURRENT_TRIPS))
     IdRanges.forget(current)
-    start_anew(current, ranges.place(unedited(raw)))
+    with _finer_shuffles(raw.sparkSession):
+        start_anew(current, ranges.place(unedited(by_id_range(raw))))
     ranges.record(current)
 
 
@@ -50,9 +56,18 @@ def merge_edits(edits: DataFrame, current: Table) -> None:
         ranges.record(current)
 
     def edited(stored: DataFrame) -> DataFrame:
-        return ranges.place(apply_edits(stored.drop(PART), last_edits(edits)))
+        return ranges.place(apply_edits(stored.drop(PART), last_edits(edits), in_id_order=True))
+
+    with _finer_shuffles(current.spark):
+        revise(current, edited, parts_of(ranges.place(edits)))
+
 
-    revise(current, edited, parts_of(ranges.place(edits)))
+def _finer_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose shuffles start with twice the partitions; Spark still merges small ones.
+
+    Range partitions are less even than hash partitions. This keeps the largest to the usual size.
+    """
+    return settings(spark, {_INITIAL_PARTITIONS: str(2 * shuffle_partitions(spark))})
 
 
 def edit_history(edits: DataFrame) -> DataFrame:

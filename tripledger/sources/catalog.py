@@ -29,6 +29,9 @@ PLAIN_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 # A write commits all task output that it finds under its attempt number, which is 0 by default. It
 # would then also commit what a killed process left there, and double those rows.
 _ATTEMPT = "mapreduce.job.application.attempt.id"
+# By default a task sorts its rows by part before it writes any. With this it keeps a file open for
+# each part, and sorts only what is left once it has met this many.
+_FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def _quoted(text: str) -> str:
@@ -179,7 +182,8 @@ class Table:
         """Empty the named parts, replace those that the rows lie in and keep all others."""
         for part in emptied:
             self._insert("OVERWRITE", rows.drop(PART).limit(0), {PART: part})
-        self._insert("OVERWRITE", rows)
+        with settings(rows.sparkSession, _FEW_OPEN_FILES):
+            self._insert("OVERWRITE", rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. The caller leaves out those already stored."""

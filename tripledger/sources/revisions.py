@@ -3,6 +3,9 @@
 An overwrite destroys what it was computed from. So the new rows are first written aside and named
 in a note on the table, then installed, and only then is the note cleared. Whoever finds such a note
 installs those rows before doing anything else.
+
+Rows are written as they lie, one file for each task and part. Callers bring the rows of a part
+together in a shuffle that they need anyway.
 """
 
 import json
@@ -22,7 +25,7 @@ def revise(table: Table, change: Callable[[DataFrame], DataFrame], parts: Collec
     finish_revision(table)
     folder = ScratchFolder(table.spark, "revision")
     revised = change(table.read().where(F.col(PART).isin(list(parts))))
-    filled = parts_of(folder.fill(revised.hint("rebalance", PART)))
+    filled = parts_of(folder.fill(revised))
 
     pending = {"folder": folder.path, "emptied": sorted(set(parts) - set(filled))}
     table.set_note(_PENDING, json.dumps(pending))
@@ -45,7 +48,7 @@ def start_anew(table: Table, rows: DataFrame) -> None:
     """Create a table that `revise` can change, or replace all of it and any stopped revision."""
     table.create_in_parts(rows.schema)
     table.clear_note(_PENDING)
-    table.overwrite_parts(rows.hint("rebalance", PART), (old[PART] for old in table.partitions()))
+    table.overwrite_parts(rows, (old[PART] for old in table.partitions()))
 
 
 def parts_of(rows: DataFrame) -> list[int]:
