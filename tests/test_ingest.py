@@ -1,18 +1,36 @@
 """Loading text files and uploaded lines. The broken lines are made up for the tests."""
 
+from dataclasses import replace
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, forget_catalog, frame, rows_of, stopped_while_writing
+from tests.support import (
+    assert_same,
+    forget_catalog,
+    frame,
+    local_path,
+    rows_of,
+    stopped_while_writing,
+)
 from tripledger.plans.ingest import load_files, load_lines
 from tripledger.schema import TRIP_COLUMNS
 from tripledger.session import settings
+from tripledger.sources.scratch import ScratchFolder
 from tripledger.sources.text_files import TextLayout, read_text_files, write_text_files
 
 TWO_COLUMNS = "place STRING, distance STRING"
+ODD_ROWS = [(None, None), ("", None), ("Sul", "1"), ("Sul", "1")]
+
+
+@pytest.fixture
+def odd_upload(spark, workspace) -> str:
+    upload = workspace.path("upload")
+    write_text_files(frame(spark, TWO_COLUMNS, ODD_ROWS).repartitionByRange(2, "place"), upload)
+    return upload
 
 
 def test_every_value_survives_the_trip_through_text_files(spark, awkward_trips, workspace):
@@ -64,6 +82,57 @@ def test_a_broken_file_leaves_bronze_as_it_was(spark, workspace, tmp_path, conte
     assert rows_of(bronze.read()) == [(0,)]
 
 
+@pytest.mark.parametrize("root", ["it's 100% here", None])
+def test_bronze_gets_the_very_files_that_were_parsed(spark, workspace, odd_upload, tmp_path, root):
+    def names(rows) -> set[str]:
+        return {url.rpartition("/")[2] for (url,) in rows.select(F.input_file_name()).collect()}
+
+    def fill_and_look(folder, rows, fill=ScratchFolder.fill):
+        parsed.update(names(stored := fill(folder, rows)))
+        return stored
+
+    bronze, parsed = replace(workspace.table("trips"), root=root and str(tmp_path / root)), set()
+    bronze.overwrite(spark.range(5))
+    with (
+        patch("tripledger.sources.scratch.shared_folder", return_value=f"{tmp_path}/a b%20c+d"),
+        patch.object(ScratchFolder, "fill", fill_and_look),
+    ):
+        load_files(odd_upload, bronze, TextLayout(TWO_COLUMNS))
+    assert rows_of(spark.table(bronze.name)) == ODD_ROWS
+    assert names(bronze.read()) == parsed
+
+
+def test_a_catalog_that_records_sizes_has_that_of_the_loaded_files(spark, workspace, odd_upload):
+    bronze = workspace.table("trips")
+    with settings(spark, {"spark.sql.statistics.size.autoUpdate.enabled": "true"}):
+        load_files(odd_upload, bronze, TextLayout(TWO_COLUMNS))
+    size = sum(file.stat().st_size for file in local_path(bronze.folder).glob("*.parquet"))
+    assert bronze.details()["Statistics"].startswith(f"{size} bytes")
+
+
+def test_a_table_of_another_format_is_written_in_that_format(spark, workspace, odd_upload):
+    bronze = replace(workspace.table("trips"), storage_format="orc")
+    load_files(odd_upload, bronze, TextLayout(TWO_COLUMNS))
+    assert rows_of(spark.read.orc(bronze.folder)) == ODD_ROWS
+
+
+def test_files_that_cannot_be_moved_are_copied_but_half_a_move_is_an_error(workspace, odd_upload):
+    bronze = workspace.table("trips")
+    with patch("tripledger.sources.files.move_into", side_effect=[True, False, False]):
+        with pytest.raises(OSError, match="Load the files again"):
+            load_files(odd_upload, bronze, TextLayout(TWO_COLUMNS))
+        load_files(odd_upload, bronze, TextLayout(TWO_COLUMNS))
+    assert rows_of(bronze.read()) == ODD_ROWS
+
+
+def test_an_upload_without_rows_empties_bronze(workspace, odd_upload, tmp_path):
+    (tmp_path / "trips.csv").write_text("place;distance\n")
+    bronze = workspace.table("trips")
+    for upload in (odd_upload, str(tmp_path)):
+        load_files(upload, bronze, TextLayout(TWO_COLUMNS))
+    assert (bronze.read().columns, rows_of(bronze.read())) == (["place", "distance"], [])
+
+
 @pytest.mark.parametrize("stopped_at", ["trips", "broken"])
 def test_no_line_is_loaded_twice(spark, workspace, stopped_at):
     texts = [";".join(TRIP_COLUMNS), "a;b;c;d;e;f", "a;b;c;d;e;f", "cut;short", 'stray"quote']

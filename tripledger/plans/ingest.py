Move parsed uploads into bronze instead of writing them twice

Symptom: load_bronze_from_files read every trip four times.
Evidence: On 3 million trips, one stage (10 of 47 task seconds) only read the Parquet files that load_files had just set aside and wrote the same rows to bronze.
Fix: Those files are renamed into the table once all text is parsed, so a broken upload still leaves the earlier table in place. A table of another format or on another file system is copied as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 857 -> 694 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 5.66 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4173 -> 3250 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 38.62 -> 34.28 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 916 -> 666 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.68 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,6 +8,7 @@ from tripledger.functions.text import ascii_lower
 from tripledger.operators.cleaning import computed_once
 from tripledger.operators.joins import lookup
 from tripledger.schema import TRIP_COLUMNS
+from tripledger.sources import files
 from tripledger.sources.catalog import Table
 from tripledger.sources.datasets import load
 from tripledger.sources.scratch import set_aside
@@ -25,7 +26,27 @@ def load_files(path: str, bronze: Table, layout: TextLayout = TextLayout()) -> N
     with set_aside(read_text_files(bronze.spark, path, layout)) as rows:
         bronze.create_database()
         bronze.drop()
-        bronze.overwrite(rows)
+        bronze.create(rows.schema)
+        if not _hand_over(rows, bronze):
+            bronze.overwrite(rows)
+
+
+def _hand_over(aside: DataFrame, bronze: Table) -> bool:
+    """Replace the table's rows by the files that this load has set aside, without reading them.
+
+    False, with all of them still aside, if the table has another format or no rename can reach it.
+    """
+    if bronze.actual_format() != "parquet":
+        return False
+    bronze.overwrite(aside.limit(0))
+    folder = bronze.details()["Location"]
+    for moved, url in enumerate(aside.inputFiles()):
+        if not files.move_into(bronze.spark, url, folder):
+            if moved:
+                raise OSError(f"Could not move {url} into {bronze.name}. Load the files again.")
+            return False
+    bronze.notice_files()
+    return True
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -170,6 +170,12 @@ class Table:
         if any(line.col_name == "# Partition Information" for line in description):
             self._list_partitions()
 
+    def notice_files(self) -> None:
+        """After files were put in the table's folder, update the listing and any recorded size."""
+        self.spark.catalog.refreshTable(self.name)
+        if "Statistics" in self.details():
+            self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
+
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 

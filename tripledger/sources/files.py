@@ -1,7 +1,9 @@
 """Folders and small files on any file system that the Spark session can reach."""
 
 from typing import Any
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,19 @@ def make_folder(spark: SparkSession, path: str) -> bool:
     return not system.exists(location) and system.mkdirs(location)
 
 
+def move_into(spark: SparkSession, file_url: str, folder: str) -> bool:
+    """Rename a file that this run has written into a folder, and tell whether that was possible.
+
+    It is not between file systems, mount points or encryption zones.
+    """
+    source_system, source = resolve(spark, unquote(file_url))
+    system, target = resolve(spark, f"{folder}/{source.getName()}")
+    try:
+        return source_system.getUri() == system.getUri() and system.rename(source, target)
+    except Py4JJavaError:
+        return False
+
+
 def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
     """How many files lie at or under a path, and their bytes."""
     system, location = resolve(spark, path)
